@@ -53,6 +53,7 @@ def log_summaries(logs: DataFrame) -> DataFrame:
         last_end["run_seconds"].alias("run_time"),
         last_end["disk_kb"].alias("disk_kb"),
         last_end["mem_mb"].alias("mem_mb"),
+        (F.size(ending_events(F.col("events"))) > 0).alias("has_end"),
     )
 
 
@@ -136,6 +137,10 @@ def stage_patterns(stage_globs: DataFrame, max_rows: int = 64) -> list[StagePatt
     return [StagePattern(r["stage"], r["upstream"], r["glob"], r["suffix"]) for r in sorted(rows, key=lambda r: r["stage"])]
 
 
+def _name_matches(regex: str):
+    return lambda f: f["name"].rlike(regex)
+
+
 def folder_outputs(artifacts: DataFrame, patterns: list[StagePattern]) -> DataFrame:
     """Per job folder (tag, batch, job_id): an array of (stage, sorted matching paths)."""
     matches_any = None
@@ -148,9 +153,9 @@ def folder_outputs(artifacts: DataFrame, patterns: list[StagePattern]) -> DataFr
         *[
             F.struct(
                 F.lit(p.stage).alias("stage"),
-                F.sort_array(
-                    F.transform(F.filter("cand", lambda f, rx=glob_regex(p.glob): f["name"].rlike(rx)), lambda f: f["path"])
-                ).alias("files"),
+                F.sort_array(F.transform(F.filter("cand", _name_matches(glob_regex(p.glob))), lambda f: f["path"])).alias(
+                    "files"
+                ),
             )
             for p in patterns
         ]
