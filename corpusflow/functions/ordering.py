@@ -1,48 +1,55 @@
-"""Gap-free row positions over a large, globally ordered DataFrame.
+"""Gap-free positions and running offsets over a large, globally ordered DataFrame.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task. Instead, rows are range-partitioned on the order key, numbered inside
-their partition, and shifted by the row counts of the partitions before them.
-The offsets table has one row per partition, so its size is bounded by the
+task. Instead, rows are range-partitioned on the order key, summed inside
+their partition, and shifted by the totals of the partitions before them. The
+offsets table has one row per partition, so its size is bounded by the
 partition count and it is safe to broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.sinks.workspace import ensure_checkpoint_dir
 
 
-def with_positions(df: DataFrame, order_cols: list[str], name: str = "pos") -> DataFrame:
-    """``df`` with a 1-based BIGINT column ``name`` giving each row's place in ``order_cols`` order.
+def with_running_offset(df: DataFrame, order_cols: list[str], weight: Column | None = None, name: str = "offset") -> DataFrame:
+    """``df`` plus ``name``: the summed ``weight`` (default 1) of all rows before each row.
 
     Ties in the order columns are broken arbitrarily but consistently within one result.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
+    w = (weight if weight is not None else F.lit(1)).cast("bigint")
+    before = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = (
-        df.repartitionByRange(*order_cols)
+        df.withColumn("_w", w)
+        .repartitionByRange(*order_cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
+        .withColumn("_lb", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     )
     # The partition id must be read once: a reliable checkpoint pins it for both uses below.
     local = local.checkpoint(eager=True)
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
+    totals = local.groupBy("_part").agg(F.sum("_w").alias("_n"))
+    offsets = totals.select(
         "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_po"
+        ),
     )
     return (
         local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_offset")
+        .withColumn(name, (F.col("_po") + F.col("_lb")).cast("bigint"))
+        .drop("_part", "_lb", "_po", "_w")
     )
 
 
-def job_id(position) -> F.Column:
+def with_positions(df: DataFrame, order_cols: list[str], name: str = "pos") -> DataFrame:
+    """``df`` with a 1-based BIGINT column ``name`` giving each row's place in ``order_cols`` order."""
+    return with_running_offset(df, order_cols, None, "_off").withColumn(name, F.col("_off") + 1).drop("_off")
+
+
+def job_id(position) -> Column:
     """'job' followed by the position zero-padded to six digits (wider numbers in full)."""
     return F.format_string("job%06d", position)
