@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.functions.columns import let
 from corpusflow.functions.paths import file_stem, glob_regex, job_file_path, stage_of
 from corpusflow.sources.joblogs import ending_events
 
@@ -39,8 +40,17 @@ def _last_ts(events: Column, code: str) -> Column:
 
 
 def log_summaries(logs: DataFrame) -> DataFrame:
-    """Every log (events or not) with its report fields and ``n_events``."""
-    last_end = F.try_element_at(ending_events(F.col("events")), F.lit(-1))
+    """Every log (events or not) with its report fields, ``n_events`` and ``has_end``."""
+
+    def from_ends(ends: Column) -> Column:
+        last_end = F.try_element_at(ends, F.lit(-1))
+        return F.struct(
+            last_end["run_seconds"].alias("run_time"),
+            last_end["disk_kb"].alias("disk_kb"),
+            last_end["mem_mb"].alias("mem_mb"),
+            (F.size(ends) > 0).alias("has_end"),
+        )
+
     return logs.select(
         "tag",
         "batch",
@@ -50,11 +60,8 @@ def log_summaries(logs: DataFrame) -> DataFrame:
         _last_ts(F.col("events"), "001").alias("exec_time"),
         _last_ts(F.col("events"), "004").alias("evict_time"),
         _last_ts(F.col("events"), "005").alias("term_time"),
-        last_end["run_seconds"].alias("run_time"),
-        last_end["disk_kb"].alias("disk_kb"),
-        last_end["mem_mb"].alias("mem_mb"),
-        (F.size(ending_events(F.col("events"))) > 0).alias("has_end"),
-    )
+        let(ending_events(F.col("events")), from_ends).alias("e"),
+    ).select("tag", "batch", "job_id", "n_events", "sub_time", "exec_time", "evict_time", "term_time", "e.*")
 
 
 REPORT_COLUMNS = ("batch", "job_id", "sub_time", "exec_time", "evict_time", "term_time", "run_time", "disk_kb", "mem_mb")
