@@ -369,3 +369,201 @@ def harvest_finished_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals.write.parquet(f"{out_dir}/pub_totals")
     return report.drop("pubname")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the input
+# tables registered as views under their own names. Tests compare each query
+# with its statement.
+
+_STAGE_OF_SQL = (
+    "CASE WHEN {c} LIKE '%NLP%' THEN 'nlp' WHEN {c} LIKE '%FontType%' THEN 'fonttype' "
+    "WHEN {c} LIKE '%cuneiform%' THEN 'cuneiform' ELSE 'ocr' END"
+)
+_SUFFIX_OF_SQL = (
+    "CASE WHEN {c} LIKE '%NLP%' THEN '_out_NLP' WHEN {c} LIKE '%FontType%' THEN '_out_FontType' ELSE '_out' END"
+)
+_PATH_RE_SQL = r"'^.*/([^/]+)/runs/([^/]+)/([^/]+)/([^/]+)$'"
+
+ARTIFACTS_CTE_SQL = f"""
+art0 AS (
+  SELECT regexp_extract(path, {_PATH_RE_SQL}, 1) AS tag,
+         regexp_extract(path, {_PATH_RE_SQL}, 2) AS folder,
+         regexp_extract(path, {_PATH_RE_SQL}, 3) AS job_id,
+         regexp_extract(path, {_PATH_RE_SQL}, 4) AS name,
+         path, CAST(modified AS TIMESTAMP) AS modified, CAST(length AS BIGINT) AS length
+  FROM job_files),
+artifacts AS (
+  SELECT tag, replace(folder, {_SUFFIX_OF_SQL.format(c="folder")}, '') AS batch,
+         {_STAGE_OF_SQL.format(c="folder")} AS stage, job_id, name, path, modified, length
+  FROM art0 WHERE folder LIKE '%out%' AND regexp_full_match(job_id, 'job[0-9]{{6}}'))
+"""
+
+SCAN_JOB_OUTPUTS_SQL = "WITH " + ARTIFACTS_CTE_SQL + "SELECT * FROM artifacts"
+
+JOB_EVENTS_CTE_SQL = rf"""
+lg AS (
+  SELECT replace(regexp_extract(path, {_PATH_RE_SQL}, 2),
+                 {_SUFFIX_OF_SQL.format(c=f"regexp_extract(path, {_PATH_RE_SQL}, 2)")}, '') AS batch,
+         regexp_extract(path, {_PATH_RE_SQL}, 3) AS job_id,
+         regexp_split_to_array(content, '(?m)^\.\.\.$') AS pieces
+  FROM job_logs),
+pc AS (
+  SELECT batch, job_id, unnest(pieces[1:len(pieces) - 1]) AS piece,
+         generate_subscripts(pieces[1:len(pieces) - 1], 1) AS i
+  FROM lg),
+tx AS (
+  SELECT batch, job_id, i, regexp_replace(regexp_replace(piece, '^\n', ''), '\n$', '') AS t FROM pc),
+hd AS (
+  SELECT batch, job_id, i,
+         CASE WHEN strpos(t, chr(10)) > 0 THEN substr(t, 1, strpos(t, chr(10)) - 1) ELSE t END AS first,
+         CASE WHEN strpos(t, chr(10)) > 0 THEN substr(t, strpos(t, chr(10)) + 1) ELSE '' END AS body
+  FROM tx),
+ev0 AS (
+  SELECT batch, job_id, i, body,
+         regexp_extract(first, '^(\d{{3}}) \(([^)]*)\) (\d{{2}})/(\d{{2}}) (\d{{2}}):(\d{{2}}):(\d{{2}})(?: (.*))?$',
+                        ['code', 'cluster', 'mo', 'dd', 'hh', 'mi', 'ss', 'msg']) AS g
+  FROM hd
+  WHERE regexp_full_match(first, '(\d{{3}}) \(([^)]*)\) (\d{{2}})/(\d{{2}}) (\d{{2}}):(\d{{2}}):(\d{{2}})(?: (.*))?')),
+events AS (
+  SELECT batch, job_id, CAST(row_number() OVER (PARTITION BY batch, job_id ORDER BY i) AS INTEGER) AS seq,
+         g.code AS code, g.cluster AS cluster,
+         try(make_timestamp(CASE WHEN CAST(g.mo AS INTEGER) = 12 THEN 2014 ELSE 2015 END, CAST(g.mo AS INTEGER),
+             CAST(g.dd AS INTEGER), CAST(g.hh AS INTEGER), CAST(g.mi AS INTEGER), CAST(g.ss AS DOUBLE))) AS ts,
+         g.msg AS message, body
+  FROM ev0)
+"""
+
+SCAN_JOB_EVENTS_SQL = "WITH " + JOB_EVENTS_CTE_SQL + "SELECT * FROM events"
+
+ENDINGS_CTE_SQL = JOB_EVENTS_CTE_SQL + r""",
+ends0 AS (
+  SELECT e.*,
+         max(CASE WHEN code = '001' THEN seq END) OVER (
+           PARTITION BY batch, job_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS s001,
+         list_filter(string_split(body, chr(10)), lambda x: contains(x, 'Disk')) AS dl,
+         list_filter(string_split(body, chr(10)), lambda x: contains(x, 'Memory')) AS ml
+  FROM events e),
+endings AS (
+  SELECT a.batch, a.job_id, a.seq, a.code, b.ts AS started, a.ts AS ended,
+         CAST(epoch(a.ts) - epoch(b.ts) AS BIGINT) AS run_seconds,
+         TRY_CAST(list_filter(regexp_split_to_array(a.dl[-1], '\s+'), lambda t: regexp_full_match(t, '[0-9]+'))[1] AS BIGINT) AS disk_kb,
+         TRY_CAST(list_filter(regexp_split_to_array(a.ml[-1], '\s+'), lambda t: regexp_full_match(t, '[0-9]+'))[1] AS BIGINT) AS mem_mb
+  FROM ends0 a LEFT JOIN events b ON a.batch = b.batch AND a.job_id = b.job_id AND b.seq = a.s001
+  WHERE a.code IN ('004', '005'))
+"""
+
+EVENT_USAGE_SQL = "WITH " + ENDINGS_CTE_SQL + "SELECT batch, job_id, seq, code, disk_kb, mem_mb FROM endings"
+
+ATTEMPT_RUNTIMES_SQL = (
+    "WITH " + ENDINGS_CTE_SQL + "SELECT batch, job_id, seq, code, started, ended, run_seconds FROM endings"
+)
+
+REPORTS_CTE_SQL = ENDINGS_CTE_SQL + """,
+last_end AS (
+  SELECT batch, job_id, max_by(run_seconds, seq) AS run_time, max_by(disk_kb, seq) AS disk_kb,
+         max_by(mem_mb, seq) AS mem_mb
+  FROM endings GROUP BY batch, job_id),
+reports AS (
+  SELECT e.batch, e.job_id,
+         max_by(ts, seq) FILTER (WHERE code = '000') AS sub_time,
+         max_by(ts, seq) FILTER (WHERE code = '001') AS exec_time,
+         max_by(ts, seq) FILTER (WHERE code = '004') AS evict_time,
+         max_by(ts, seq) FILTER (WHERE code = '005') AS term_time,
+         any_value(l.run_time) AS run_time, any_value(l.disk_kb) AS disk_kb, any_value(l.mem_mb) AS mem_mb
+  FROM events e LEFT JOIN last_end l USING (batch, job_id)
+  GROUP BY e.batch, e.job_id)
+"""
+
+JOB_REPORTS_SQL = "WITH " + REPORTS_CTE_SQL + "SELECT * FROM reports"
+
+OUTCOME_CTE_SQL = f"""
+outcome AS (
+  SELECT m.batch, m.job_id, r.content IS NOT NULL AS result_found,
+         coalesce(trim(CASE WHEN len(string_split(r.content, chr(10))) > 1
+                             AND string_split(r.content, chr(10))[-1] = ''
+                            THEN string_split(r.content, chr(10))[-2]
+                            ELSE string_split(r.content, chr(10))[-1] END, ' ' || chr(9)) = '0', false) AS success
+  FROM job_manifest m LEFT JOIN job_results r
+    ON r.path = '/home/runner/run_2015/runs/' || m.batch || {_SUFFIX_OF_SQL.format(c="m.batch")} || '/' || m.job_id || '/RESULT')
+"""
+
+JOB_OUTCOME_SQL = "WITH " + OUTCOME_CTE_SQL + "SELECT * FROM outcome"
+
+MATCH_CTE_SQL = """
+by_url AS (
+  SELECT url, min(article_id) AS article_id FROM article_catalog GROUP BY url),
+matched AS (
+  SELECT m.batch, m.job_id, m.filepath,
+         split_part(regexp_extract(m.filepath, '[^/]*$'), '.', 1) AS stem,
+         a.article_id, a.pubname
+  FROM job_manifest m
+  LEFT JOIN by_url u ON u.url = 'https://api.example.org/content/article/pii/'
+                               || split_part(regexp_extract(m.filepath, '[^/]*$'), '.', 1)
+  LEFT JOIN article_catalog a ON a.article_id = u.article_id)
+"""
+
+MATCH_JOBS_SQL = "WITH " + MATCH_CTE_SQL + "SELECT * FROM matched"
+
+UNHARVESTED_JOBS_SQL = """
+SELECT batch, job_id, filepath FROM job_manifest m
+WHERE NOT EXISTS (SELECT 1 FROM harvest_ledger l WHERE l.batch = m.batch AND l.job_id = m.job_id AND l.success)
+"""
+
+RECENT_BATCHES_SQL = "WITH " + ARTIFACTS_CTE_SQL + """
+SELECT tag, batch, stage, max(modified) AS newest, count(*) AS n_files
+FROM artifacts GROUP BY tag, batch, stage
+HAVING epoch(TIMESTAMP '2015-04-01 00:00:00') - epoch(max(modified)) <= 172800
+"""
+
+COLLECT_OUTPUTS_SQL = "WITH " + ARTIFACTS_CTE_SQL + """,
+folders AS (SELECT DISTINCT tag, batch, job_id FROM artifacts)
+SELECT f.tag, f.batch, f.job_id, g.stage,
+       coalesce((SELECT list(a.path ORDER BY a.path) FROM artifacts a
+                 WHERE a.tag = f.tag AND a.batch = f.batch AND a.job_id = f.job_id AND a.name GLOB g.glob), []) AS files
+FROM folders f CROSS JOIN stage_globs g
+"""
+
+JOURNAL_RUN_REPORT_SQL = "WITH " + REPORTS_CTE_SQL + "," + MATCH_CTE_SQL + "," + OUTCOME_CTE_SQL + f"""
+SELECT {_STAGE_OF_SQL.format(c="m.batch")} AS stage, m.pubname,
+       count(*) FILTER (WHERE o.success) AS success,
+       count(*) FILTER (WHERE NOT o.success) AS failure,
+       coalesce(sum(r.run_time) FILTER (WHERE o.success), 0) AS cpusuccess,
+       coalesce(sum(r.run_time) FILTER (WHERE NOT o.success), 0) AS cpufailure
+FROM matched m JOIN reports r USING (batch, job_id) JOIN outcome o USING (batch, job_id)
+WHERE m.article_id IS NOT NULL AND r.run_time IS NOT NULL
+GROUP BY 1, 2
+"""
+
+HARVEST_STATUS_SQL = "WITH " + REPORTS_CTE_SQL + "," + MATCH_CTE_SQL + f""",
+jobs AS ({UNHARVESTED_JOBS_SQL}),
+done AS (
+  SELECT article_id, 'ocr' AS stage FROM article_catalog WHERE ocr_processing['run_2015'].harvested
+  UNION ALL SELECT article_id, 'nlp' FROM article_catalog WHERE nlp_processing['run_2015'].harvested
+  UNION ALL SELECT article_id, 'cuneiform' FROM article_catalog WHERE cuneiform_processing['run_2015'].harvested
+  UNION ALL SELECT article_id, 'fonttype' FROM article_catalog WHERE fonttype_processing['run_2015'].harvested),
+logs AS (
+  SELECT DISTINCT replace(regexp_extract(path, {_PATH_RE_SQL}, 2),
+                 {_SUFFIX_OF_SQL.format(c=f"regexp_extract(path, {_PATH_RE_SQL}, 2)")}, '') AS batch,
+         regexp_extract(path, {_PATH_RE_SQL}, 3) AS job_id
+  FROM job_logs WHERE regexp_extract(path, {_PATH_RE_SQL}, 1) = 'run_2015')
+SELECT j.batch, j.job_id, m.article_id, {_STAGE_OF_SQL.format(c="j.batch")} AS stage,
+       CAST(CASE WHEN m.article_id IS NULL THEN 1
+                 WHEN EXISTS (SELECT 1 FROM done d WHERE d.article_id = m.article_id
+                              AND d.stage = {_STAGE_OF_SQL.format(c="j.batch")}) THEN 2
+                 WHEN NOT EXISTS (SELECT 1 FROM logs l WHERE l.batch = j.batch AND l.job_id = j.job_id) THEN 3
+                 WHEN r.run_time IS NULL THEN 4 ELSE 0 END AS INTEGER) AS status
+FROM jobs j JOIN matched m USING (batch, job_id) LEFT JOIN reports r USING (batch, job_id)
+"""
+
+COMPOUND_OUTCOME_SQL = "WITH " + ARTIFACTS_CTE_SQL + """,
+folders AS (SELECT DISTINCT tag, batch, job_id FROM artifacts WHERE tag = 'run_2015'),
+co AS (
+  SELECT f.tag, f.batch, f.job_id, g.stage,
+         (SELECT count(*) FROM artifacts a
+          WHERE a.tag = f.tag AND a.batch = f.batch AND a.job_id = f.job_id AND a.name GLOB g.glob) AS n
+  FROM folders f CROSS JOIN stage_globs g)
+SELECT batch, job_id, stage, CAST(CASE WHEN n = 0 THEN 1 ELSE 0 END AS INTEGER) AS code,
+       bool_or(n > 0) OVER (PARTITION BY tag, batch, job_id) AS ok
+FROM co
+"""
