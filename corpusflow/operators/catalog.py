@@ -59,12 +59,9 @@ def number_batch(batch_rows: DataFrame, batch: str) -> DataFrame:
 
 
 def input_name(filepath: Column) -> Column:
-    """'input.' plus the text after the last dot of the file name, case kept; NULL for a folder."""
+    """'input.' plus the text after the last dot of the file name (all of it without a dot); NULL for a folder."""
     seg = last_segment(filepath)
-    return F.when(
-        ~filepath.endswith("/"),
-        F.when(seg.contains("."), F.concat(F.lit("input."), F.substring_index(seg, ".", -1))).otherwise(F.lit("input.")),
-    )
+    return F.when(~filepath.endswith("/"), F.concat(F.lit("input."), F.substring_index(seg, ".", -1)))
 
 
 def first_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, batch: str) -> DataFrame:

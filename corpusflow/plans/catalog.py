@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.paths import glob_regex
 from corpusflow.operators import catalog as C
+from corpusflow.plans.harvest import ARTIFACTS_CTE_SQL
 from corpusflow.sinks.workspace import new_run_dir
 from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
 from corpusflow.sources.catalog import load_stage_state as _load_stage_state
@@ -149,3 +150,211 @@ def missing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One journal's ocr and nlp files of all tags, addressed by stage, tag and article."""
     return C.export_manifest(_catalog(spark, tables_dir), read_table(spark, tables_dir, "job_files"), EXPORT_JOURNAL)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the queries above return, over the input
+# tables registered as views under their own names.
+
+STAGE_STATE_CTE_SQL = """
+state AS (
+  SELECT article_id, 'ocr' AS stage, e.key AS tag, e.value.harvested AS harvested, e.value.success AS success,
+         e.value.filename AS files
+  FROM (SELECT article_id, unnest(map_entries(ocr_processing)) AS e FROM article_catalog)
+  UNION ALL
+  SELECT article_id, 'nlp', e.key, e.value.harvested, e.value.success, e.value.filename
+  FROM (SELECT article_id, unnest(map_entries(nlp_processing)) AS e FROM article_catalog)
+  UNION ALL
+  SELECT article_id, 'cuneiform', e.key, e.value.harvested, e.value.success, e.value.filename
+  FROM (SELECT article_id, unnest(map_entries(cuneiform_processing)) AS e FROM article_catalog)
+  UNION ALL
+  SELECT article_id, 'fonttype', e.key, e.value.harvested, e.value.success, e.value.filename
+  FROM (SELECT article_id, unnest(map_entries(fonttype_processing)) AS e FROM article_catalog))
+"""
+
+LOAD_STAGE_STATE_SQL = "WITH " + STAGE_STATE_CTE_SQL + "SELECT * FROM state"
+
+
+def _pending_sql(stage: str, tag: str) -> str:
+    return f"({stage}_processing IS NULL OR NOT map_contains({stage}_processing, '{tag}'))"
+
+
+def _ready_sql(stage: str, upstream: str, tag: str) -> str:
+    up = f"{upstream}_processing['{tag}']"
+    return f"(coalesce({up}.harvested AND len({up}.filename) > 0, false) AND {_pending_sql(stage, tag)})"
+
+
+PENDING_DOCUMENTS_SQL = f"SELECT article_id, filepath, pubname FROM article_catalog WHERE {_pending_sql('ocr', 'run_2015')}"
+
+READY_DOCUMENTS_SQL = f"""
+SELECT article_id, cuneiform_processing['run_2014'].filename AS files
+FROM article_catalog WHERE {_ready_sql('fonttype', 'cuneiform', 'run_2014')}
+"""
+
+TAKE_BATCH_SQL = f"""
+WITH c AS (
+  SELECT article_id, filepath, CAST(row_number() OVER (ORDER BY article_id) AS INTEGER) AS rank
+  FROM article_catalog WHERE {_pending_sql('cuneiform', 'run_2015')})
+SELECT * FROM c WHERE rank <= 100 AND filepath IS NOT NULL
+"""
+
+
+def _first_stage_batch_sql(stage: str, batch: str) -> str:
+    return f"""
+WITH c AS (
+  SELECT article_id, filepath FROM article_catalog WHERE {_pending_sql(stage, 'run_2015')}
+  ORDER BY article_id LIMIT 1000),
+k AS (SELECT *, row_number() OVER (ORDER BY article_id) AS n FROM c WHERE filepath IS NOT NULL)
+SELECT '{batch}' AS batch, printf('job%06d', n) AS job_id, article_id, filepath,
+       CASE WHEN filepath LIKE '%/' THEN NULL
+            ELSE 'input.' || regexp_extract(regexp_extract(filepath, '[^/]*$'), '[^.]*$') END AS input_name
+FROM k
+"""
+
+
+def _chained_batch_sql(stage: str, upstream: str, batch: str) -> str:
+    return f"""
+WITH c AS (
+  SELECT article_id, filepath, {upstream}_processing['run_2015'].filename AS files
+  FROM article_catalog WHERE {_ready_sql(stage, upstream, 'run_2015')}
+  ORDER BY article_id LIMIT 1000),
+k AS (SELECT *, printf('job%06d', row_number() OVER (ORDER BY article_id)) AS job_id FROM c),
+f AS (
+  SELECT job_id, article_id, filepath, unnest(files) AS input_path, generate_subscripts(files, 1) AS pos FROM k)
+SELECT '{batch}' AS batch, job_id, article_id, filepath, regexp_extract(input_path, '[^/]*$') AS input_name,
+       arg_min(input_path, pos) AS input_path
+FROM f GROUP BY job_id, article_id, filepath, regexp_extract(input_path, '[^/]*$')
+"""
+
+
+SELECT_OCR_BATCH_SQL = _first_stage_batch_sql("ocr", "submit_01Apr")
+SELECT_CUNEIFORM_BATCH_SQL = _first_stage_batch_sql("cuneiform", "submit_01Apr_cune")
+SELECT_NLP_BATCH_SQL = _chained_batch_sql("nlp", "ocr", "submit_01Apr_NLP")
+SELECT_FONTTYPE_BATCH_SQL = _chained_batch_sql("fonttype", "cuneiform", "submit_01Apr_FontType")
+
+DOCUMENTS_CTE_SQL = """
+docs0 AS (
+  SELECT path, CASE WHEN regexp_extract(path, '[^/]*$') LIKE '%.%'
+                    THEN lower(regexp_extract(regexp_extract(path, '[^/]*$'), '[^.]*$')) END AS suffix,
+         CAST(length AS BIGINT) AS length, sha1(content) AS sha1, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder
+  FROM corpus_files),
+docs AS (SELECT * FROM docs0 WHERE suffix = 'pdf' OR starts_with(suffix, 'tif'))
+"""
+
+SCAN_CORPUS_SQL = "WITH " + DOCUMENTS_CTE_SQL + "SELECT * FROM docs"
+
+NUMBER_JOBS_SQL = "WITH " + DOCUMENTS_CTE_SQL + """
+SELECT 'submit_01Apr' AS batch, printf('job%06d', row_number() OVER (ORDER BY path)) AS job_id, path
+FROM docs WHERE suffix = 'pdf'
+"""
+
+STAGE_PROGRESS_SQL = "WITH " + STAGE_STATE_CTE_SQL + """
+SELECT stage, tag, count(*) AS entries, count(*) FILTER (WHERE harvested) AS harvested,
+       count(*) FILTER (WHERE success) AS succeeded, count(*) FILTER (WHERE NOT success) AS failed,
+       count(*) FILTER (WHERE success IS NULL) AS unknown, count(*) FILTER (WHERE len(files) > 0) AS with_files,
+       count(DISTINCT article_id) AS articles
+FROM state GROUP BY stage, tag
+"""
+
+STAGE_BACKLOG_SQL = f"""
+SELECT pubname, count(*) AS articles,
+       count(*) FILTER (WHERE {_pending_sql('ocr', 'run_2015')}) AS pending_ocr,
+       count(*) FILTER (WHERE {_pending_sql('cuneiform', 'run_2015')}) AS pending_cuneiform,
+       count(*) FILTER (WHERE {_ready_sql('nlp', 'ocr', 'run_2015')}) AS ready_nlp,
+       count(*) FILTER (WHERE {_ready_sql('fonttype', 'cuneiform', 'run_2015')}) AS ready_fonttype
+FROM article_catalog GROUP BY pubname
+"""
+
+CATALOG_CHECKS_SQL = "WITH " + STAGE_STATE_CTE_SQL + r""",
+flags AS (
+  SELECT a.article_id,
+         a.filepath IS NULL AS no_filepath,
+         EXISTS (SELECT 1 FROM article_catalog b WHERE b.url = a.url AND b.article_id <> a.article_id) AS shared_url,
+         EXISTS (SELECT 1 FROM article_catalog b WHERE b.sha1 = a.sha1 AND b.article_id <> a.article_id) AS shared_sha1,
+         NOT regexp_full_match(a.url, 'https://api\.example\.org/content/article/pii/[^/\s]+') AS bad_url,
+         EXISTS (SELECT 1 FROM state s WHERE s.article_id = a.article_id AND s.success IS NULL) AS open_success,
+         EXISTS (SELECT 1 FROM state s WHERE s.article_id = a.article_id AND s.harvested = false) AS unharvested
+  FROM article_catalog a)
+SELECT * FROM flags
+WHERE no_filepath OR shared_url OR shared_sha1 OR bad_url OR open_success OR unharvested
+"""
+
+ORPHAN_JOB_FOLDERS_SQL = "WITH " + ARTIFACTS_CTE_SQL + """,
+folders AS (SELECT batch, job_id, count(*) AS n_files FROM artifacts GROUP BY batch, job_id)
+SELECT f.batch, f.job_id, 'no_manifest' AS side, n_files FROM folders f
+WHERE NOT EXISTS (SELECT 1 FROM job_manifest m WHERE m.batch = f.batch AND m.job_id = f.job_id)
+UNION ALL
+SELECT DISTINCT m.batch, m.job_id, 'no_folder', CAST(0 AS BIGINT) FROM job_manifest m
+WHERE NOT EXISTS (SELECT 1 FROM folders f WHERE m.batch = f.batch AND m.job_id = f.job_id)
+"""
+
+MISSING_SOURCES_SQL = "WITH " + DOCUMENTS_CTE_SQL + """
+SELECT a.filepath AS path, 'no_file' AS side, a.article_id FROM article_catalog a
+WHERE a.filepath IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM docs d WHERE CASE WHEN a.filepath LIKE '%/' THEN starts_with(d.path, a.filepath) ELSE d.path = a.filepath END)
+UNION ALL
+SELECT d.path, 'no_article', NULL FROM docs d
+WHERE NOT EXISTS (
+  SELECT 1 FROM article_catalog a
+  WHERE a.filepath IS NOT NULL
+    AND CASE WHEN a.filepath LIKE '%/' THEN starts_with(d.path, a.filepath) ELSE d.path = a.filepath END)
+"""
+
+EXPORT_JOURNAL_SQL = """
+WITH e AS (
+  SELECT article_id, 'ocr' AS stage, unnest(map_entries(ocr_processing)) AS m FROM article_catalog
+  WHERE pubname = 'Journal of Applied Stratigraphy'
+  UNION ALL
+  SELECT article_id, 'nlp', unnest(map_entries(nlp_processing)) FROM article_catalog
+  WHERE pubname = 'Journal of Applied Stratigraphy'),
+f AS (
+  SELECT article_id, stage, m.key AS tag, unnest(m.value.filename) AS source_path,
+         generate_subscripts(m.value.filename, 1) AS pos
+  FROM e WHERE m.value.harvested IS NOT NULL),
+t AS (
+  SELECT stage || '_' || tag || '/' || article_id || '/' || regexp_extract(source_path, '[^/]*$') AS target,
+         arg_min(stage, pos) AS stage, arg_min(tag, pos) AS tag, arg_min(article_id, pos) AS article_id,
+         arg_min(source_path, pos) AS source_path
+  FROM f GROUP BY 1)
+SELECT t.*, EXISTS (SELECT 1 FROM job_files j WHERE j.path = t.source_path) AS present FROM t
+"""
+
+CHAIN_BATCH_SQL = "WITH " + ARTIFACTS_CTE_SQL + """
+SELECT m.batch || '_NLP' AS new_batch, m.job_id, m.filepath, a.path AS input_path
+FROM job_manifest m JOIN artifacts a ON a.batch = m.batch AND a.job_id = m.job_id
+WHERE a.stage = 'ocr' AND a.name GLOB 'page*.html'
+  AND NOT (m.batch LIKE '%NLP%' OR m.batch LIKE '%FontType%' OR m.batch LIKE '%cuneiform%')
+"""
+
+DUPLICATE_ARTICLE_GROUPS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT a.article_id AS x, b.article_id AS y FROM article_catalog a JOIN article_catalog b
+    ON (a.sha1 = b.sha1 OR a.url = b.url) AND a.article_id <> b.article_id),
+reach(x, y) AS (
+  SELECT x, y FROM edges
+  UNION
+  SELECT r.x, e.y FROM reach r JOIN edges e ON e.x = r.y),
+g AS (SELECT x AS article_id, least(x, min(y)) AS group_id FROM reach GROUP BY x)
+SELECT article_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""
+
+REFERENCE_SQL = {
+    "load_stage_state": (load_stage_state, LOAD_STAGE_STATE_SQL),
+    "pending_documents": (pending_documents, PENDING_DOCUMENTS_SQL),
+    "ready_documents": (ready_documents, READY_DOCUMENTS_SQL),
+    "take_batch": (take_batch, TAKE_BATCH_SQL),
+    "select_ocr_batch": (select_ocr_batch, SELECT_OCR_BATCH_SQL),
+    "select_cuneiform_batch": (select_cuneiform_batch, SELECT_CUNEIFORM_BATCH_SQL),
+    "select_nlp_batch": (select_nlp_batch, SELECT_NLP_BATCH_SQL),
+    "select_fonttype_batch": (select_fonttype_batch, SELECT_FONTTYPE_BATCH_SQL),
+    "scan_corpus": (scan_corpus, SCAN_CORPUS_SQL),
+    "number_jobs": (number_jobs, NUMBER_JOBS_SQL),
+    "chain_batch": (chain_batch, CHAIN_BATCH_SQL),
+    "stage_progress": (stage_progress, STAGE_PROGRESS_SQL),
+    "stage_backlog": (stage_backlog, STAGE_BACKLOG_SQL),
+    "catalog_checks": (catalog_checks, CATALOG_CHECKS_SQL),
+    "orphan_job_folders": (orphan_job_folders, ORPHAN_JOB_FOLDERS_SQL),
+    "missing_sources": (missing_sources, MISSING_SOURCES_SQL),
+    "export_journal": (export_journal, EXPORT_JOURNAL_SQL),
+    "duplicate_article_groups": (duplicate_article_groups, DUPLICATE_ARTICLE_GROUPS_SQL),
+}
