@@ -174,3 +174,93 @@ def layout_line_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counts = ["pages", "raw_lines", "after_overlap", "after_headers", "rejects", "centered", "followed", "words", "italic_runs"]
     return out.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Brute-force statements: every pair of lines of a page (or job) is compared.
+
+_LAYOUT_PATH_RE_SQL = r"'^.*/([^/]+)/runs/([^/]+)/([^/]+)/([^/]+)$'"
+_LINE_RE_SQL = (
+    "'<span class=''ocr_line'' id=''([^'']*)'' title=\"bbox (-?[0-9]+) (-?[0-9]+) (-?[0-9]+) (-?[0-9]+)\">"
+    "(.*?)<span class=''ocr_cinfo'' title=\"x_bboxes ([^\"]*)\">'"
+)
+
+RAW_LINES_CTE_SQL = f"""
+pl AS (
+  SELECT replace(regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 2),
+                 CASE WHEN regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 2) LIKE '%NLP%' THEN '_out_NLP'
+                      WHEN regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 2) LIKE '%FontType%' THEN '_out_FontType'
+                      ELSE '_out' END, '') AS batch,
+         regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 3) AS job_id,
+         replace(replace(regexp_extract(path, '[^/]*$'), 'cuneiform-page-', ''), '.html', '') AS page_label,
+         path, unnest(string_split(content, chr(10))) AS line, generate_subscripts(string_split(content, chr(10)), 1) AS ln
+  FROM cuneiform_pages),
+pm AS (
+  SELECT batch, job_id, page_label, path, ln,
+         regexp_extract(line, {_LINE_RE_SQL}, ['line_id', 'x0', 'y0', 'x1', 'y1', 'markup', 'boxes']) AS g
+  FROM pl WHERE regexp_matches(line, {_LINE_RE_SQL})),
+raw AS (
+  SELECT batch, job_id, page_label, path,
+         CAST(row_number() OVER (PARTITION BY path ORDER BY ln) AS INTEGER) AS line_no,
+         g.line_id AS line_id, CAST(g.x0 AS INTEGER) AS x0, CAST(g.y0 AS INTEGER) AS y0,
+         CAST(g.x1 AS INTEGER) AS x1, CAST(g.y1 AS INTEGER) AS y1, g.markup AS markup,
+         list_transform(list_filter(string_split(g.boxes, ' '), lambda s: s <> ''), lambda s: TRY_CAST(s AS INTEGER)) AS nums
+  FROM pm),
+lines AS (
+  SELECT *, list_transform(range(0, len(nums) // 4), lambda k: struct_pack(
+           x0 := nums[4 * k + 1], y0 := nums[4 * k + 2], x1 := nums[4 * k + 3], y1 := nums[4 * k + 4])) AS char_boxes
+  FROM raw),
+kept AS (
+  SELECT a.* FROM lines a WHERE NOT EXISTS (
+    SELECT 1 FROM lines b
+    WHERE b.batch = a.batch AND b.job_id = a.job_id AND b.page_label = a.page_label
+      AND NOT (b.path = a.path AND b.line_no = a.line_no)
+      AND 2 * (least(a.y1, b.y1) - greatest(a.y0, b.y0)) > greatest(a.y1 - a.y0, b.y1 - b.y0))),
+partners AS (
+  SELECT a.*, (SELECT count(*) FROM lines r
+               WHERE r.batch = a.batch AND r.job_id = a.job_id AND r.page_label <> a.page_label
+                 AND r.markup = a.markup
+                 AND 2 * (least(a.x1, r.x1) - greatest(a.x0, r.x0)) > greatest(a.x1 - a.x0, r.x1 - r.x0)) AS partners
+  FROM kept a),
+survivors AS (
+  SELECT * FROM partners p
+  WHERE NOT (partners > 0 AND (SELECT sum(q.partners) FROM partners q
+                               WHERE q.batch = p.batch AND q.job_id = p.job_id AND q.markup = p.markup) > 1)),
+flagged AS (
+  SELECT *, (x0 > 40 AND 2163 - x1 > 40 AND (abs(x0 - (2163 - x1)) < 40 OR (x0 > 400 AND 2163 - x1 > 400))) AS centered
+  FROM survivors)
+"""
+
+SCAN_LAYOUT_LINES_SQL = "WITH " + RAW_LINES_CTE_SQL + """
+SELECT batch, job_id, page_label, line_no, line_id, x0, y0, x1, y1, markup, char_boxes FROM lines
+"""
+
+DROP_OVERLAPPING_LINES_SQL = "WITH " + RAW_LINES_CTE_SQL + """
+SELECT batch, job_id, page_label, line_no, x0, y0, x1, y1, markup FROM kept
+"""
+
+DROP_RUNNING_HEADERS_SQL = "WITH " + RAW_LINES_CTE_SQL + """
+SELECT batch, job_id, page_label, line_no, x0, y0, x1, y1, markup FROM survivors
+"""
+
+CENTERED_LINES_SQL = "WITH " + RAW_LINES_CTE_SQL + """
+SELECT batch, job_id, page_label, line_no, x0, y0, x1, y1, markup, centered FROM flagged
+"""
+
+FOLLOWED_LINES_SQL = "WITH " + RAW_LINES_CTE_SQL + """,
+h AS (
+  SELECT *, last_value(CASE WHEN centered THEN struct_pack(p := page_label, l := line_no) END IGNORE NULLS) OVER (
+           PARTITION BY batch, job_id ORDER BY page_label, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hd
+  FROM flagged)
+SELECT batch, job_id, hd.p AS heading_page, hd.l AS heading_line_no, page_label, line_no, x0, y0, x1, y1, markup
+FROM h
+WHERE NOT centered AND hd IS NOT NULL AND contains(markup, '<i>') AND strlen(split_part(markup, '<i>', 1)) < 20
+"""
+
+REFERENCE_SQL = {
+    "scan_layout_lines": (scan_layout_lines, SCAN_LAYOUT_LINES_SQL),
+    "drop_overlapping_lines": (drop_overlapping_lines, DROP_OVERLAPPING_LINES_SQL),
+    "drop_running_headers": (drop_running_headers, DROP_RUNNING_HEADERS_SQL),
+    "centered_lines": (centered_lines, CENTERED_LINES_SQL),
+    "followed_lines": (followed_lines, FOLLOWED_LINES_SQL),
+}

@@ -106,3 +106,58 @@ def vocabulary_size_by_journal(spark: SparkSession, tables_dir: str) -> DataFram
             F.approx_count_distinct(F.lower("lemma"), DISTINCT_RSD).alias("lemmas"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TOKEN_PATH_RE_SQL = r"'^.*/([^/]+)/runs/([^/]+)/([^/]+)/([^/]+)$'"
+
+TOKENS_CTE_SQL = rf"""
+tf AS (
+  SELECT path,
+         replace(regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 2),
+                 CASE WHEN regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 2) LIKE '%NLP%' THEN '_out_NLP'
+                      WHEN regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 2) LIKE '%FontType%' THEN '_out_FontType'
+                      ELSE '_out' END, '') AS batch,
+         regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 3) AS job_id, content
+  FROM token_files),
+tl AS (SELECT path, batch, job_id, unnest(string_split(content, chr(10))) AS line FROM tf),
+tr AS (
+  SELECT path, batch, job_id, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f
+  FROM tl WHERE trim(replace(line, chr(13), '')) <> ''),
+tokens AS (
+  SELECT path, batch, job_id,
+         TRY_CAST(regexp_extract(f[8], '^SENT_(\d+)$', 1) AS INTEGER) AS sent_no,
+         TRY_CAST(f[1] AS INTEGER) AS token_no, f[2] AS word, f[3] AS pos, f[4] AS ner, f[5] AS lemma, f[6] AS dep,
+         TRY_CAST(f[7] AS INTEGER) AS head,
+         list_transform(regexp_extract_all(f[9], 'p-?\d+l-?\d+t-?\d+r-?\d+b-?\d+'), lambda m: struct_pack(
+           page := TRY_CAST(regexp_extract(m, '^p(-?\d+)', 1) AS INTEGER),
+           x0 := TRY_CAST(regexp_extract(m, 'l(-?\d+)t', 1) AS INTEGER),
+           y0 := TRY_CAST(regexp_extract(m, 't(-?\d+)r', 1) AS INTEGER),
+           x1 := TRY_CAST(regexp_extract(m, 'r(-?\d+)b', 1) AS INTEGER),
+           y1 := TRY_CAST(regexp_extract(m, 'b(-?\d+)$', 1) AS INTEGER))) AS boxes
+  FROM tr WHERE len(f) = 9)
+"""
+
+READ_TOKENS_SQL = (
+    "WITH " + TOKENS_CTE_SQL + "SELECT batch, job_id, sent_no, token_no, word, pos, ner, lemma, dep, head, boxes FROM tokens"
+)
+
+TOKEN_BOX_COVERAGE_SQL = "WITH " + TOKENS_CTE_SQL + """,
+pages AS (SELECT path, count(DISTINCT b.page) AS pages FROM (SELECT path, unnest(boxes) AS b FROM tokens) GROUP BY path),
+per AS (
+  SELECT path, count(*) AS tokens, count(DISTINCT sent_no) AS sentences,
+         count(*) FILTER (WHERE len(boxes) >= 2) AS multi_box, count(*) FILTER (WHERE len(boxes) = 0) AS unboxed,
+         count(*) FILTER (WHERE head = 0) AS roots,
+         count(*) FILTER (WHERE coalesce(dep = '_', false) <> coalesce(head = 0, false)) AS bad_dep
+  FROM tokens GROUP BY path)
+SELECT tf.batch, tf.job_id, coalesce(per.tokens, 0) AS tokens, coalesce(per.sentences, 0) AS sentences,
+       coalesce(pages.pages, 0) AS pages, coalesce(per.multi_box, 0) AS multi_box, coalesce(per.unboxed, 0) AS unboxed,
+       coalesce(per.roots, 0) AS roots, coalesce(per.bad_dep, 0) AS bad_dep
+FROM tf LEFT JOIN per USING (path) LEFT JOIN pages USING (path)
+"""
+
+REFERENCE_SQL = {
+    "read_tokens": (read_tokens, READ_TOKENS_SQL),
+    "token_box_coverage": (token_box_coverage, TOKEN_BOX_COVERAGE_SQL),
+}

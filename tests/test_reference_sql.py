@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import assert_same_rows, duck
 
-from corpusflow.plans import catalog, harvest
+from corpusflow.plans import catalog, harvest, layout, reports, text
 
 CASES = {
     "scan_job_outputs": (harvest.scan_job_outputs, harvest.SCAN_JOB_OUTPUTS_SQL),
@@ -24,7 +24,8 @@ CASES = {
     "harvest_status": (harvest.harvest_status, harvest.HARVEST_STATUS_SQL),
     "compound_outcome": (harvest.compound_outcome, harvest.COMPOUND_OUTCOME_SQL),
 }
-CASES.update(getattr(catalog, "REFERENCE_SQL", {}))
+for module in (catalog, layout, reports, text):
+    CASES.update(module.REFERENCE_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
