@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.sinks.workspace import ensure_checkpoint_dir
+from corpusflow.sinks.workspace import materialize
 
 
 def with_running_offset(df: DataFrame, order_cols: list[str], weight: Column | None = None, name: str = "offset") -> DataFrame:
@@ -20,7 +20,6 @@ def with_running_offset(df: DataFrame, order_cols: list[str], weight: Column | N
 
     Ties in the order columns are broken arbitrarily but consistently within one result.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     w = (weight if weight is not None else F.lit(1)).cast("bigint")
     before = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = (
@@ -29,8 +28,8 @@ def with_running_offset(df: DataFrame, order_cols: list[str], weight: Column | N
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_lb", F.coalesce(F.sum("_w").over(before), F.lit(0)))
     )
-    # The partition id must be read once: a reliable checkpoint pins it for both uses below.
-    local = local.checkpoint(eager=True)
+    # The partition id must be read once: writing the numbered rows pins it for both uses below.
+    local = materialize(local)
     totals = local.groupBy("_part").agg(F.sum("_w").alias("_n"))
     offsets = totals.select(
         "_part",

@@ -19,7 +19,7 @@ from corpusflow.functions.logtime import YearRule
 from corpusflow.functions.paths import batch_date_key, stage_of
 from corpusflow.operators import harvest as H
 from corpusflow.operators import state as S
-from corpusflow.sinks.workspace import new_run_dir
+from corpusflow.sinks.workspace import materialize, new_run_dir
 from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
 from corpusflow.sources.catalog import STATE_COLUMNS, load_stage_state
 from corpusflow.sources.joblogs import log_events
@@ -199,7 +199,7 @@ def examine_recent_jobs(t: HarvestInputs, tag: str = TAG, as_of: dt.datetime = A
     jobs = t.table("job_manifest").join(recent, "batch", "left_semi")
     jobs = H.unharvested_jobs(jobs, t.table("harvest_ledger"))
     matched = t.matched(jobs)
-    summaries = H.log_summaries(t.logs())
+    summaries = materialize(H.log_summaries(t.logs()).drop("has_end"))
     status = H.harvest_status(jobs, matched, load_stage_state(t.table("article_catalog")), summaries, tag, update)
     outcome = H.job_outcome(jobs, t.table("job_results"), runs_root(tag))
     outputs = H.collect_outputs(artifacts, t.patterns()).select("batch", "job_id", "stage", "files")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.paths import batch_of_folder, job_path_parts
 from corpusflow.operators import layout as L
 from corpusflow.sinks.stage_output import feature_line, write_feature_table, write_job_files
-from corpusflow.sinks.workspace import new_run_dir
+from corpusflow.sinks.workspace import materialize, new_run_dir
 from corpusflow.sources.cuneiform import LINE_COLUMNS
 from corpusflow.sources.cuneiform import scan_layout_lines as _scan_layout_lines
 from corpusflow.sources.tables import read_table
@@ -24,7 +24,13 @@ from corpusflow.sources.tables import read_table
 
 @dataclass
 class LayoutJob:
-    """The layout chain over one pages table, built lazily step by step."""
+    """The layout chain over one pages table, built lazily step by step.
+
+    Every line is parsed and analysed (runs, words, rejection) once, when the
+    raw lines are materialized. Overlap and header removal run on a slim
+    projection (keys, box, markup); the surviving full rows are then picked
+    with one semi-join.
+    """
 
     pages: DataFrame
     page_width: int = L.PAGE_WIDTH
@@ -35,25 +41,31 @@ class LayoutJob:
             self._cache[name] = make()
         return self._cache[name]
 
+    @property
+    def analysed_raw(self) -> DataFrame:
+        return self._get("analysed_raw", lambda: materialize(L.line_analysis(_scan_layout_lines(self.pages))))
+
     @property
     def raw(self) -> DataFrame:
-        return self._get("raw", lambda: _scan_layout_lines(self.pages))
+        return self.analysed_raw.select(*L.LINE_KEY, "line_id", "x0", "y0", "x1", "y1", "markup", "char_boxes")
+
+    def _slim(self) -> DataFrame:
+        return self.analysed_raw.select(*L.LINE_KEY, "x0", "y0", "x1", "y1", "markup")
 
     @property
     def after_overlap(self) -> DataFrame:
-        return self._get("overlap", lambda: L.drop_overlapping_lines(self.raw))
+        return self._get("overlap", lambda: L.drop_overlapping_lines(self._slim()))
 
     @property
     def survivors(self) -> DataFrame:
-        return self._get("headers", lambda: L.drop_running_headers(self.after_overlap, self.raw))
-
-    @property
-    def analysed_raw(self) -> DataFrame:
-        return self._get("analysed_raw", lambda: L.line_analysis(self.raw))
+        return self._get("headers", lambda: materialize(L.drop_running_headers(self.after_overlap, self._slim())))
 
     @property
     def analysed(self) -> DataFrame:
-        return self._get("analysed", lambda: L.line_analysis(self.survivors))
+        return self._get(
+            "analysed",
+            lambda: self.analysed_raw.join(self.survivors.select(*L.LINE_KEY), L.LINE_KEY, "left_semi"),
+        )
 
     @property
     def flagged(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.operators import harvest as H
 from corpusflow.operators import text as T
-from corpusflow.sinks.workspace import new_run_dir
+from corpusflow.sinks.workspace import materialize, new_run_dir
 from corpusflow.sources.hocr import explode_words, scan_pages
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.tokens import explode_tokens, scan_token_files, token_profile
@@ -63,7 +63,8 @@ def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = pages(spark, tables_dir)
-    return T.number_sentences(p.select("batch", "job_id", "page", T.sentences(T.tokenize(F.col("dwords"))).alias("sents")))
+    per_page = p.select("batch", "job_id", "page", T.sentences(T.tokenize(F.col("dwords"))).alias("sents"))
+    return T.number_sentences(materialize(per_page))
 
 
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,3 +40,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, keeping a directory the cluster already names."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/corpusflow/checkpoints")
+
+
+def materialize(df):
+    """``df`` written once as a Parquet table under the work root and read back.
+
+    Used where an expensive parsed intermediate feeds several branches of a
+    plan, which would otherwise each parse the input again. The table cuts the
+    lineage, survives lost executors, and lets each later read prune to the
+    columns it needs.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.functions.columns import let
 from corpusflow.functions.logtime import YearRule, seconds_between, yearless_timestamp
 from corpusflow.functions.paths import batch_of_folder, job_path_parts
 
@@ -78,21 +79,26 @@ def ending_events(events: Column) -> Column:
     """The 004 and 005 events of a log with start, end, charged seconds and usage.
 
     ``started`` is the time of the latest earlier 001 event in file order; ties in
-    time never reorder events.
+    time never reorder events. ``events`` is bound once, so the result stays
+    linear in the log's events even when the optimizer inlines the parsing
+    expression in place of the column.
     """
-    with_start = F.transform(
-        events,
-        lambda e, i: F.struct(
-            e["seq"].alias("seq"),
-            e["code"].alias("code"),
-            F.try_element_at(F.filter(F.slice(events, F.lit(1), i), lambda x: x["code"] == "001"), F.lit(-1))[
-                "ts"
-            ].alias("started"),
-            e["ts"].alias("ended"),
-            e["body"].alias("body"),
-        ),
-    )
-    ends = F.filter(with_start, lambda e: e["code"].isin(*ENDING_CODES))
+
+    def with_start(evs: Column) -> Column:
+        return F.transform(
+            evs,
+            lambda e, i: F.struct(
+                e["seq"].alias("seq"),
+                e["code"].alias("code"),
+                F.try_element_at(F.filter(F.slice(evs, F.lit(1), i), lambda x: x["code"] == "001"), F.lit(-1))[
+                    "ts"
+                ].alias("started"),
+                e["ts"].alias("ended"),
+                e["body"].alias("body"),
+            ),
+        )
+
+    ends = F.filter(let(events, with_start), lambda e: e["code"].isin(*ENDING_CODES))
     return F.transform(
         ends,
         lambda e: F.struct(
