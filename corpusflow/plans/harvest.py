@@ -567,3 +567,122 @@ SELECT batch, job_id, stage, CAST(CASE WHEN n = 0 THEN 1 ELSE 0 END AS INTEGER)
        bool_or(n > 0) OVER (PARTITION BY tag, batch, job_id) AS ok
 FROM co
 """
+
+_DONE_CTE_SQL = """
+done AS (
+  SELECT article_id, 'ocr' AS stage FROM article_catalog WHERE ocr_processing['run_2015'].harvested
+  UNION ALL SELECT article_id, 'nlp' FROM article_catalog WHERE nlp_processing['run_2015'].harvested
+  UNION ALL SELECT article_id, 'cuneiform' FROM article_catalog WHERE cuneiform_processing['run_2015'].harvested
+  UNION ALL SELECT article_id, 'fonttype' FROM article_catalog WHERE fonttype_processing['run_2015'].harvested)
+"""
+
+EXAMINED_CTE_SQL = (
+    REPORTS_CTE_SQL + "," + MATCH_CTE_SQL + "," + OUTCOME_CTE_SQL + "," + ARTIFACTS_CTE_SQL + "," + _DONE_CTE_SQL
+    + f""",
+recent AS (
+  SELECT DISTINCT batch FROM (
+    SELECT batch FROM artifacts WHERE tag = 'run_2015' GROUP BY tag, batch, stage
+    HAVING epoch(TIMESTAMP '2015-04-01 00:00:00') - epoch(max(modified)) <= 172800)),
+jobs AS (
+  SELECT m.* FROM job_manifest m
+  WHERE m.batch IN (SELECT batch FROM recent)
+    AND NOT EXISTS (SELECT 1 FROM harvest_ledger l WHERE l.batch = m.batch AND l.job_id = m.job_id AND l.success)),
+logs AS (
+  SELECT DISTINCT replace(regexp_extract(path, {_PATH_RE_SQL}, 2),
+                 {_SUFFIX_OF_SQL.format(c=f"regexp_extract(path, {_PATH_RE_SQL}, 2)")}, '') AS batch,
+         regexp_extract(path, {_PATH_RE_SQL}, 3) AS job_id
+  FROM job_logs WHERE regexp_extract(path, {_PATH_RE_SQL}, 1) = 'run_2015'),
+examined AS (
+  SELECT j.batch, j.job_id, {_STAGE_OF_SQL.format(c="j.batch")} AS stage, mt.article_id,
+         CAST(CASE WHEN mt.article_id IS NULL THEN 1
+                   WHEN EXISTS (SELECT 1 FROM done d WHERE d.article_id = mt.article_id
+                                AND d.stage = {_STAGE_OF_SQL.format(c="j.batch")}) THEN 2
+                   WHEN NOT EXISTS (SELECT 1 FROM logs l WHERE l.batch = j.batch AND l.job_id = j.job_id) THEN 3
+                   WHEN r.run_time IS NULL THEN 4 ELSE 0 END AS INTEGER) AS status,
+         o.success, r.run_time,
+         CASE WHEN EXISTS (SELECT 1 FROM artifacts a WHERE a.tag = 'run_2015' AND a.batch = j.batch AND a.job_id = j.job_id)
+              THEN coalesce((SELECT list(a.path ORDER BY a.path) FROM artifacts a JOIN stage_globs g ON a.name GLOB g.glob
+                             WHERE a.tag = 'run_2015' AND a.batch = j.batch AND a.job_id = j.job_id
+                               AND g.stage = {_STAGE_OF_SQL.format(c="j.batch")}), []) END AS files,
+         r.term_time, mt.pubname
+  FROM jobs j JOIN matched mt USING (batch, job_id) LEFT JOIN reports r USING (batch, job_id)
+  LEFT JOIN outcome o USING (batch, job_id))
+"""
+)
+
+HARVEST_RECENT_BATCHES_SQL = "WITH " + EXAMINED_CTE_SQL + """
+SELECT batch, job_id, stage, article_id, status, success, run_time, files FROM examined
+"""
+
+PUBLICATION_TOTALS_SQL = "WITH " + EXAMINED_CTE_SQL + """
+SELECT stage, 'run_2015' AS tag, pubname,
+       count(*) FILTER (WHERE coalesce(success, false)) AS success,
+       count(*) FILTER (WHERE NOT coalesce(success, false)) AS failure,
+       coalesce(sum(run_time) FILTER (WHERE coalesce(success, false)), 0) AS cpusuccess,
+       coalesce(sum(run_time) FILTER (WHERE NOT coalesce(success, false)), 0) AS cpufailure
+FROM examined WHERE status = 0 GROUP BY stage, pubname
+"""
+
+_STATE_CTE_SQL = """
+state AS (
+  SELECT article_id, 'ocr' AS stage, e.key AS tag, e.value.harvested AS harvested, e.value.success AS success,
+         e.value.filename AS files
+  FROM (SELECT article_id, unnest(map_entries(ocr_processing)) AS e FROM article_catalog)
+  UNION ALL
+  SELECT article_id, 'nlp', e.key, e.value.harvested, e.value.success, e.value.filename
+  FROM (SELECT article_id, unnest(map_entries(nlp_processing)) AS e FROM article_catalog)
+  UNION ALL
+  SELECT article_id, 'cuneiform', e.key, e.value.harvested, e.value.success, e.value.filename
+  FROM (SELECT article_id, unnest(map_entries(cuneiform_processing)) AS e FROM article_catalog)
+  UNION ALL
+  SELECT article_id, 'fonttype', e.key, e.value.harvested, e.value.success, e.value.filename
+  FROM (SELECT article_id, unnest(map_entries(fonttype_processing)) AS e FROM article_catalog))
+"""
+
+UPSERTED_CTE_SQL = EXAMINED_CTE_SQL + "," + _STATE_CTE_SQL + """,
+ranked AS (
+  SELECT article_id, stage, 'run_2015' AS tag, true AS harvested, coalesce(success, false) AS success,
+         coalesce(files, []) AS files,
+         row_number() OVER (PARTITION BY article_id, stage
+                            ORDER BY term_time DESC NULLS LAST, batch DESC, job_id DESC) AS rk
+  FROM examined WHERE status = 0),
+updates AS (SELECT article_id, stage, tag, harvested, success, files FROM ranked WHERE rk = 1),
+after AS (
+  SELECT s.* FROM state s
+  WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.article_id = s.article_id AND u.stage = s.stage AND u.tag = s.tag)
+  UNION ALL SELECT * FROM updates)
+"""
+
+UPSERT_STAGE_STATE_SQL = "WITH " + UPSERTED_CTE_SQL + "SELECT * FROM after"
+
+PREVIEW_HARVEST_SQL = "WITH " + UPSERTED_CTE_SQL + """
+SELECT a.article_id, a.stage, a.tag, b.harvested AS old_harvested, b.success AS old_success, b.files AS old_files,
+       a.harvested AS new_harvested, a.success AS new_success, a.files AS new_files
+FROM after a LEFT JOIN state b USING (article_id, stage, tag)
+WHERE b.article_id IS NULL OR a.harvested IS DISTINCT FROM b.harvested OR a.success IS DISTINCT FROM b.success
+   OR a.files IS DISTINCT FROM b.files
+"""
+
+ACCUMULATE_TOTALS_SQL = "WITH " + REPORTS_CTE_SQL + "," + MATCH_CTE_SQL + "," + OUTCOME_CTE_SQL + f"""
+SELECT {_STAGE_OF_SQL.format(c="m.batch")} AS stage, 'run_2015' AS tag, m.pubname,
+       count(*) FILTER (WHERE o.success) AS success,
+       count(*) FILTER (WHERE NOT o.success) AS failure,
+       coalesce(sum(r.run_time) FILTER (WHERE o.success), 0) AS cpusuccess,
+       coalesce(sum(r.run_time) FILTER (WHERE NOT o.success), 0) AS cpufailure
+FROM matched m JOIN reports r USING (batch, job_id) JOIN outcome o USING (batch, job_id)
+WHERE m.article_id IS NOT NULL AND r.run_time IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+HARVEST_FINISHED_JOBS_SQL = "WITH " + REPORTS_CTE_SQL + "," + MATCH_CTE_SQL + "," + ARTIFACTS_CTE_SQL + """,
+ended AS (SELECT DISTINCT batch, job_id FROM endings),
+stored AS (
+  SELECT a.batch, a.job_id, list(DISTINCT g.stage ORDER BY g.stage) AS stages
+  FROM artifacts a JOIN stage_globs g ON a.name GLOB g.glob
+  WHERE a.tag = 'run_2015' GROUP BY a.batch, a.job_id)
+SELECT m.batch, m.job_id, m.article_id, coalesce(len(s.stages), 0) > 0 AS success,
+       coalesce(s.stages, []) AS stored_stages, r.run_time
+FROM matched m JOIN ended USING (batch, job_id) LEFT JOIN stored s USING (batch, job_id)
+LEFT JOIN reports r USING (batch, job_id)
+WHERE m.article_id IS NOT NULL
+"""

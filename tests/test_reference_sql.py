@@ -23,6 +23,12 @@ CASES = {
     "journal_run_report": (harvest.journal_run_report, harvest.JOURNAL_RUN_REPORT_SQL),
     "harvest_status": (harvest.harvest_status, harvest.HARVEST_STATUS_SQL),
     "compound_outcome": (harvest.compound_outcome, harvest.COMPOUND_OUTCOME_SQL),
+    "harvest_recent_batches": (harvest.harvest_recent_batches, harvest.HARVEST_RECENT_BATCHES_SQL),
+    "publication_totals": (harvest.publication_totals, harvest.PUBLICATION_TOTALS_SQL),
+    "upsert_stage_state": (harvest.upsert_stage_state, harvest.UPSERT_STAGE_STATE_SQL),
+    "preview_harvest": (harvest.preview_harvest, harvest.PREVIEW_HARVEST_SQL),
+    "accumulate_totals": (harvest.accumulate_totals, harvest.ACCUMULATE_TOTALS_SQL),
+    "harvest_finished_jobs": (harvest.harvest_finished_jobs, harvest.HARVEST_FINISHED_JOBS_SQL),
 }
 for module in (catalog, layout, reports, text):
     CASES.update(module.REFERENCE_SQL)
