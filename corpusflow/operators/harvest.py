@@ -261,5 +261,5 @@ def recent_batches(artifacts: DataFrame, as_of: dt.datetime, max_age: int = 1728
     per = artifacts.groupBy("tag", "batch", "stage").agg(
         F.max("modified").alias("newest"), F.count(F.lit(1)).alias("n_files")
     )
-    age = F.timestamp_diff("SECOND", F.col("newest"), F.lit(as_of).cast("timestamp_ntz"))
-    return per.where(age <= max_age).select("tag", "batch", "stage", "newest", "n_files")
+    oldest_kept = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(max_age))
+    return per.where(F.col("newest") >= oldest_kept).select("tag", "batch", "stage", "newest", "n_files")

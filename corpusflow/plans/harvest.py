@@ -513,7 +513,7 @@ WHERE NOT EXISTS (SELECT 1 FROM harvest_ledger l WHERE l.batch = m.batch AND l.j
 RECENT_BATCHES_SQL = "WITH " + ARTIFACTS_CTE_SQL + """
 SELECT tag, batch, stage, max(modified) AS newest, count(*) AS n_files
 FROM artifacts GROUP BY tag, batch, stage
-HAVING epoch(TIMESTAMP '2015-04-01 00:00:00') - epoch(max(modified)) <= 172800
+HAVING max(modified) >= TIMESTAMP '2015-04-01 00:00:00' - INTERVAL 172800 SECOND
 """
 
 COLLECT_OUTPUTS_SQL = "WITH " + ARTIFACTS_CTE_SQL + """,
@@ -582,7 +582,7 @@ EXAMINED_CTE_SQL = (
 recent AS (
   SELECT DISTINCT batch FROM (
     SELECT batch FROM artifacts WHERE tag = 'run_2015' GROUP BY tag, batch, stage
-    HAVING epoch(TIMESTAMP '2015-04-01 00:00:00') - epoch(max(modified)) <= 172800)),
+    HAVING max(modified) >= TIMESTAMP '2015-04-01 00:00:00' - INTERVAL 172800 SECOND)),
 jobs AS (
   SELECT m.* FROM job_manifest m
   WHERE m.batch IN (SELECT batch FROM recent)

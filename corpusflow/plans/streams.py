@@ -9,10 +9,9 @@ restart with the same folder continues from the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corpusflow.operators import harvest as H
-from corpusflow.plans.harvest import TAG, runs_root
+from corpusflow.plans.harvest import MATCH_CTE_SQL, TAG, runs_root
 from corpusflow.sinks.workspace import new_run_dir
 from corpusflow.sources.catalog import load_stage_state
 from corpusflow.sources.tables import read_table, table_path
@@ -88,4 +87,58 @@ def stream_late_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_late(spark, attempt_source(spark, tables_dir), new_run_dir(spark, "stream_late"))
 
 
-__all__ = ["stream_harvest", "stream_publication_totals", "stream_job_status", "stream_late_attempts", "F"]
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each stream holds once every record has been delivered: the same rules
+# applied to the distinct records of the whole table.
+
+_ON_TIME_SQL = "delivered_at <= ended_at + INTERVAL 172800 SECOND"
+
+STREAM_LATE_ATTEMPTS_SQL = """
+SELECT DISTINCT batch, job_id, attempt, stage, ended_at, delivered_at,
+       CAST(trunc(epoch(delivered_at) - epoch(ended_at)) AS BIGINT) AS delay_seconds
+FROM finished_attempts WHERE delivered_at > ended_at + INTERVAL 172800 SECOND
+"""
+
+STREAM_JOB_STATUS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM finished_attempts WHERE {_ON_TIME_SQL}),
+k AS (SELECT *, row_number() OVER (PARTITION BY batch, job_id ORDER BY attempt DESC) AS rk,
+             count(*) OVER (PARTITION BY batch, job_id) AS attempts,
+             count(*) FILTER (WHERE code = '004') OVER (PARTITION BY batch, job_id) AS evictions
+      FROM r)
+SELECT batch, job_id, stage, attempts, evictions, attempt AS last_attempt, code AS last_code,
+       ended_at AS last_ended_at, return_value AS last_return_value, len(outputs) > 0 AS ok
+FROM k WHERE rk = 1
+"""
+
+STREAM_PUBLICATION_TOTALS_SQL = "WITH " + MATCH_CTE_SQL + f""",
+r AS (SELECT DISTINCT * FROM finished_attempts WHERE {_ON_TIME_SQL} AND exec_at IS NOT NULL)
+SELECT 'all' AS stage, 'run_2015' AS tag, m.pubname,
+       count(*) FILTER (WHERE len(r.outputs) > 0) AS success,
+       count(*) FILTER (WHERE len(r.outputs) = 0) AS failure,
+       coalesce(sum(trunc(epoch(r.ended_at) - epoch(r.exec_at))) FILTER (WHERE len(r.outputs) > 0), 0)::BIGINT AS cpusuccess,
+       coalesce(sum(trunc(epoch(r.ended_at) - epoch(r.exec_at))) FILTER (WHERE len(r.outputs) = 0), 0)::BIGINT AS cpufailure
+FROM r JOIN matched m USING (batch, job_id) WHERE m.article_id IS NOT NULL GROUP BY m.pubname
+"""
+
+STREAM_HARVEST_SQL = "WITH " + MATCH_CTE_SQL + f""",
+r AS (SELECT DISTINCT * FROM finished_attempts WHERE {_ON_TIME_SQL} AND len(outputs) > 0),
+c AS (
+  SELECT m.article_id, r.stage, r.ended_at, r.batch, r.job_id,
+         '/home/runner/run_2015/runs/' || r.batch
+           || CASE r.stage WHEN 'nlp' THEN '_out_NLP' WHEN 'fonttype' THEN '_out_FontType' ELSE '_out' END
+           || '/' || r.job_id || '/' AS folder, r.outputs
+  FROM r JOIN matched m USING (batch, job_id) WHERE m.article_id IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY article_id, stage ORDER BY ended_at DESC, batch DESC, job_id DESC) AS rk
+      FROM c)
+SELECT article_id, stage, 'run_2015' AS tag, true AS harvested, true AS success,
+       list_sort(list_transform(outputs, lambda n: folder || n)) AS files
+FROM k WHERE rk = 1
+"""
+
+REFERENCE_SQL = {
+    "stream_late_attempts": (stream_late_attempts, STREAM_LATE_ATTEMPTS_SQL),
+    "stream_job_status": (stream_job_status, STREAM_JOB_STATUS_SQL),
+    "stream_publication_totals": (stream_publication_totals, STREAM_PUBLICATION_TOTALS_SQL),
+    "stream_harvest": (stream_harvest, STREAM_HARVEST_SQL),
+}

@@ -52,7 +52,8 @@ def delay_seconds() -> Column:
 
 
 def is_late() -> Column:
-    return delay_seconds() > LATE_SECONDS
+    """Delivered more than the allowed delay after the attempt ended (exact, not truncated)."""
+    return F.col("delivered_at") > F.col("ended_at") + F.make_dt_interval(secs=F.lit(LATE_SECONDS))
 
 
 def distinct_attempts(stream: DataFrame) -> DataFrame:
