@@ -211,13 +211,15 @@ def catalog_checks(catalog: DataFrame, url_prefix: str = ARTICLE_URL_PREFIX) ->
     return out.where(any_flag | F.col("open_success") | F.col("unharvested"))
 
 
-def duplicate_groups(catalog: DataFrame, max_rounds: int = 64) -> DataFrame:
+def duplicate_groups(catalog: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of articles linked by equal sha1 or byte-identical url.
 
     Label propagation over the article-to-key graph: each round a key takes the
-    smallest label of its articles and each article the smallest label of its
-    keys. Only keys shared by two or more articles are edges. Each round's
-    labels are checkpointed to cut lineage; the loop ends when no label moves.
+    smallest label of its articles, each article the smallest label of its
+    keys, and then the label of its label (pointer jumping), so long chains of
+    links settle in a logarithmic number of rounds. Only keys shared by two or
+    more articles are edges. Each round's labels are checkpointed to cut
+    lineage; the loop ends when no label moves.
     """
     spark = catalog.sparkSession
     ensure_checkpoint_dir(spark)
@@ -235,7 +237,11 @@ def duplicate_groups(catalog: DataFrame, max_rounds: int = 64) -> DataFrame:
     labels = edges.select("article_id").distinct().withColumn("label", F.col("article_id")).checkpoint(eager=True)
     for _ in range(max_rounds):
         key_label = edges.join(labels, "article_id").groupBy("key").agg(F.min("label").alias("kl"))
-        new = edges.join(key_label, "key").groupBy("article_id").agg(F.min("kl").alias("label"))
+        hop = edges.join(key_label, "key").groupBy("article_id").agg(F.min("kl").alias("label"))
+        parent = hop.select(F.col("article_id").alias("label"), F.col("label").alias("grand"))
+        new = hop.join(parent, "label", "left").select(
+            "article_id", F.least("label", F.coalesce("grand", "label")).alias("label")
+        )
         new = new.checkpoint(eager=True)
         moved = new.join(labels.withColumnRenamed("label", "old"), "article_id").where(F.col("label") < F.col("old"))
         labels = new
