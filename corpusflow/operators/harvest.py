@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.columns import let
+from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.paths import file_stem, glob_regex, job_file_path, stage_of
 from corpusflow.sources.joblogs import ending_events
 
@@ -22,7 +22,8 @@ ARTICLE_URL_PREFIX = "https://api.example.org/content/article/pii/"
 
 
 def _ends(logs: DataFrame) -> DataFrame:
-    return logs.select("tag", "batch", "job_id", F.inline(ending_events(F.col("events"))))
+    ends = explode_rows(logs, ["tag", "batch", "job_id"], ending_events(F.col("events")), "e")
+    return ends.select("tag", "batch", "job_id", "e.*")
 
 
 def event_usage(logs: DataFrame) -> DataFrame:

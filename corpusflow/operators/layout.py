@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.functions.columns import let
+from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.markup import MARKUP_PIECE_RE, box, decode_entity, is_entity
 from corpusflow.functions.ordering import with_running_offset
 
@@ -245,9 +245,8 @@ def line_analysis(lines: DataFrame) -> DataFrame:
 
 
 def font_runs(analysed: DataFrame) -> DataFrame:
-    return analysed.where(~F.col("rejected")).select(
-        "batch", "job_id", "page_label", "line_no", F.inline("runs")
-    ).select("batch", "job_id", "page_label", "line_no", "run_no", "mask", "text", "boxes")
+    runs = explode_rows(analysed.where(~F.col("rejected")), ["batch", "job_id", "page_label", "line_no"], F.col("runs"), "r")
+    return runs.select("batch", "job_id", "page_label", "line_no", "r.run_no", "r.mask", "r.text", "r.boxes")
 
 
 def line_words(runs: Column) -> Column:
@@ -267,24 +266,25 @@ def line_words(runs: Column) -> Column:
 
 
 def word_boxes(analysed: DataFrame) -> DataFrame:
-    return analysed.select("batch", "job_id", "page_label", "line_no", F.inline(line_words(F.col("runs")))).select(
-        "batch", "job_id", "page_label", "line_no", "run_no", "word_no", "text", "box.x0", "box.y0", "box.x1", "box.y1"
+    words = explode_rows(analysed, ["batch", "job_id", "page_label", "line_no"], line_words(F.col("runs")), "w")
+    return words.select(
+        "batch", "job_id", "page_label", "line_no", "w.run_no", "w.word_no", "w.text", "w.box.x0", "w.box.y0", "w.box.x1", "w.box.y1"
     )
 
 
 def italic_spans(analysed: DataFrame) -> DataFrame:
     runs = F.filter(F.col("runs"), lambda r: r["italic"])
-    return analysed.select("batch", "job_id", "page_label", "line_no", F.inline(runs)).select(
+    return explode_rows(analysed, ["batch", "job_id", "page_label", "line_no"], runs, "r").select(
         "batch",
         "job_id",
         "page_label",
         "line_no",
-        "run_no",
-        "text",
-        "italic_box.x0",
-        "italic_box.y0",
-        "italic_box.x1",
-        "italic_box.y1",
+        "r.run_no",
+        "r.text",
+        "r.italic_box.x0",
+        "r.italic_box.y0",
+        "r.italic_box.x1",
+        "r.italic_box.y1",
     )
 
 

@@ -96,7 +96,7 @@ def _job(spark: SparkSession, tables_dir: str) -> LayoutJob:
 
 def scan_layout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every layout line of the cuneiform pages with its boxes, raw markup and character boxes."""
-    return _job(spark, tables_dir).raw.select(*LINE_COLUMNS)
+    return _scan_layout_lines(read_table(spark, tables_dir, "cuneiform_pages")).select(*LINE_COLUMNS)
 
 
 def drop_overlapping_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.functions.columns import explode_rows
 from corpusflow.operators import harvest as H
 from corpusflow.operators import text as T
 from corpusflow.sinks.workspace import materialize, new_run_dir
@@ -33,24 +34,24 @@ def scan_page_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_junk_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blocks removed as OCR noise (1 blank, 2 no letter); the kept words are written as a table."""
-    p = T.drop_junk(scan_pages(read_table(spark, tables_dir, "hocr_pages")))
+    p = materialize(T.drop_junk(scan_pages(read_table(spark, tables_dir, "hocr_pages"))).drop("words"))
     explode_words(p, "kept").write.parquet(new_run_dir(spark, "kept_words") + "/words")
-    return p.select("batch", "job_id", "page", F.inline("junk")).select(
-        "batch", "job_id", "page", "block_no", "reason", "n_words"
+    return explode_rows(p, ["batch", "job_id", "page"], F.col("junk"), "j").select(
+        "batch", "job_id", "page", "j.block_no", "j.reason", "j.n_words"
     )
 
 
 def dehyphenate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept words with each line-final hyphenated word joined to the next, both boxes kept."""
-    return pages(spark, tables_dir).select("batch", "job_id", "page", F.inline("dwords")).select(
-        "batch", "job_id", "page", "word_no", "text", "boxes"
+    return explode_rows(pages(spark, tables_dir), ["batch", "job_id", "page"], F.col("dwords"), "d").select(
+        "batch", "job_id", "page", "d.word_no", "d.text", "d.boxes"
     )
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of the dehyphenated words; punctuation split off, URLs, ranges and abbreviations whole."""
-    p = pages(spark, tables_dir).select("batch", "job_id", "page", T.tokenize(F.col("dwords")).alias("toks"))
-    return p.select("batch", "job_id", "page", F.posexplode("toks").alias("i", "t")).select(
+    p = pages(spark, tables_dir)
+    return explode_rows(p, ["batch", "job_id", "page"], T.tokenize(F.col("dwords")), "t", "i").select(
         "batch",
         "job_id",
         "page",

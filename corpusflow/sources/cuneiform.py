@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.functions.columns import explode_rows
 from corpusflow.functions.markup import int_quads
 from corpusflow.functions.paths import batch_of_folder, job_path_parts
 
@@ -34,13 +35,14 @@ def scan_layout_lines(cuneiform_pages: DataFrame) -> DataFrame:
     parts = job_path_parts(F.col("path"))
     groups = {i: F.regexp_extract_all(F.col("content"), F.lit(LINE_RE), i) for i in range(1, 8)}
     zipped = F.arrays_zip(*[groups[i].alias(f"g{i}") for i in range(1, 8)])
-    pages = cuneiform_pages.select(
+    named = cuneiform_pages.select(
         batch_of_folder(parts["folder"]).alias("batch"),
         parts["job_id"].alias("job_id"),
         page_label(F.col("path")).alias("page_label"),
         "path",
-        F.posexplode(zipped).alias("pos", "m"),
+        "content",
     )
+    pages = explode_rows(named, ["batch", "job_id", "page_label", "path"], zipped, "m", "pos")
     numbers = F.transform(
         F.filter(F.split(F.col("m.g7"), " "), lambda s: s != ""), lambda s: s.try_cast("int")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.columns import let
+from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.markup import box, decode_entities, strip_tags
 from corpusflow.functions.paths import batch_of_folder, job_path_parts
 
@@ -91,17 +91,17 @@ def scan_pages(hocr_pages: DataFrame) -> DataFrame:
 
 def explode_words(pages: DataFrame, words: str = "words") -> DataFrame:
     """One row per word: batch, job_id, page, block_no, par_no, line_no, word_no, text, x0..y1."""
-    return pages.select("batch", "job_id", "page", F.inline(words)).select(
+    return explode_rows(pages, ["batch", "job_id", "page"], F.col(words), "w").select(
         "batch",
         "job_id",
         "page",
-        "block_no",
-        "par_no",
-        "line_no",
-        "word_no",
-        "text",
-        "box.x0",
-        "box.y0",
-        "box.x1",
-        "box.y1",
+        "w.block_no",
+        "w.par_no",
+        "w.line_no",
+        "w.word_no",
+        "w.text",
+        "w.box.x0",
+        "w.box.y0",
+        "w.box.x1",
+        "w.box.y1",
     )

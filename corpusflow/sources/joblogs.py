@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.columns import let
+from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.logtime import YearRule, seconds_between, yearless_timestamp
 from corpusflow.functions.paths import batch_of_folder, job_path_parts
 
@@ -127,4 +127,5 @@ def log_events(job_logs: DataFrame, rule: YearRule = YearRule()) -> DataFrame:
 
 def scan_job_events(job_logs: DataFrame, rule: YearRule = YearRule()) -> DataFrame:
     """One row per event: batch, job_id, seq, code, cluster, ts, message, body."""
-    return log_events(job_logs, rule).select("batch", "job_id", F.inline("events"))
+    ev = explode_rows(log_events(job_logs, rule), ["batch", "job_id"], F.col("events"), "e")
+    return ev.select("batch", "job_id", "e.seq", "e.code", "e.cluster", "e.ts", "e.message", "e.body")

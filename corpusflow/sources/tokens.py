@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.columns import let
+from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.paths import batch_of_folder, job_path_parts
 
 # One page box of the provenance field: p<page>l<x0>t<y0>r<x1>b<y1>.
@@ -66,7 +66,7 @@ def scan_token_files(token_files: DataFrame) -> DataFrame:
 
 
 def explode_tokens(files: DataFrame) -> DataFrame:
-    return files.select("batch", "job_id", F.inline("tokens"))
+    return explode_rows(files, ["batch", "job_id"], F.col("tokens"), "t").select("batch", "job_id", "t.*")
 
 
 def token_profile(files: DataFrame) -> DataFrame:
