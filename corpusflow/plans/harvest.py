@@ -49,8 +49,9 @@ class HarvestInputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
-    def logs(self) -> DataFrame:
-        return log_events(self.table("job_logs"), self.year_rule)
+    def logs(self, jobs: DataFrame | None = None) -> DataFrame:
+        """Parsed logs, of every job or only of ``jobs``."""
+        return log_events(self.table("job_logs"), self.year_rule, jobs)
 
     def artifacts(self) -> DataFrame:
         return _scan_job_outputs(self.table("job_files"))
@@ -198,8 +199,9 @@ def examine_recent_jobs(t: HarvestInputs, tag: str = TAG, as_of: dt.datetime = A
     recent = H.recent_batches(artifacts, as_of, MAX_AGE_SECONDS).select("batch").distinct()
     jobs = t.table("job_manifest").join(recent, "batch", "left_semi")
     jobs = H.unharvested_jobs(jobs, t.table("harvest_ledger"))
+    artifacts = artifacts.join(recent, "batch", "left_semi")
     matched = t.matched(jobs)
-    summaries = materialize(H.log_summaries(t.logs()).drop("has_end"))
+    summaries = materialize(H.log_summaries(t.logs(jobs)).drop("has_end"))
     status = H.harvest_status(jobs, matched, load_stage_state(t.table("article_catalog")), summaries, tag, update)
     outcome = H.job_outcome(jobs, t.table("job_results"), runs_root(tag))
     outputs = H.collect_outputs(artifacts, t.patterns()).select("batch", "job_id", "stage", "files")

@@ -113,16 +113,22 @@ def ending_events(events: Column) -> Column:
     )
 
 
-def log_events(job_logs: DataFrame, rule: YearRule = YearRule()) -> DataFrame:
-    """One row per log: tag, batch, job_id, path and its ``events`` array."""
+def log_events(job_logs: DataFrame, rule: YearRule = YearRule(), jobs: DataFrame | None = None) -> DataFrame:
+    """One row per log: tag, batch, job_id, path and its ``events`` array.
+
+    With ``jobs`` (batch, job_id), only the logs of those jobs are read and parsed.
+    """
     parts = job_path_parts(F.col("path"))
-    return job_logs.select(
+    named = job_logs.select(
         parts["tag"].alias("tag"),
         batch_of_folder(parts["folder"]).alias("batch"),
         parts["job_id"].alias("job_id"),
         F.col("path"),
-        events_array(F.col("content"), rule).alias("events"),
+        F.col("content"),
     )
+    if jobs is not None:
+        named = named.join(jobs.select("batch", "job_id").distinct(), ["batch", "job_id"], "left_semi")
+    return named.select("tag", "batch", "job_id", "path", events_array(F.col("content"), rule).alias("events"))
 
 
 def scan_job_events(job_logs: DataFrame, rule: YearRule = YearRule()) -> DataFrame:
