@@ -123,3 +123,31 @@ def retry_cost(logs: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total_seconds"),
         F.sum("retry").cast("bigint").alias("retry_seconds"),
     )
+
+
+def termination_check(logs: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Per job with a termination: the scheduler's last return value or signal against its RESULT file.
+
+    ``agrees`` is true when a zero return value goes with a successful RESULT
+    and any other termination with an unsuccessful one.
+    """
+    last = F.try_element_at(F.filter(F.col("events"), lambda e: e["code"] == "005"), F.lit(-1))
+    body = last["body"]
+    terms = logs.select(
+        "batch",
+        "job_id",
+        F.regexp_extract(body, r"\(return value (-?\d+)\)", 1).try_cast("int").alias("return_value"),
+        F.regexp_extract(body, r"\(signal (\d+)\)", 1).try_cast("int").alias("signal"),
+        last.isNotNull().alias("terminated"),
+    ).where(F.col("terminated"))
+    joined = terms.join(outcome.select("batch", "job_id", "result_found", "success"), ["batch", "job_id"])
+    return joined.select(
+        "batch",
+        "job_id",
+        stage_of(F.col("batch")).alias("stage"),
+        "return_value",
+        "signal",
+        "result_found",
+        "success",
+        (F.coalesce(F.col("return_value") == 0, F.lit(False)) == F.col("success")).alias("agrees"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.operators import harvest as H
 from corpusflow.operators import reports as R
-from corpusflow.plans.harvest import AS_OF, ENDINGS_CTE_SQL, MAX_AGE_SECONDS, HarvestInputs
+from corpusflow.plans.harvest import AS_OF, ENDINGS_CTE_SQL, MAX_AGE_SECONDS, OUTCOME_CTE_SQL, HarvestInputs, runs_root
 
 
 def resource_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,6 +24,13 @@ def batch_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.batch_turnaround(HarvestInputs(spark, tables_dir).logs())
 
 
+def termination_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per terminated job: the scheduler's return value against the success its RESULT file records."""
+    t = HarvestInputs(spark, tables_dir)
+    outcome = H.job_outcome(t.table("job_manifest"), t.table("job_results"), runs_root())
+    return R.termination_check(t.logs(), outcome)
+
+
 def retry_cost_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: attempts, evictions and the seconds spent on attempts before the last."""
     return R.retry_cost(HarvestInputs(spark, tables_dir).logs())
@@ -77,7 +84,22 @@ SELECT b.batch, coalesce(j.jobs, 0) AS jobs, coalesce(p.attempts, 0) AS attempts
 FROM batches b LEFT JOIN per_batch p USING (batch) LEFT JOIN jobs j USING (batch)
 """
 
+TERMINATION_CHECK_SQL = "WITH " + ENDINGS_CTE_SQL + "," + OUTCOME_CTE_SQL + r""",
+last_term AS (
+  SELECT batch, job_id, arg_max(body, seq) AS body FROM events WHERE code = '005' GROUP BY batch, job_id)
+SELECT t.batch, t.job_id,
+       CASE WHEN t.batch LIKE '%NLP%' THEN 'nlp' WHEN t.batch LIKE '%FontType%' THEN 'fonttype'
+            WHEN t.batch LIKE '%cuneiform%' THEN 'cuneiform' ELSE 'ocr' END AS stage,
+       TRY_CAST(regexp_extract(t.body, '\(return value (-?\d+)\)', 1) AS INTEGER) AS return_value,
+       TRY_CAST(regexp_extract(t.body, '\(signal (\d+)\)', 1) AS INTEGER) AS signal,
+       o.result_found, o.success,
+       coalesce(TRY_CAST(regexp_extract(t.body, '\(return value (-?\d+)\)', 1) AS INTEGER) = 0, false) = o.success
+         AS agrees
+FROM last_term t JOIN outcome o USING (batch, job_id)
+"""
+
 REFERENCE_SQL = {
+    "termination_check": (termination_check, TERMINATION_CHECK_SQL),
     "stale_jobs": (stale_jobs, STALE_JOBS_SQL),
     "batch_turnaround": (batch_turnaround, BATCH_TURNAROUND_SQL),
     "retry_cost_by_batch": (retry_cost_by_batch, RETRY_COST_BY_BATCH_SQL),
