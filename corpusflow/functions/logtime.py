@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -32,3 +33,8 @@ def yearless_timestamp(month: Column, day: Column, hour: Column, minute: Column,
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end (negative when end is earlier), NULL if either is NULL."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal with the given wall-clock time, whatever the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

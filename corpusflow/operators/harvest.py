@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import explode_rows, let
+from corpusflow.functions.logtime import ntz_literal
 from corpusflow.functions.paths import file_stem, glob_regex, job_file_path, stage_of
 from corpusflow.sources.joblogs import ending_events
 
@@ -262,5 +263,5 @@ def recent_batches(artifacts: DataFrame, as_of: dt.datetime, max_age: int = 1728
     per = artifacts.groupBy("tag", "batch", "stage").agg(
         F.max("modified").alias("newest"), F.count(F.lit(1)).alias("n_files")
     )
-    oldest_kept = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(max_age))
+    oldest_kept = ntz_literal(as_of) - F.make_dt_interval(secs=F.lit(max_age))
     return per.where(F.col("newest") >= oldest_kept).select("tag", "batch", "stage", "newest", "n_files")

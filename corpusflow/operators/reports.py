@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import let
+from corpusflow.functions.logtime import ntz_literal
 from corpusflow.functions.paths import stage_of
 from corpusflow.sources.joblogs import ENDING_CODES, ending_events
 
@@ -49,7 +50,7 @@ def stale_jobs(logs: DataFrame, as_of: dt.datetime, max_idle: int = 172800) -> D
     last_end = _max_seq(ev, ENDING_CODES)
     is_open = F.coalesce(last_end <= last_start, F.lit(True))
     last_ts = F.array_max(F.transform(ev, lambda e: e["ts"]))
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     idle = F.timestamp_diff("SECOND", F.col("last_ts"), as_of_col)
     return (
         logs.where(F.size(ev) > 0)

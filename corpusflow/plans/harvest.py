@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.functions.logtime import YearRule
+from corpusflow.functions.logtime import YearRule, ntz_literal
 from corpusflow.functions.paths import batch_date_key, stage_of
 from corpusflow.operators import harvest as H
 from corpusflow.operators import state as S
@@ -166,7 +166,7 @@ def _batch_before(batch_col: str, cutoff: dt.date, rule: YearRule) -> F.Column:
     month = F.substring(key, 1, 2).cast("int")
     day = F.substring(key, 3, 2).cast("int")
     date = F.try_make_timestamp_ntz(rule.year(month), month, day, F.lit(0), F.lit(0), F.lit(0))
-    limit = F.lit(dt.datetime(cutoff.year, cutoff.month, cutoff.day)).cast("timestamp_ntz")
+    limit = ntz_literal(dt.datetime(cutoff.year, cutoff.month, cutoff.day))
     return F.coalesce(date < limit, F.lit(False))
 
 
