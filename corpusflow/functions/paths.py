@@ -7,6 +7,8 @@ folder (or batch) name and the batch is the folder with that suffix removed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,3 +108,13 @@ def batch_date_key(batch: Column) -> Column:
     )
     pos = F.array_position(month, mon)
     return F.when((day != "") & (pos > 0), F.format_string("%02d%s", pos.cast("int"), day))
+
+
+def batch_name(day: dt.date, suffix: str = "", number: int | None = None) -> Column:
+    """Batch name 'submit_[<n>_]<ddMon><suffix>', e.g. submit_01Apr or submit_7_03Mar_NLP.
+
+    The day and month come from ``day`` (English month abbreviation).
+    """
+    label = F.date_format(F.lit(day.isoformat()).cast("date"), "ddMMM")
+    prefix = "submit_" if number is None else f"submit_{number}_"
+    return F.concat(F.lit(prefix), label, F.lit(suffix))

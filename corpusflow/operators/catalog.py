@@ -52,10 +52,11 @@ def take_batch(candidates: DataFrame, limit: int) -> DataFrame:
     return ranked.where(F.col("filepath").isNotNull())
 
 
-def number_batch(batch_rows: DataFrame, batch: str) -> DataFrame:
+def number_batch(batch_rows: DataFrame, batch: str | Column) -> DataFrame:
     """Jobs job000001... in article_id order over a batch already bounded by its limit."""
     n = F.row_number().over(Window.orderBy("article_id"))
-    return batch_rows.withColumn("job_id", job_id(n)).withColumn("batch", F.lit(batch))
+    name = F.lit(batch) if isinstance(batch, str) else batch
+    return batch_rows.withColumn("job_id", job_id(n)).withColumn("batch", name)
 
 
 def input_name(filepath: Column) -> Column:
@@ -64,7 +65,7 @@ def input_name(filepath: Column) -> Column:
     return F.when(~filepath.endswith("/"), F.concat(F.lit("input."), F.substring_index(seg, ".", -1)))
 
 
-def first_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, batch: str) -> DataFrame:
+def first_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, batch: str | Column) -> DataFrame:
     """A first-stage batch: pending articles, first ``limit`` by id, null paths dropped, numbered."""
     kept = take_batch(pending_documents(catalog, stage, tag), limit)
     return number_batch(kept, batch).select(
@@ -72,7 +73,7 @@ def first_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, batc
     )
 
 
-def chained_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, batch: str) -> DataFrame:
+def chained_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, batch: str | Column) -> DataFrame:
     """A later-stage batch: ready articles, first ``limit`` by id, one row per job and upstream file.
 
     Inputs are named by the upstream file's base name; on a repeated name the
@@ -91,10 +92,11 @@ def chained_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, ba
     )
 
 
-def number_documents(documents: DataFrame, batch: str) -> DataFrame:
+def number_documents(documents: DataFrame, batch: str | Column) -> DataFrame:
     """Gap-free job ids over documents in path order; equal content never merges documents."""
     pos = with_positions(documents.select("path"), ["path"])
-    return pos.select(F.lit(batch).alias("batch"), job_id(F.col("pos")).alias("job_id"), "path")
+    name = F.lit(batch) if isinstance(batch, str) else batch
+    return pos.select(name.alias("batch"), job_id(F.col("pos")).alias("job_id"), "path")
 
 
 def chain_batch(manifest: DataFrame, artifacts: DataFrame, glob_re: str, suffix: str = "_NLP") -> DataFrame:

@@ -7,10 +7,12 @@ write it under a fresh run folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.functions.paths import glob_regex
+from corpusflow.functions.paths import batch_name, glob_regex
 from corpusflow.operators import catalog as C
 from corpusflow.plans.harvest import ARTIFACTS_CTE_SQL
 from corpusflow.sinks.workspace import new_run_dir
@@ -18,13 +20,20 @@ from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
 from corpusflow.sources.catalog import load_stage_state as _load_stage_state
 from corpusflow.sources.tables import read_table
 
-# Campaign whose backlog and batches are computed, and the batch limit.
+# Campaign whose backlog and batches are computed, the batch limit, the day
+# new batches are named after, and each stage's batch-name suffix.
 TAG = "run_2015"
 BATCH_LIMIT = 1000
+BATCH_DAY = dt.date(2015, 4, 1)
+BATCH_SUFFIX = {"ocr": "", "cuneiform": "_cune", "nlp": "_NLP", "fonttype": "_FontType"}
 # Journal delivered by the export job.
 EXPORT_JOURNAL = "Journal of Applied Stratigraphy"
 
 
+def _batch(stage: str):
+    return batch_name(BATCH_DAY, BATCH_SUFFIX[stage])
+
+
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "article_catalog")
 
@@ -66,25 +75,25 @@ CHAINED_COLS = ["batch", "job_id", "article_id", "filepath", "input_name", "inpu
 
 def select_ocr_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next ocr batch of run_2015: up to 1000 pending articles, numbered, with their input names."""
-    b = C.first_stage_batch(_catalog(spark, tables_dir), "ocr", TAG, BATCH_LIMIT, "submit_01Apr")
+    b = C.first_stage_batch(_catalog(spark, tables_dir), "ocr", TAG, BATCH_LIMIT, _batch("ocr"))
     return _write_batch(spark, b, "ocr_batch", FIRST_COLS)
 
 
 def select_cuneiform_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next cuneiform batch of run_2015, laid out like the ocr batch."""
-    b = C.first_stage_batch(_catalog(spark, tables_dir), "cuneiform", TAG, BATCH_LIMIT, "submit_01Apr_cune")
+    b = C.first_stage_batch(_catalog(spark, tables_dir), "cuneiform", TAG, BATCH_LIMIT, _batch("cuneiform"))
     return _write_batch(spark, b, "cuneiform_batch", FIRST_COLS)
 
 
 def select_nlp_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next nlp batch of run_2015: articles with harvested ocr files, one row per job and input file."""
-    b = C.chained_stage_batch(_catalog(spark, tables_dir), "nlp", TAG, BATCH_LIMIT, "submit_01Apr_NLP")
+    b = C.chained_stage_batch(_catalog(spark, tables_dir), "nlp", TAG, BATCH_LIMIT, _batch("nlp"))
     return _write_batch(spark, b, "nlp_batch", CHAINED_COLS)
 
 
 def select_fonttype_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next fonttype batch of run_2015: articles with harvested cuneiform files, one row per job and input."""
-    b = C.chained_stage_batch(_catalog(spark, tables_dir), "fonttype", TAG, BATCH_LIMIT, "submit_01Apr_FontType")
+    b = C.chained_stage_batch(_catalog(spark, tables_dir), "fonttype", TAG, BATCH_LIMIT, _batch("fonttype"))
     return _write_batch(spark, b, "fonttype_batch", CHAINED_COLS)
 
 
@@ -97,7 +106,7 @@ def number_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every PDF of the source tree as a job of batch submit_01Apr, numbered in path order; writes the manifest."""
     docs = C.scan_corpus(read_table(spark, tables_dir, "corpus_files")).where(F.col("suffix") == "pdf")
     path = new_run_dir(spark, "number_jobs") + "/manifest"
-    C.number_documents(docs, "submit_01Apr").write.parquet(path)
+    C.number_documents(docs, batch_name(BATCH_DAY)).write.parquet(path)
     return spark.read.parquet(path)
 
 
