@@ -79,38 +79,37 @@ def ending_events(events: Column) -> Column:
     """The 004 and 005 events of a log with start, end, charged seconds and usage.
 
     ``started`` is the time of the latest earlier 001 event in file order; ties in
-    time never reorder events. ``events`` is bound once, so the result stays
-    linear in the log's events even when the optimizer inlines the parsing
-    expression in place of the column.
+    time never reorder events. Each ending looks up the positions of the 001
+    events, so the cost is endings x starts per log. ``events`` is bound once,
+    so this holds even when the optimizer inlines the parsing expression in
+    place of the column.
     """
 
-    def with_start(evs: Column) -> Column:
-        return F.transform(
-            evs,
-            lambda e, i: F.struct(
-                e["seq"].alias("seq"),
-                e["code"].alias("code"),
-                F.try_element_at(F.filter(F.slice(evs, F.lit(1), i), lambda x: x["code"] == "001"), F.lit(-1))[
-                    "ts"
-                ].alias("started"),
-                e["ts"].alias("ended"),
-                e["body"].alias("body"),
-            ),
-        )
-
-    ends = F.filter(let(events, with_start), lambda e: e["code"].isin(*ENDING_CODES))
-    return F.transform(
-        ends,
-        lambda e: F.struct(
-            e["seq"].alias("seq"),
-            e["code"].alias("code"),
-            e["started"].alias("started"),
-            e["ended"].alias("ended"),
-            seconds_between(e["started"], e["ended"]).alias("run_seconds"),
-            usage_figure(e["body"], "Disk").alias("disk_kb"),
-            usage_figure(e["body"], "Memory").alias("mem_mb"),
-        ),
-    )
+    def per_log(evs: Column) -> Column:
+        indexed = F.transform(evs, lambda e, i: F.struct(i.alias("i"), e.alias("e")))
+        starts = F.transform(F.filter(indexed, lambda x: x["e"]["code"] == "001"), lambda x: x["i"])
+        ends = F.filter(indexed, lambda x: x["e"]["code"].isin(*ENDING_CODES))
+
+        def charge(found: Column) -> Column:
+            def one(x: Column) -> Column:
+                e = x["e"]
+                before = F.array_max(F.filter(found, lambda p: p < x["i"]))
+                started = F.get(evs, before)["ts"]
+                return F.struct(
+                    e["seq"].alias("seq"),
+                    e["code"].alias("code"),
+                    started.alias("started"),
+                    e["ts"].alias("ended"),
+                    seconds_between(started, e["ts"]).alias("run_seconds"),
+                    usage_figure(e["body"], "Disk").alias("disk_kb"),
+                    usage_figure(e["body"], "Memory").alias("mem_mb"),
+                )
+
+            return F.transform(ends, one)
+
+        return let(starts, charge)
+
+    return let(events, per_log)
 
 
 def log_events(job_logs: DataFrame, rule: YearRule = YearRule(), jobs: DataFrame | None = None) -> DataFrame:
