@@ -52,3 +52,36 @@ def with_positions(df: DataFrame, order_cols: list[str], name: str = "pos") -> D
 def job_id(position) -> Column:
     """'job' followed by the position zero-padded to six digits (wider numbers in full)."""
     return F.format_string("job%06d", position)
+
+
+def with_last_marked(df: DataFrame, order_cols: list[str], value: Column, name: str) -> DataFrame:
+    """``df`` plus ``name``: the latest non-null ``value`` at or before each row in ``order_cols`` order.
+
+    A forward fill over the whole ordered DataFrame without a single-task
+    window: each range partition fills itself, and rows before a partition's
+    first value take the last value of the partitions before it, read from a
+    table with one row per partition.
+    """
+    w_local = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = (
+        df.withColumn("_v", value)
+        .repartitionByRange(*order_cols)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_fill", F.last("_v", ignorenulls=True).over(w_local))
+    )
+    local = materialize(local)
+    tails = local.where(F.col("_v").isNotNull()).groupBy("_part").agg(
+        F.max_by("_v", F.struct(*order_cols)).alias("_tail")
+    )
+    parts = local.select("_part").distinct().join(tails, "_part", "left")
+    carried = parts.select(
+        "_part",
+        F.last("_tail", ignorenulls=True)
+        .over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    return (
+        local.join(F.broadcast(carried), "_part", "left")
+        .withColumn(name, F.coalesce("_fill", "_carry"))
+        .drop("_v", "_part", "_fill", "_carry")
+    )

@@ -11,18 +11,18 @@ Every operation is keyed by the job (batch, job_id), which holds one article.
   costs one row per distinct extent instead of P squared pairs.
 * Runs, words and italic spans are computed inside each line's row with
   higher-order functions; a row per character would multiply shuffle volume.
-* Feature numbering uses global running offsets (range partitioning), so no
-  single job has to be ordered inside one task.
+* Feature numbering uses global running offsets and headings a global forward
+  fill (range partitioning), so no single job has to be ordered inside one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.markup import MARKUP_PIECE_RE, box, decode_entity, is_entity
-from corpusflow.functions.ordering import with_running_offset
+from corpusflow.functions.ordering import with_last_marked, with_running_offset
 
 JOB = ["batch", "job_id"]
 LINE_KEY = ["batch", "job_id", "page_label", "path", "line_no"]
@@ -313,28 +313,26 @@ def italic_lead(markup: Column) -> Column:
 def followed_lines(flagged: DataFrame) -> DataFrame:
     """Italic-led lines after a centered line, up to the next one, with their heading's position.
 
-    Only headings and italic-led lines take part in the per-job ordering, so
-    ordinary lines never reach the window.
+    Only headings and italic-led lines take part. Each keeps the latest
+    heading at or before it in (job, page, line) order, found by a global
+    forward fill, so no job has to be ordered inside one task.
     """
     cand = flagged.where(F.col("centered") | italic_lead(F.col("markup")))
-    order = Window.partitionBy(*JOB).orderBy("page_label", "line_no").rowsBetween(Window.unboundedPreceding, 0)
-    heading = F.last(F.when(F.col("centered"), F.struct("page_label", "line_no")), ignorenulls=True).over(order)
-    return (
-        cand.withColumn("h", heading)
-        .where(~F.col("centered") & F.col("h").isNotNull())
-        .select(
-            "batch",
-            "job_id",
-            F.col("h.page_label").alias("heading_page"),
-            F.col("h.line_no").alias("heading_line_no"),
-            "page_label",
-            "line_no",
-            "x0",
-            "y0",
-            "x1",
-            "y1",
-            "markup",
-        )
+    heading = F.when(F.col("centered"), F.struct(*JOB, "page_label", "line_no"))
+    filled = with_last_marked(cand, [*JOB, "page_label", "line_no"], heading, "h")
+    same_job = (F.col("h.batch") == F.col("batch")) & (F.col("h.job_id") == F.col("job_id"))
+    return filled.where(~F.col("centered") & F.col("h").isNotNull() & same_job).select(
+        "batch",
+        "job_id",
+        F.col("h.page_label").alias("heading_page"),
+        F.col("h.line_no").alias("heading_line_no"),
+        "page_label",
+        "line_no",
+        "x0",
+        "y0",
+        "x1",
+        "y1",
+        "markup",
     )
 
 

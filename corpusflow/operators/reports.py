@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.functions.columns import let
+from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.logtime import ntz_literal
 from corpusflow.functions.paths import stage_of
 from corpusflow.sources.joblogs import ENDING_CODES, ending_events
@@ -152,3 +152,18 @@ def termination_check(logs: DataFrame, outcome: DataFrame) -> DataFrame:
         "success",
         (F.coalesce(F.col("return_value") == 0, F.lit(False)) == F.col("success")).alias("agrees"),
     )
+
+
+def daily_throughput(logs: DataFrame) -> DataFrame:
+    """Per stage and day an attempt ended: terminations, evictions, jobs and charged run seconds.
+
+    Every eviction or termination counts on the day of its own event; the run
+    seconds are those charged to it since the latest earlier start.
+    """
+    ends = explode_rows(logs, ["batch", "job_id"], ending_events(F.col("events")), "e")
+    return ends.groupBy(stage_of(F.col("batch")).alias("stage"), F.to_date("e.ended").alias("day")).agg(
+        F.count_if(F.col("e.code") == "005").cast("bigint").alias("terminations"),
+        F.count_if(F.col("e.code") == "004").cast("bigint").alias("evictions"),
+        F.count_distinct("batch", "job_id").alias("jobs"),
+        F.coalesce(F.sum("e.run_seconds"), F.lit(0)).cast("bigint").alias("run_seconds"),
+    )

@@ -2,15 +2,17 @@
 
 Everything up to sentence numbering happens inside a page's row. Sentences
 never cross a page end, so numbering them through an article only needs the
-sentence count of each earlier page: a window over one small row per page.
+sentence counts of the earlier pages: a global running offset over one small
+row per page.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import let
+from corpusflow.functions.ordering import with_running_offset
 
 BLANK_RE = r"(?U)^\s*$"
 LETTER_RE = r"\p{L}"
@@ -163,8 +165,11 @@ def number_sentences(pages: DataFrame) -> DataFrame:
     ``pages`` has batch, job_id, page and ``sents`` (array of token arrays).
     """
     per_page = pages.select("batch", "job_id", "page", F.size("sents").alias("n"))
-    before = Window.partitionBy("batch", "job_id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_page.select("batch", "job_id", "page", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    offs = with_running_offset(per_page, ["batch", "job_id", "page"], F.col("n"), "offset")
+    base = offs.groupBy("batch", "job_id").agg(F.min("offset").alias("base"))
+    offsets = offs.join(base, ["batch", "job_id"]).select(
+        "batch", "job_id", "page", (F.col("offset") - F.col("base")).alias("first")
+    )
     rows = pages.join(offsets, ["batch", "job_id", "page"]).select(
         "batch", "job_id", "page", "first", F.posexplode("sents").alias("k", "s")
     )

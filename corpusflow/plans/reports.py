@@ -31,6 +31,11 @@ def termination_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.termination_check(t.logs(), outcome)
 
 
+def daily_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage and day: attempts that ended, evictions, jobs and the run seconds charged to them."""
+    return R.daily_throughput(HarvestInputs(spark, tables_dir).logs())
+
+
 def retry_cost_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: attempts, evictions and the seconds spent on attempts before the last."""
     return R.retry_cost(HarvestInputs(spark, tables_dir).logs())
@@ -98,7 +103,19 @@ SELECT t.batch, t.job_id,
 FROM last_term t JOIN outcome o USING (batch, job_id)
 """
 
+DAILY_THROUGHPUT_SQL = "WITH " + ENDINGS_CTE_SQL + """
+SELECT CASE WHEN batch LIKE '%NLP%' THEN 'nlp' WHEN batch LIKE '%FontType%' THEN 'fonttype'
+            WHEN batch LIKE '%cuneiform%' THEN 'cuneiform' ELSE 'ocr' END AS stage,
+       CAST(ended AS DATE) AS day,
+       count(*) FILTER (WHERE code = '005') AS terminations,
+       count(*) FILTER (WHERE code = '004') AS evictions,
+       count(DISTINCT batch || '/' || job_id) AS jobs,
+       coalesce(sum(run_seconds), 0) AS run_seconds
+FROM endings GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
+    "daily_throughput": (daily_throughput, DAILY_THROUGHPUT_SQL),
     "termination_check": (termination_check, TERMINATION_CHECK_SQL),
     "stale_jobs": (stale_jobs, STALE_JOBS_SQL),
     "batch_turnaround": (batch_turnaround, BATCH_TURNAROUND_SQL),
