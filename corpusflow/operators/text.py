@@ -34,8 +34,6 @@ SENTENCE_END_RE = r"^[.!?]+$"
 # A vertical gap larger than this many token heights starts a new sentence.
 GAP_FACTOR = 1.5
 
-BOX_T = "struct<x0:int,y0:int,x1:int,y1:int>"
-
 
 # ---------------------------------------------------------------- junk blocks
 

@@ -24,8 +24,6 @@ CLASS_RE = r"\bclass=['\"](ocr_carea|ocr_par|ocr_line|ocrx_word)['\"]"
 BBOX_RE = r"bbox (-?\d+) (-?\d+) (-?\d+) (-?\d+)"
 WORD_INNER_RE = r"(?s)^<span\b[^>]*>(.*)</span>$"
 
-WORD_T = "struct<block_no:int,par_no:int,line_no:int,word_no:int,text:string,box:struct<x0:int,y0:int,x1:int,y1:int>>"
-
 
 def page_number(path: Column) -> Column:
     return F.regexp_extract(path, r"page-(\d+)\.html$", 1).try_cast("int")
