@@ -29,50 +29,53 @@ def page_number(path: Column) -> Column:
     return F.regexp_extract(path, r"page-(\d+)\.html$", 1).try_cast("int")
 
 
-def _positions(classes: Column, name: str) -> Column:
-    return F.filter(F.transform(classes, lambda c, i: F.when(c == name, i)), lambda i: i.isNotNull())
+def _before_each_word(classes: Column, cls: str) -> Column:
+    """For every word, how many ``cls`` elements precede it, in one pass.
+
+    Keep only ``cls`` elements and words, in document order: a word's place in
+    that list minus its place among the words is the count of ``cls`` before it.
+    """
+    kept = F.filter(classes, lambda c: (c == cls) | (c == "ocrx_word"))
+    placed = F.transform(kept, lambda c, m: F.struct(c.alias("c"), m.alias("m")))
+    return F.transform(F.filter(placed, lambda x: x["c"] == "ocrx_word"), lambda x, j: (x["m"] - j).cast("int"))
 
 
 def page_words(content: Column) -> Column:
     """The words of a page, numbered in document order with their enclosing elements."""
     elements = F.regexp_extract_all(content, F.lit(ELEMENT_RE), 0)
 
-    def number(found: Column) -> Column:
-        els = found["els"]
+    def classify(els: Column) -> Column:
+        return F.struct(els.alias("els"), F.transform(els, lambda e: F.regexp_extract(e, CLASS_RE, 1)).alias("classes"))
+
+    def index(found: Column) -> Column:
         classes = found["classes"]
         words = F.filter(
-            F.transform(els, lambda e, i: F.struct(i.alias("i"), e.alias("e"), F.get(classes, i).alias("c"))),
+            F.transform(found["els"], lambda e, i: F.struct(e.alias("e"), F.get(classes, i).alias("c"))),
             lambda x: x["c"] == "ocrx_word",
         )
+        return F.struct(
+            words.alias("words"),
+            _before_each_word(classes, "ocr_carea").alias("blocks"),
+            _before_each_word(classes, "ocr_par").alias("pars"),
+            _before_each_word(classes, "ocr_line").alias("lines"),
+        )
 
-        def count_before(positions: str, i: Column) -> Column:
-            return F.size(F.filter(found[positions], lambda p: p < i)).cast("int")
-
+    def number(z: Column) -> Column:
         def word(w: Column, j: Column) -> Column:
             e = w["e"]
             tag = F.regexp_extract(e, r"^<span\b[^>]*>", 0)
             return F.struct(
-                count_before("careas", w["i"]).alias("block_no"),
-                count_before("pars", w["i"]).alias("par_no"),
-                count_before("lines", w["i"]).alias("line_no"),
+                F.get(z["blocks"], j).alias("block_no"),
+                F.get(z["pars"], j).alias("par_no"),
+                F.get(z["lines"], j).alias("line_no"),
                 (j + 1).cast("int").alias("word_no"),
                 decode_entities(strip_tags(F.regexp_extract(e, WORD_INNER_RE, 1))).alias("text"),
                 box(*[F.regexp_extract(tag, BBOX_RE, k).try_cast("int") for k in range(1, 5)]).alias("box"),
             )
 
-        return F.transform(words, word)
-
-    def classify(els: Column) -> Column:
-        classes = F.transform(els, lambda e: F.regexp_extract(e, CLASS_RE, 1))
-        return F.struct(
-            els.alias("els"),
-            classes.alias("classes"),
-            _positions(classes, "ocr_carea").alias("careas"),
-            _positions(classes, "ocr_par").alias("pars"),
-            _positions(classes, "ocr_line").alias("lines"),
-        )
+        return F.transform(z["words"], word)
 
-    return let(let(elements, classify), number)
+    return let(let(let(elements, classify), index), number)
 
 
 def scan_pages(hocr_pages: DataFrame) -> DataFrame:
