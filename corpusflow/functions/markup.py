@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import let
 
-# Named HTML entities decoded to their character; any other named entity is
-# still one character, the Unicode replacement character.
+# Named HTML entities decoded to their character in layout markup; any other
+# named entity is still one character, the Unicode replacement character.
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0"}
+# Named entities decoded in word-level hOCR text; others are left as written.
+HOCR_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"'}
 UNKNOWN_ENTITY = "\ufffd"
 
 ENTITY_RE = r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
@@ -24,8 +26,14 @@ def is_entity(piece: Column) -> Column:
     return piece.rlike("^" + ENTITY_RE + "$")
 
 
-def decode_entity(piece: Column) -> Column:
-    """The character an entity stands for; any other piece unchanged."""
+def decode_entity(piece: Column, named: dict[str, str] | None = None, unknown: str | None = UNKNOWN_ENTITY) -> Column:
+    """The character an entity stands for; any other piece unchanged.
+
+    ``named`` maps entity names to characters (default ``NAMED_ENTITIES``).
+    A named entity not in it becomes ``unknown``, or stays as written when
+    ``unknown`` is None.
+    """
+    names = NAMED_ENTITIES if named is None else named
     dec = F.regexp_extract(piece, r"^&#([0-9]+);$", 1)
     hexa = F.regexp_extract(piece, r"^&#[xX]([0-9A-Fa-f]+);$", 1)
     name = F.regexp_extract(piece, r"^&([A-Za-z][A-Za-z0-9]*);$", 1)
@@ -35,18 +43,20 @@ def decode_entity(piece: Column) -> Column:
     )
     valid = cp.between(1, 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     from_cp = F.decode(F.unhex(F.format_string("%08X", cp)), "UTF-32")
-    named = F.element_at(F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv]), name)
+    looked_up = F.element_at(F.create_map(*[F.lit(x) for kv in names.items() for x in kv]), name)
+    fallback = piece if unknown is None else F.lit(unknown)
     return (
-        F.when(cp.isNotNull(), F.when(valid, from_cp).otherwise(F.lit(UNKNOWN_ENTITY)))
-        .when(name != "", F.coalesce(named, F.lit(UNKNOWN_ENTITY)))
+        F.when(cp.isNotNull(), F.when(valid, from_cp).otherwise(fallback))
+        .when(name != "", F.coalesce(looked_up, fallback))
         .otherwise(piece)
     )
 
 
-def decode_entities(text: Column) -> Column:
-    """Text with every entity replaced by its one character."""
+def decode_entities(text: Column, named: dict[str, str] | None = None, unknown: str | None = UNKNOWN_ENTITY) -> Column:
+    """Text with every entity replaced by its character (see ``decode_entity``)."""
     pieces = F.regexp_extract_all(text, F.lit(TEXT_PIECE_RE), 0)
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode_entity), "")).otherwise(text)
+    decoded = F.transform(pieces, lambda p: decode_entity(p, named, unknown))
+    return F.when(text.contains("&"), F.array_join(decoded, "")).otherwise(text)
 
 
 def strip_tags(markup: Column) -> Column:

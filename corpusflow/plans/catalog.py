@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.paths import batch_name, glob_regex
 from corpusflow.operators import catalog as C
 from corpusflow.plans.harvest import ARTIFACTS_CTE_SQL
+from corpusflow.sinks.export import deliver
 from corpusflow.sinks.workspace import new_run_dir
 from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
 from corpusflow.sources.catalog import load_stage_state as _load_stage_state
@@ -156,9 +157,25 @@ def missing_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.missing_sources(_catalog(spark, tables_dir), docs)
 
 
+def job_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of the job files whose contents are kept: hOCR pages and token files."""
+    pages = read_table(spark, tables_dir, "hocr_pages").select("path", "content")
+    tokens = read_table(spark, tables_dir, "token_files").select("path", "content")
+    return pages.unionByName(tokens).select("path", F.encode("content", "UTF-8").alias("content"))
+
+
 def export_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One journal's ocr and nlp files of all tags, addressed by stage, tag and article."""
-    return C.export_manifest(_catalog(spark, tables_dir), read_table(spark, tables_dir, "job_files"), EXPORT_JOURNAL)
+    """One journal's ocr and nlp files of all tags, addressed by stage, tag and article.
+
+    The manifest is written as a table and its present files are delivered
+    under a fresh delivery folder (new or changed files only, nothing deleted).
+    """
+    out = new_run_dir(spark, "export_journal")
+    manifest = C.export_manifest(_catalog(spark, tables_dir), read_table(spark, tables_dir, "job_files"), EXPORT_JOURNAL)
+    manifest.write.parquet(f"{out}/manifest")
+    written = spark.read.parquet(f"{out}/manifest")
+    deliver(spark, written.where(F.col("present")), job_file_contents(spark, tables_dir), f"{out}/delivery")
+    return written.select("target", "stage", "tag", "article_id", "source_path", "present")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

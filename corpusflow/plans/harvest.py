@@ -236,14 +236,20 @@ def stage_updates(examined: DataFrame, tag: str = TAG) -> DataFrame:
 
 
 def periodic_harvest(
-    t: HarvestInputs, out_dir: str | None, tag: str = TAG, as_of: dt.datetime = AS_OF, update: bool = False
+    t: HarvestInputs,
+    out_dir: str | None,
+    tag: str = TAG,
+    as_of: dt.datetime = AS_OF,
+    update: bool = False,
+    stored_totals: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The whole periodic harvest.
 
     With ``out_dir`` it writes the examined jobs, the new stage-state snapshot
-    (partitioned by stage and tag), the totals of status-0 jobs and the new
-    ledger under it; with ``out_dir=None`` (dry run) it writes nothing. Returns
-    the frames, read back from storage when written.
+    (partitioned by stage and tag), the totals (``stored_totals`` plus the
+    status-0 jobs of this harvest) and the new ledger under it; with
+    ``out_dir=None`` (dry run) it writes nothing. Returns the frames, read back
+    from storage when written.
     """
     spark = t.spark
     examined = examine_recent_jobs(t, tag, as_of, update)
@@ -255,6 +261,8 @@ def periodic_harvest(
     totals = S.journal_counters(
         examined.where(F.col("status") == 0).withColumn("tag", F.lit(tag)), S.TOTALS_KEY
     )
+    if stored_totals is not None:
+        totals = S.accumulate_totals(stored_totals, totals)
     ledger = S.merge_ledger(t.table("harvest_ledger"), examined)
     result = {"examined": examined, "stage_state": state, "totals": totals, "ledger": ledger}
     if out_dir is None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import catalog as C
-from corpusflow.plans.catalog import EXPORT_JOURNAL
+from corpusflow.plans.catalog import EXPORT_JOURNAL, job_file_contents
 from corpusflow.plugins import annotate as A
 from corpusflow.plugins import recognize as R
 from corpusflow.plugins.shipping import ship_package
@@ -37,9 +37,4 @@ def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = C.export_manifest(
         read_table(spark, tables_dir, "article_catalog"), read_table(spark, tables_dir, "job_files"), EXPORT_JOURNAL
     ).where(F.col("present"))
-    sources = (
-        read_table(spark, tables_dir, "hocr_pages")
-        .unionByName(read_table(spark, tables_dir, "token_files"))
-        .select("path", F.encode("content", "UTF-8").alias("content"))
-    )
-    return deliver(spark, manifest, sources, new_run_dir(spark, "delivery"))
+    return deliver(spark, manifest, job_file_contents(spark, tables_dir), new_run_dir(spark, "delivery"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import explode_rows, let
-from corpusflow.functions.markup import box, decode_entities, strip_tags
+from corpusflow.functions.markup import HOCR_ENTITIES, box, decode_entities, strip_tags
 from corpusflow.functions.paths import batch_of_folder, job_path_parts
 
 # Opening tags of blocks, paragraphs and lines, and whole word spans, in document order.
@@ -69,7 +69,7 @@ def page_words(content: Column) -> Column:
                 F.get(z["pars"], j).alias("par_no"),
                 F.get(z["lines"], j).alias("line_no"),
                 (j + 1).cast("int").alias("word_no"),
-                decode_entities(strip_tags(F.regexp_extract(e, WORD_INNER_RE, 1))).alias("text"),
+                decode_entities(strip_tags(F.regexp_extract(e, WORD_INNER_RE, 1)), HOCR_ENTITIES, None).alias("text"),
                 box(*[F.regexp_extract(tag, BBOX_RE, k).try_cast("int") for k in range(1, 5)]).alias("box"),
             )
 

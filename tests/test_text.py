@@ -172,3 +172,16 @@ def test_sentences_number_through_jobs_and_tokens_keep_boxes(spark, data_dir):
 def test_tokens(spark, word, tokens):
     df = spark.createDataFrame([(word,)], "w string").select(F.regexp_extract_all("w", F.lit(T.TOKEN_RE), 0).alias("t"))
     assert df.first()["t"] == tokens
+
+
+def test_hocr_text_decodes_listed_and_numeric_entities_only(spark):
+    # Made-up page: one word mixing listed, numeric and other named entities.
+    content = (
+        "<div class='ocr_carea'><p class='ocr_par'><span class='ocr_line'>"
+        "<span class='ocrx_word' id='word_1_1' title='bbox 1 2 3 4'>&lt;a&amp;b&quot;&#39;&#233;&eacute;&apos;</span>"
+        "</span></p></div>"
+    )
+    df = spark.createDataFrame([("/home/runner/run_2015/runs/b_out/job000001/page-1.html", content)], "path string, content string")
+    word = scan_pages(df).first()["words"][0]
+    assert word["text"] == "<a&b\"'é&eacute;&apos;"
+    assert (word["box"]["x0"], word["box"]["y1"]) == (1, 4)
