@@ -538,8 +538,8 @@ JOURNAL_RUN_REPORT_SQL = "WITH " + REPORTS_CTE_SQL + "," + MATCH_CTE_SQL + "," +
 SELECT {_STAGE_OF_SQL.format(c="m.batch")} AS stage, m.pubname,
        count(*) FILTER (WHERE o.success) AS success,
        count(*) FILTER (WHERE NOT o.success) AS failure,
-       coalesce(sum(r.run_time) FILTER (WHERE o.success), 0) AS cpusuccess,
-       coalesce(sum(r.run_time) FILTER (WHERE NOT o.success), 0) AS cpufailure
+       CAST(coalesce(sum(r.run_time) FILTER (WHERE o.success), 0) AS BIGINT) AS cpusuccess,
+       CAST(coalesce(sum(r.run_time) FILTER (WHERE NOT o.success), 0) AS BIGINT) AS cpufailure
 FROM matched m JOIN reports r USING (batch, job_id) JOIN outcome o USING (batch, job_id)
 WHERE m.article_id IS NOT NULL AND r.run_time IS NOT NULL
 GROUP BY 1, 2
@@ -628,8 +628,8 @@ PUBLICATION_TOTALS_SQL = "WITH " + EXAMINED_CTE_SQL + """
 SELECT stage, 'run_2015' AS tag, pubname,
        count(*) FILTER (WHERE coalesce(success, false)) AS success,
        count(*) FILTER (WHERE NOT coalesce(success, false)) AS failure,
-       coalesce(sum(run_time) FILTER (WHERE coalesce(success, false)), 0) AS cpusuccess,
-       coalesce(sum(run_time) FILTER (WHERE NOT coalesce(success, false)), 0) AS cpufailure
+       CAST(coalesce(sum(run_time) FILTER (WHERE coalesce(success, false)), 0) AS BIGINT) AS cpusuccess,
+       CAST(coalesce(sum(run_time) FILTER (WHERE NOT coalesce(success, false)), 0) AS BIGINT) AS cpufailure
 FROM examined WHERE status = 0 GROUP BY stage, pubname
 """
 
@@ -677,8 +677,8 @@ ACCUMULATE_TOTALS_SQL = "WITH " + REPORTS_CTE_SQL + "," + MATCH_CTE_SQL + "," +
 SELECT {_STAGE_OF_SQL.format(c="m.batch")} AS stage, 'run_2015' AS tag, m.pubname,
        count(*) FILTER (WHERE o.success) AS success,
        count(*) FILTER (WHERE NOT o.success) AS failure,
-       coalesce(sum(r.run_time) FILTER (WHERE o.success), 0) AS cpusuccess,
-       coalesce(sum(r.run_time) FILTER (WHERE NOT o.success), 0) AS cpufailure
+       CAST(coalesce(sum(r.run_time) FILTER (WHERE o.success), 0) AS BIGINT) AS cpusuccess,
+       CAST(coalesce(sum(r.run_time) FILTER (WHERE NOT o.success), 0) AS BIGINT) AS cpufailure
 FROM matched m JOIN reports r USING (batch, job_id) JOIN outcome o USING (batch, job_id)
 WHERE m.article_id IS NOT NULL AND r.run_time IS NOT NULL
 GROUP BY 1, 2, 3

@@ -79,8 +79,8 @@ RETRY_COST_BY_BATCH_SQL = "WITH " + ENDINGS_CTE_SQL + """,
 marked AS (SELECT *, seq = max(seq) OVER (PARTITION BY batch, job_id) AS is_last FROM endings),
 per_batch AS (
   SELECT batch, count(*) AS attempts, count(*) FILTER (WHERE code = '004') AS evictions,
-         coalesce(sum(run_seconds), 0) AS total_seconds,
-         coalesce(sum(run_seconds) FILTER (WHERE NOT is_last), 0) AS retry_seconds
+         CAST(coalesce(sum(run_seconds), 0) AS BIGINT) AS total_seconds,
+         CAST(coalesce(sum(run_seconds) FILTER (WHERE NOT is_last), 0) AS BIGINT) AS retry_seconds
   FROM marked GROUP BY batch),
 jobs AS (SELECT batch, count(DISTINCT job_id) AS jobs FROM events GROUP BY batch),
 batches AS (SELECT DISTINCT batch FROM lg)
@@ -110,7 +110,7 @@ SELECT CASE WHEN batch LIKE '%NLP%' THEN 'nlp' WHEN batch LIKE '%FontType%' THEN
        count(*) FILTER (WHERE code = '005') AS terminations,
        count(*) FILTER (WHERE code = '004') AS evictions,
        count(DISTINCT batch || '/' || job_id) AS jobs,
-       coalesce(sum(run_seconds), 0) AS run_seconds
+       CAST(coalesce(sum(run_seconds), 0) AS BIGINT) AS run_seconds
 FROM endings GROUP BY 1, 2
 """
 

@@ -116,8 +116,8 @@ r AS (SELECT DISTINCT * FROM finished_attempts WHERE {_ON_TIME_SQL} AND exec_at
 SELECT 'all' AS stage, 'run_2015' AS tag, m.pubname,
        count(*) FILTER (WHERE len(r.outputs) > 0) AS success,
        count(*) FILTER (WHERE len(r.outputs) = 0) AS failure,
-       coalesce(sum(trunc(epoch(r.ended_at) - epoch(r.exec_at))) FILTER (WHERE len(r.outputs) > 0), 0)::BIGINT AS cpusuccess,
-       coalesce(sum(trunc(epoch(r.ended_at) - epoch(r.exec_at))) FILTER (WHERE len(r.outputs) = 0), 0)::BIGINT AS cpufailure
+       CAST(coalesce(sum(trunc(epoch(r.ended_at) - epoch(r.exec_at))) FILTER (WHERE len(r.outputs) > 0), 0) AS BIGINT) AS cpusuccess,
+       CAST(coalesce(sum(trunc(epoch(r.ended_at) - epoch(r.exec_at))) FILTER (WHERE len(r.outputs) = 0), 0) AS BIGINT) AS cpufailure
 FROM r JOIN matched m USING (batch, job_id) WHERE m.article_id IS NOT NULL GROUP BY m.pubname
 """
 
