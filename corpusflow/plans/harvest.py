@@ -163,8 +163,8 @@ def journal_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _batch_before(batch_col: str, cutoff: dt.date, rule: YearRule) -> F.Column:
     key = batch_date_key(F.col(batch_col))
-    month = F.substring(key, 1, 2).cast("int")
-    day = F.substring(key, 3, 2).cast("int")
+    month = F.substring(key, 1, 2).try_cast("int")
+    day = F.substring(key, 3, 2).try_cast("int")
     date = F.try_make_timestamp_ntz(rule.year(month), month, day, F.lit(0), F.lit(0), F.lit(0))
     limit = ntz_literal(dt.datetime(cutoff.year, cutoff.month, cutoff.day))
     return F.coalesce(date < limit, F.lit(False))

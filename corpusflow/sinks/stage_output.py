@@ -47,9 +47,9 @@ def read_job_files(spark, path: str) -> DataFrame:
         "job_id",
         parts[0].alias("kind"),
         parts[1].alias("page_label"),
-        parts[2].cast("int").alias("x0"),
-        parts[3].cast("int").alias("y0"),
-        parts[4].cast("int").alias("x1"),
-        parts[5].cast("int").alias("y1"),
+        parts[2].try_cast("int").alias("x0"),
+        parts[3].try_cast("int").alias("y0"),
+        parts[4].try_cast("int").alias("x1"),
+        parts[5].try_cast("int").alias("y1"),
         parts[6].alias("text"),
     )

@@ -52,10 +52,10 @@ def scan_layout_lines(cuneiform_pages: DataFrame) -> DataFrame:
         "page_label",
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.col("m.g1").alias("line_id"),
-        F.col("m.g2").cast("int").alias("x0"),
-        F.col("m.g3").cast("int").alias("y0"),
-        F.col("m.g4").cast("int").alias("x1"),
-        F.col("m.g5").cast("int").alias("y1"),
+        F.col("m.g2").try_cast("int").alias("x0"),
+        F.col("m.g3").try_cast("int").alias("y0"),
+        F.col("m.g4").try_cast("int").alias("x1"),
+        F.col("m.g5").try_cast("int").alias("y1"),
         F.col("m.g6").alias("markup"),
         int_quads(numbers).alias("char_boxes"),
         "path",

@@ -33,7 +33,7 @@ def _event(piece: Column, rule: YearRule) -> Column:
         return F.regexp_extract(first, HEADER_RE, i)
 
     def num(i: int) -> Column:
-        return grp(i).cast("int")
+        return grp(i).try_cast("int")
 
     return F.struct(
         first.rlike(HEADER_RE).alias("ok"),
