@@ -45,11 +45,11 @@ def read_job_files(spark, path: str) -> DataFrame:
     return text.select(
         "batch",
         "job_id",
-        parts[0].alias("kind"),
-        parts[1].alias("page_label"),
-        parts[2].try_cast("int").alias("x0"),
-        parts[3].try_cast("int").alias("y0"),
-        parts[4].try_cast("int").alias("x1"),
-        parts[5].try_cast("int").alias("y1"),
-        parts[6].alias("text"),
+        F.get(parts, 0).alias("kind"),
+        F.get(parts, 1).alias("page_label"),
+        F.get(parts, 2).try_cast("int").alias("x0"),
+        F.get(parts, 3).try_cast("int").alias("y0"),
+        F.get(parts, 4).try_cast("int").alias("x1"),
+        F.get(parts, 5).try_cast("int").alias("y1"),
+        F.get(parts, 6).alias("text"),
     )

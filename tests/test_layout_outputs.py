@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from corpusflow.plans import layout as LP
+from corpusflow.sinks.stage_output import read_job_files
 from corpusflow.sources.tables import read_table
 
 
@@ -32,6 +33,8 @@ def test_fonts_text_per_job_reads_back_in_seq_order(spark, data_dir):
         back = [ln.split("\t", 6) for ln in lines[:-1]]
         expected = [[r["kind"], r["page_label"], str(r["x0"]), str(r["y0"]), str(r["x1"]), str(r["y1"]), r["text"]] for r in feats]
         assert back == expected
+    read = sorted(tuple(r) for r in read_job_files(spark, os.path.join(out, "fonts")).collect())
+    assert read == sorted((r["batch"], r["job_id"], r["kind"], r["page_label"], r["x0"], r["y0"], r["x1"], r["y1"], r["text"]) for r in rows)
 
 
 def test_funnel_counts_match_steps(spark, data_dir):
