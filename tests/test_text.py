@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.operators import text as T
+from corpusflow.plans import harvest as HP
 from corpusflow.plans import text as TP
 from corpusflow.sources.hocr import scan_pages
 from corpusflow.sources.tables import read_table
@@ -185,3 +186,39 @@ def test_hocr_text_decodes_listed_and_numeric_entities_only(spark):
     word = scan_pages(df).first()["words"][0]
     assert word["text"] == "<a&b\"'é&eacute;&apos;"
     assert (word["box"]["x0"], word["box"]["y1"]) == (1, 4)
+
+
+def test_page_word_stats_match_plain_walk(spark, pages, data_dir):
+    stats = TP.page_word_stats(spark, os.path.join(data_dir, "sf0.01")).collect()
+    got = {(r["batch"], r["job_id"], r["page"]): r for r in stats}
+    assert len(got) == pages.count()
+    for r in pages.collect():
+        words = [dict(zip(("block_no", "par_no", "line_no", "word_no", "text"), w[:5])) for w in parse_page(r["content"])]
+        junk, joined = python_junk_and_joins(words)
+        parts = r["path"].split("/")
+        key = (parts[-3].replace("_out", ""), parts[-2], int(re.search(r"page-(\d+)\.html$", r["path"]).group(1)))
+        row = got[key]
+        assert row["words"] == len(words)
+        assert row["blocks"] == len({w["block_no"] for w in words})
+        assert row["junk_blocks"] == len(junk)
+        assert row["blank_words"] == sum(1 for w in words if not w["text"].strip())
+        assert row["hyphen_joins"] == sum(1 for _, _, n in joined if n > 1)
+        assert row["non_ascii_words"] == sum(1 for w in words if any(ord(c) > 127 for c in w["text"]))
+
+
+def test_vocabulary_is_within_five_percent(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.1")
+    got = {r["pubname"]: r for r in TP.vocabulary_size_by_journal(spark, tables).collect()}
+    journals = {(r["batch"], r["job_id"]): r["pubname"] for r in HP.match_jobs(spark, tables).collect() if r["article_id"]}
+    exact = {}
+    for t in TP.read_tokens(spark, tables).select("batch", "job_id", "lemma").collect():
+        pub = journals.get((t["batch"], t["job_id"]))
+        if pub is not None:
+            e = exact.setdefault(pub, [0, set()])
+            e[0] += 1
+            e[1].add(t["lemma"].lower() if t["lemma"] is not None else None)
+    assert set(got) == set(exact)
+    for pub, (n, lemmas) in exact.items():
+        assert got[pub]["tokens"] == n
+        distinct = len({x for x in lemmas if x is not None})
+        assert abs(got[pub]["lemmas"] - distinct) <= 0.05 * distinct
