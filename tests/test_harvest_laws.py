@@ -1,4 +1,7 @@
-"""Merge laws of the harvest on made-up state, ledger and totals rows."""
+"""Merge laws of the harvest on made-up state, ledger and totals rows.
+
+Every article id, path and counter below is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Layout steps against hand-built lines and a plain-Python walk of the same rules."""
+"""Layout steps against hand-built lines and a plain-Python walk of the same rules.
+
+The page files built by ``line_html`` and ``pages_df`` are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Global numbering and forward fill across range partitions, against plain Python."""
+"""Global numbering and forward fill across range partitions, against plain Python.
+
+The keyed rows are random and made up for the test.
+"""
 
 from __future__ import annotations
 
