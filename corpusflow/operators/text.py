@@ -42,17 +42,17 @@ def junk_blocks(words: Column) -> Column:
     """Per page: removed blocks with reason (1 blank, 2 no letter) and word count."""
 
     def per_page(ws_all: Column) -> Column:
-        def verdict(b: Column) -> Column:
-            def judge(ws: Column) -> Column:
+        def classify_block(b: Column) -> Column:
+            def reason_for(ws: Column) -> Column:
                 blank = F.forall(ws, lambda w: F.coalesce(w["text"], F.lit("")).rlike(BLANK_RE))
                 letter = F.exists(ws, lambda w: F.coalesce(w["text"], F.lit("")).rlike(LETTER_RE))
                 reason = F.when(blank, F.lit(1)).when(~letter, F.lit(2))
                 return F.struct(b.alias("block_no"), reason.alias("reason"), F.size(ws).cast("bigint").alias("n_words"))
 
-            return let(F.filter(ws_all, lambda w: w["block_no"] == b), judge)
+            return let(F.filter(ws_all, lambda w: w["block_no"] == b), reason_for)
 
         blocks = F.array_distinct(F.transform(ws_all, lambda w: w["block_no"]))
-        return F.filter(F.transform(blocks, verdict), lambda v: v["reason"].isNotNull())
+        return F.filter(F.transform(blocks, classify_block), lambda v: v["reason"].isNotNull())
 
     return let(words, per_page)
 

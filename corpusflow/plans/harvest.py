@@ -143,7 +143,7 @@ def compound_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports and totals
 
 
-def judged_jobs(t: HarvestInputs) -> DataFrame:
+def counted_jobs(t: HarvestInputs) -> DataFrame:
     """Manifest jobs with an article and a run time: stage, pubname, success, run_time."""
     matched = t.matched().where(F.col("article_id").isNotNull())
     reports = H.log_summaries(t.logs()).where(F.col("n_events") > 0).select("batch", "job_id", "run_time")
@@ -158,7 +158,7 @@ def judged_jobs(t: HarvestInputs) -> DataFrame:
 
 def journal_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stage and journal: jobs that succeeded and failed and the run time each group used."""
-    return S.journal_counters(judged_jobs(HarvestInputs(spark, tables_dir)), ["stage", "pubname"])
+    return S.journal_counters(counted_jobs(HarvestInputs(spark, tables_dir)), ["stage", "pubname"])
 
 
 def _batch_before(batch_col: str, cutoff: dt.date, rule: YearRule) -> F.Column:
@@ -177,7 +177,7 @@ def accumulate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     The sum is written as a new totals snapshot and read back.
     """
     t = HarvestInputs(spark, tables_dir)
-    jobs = judged_jobs(t).withColumn("tag", F.lit(TAG))
+    jobs = counted_jobs(t).withColumn("tag", F.lit(TAG))
     early = _batch_before("batch", dt.date(2015, 3, 1), t.year_rule)
     stored = S.journal_counters(jobs.where(early), S.TOTALS_KEY)
     delta = S.journal_counters(jobs.where(~early), S.TOTALS_KEY)
