@@ -33,11 +33,16 @@ def _await(queries) -> None:
 
 
 def run_harvest(spark: SparkSession, tables_dir: str, stream: DataFrame, out_dir: str) -> DataFrame:
-    base = load_stage_state(read_table(spark, tables_dir, "article_catalog"))
-    _await(A.harvest_stream(stream, _matched(spark, tables_dir), base, out_dir, runs_root(TAG), TAG))
+    _await(A.harvest_stream(stream, _matched(spark, tables_dir), out_dir, runs_root(TAG), TAG))
     return A.stream_set_entries(spark, out_dir)
 
 
+def current_stage_state(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The catalog's stage state with every entry the harvest stream in ``out_dir`` has set."""
+    catalog = read_table(spark, tables_dir, "article_catalog")
+    return A.stage_state_with_stream(load_stage_state(catalog), A.stream_set_entries(spark, out_dir), catalog)
+
+
 def stream_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog entries set by the per-attempt stream: stages whose outputs exist, once per attempt."""
     return run_harvest(spark, tables_dir, attempt_source(spark, tables_dir), new_run_dir(spark, "stream_harvest"))

@@ -106,14 +106,18 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 def harvest_stream(
-    stream: DataFrame, matched: DataFrame, base_state: DataFrame, out_dir: str, runs_root: str, tag: str
+    stream: DataFrame, matched: DataFrame, out_dir: str, runs_root: str, tag: str
 ) -> list[StreamingQuery]:
-    """Keep ``stage_state`` current: each on-time, matched record with outputs sets its entry.
-
-    Snapshots go to ``<out_dir>/state/v=<batch id>`` (state columns plus the
-    ended_at, batch and job_id of the record that set the entry), late records
-    to ``<out_dir>/late/v=<batch id>``. Among records for one entry the latest
-    ended_at wins, then the greater batch and job_id.
+    """Keep the stream's stage-state entries current: each on-time, matched record with outputs sets its entry.
+
+    Each micro-batch merges its entries into the previous snapshot of the
+    entries set by the stream and writes ``<out_dir>/state/v=<batch id>``
+    (state columns plus the ended_at, batch and job_id of the record that set
+    the entry), so its cost follows what the stream has set, not the size of
+    the whole catalog; ``stage_state_with_stream`` applies the entries to a
+    full stage-state table. Late records go to ``<out_dir>/late/v=<batch id>``.
+    Among records for one entry the latest ended_at wins, then the greater
+    batch and job_id.
     """
     spark = stream.sparkSession
     records = distinct_attempts(stream)
@@ -135,15 +139,9 @@ def harvest_stream(
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
         prev = _previous_snapshot(spark, state_root, batch_id)
-        if prev is None:
-            unset = zip(ORDER_COLUMNS, ["timestamp_ntz", "string", "string"])
-            current = base_state.select(*STATE_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in unset])
-        else:
-            current = spark.read.parquet(prev)
-        winners = S.latest_per_key(batch_df, S.STATE_KEY, ORDER_COLUMNS)
-        both = current.unionByName(winners)
-        merged = S.latest_per_key(both, S.STATE_KEY, ORDER_COLUMNS)
-        _write_batch(merged.select(*STATE_COLUMNS, *ORDER_COLUMNS), f"{state_root}/v={batch_id}")
+        merged = batch_df if prev is None else spark.read.parquet(prev).unionByName(batch_df)
+        winners = S.latest_per_key(merged, S.STATE_KEY, ORDER_COLUMNS)
+        _write_batch(winners.select(*STATE_COLUMNS, *ORDER_COLUMNS), f"{state_root}/v={batch_id}")
 
     def quarantine(batch_df: DataFrame, batch_id: int) -> None:
         _write_batch(batch_df, f"{out_dir}/late/v={batch_id}")
@@ -168,7 +166,12 @@ def stream_set_entries(spark: SparkSession, out_dir: str) -> DataFrame:
     snap = latest_snapshot(spark, f"{out_dir}/state")
     if snap is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(snap).where(F.col("set_ended_at").isNotNull()).select(*STATE_COLUMNS)
+    return spark.read.parquet(snap).select(*STATE_COLUMNS)
+
+
+def stage_state_with_stream(base_state: DataFrame, entries: DataFrame, articles: DataFrame) -> DataFrame:
+    """A full stage-state table: ``base_state`` with the stream's entries upserted."""
+    return S.upsert_stage_state(base_state, entries.select(*STATE_COLUMNS), articles)
 
 
 # ---------------------------------------------------------------- totals and status

@@ -12,6 +12,8 @@ import pytest
 
 from corpusflow.plans import harvest as HP
 from corpusflow.plans import streams as SP
+from corpusflow.sources.catalog import load_stage_state
+from corpusflow.sources.tables import read_table
 from corpusflow.streaming import attempts as A
 
 SUFFIX = {"ocr": "_out", "cuneiform": "_out", "nlp": "_out_NLP", "fonttype": "_out_FontType"}
@@ -111,3 +113,20 @@ def test_status_and_late_streams_restart_equal_batch(spark, data_dir, split_sour
         for r in recs if r["delivered_at"] - r["ended_at"] > LATE
     )
     assert sorted(tuple(r) for r in late) == expected_late
+
+
+def test_current_state_applies_stream_entries(spark, data_dir, split_source):
+    tables = os.path.join(data_dir, "sf0.01")
+    table = split_source[0]
+    out = tempfile.mkdtemp(prefix="out-")
+    src = tempfile.mkdtemp(prefix="src-")
+    shutil.copy(table, os.path.join(src, "all.parquet"))
+    entries = SP.run_harvest(spark, tables, A.read_attempts(spark, src, spark.read.parquet(table).schema), out).collect()
+    state = {(r["article_id"], r["stage"], r["tag"]): tuple(r) for r in SP.current_stage_state(spark, tables, out).collect()}
+    base_rows = load_stage_state(read_table(spark, tables, "article_catalog")).collect()
+    base = {(r["article_id"], r["stage"], r["tag"]): tuple(r) for r in base_rows}
+    set_keys = {(r["article_id"], r["stage"], r["tag"]) for r in entries}
+    assert entries and set(state) == set(base) | set_keys
+    for r in entries:
+        assert state[(r["article_id"], r["stage"], r["tag"])] == tuple(r)
+    assert all(state[k] == v for k, v in base.items() if k not in set_keys)
