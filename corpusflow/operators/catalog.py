@@ -79,7 +79,10 @@ def chained_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, ba
     Inputs are named by the upstream file's base name; on a repeated name the
     file earlier in the upstream array wins.
     """
-    ready = ready_documents(catalog, stage, tag).join(catalog.select("article_id", "filepath"), "article_id")
+    up = UPSTREAM[stage]
+    ready = catalog.where(is_ready(stage, tag, up)).select(
+        "article_id", "filepath", entry_for(up, tag)["filename"].alias("files")
+    )
     first = ready.orderBy("article_id").limit(limit)
     jobs = number_batch(first, batch)
     files = jobs.select("batch", "job_id", "article_id", "filepath", F.posexplode("files").alias("pos", "input_path"))
