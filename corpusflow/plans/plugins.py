@@ -11,6 +11,7 @@ from corpusflow.plugins import annotate as A
 from corpusflow.plugins import recognize as R
 from corpusflow.plugins.shipping import ship_package
 from corpusflow.sinks.export import deliver
+from corpusflow.sinks.stage_output import write_token_files
 from corpusflow.sinks.workspace import new_run_dir
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.tokens import explode_tokens, scan_token_files
@@ -26,10 +27,18 @@ def recognize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annotate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Part of speech, entity and lemma from a corpus-learned lexicon, dependencies from a sentence parser."""
+    """Part of speech, entity and lemma from a corpus-learned lexicon, dependencies from a sentence parser.
+
+    The annotated tokens are written as a table and as one nine-column token
+    file per job.
+    """
     ship_package(spark)
     tokens = explode_tokens(scan_token_files(read_table(spark, tables_dir, "token_files")))
-    return A.annotate(tokens, A.learn_lexicon(tokens))
+    out = new_run_dir(spark, "annotated")
+    A.annotate(tokens, A.learn_lexicon(tokens)).write.parquet(f"{out}/tokens")
+    annotated = spark.read.parquet(f"{out}/tokens")
+    write_token_files(annotated, f"{out}/files")
+    return annotated
 
 
 def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:

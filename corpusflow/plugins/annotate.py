@@ -102,7 +102,7 @@ def parse_sentences(tokens: DataFrame, parser: ParserFactory = chain_parser) ->
     return tokens.select(*keys, "token_no", "word").groupBy(*keys).applyInPandas(run, PARSE_SCHEMA)
 
 
-ANNOTATED_COLUMNS = ["batch", "job_id", "sent_no", "token_no", "word", "pos", "ner", "lemma", "dep", "head"]
+ANNOTATED_COLUMNS = ["batch", "job_id", "sent_no", "token_no", "word", "pos", "ner", "lemma", "dep", "head", "boxes"]
 
 
 def annotate(tokens: DataFrame, lexicon: DataFrame, parser: ParserFactory = chain_parser) -> DataFrame:

@@ -1,5 +1,8 @@
 """Stage outputs written per job: ordered tab-separated files and Parquet tables.
 
+Layout features go to a seven-column ``fonts.text`` per job; tokens to the
+nine-column token file of the nlp stage.
+
 Rows of one job are hash-partitioned to one task and sorted there, so each
 job folder receives exactly one text file with its lines in order; the same
 rows also go to Parquet partitioned by batch.
@@ -7,7 +10,7 @@ rows also go to Parquet partitioned by batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURE_FIELDS = ("kind", "page_label", "x0", "y0", "x1", "y1", "text")
@@ -53,3 +56,37 @@ def read_job_files(spark, path: str) -> DataFrame:
         F.get(parts, 5).try_cast("int").alias("y1"),
         F.get(parts, 6).alias("text"),
     )
+
+
+TOKEN_FIELDS = ("token_no", "word", "pos", "ner", "lemma", "dep", "head")
+
+
+def token_line(tokens: DataFrame) -> Column:
+    """A token as its nine tab-separated fields; the page boxes as '[p<page>l<x0>t<y0>r<x1>b<y1>, ...],'."""
+    boxes = F.transform(
+        F.coalesce(F.col("boxes"), F.array()),
+        lambda b: F.format_string("p%dl%dt%dr%db%d", b["page"], b["x0"], b["y0"], b["x1"], b["y1"]),
+    )
+    provenance = F.concat(F.lit("["), F.array_join(boxes, ", "), F.lit("],"))
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in TOKEN_FIELDS]
+    sentence = F.concat(F.lit("SENT_"), F.coalesce(F.col("sent_no").cast("string"), F.lit("")))
+    return F.concat_ws("\t", *fields, sentence, provenance)
+
+
+def write_token_files(tokens: DataFrame, path: str) -> None:
+    """One token file per (batch, job_id) folder: lines in sentence and token order, a blank line after each sentence.
+
+    Rows are hash-partitioned by job, so the per-sentence window and the sort
+    reuse that partitioning and each job's file is written by one task.
+    """
+    by_job = tokens.repartition("batch", "job_id")
+    last = F.col("token_no") == F.max("token_no").over(Window.partitionBy("batch", "job_id", "sent_no"))
+    lines = by_job.select(
+        "batch", "job_id", "sent_no", "token_no", F.concat(token_line(tokens), F.when(last, F.lit("\n")).otherwise(F.lit(""))).alias("value")
+    )
+    (
+        lines.sortWithinPartitions("batch", "job_id", "sent_no", "token_no")
+        .select("batch", "job_id", "value")
+        .write.partitionBy("batch", "job_id")
+        .text(path)
+    )

@@ -54,3 +54,19 @@ def test_funnel_counts_match_steps(spark, data_dir):
         assert r["words"] == words.get(key, 0)
         assert r["raw_lines"] >= r["after_overlap"] >= r["after_headers"]
     assert set(raw) <= set(funnel)
+
+
+def test_token_files_round_trip(spark, data_dir):
+    from corpusflow.sinks.stage_output import write_token_files
+    from corpusflow.sources.tokens import explode_tokens, file_tokens, scan_token_files
+
+    tokens = explode_tokens(scan_token_files(read_table(spark, os.path.join(data_dir, "sf0.01"), "token_files")))
+    out = os.path.join(tempfile.mkdtemp(prefix="tokens-"), "files")
+    write_token_files(tokens, out)
+    back = spark.read.option("wholetext", True).text(out).select("batch", "job_id", file_tokens(F.col("value")).alias("tokens"))
+    assert sorted(tuple(r) for r in explode_tokens(back).collect()) == sorted(tuple(r) for r in tokens.collect())
+    files = glob.glob(os.path.join(out, "batch=*", "job_id=*", "part-*"))
+    assert len(files) == tokens.select("batch", "job_id").distinct().count()
+    with open(files[0], encoding="utf-8") as fh:
+        text = fh.read()
+    assert "\n\n" in text and text.endswith("\n\n")
