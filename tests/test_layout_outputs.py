@@ -63,7 +63,8 @@ def test_token_files_round_trip(spark, data_dir):
     tokens = explode_tokens(scan_token_files(read_table(spark, os.path.join(data_dir, "sf0.01"), "token_files")))
     out = os.path.join(tempfile.mkdtemp(prefix="tokens-"), "files")
     write_token_files(tokens, out)
-    back = spark.read.option("wholetext", True).text(out).select("batch", "job_id", file_tokens(F.col("value")).alias("tokens"))
+    back = spark.read.text(out, wholetext=True).select("batch", "job_id", file_tokens(F.col("value")).alias("tokens"))
+    assert back.count() == tokens.select("batch", "job_id").distinct().count()
     assert sorted(tuple(r) for r in explode_tokens(back).collect()) == sorted(tuple(r) for r in tokens.collect())
     files = glob.glob(os.path.join(out, "batch=*", "job_id=*", "part-*"))
     assert len(files) == tokens.select("batch", "job_id").distinct().count()
