@@ -20,6 +20,9 @@ STAGE_SUFFIXES = {
     "fonttype": "_out_FontType",
 }
 
+# Base of every article URL in the catalog; the article's file stem follows it.
+ARTICLE_URL_PREFIX = "https://api.example.org/content/article/pii/"
+
 # The four stages; nlp runs after ocr and fonttype after cuneiform.
 STAGES = ("ocr", "nlp", "cuneiform", "fonttype")
 UPSTREAM = {"nlp": "ocr", "fonttype": "cuneiform"}

@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.ordering import job_id, with_positions
-from corpusflow.functions.paths import STAGES, UPSTREAM, last_segment, lower_suffix, parent_folder, stage_of
+from corpusflow.functions.paths import ARTICLE_URL_PREFIX, STAGES, UPSTREAM, last_segment, lower_suffix, parent_folder, stage_of
 from corpusflow.sinks.workspace import ensure_checkpoint_dir
 from corpusflow.sources.catalog import entry_for, has_entry, stage_map
 
-# Base of every article URL in the catalog; the article's stem follows it.
-ARTICLE_URL_PREFIX = "https://api.example.org/content/article/pii/"
-
 
 # ---------------------------------------------------------------- selection predicates
 

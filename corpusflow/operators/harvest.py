@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.logtime import ntz_literal
-from corpusflow.functions.paths import file_stem, glob_regex, job_file_path, stage_of
+from corpusflow.functions.paths import ARTICLE_URL_PREFIX, file_stem, glob_regex, job_file_path, stage_of
 from corpusflow.sources.joblogs import ending_events
 
-ARTICLE_URL_PREFIX = "https://api.example.org/content/article/pii/"
-
 
 def _ends(logs: DataFrame) -> DataFrame:
     ends = explode_rows(logs, ["tag", "batch", "job_id"], ending_events(F.col("events")), "e")
