@@ -99,13 +99,19 @@ def number_documents(documents: DataFrame, batch: str | Column) -> DataFrame:
     return pos.select(name.alias("batch"), job_id(F.col("pos")).alias("job_id"), "path")
 
 
-def chain_batch(manifest: DataFrame, artifacts: DataFrame, glob_re: str, suffix: str = "_NLP") -> DataFrame:
-    """Next-stage jobs built from ocr batches: jobs whose ocr folder holds a matching file, ids kept."""
-    ocr_jobs = manifest.where(stage_of(F.col("batch")) == "ocr")
-    outputs = artifacts.where((F.col("stage") == "ocr") & F.col("name").rlike(glob_re)).select(
+def chain_batch(
+    manifest: DataFrame, artifacts: DataFrame, glob_re: str, suffix: str = "_NLP", from_stage: str = "ocr"
+) -> DataFrame:
+    """Next-stage jobs built from ``from_stage`` batches: jobs whose folder holds a matching file, ids kept.
+
+    One row per kept job and matching file: new_batch (batch plus ``suffix``),
+    job_id, filepath and input_path.
+    """
+    jobs = manifest.where(stage_of(F.col("batch")) == from_stage)
+    outputs = artifacts.where((F.col("stage") == from_stage) & F.col("name").rlike(glob_re)).select(
         "batch", "job_id", F.col("path").alias("input_path")
     )
-    return ocr_jobs.join(outputs, ["batch", "job_id"]).select(
+    return jobs.join(outputs, ["batch", "job_id"]).select(
         F.concat("batch", F.lit(suffix)).alias("new_batch"), "job_id", "filepath", "input_path"
     )
 

@@ -111,18 +111,27 @@ def number_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def chain_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """nlp batches built from ocr batches' page files, without the catalog; writes the new manifest."""
+def _chain(spark: SparkSession, tables_dir: str, glob: str, suffix: str, from_stage: str, name: str) -> DataFrame:
     manifest = read_table(spark, tables_dir, "job_manifest")
     arts = _scan_job_outputs(read_table(spark, tables_dir, "job_files"))
-    rows = C.chain_batch(manifest, arts, glob_regex("page*.html"))
-    out = new_run_dir(spark, "chain_batch")
+    rows = C.chain_batch(manifest, arts, glob_regex(glob), suffix, from_stage)
+    out = new_run_dir(spark, name)
     rows.write.parquet(f"{out}/inputs")
     written = spark.read.parquet(f"{out}/inputs")
     written.select("new_batch", "job_id", "filepath").distinct().write.parquet(f"{out}/manifest")
     return written
 
 
+def chain_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """nlp batches built from ocr batches' page files, without the catalog; writes the new manifest."""
+    return _chain(spark, tables_dir, "page*.html", "_NLP", "ocr", "chain_batch")
+
+
+def chain_fonttype_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fonttype batches built from cuneiform batches' page files, without the catalog; writes the new manifest."""
+    return _chain(spark, tables_dir, "cune*html", "_FontType", "cuneiform", "chain_fonttype_batch")
+
+
 def stage_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stage and tag, how many entries exist, are harvested, succeeded, failed, unknown, carry files."""
     return C.stage_progress(_load_stage_state(_catalog(spark, tables_dir)))
@@ -352,6 +361,13 @@ WHERE a.stage = 'ocr' AND a.name GLOB 'page*.html'
   AND NOT (m.batch LIKE '%NLP%' OR m.batch LIKE '%FontType%' OR m.batch LIKE '%cuneiform%')
 """
 
+CHAIN_FONTTYPE_BATCH_SQL = "WITH " + ARTIFACTS_CTE_SQL + """
+SELECT m.batch || '_FontType' AS new_batch, m.job_id, m.filepath, a.path AS input_path
+FROM job_manifest m JOIN artifacts a ON a.batch = m.batch AND a.job_id = m.job_id
+WHERE a.stage = 'cuneiform' AND a.name GLOB 'cune*html'
+  AND NOT (m.batch LIKE '%NLP%' OR m.batch LIKE '%FontType%') AND m.batch LIKE '%cuneiform%'
+"""
+
 DUPLICATE_ARTICLE_GROUPS_SQL = """
 WITH RECURSIVE edges AS (
   SELECT a.article_id AS x, b.article_id AS y FROM article_catalog a JOIN article_catalog b
@@ -376,6 +392,7 @@ REFERENCE_SQL = {
     "scan_corpus": (scan_corpus, SCAN_CORPUS_SQL),
     "number_jobs": (number_jobs, NUMBER_JOBS_SQL),
     "chain_batch": (chain_batch, CHAIN_BATCH_SQL),
+    "chain_fonttype_batch": (chain_fonttype_batch, CHAIN_FONTTYPE_BATCH_SQL),
     "stage_progress": (stage_progress, STAGE_PROGRESS_SQL),
     "stage_backlog": (stage_backlog, STAGE_BACKLOG_SQL),
     "catalog_checks": (catalog_checks, CATALOG_CHECKS_SQL),
