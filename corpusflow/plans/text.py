@@ -163,3 +163,108 @@ REFERENCE_SQL = {
     "read_tokens": (read_tokens, READ_TOKENS_SQL),
     "token_box_coverage": (token_box_coverage, TOKEN_BOX_COVERAGE_SQL),
 }
+
+
+_WS_SQL = r"'[\s\p{Z}\x{85}\x{0B}]*'"
+
+HOCR_WORDS_CTE_SQL = rf"""
+hp AS (
+  SELECT path,
+         replace(regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 2),
+                 CASE WHEN regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 2) LIKE '%NLP%' THEN '_out_NLP'
+                      WHEN regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 2) LIKE '%FontType%' THEN '_out_FontType'
+                      ELSE '_out' END, '') AS batch,
+         regexp_extract(path, {_TOKEN_PATH_RE_SQL}, 3) AS job_id,
+         TRY_CAST(regexp_extract(path, 'page-(\d+)\.html$', 1) AS INTEGER) AS page,
+         regexp_extract_all(content,
+           '(?s)<(?:div|p|span)\b[^>]*?\bclass=[''"](?:ocr_carea|ocr_par|ocr_line)[''"][^>]*>|<span\b[^>]*?\bclass=[''"]ocrx_word[''"][^>]*>.*?</span>')
+           AS els
+  FROM hocr_pages),
+el AS (SELECT batch, job_id, page, path, unnest(els) AS e, generate_subscripts(els, 1) AS i FROM hp),
+cl AS (SELECT *, regexp_extract(e, '\bclass=[''"](ocr_carea|ocr_par|ocr_line|ocrx_word)[''"]', 1) AS c FROM el),
+num AS (
+  SELECT *,
+         sum(CASE WHEN c = 'ocr_carea' THEN 1 ELSE 0 END) OVER w AS block_no,
+         sum(CASE WHEN c = 'ocr_par' THEN 1 ELSE 0 END) OVER w AS par_no,
+         sum(CASE WHEN c = 'ocr_line' THEN 1 ELSE 0 END) OVER w AS line_no
+  FROM cl WINDOW w AS (PARTITION BY path ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+w0 AS (
+  SELECT batch, job_id, page, path, block_no, par_no, line_no, i,
+         regexp_replace(regexp_extract(e, '(?s)^<span\b[^>]*>(.*)</span>$', 1), '<[^>]*>', '', 'g') AS raw_text,
+         regexp_extract(e, '^<span\b[^>]*>', 0) AS tag
+  FROM num WHERE c = 'ocrx_word'),
+words AS (
+  SELECT batch, job_id, page, path,
+         CAST(block_no AS INTEGER) AS block_no, CAST(par_no AS INTEGER) AS par_no, CAST(line_no AS INTEGER) AS line_no,
+         CAST(row_number() OVER (PARTITION BY path ORDER BY i) AS INTEGER) AS word_no,
+         array_to_string(list_transform(
+           regexp_extract_all(raw_text, '&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);|[^&]+|&'),
+           lambda p: CASE
+             WHEN p = '&amp;' THEN '&' WHEN p = '&lt;' THEN '<' WHEN p = '&gt;' THEN '>' WHEN p = '&quot;' THEN '"'
+             WHEN regexp_full_match(p, '&#[0-9]+;')
+                  AND TRY_CAST(regexp_extract(p, '[0-9]+') AS BIGINT) BETWEEN 1 AND 1114111
+                  AND NOT TRY_CAST(regexp_extract(p, '[0-9]+') AS BIGINT) BETWEEN 55296 AND 57343
+               THEN chr(CAST(regexp_extract(p, '[0-9]+') AS INTEGER))
+             ELSE p END), '') AS text,
+         TRY_CAST(regexp_extract(tag, 'bbox (-?\d+) (-?\d+) (-?\d+) (-?\d+)', 1) AS INTEGER) AS x0,
+         TRY_CAST(regexp_extract(tag, 'bbox (-?\d+) (-?\d+) (-?\d+) (-?\d+)', 2) AS INTEGER) AS y0,
+         TRY_CAST(regexp_extract(tag, 'bbox (-?\d+) (-?\d+) (-?\d+) (-?\d+)', 3) AS INTEGER) AS x1,
+         TRY_CAST(regexp_extract(tag, 'bbox (-?\d+) (-?\d+) (-?\d+) (-?\d+)', 4) AS INTEGER) AS y1
+  FROM w0),
+blocks AS (
+  SELECT path, block_no, count(*) AS n_words,
+         CASE WHEN bool_and(regexp_full_match(text, {_WS_SQL})) THEN 1
+              WHEN NOT bool_or(regexp_matches(text, '\p{{L}}')) THEN 2 END AS reason
+  FROM words GROUP BY path, block_no),
+kept AS (
+  SELECT w.* FROM words w
+  WHERE NOT EXISTS (SELECT 1 FROM blocks b WHERE b.path = w.path AND b.block_no = w.block_no AND b.reason IS NOT NULL)),
+joins AS (
+  SELECT *, coalesce(text LIKE '%-' AND lead(line_no) OVER p IS NOT NULL AND lead(line_no) OVER p <> line_no, false) AS q
+  FROM kept WINDOW p AS (PARTITION BY path ORDER BY word_no)),
+starts AS (
+  SELECT *, CASE WHEN coalesce(lag(q) OVER p, false) THEN 0 ELSE 1 END AS st
+  FROM joins WINDOW p AS (PARTITION BY path ORDER BY word_no)),
+islands AS (
+  SELECT *, sum(st) OVER (PARTITION BY path ORDER BY word_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS g
+  FROM starts),
+dwords AS (
+  SELECT path, any_value(batch) AS batch, any_value(job_id) AS job_id, any_value(page) AS page,
+         min(word_no) AS word_no,
+         string_agg(CASE WHEN q THEN substr(text, 1, length(text) - 1) ELSE text END, '' ORDER BY word_no) AS text,
+         list(struct_pack(x0 := x0, y0 := y0, x1 := x1, y1 := y1) ORDER BY word_no) AS boxes
+  FROM islands GROUP BY path, g)
+"""
+
+SCAN_PAGE_WORDS_SQL = "WITH " + HOCR_WORDS_CTE_SQL + """
+SELECT batch, job_id, page, block_no, par_no, line_no, word_no, text, x0, y0, x1, y1 FROM words
+"""
+
+DROP_JUNK_BLOCKS_SQL = "WITH " + HOCR_WORDS_CTE_SQL + """
+SELECT hp.batch, hp.job_id, hp.page, CAST(b.block_no AS INTEGER) AS block_no, CAST(b.reason AS INTEGER) AS reason, b.n_words
+FROM blocks b JOIN hp USING (path) WHERE b.reason IS NOT NULL
+"""
+
+DEHYPHENATE_SQL = "WITH " + HOCR_WORDS_CTE_SQL + """
+SELECT batch, job_id, page, word_no, text, boxes FROM dwords
+"""
+
+PAGE_WORD_STATS_SQL = "WITH " + HOCR_WORDS_CTE_SQL + f"""
+SELECT hp.batch, hp.job_id, hp.page,
+       (SELECT count(*) FROM words w WHERE w.path = hp.path) AS words,
+       (SELECT count(DISTINCT block_no) FROM words w WHERE w.path = hp.path) AS blocks,
+       (SELECT count(*) FROM blocks b WHERE b.path = hp.path AND b.reason IS NOT NULL) AS junk_blocks,
+       (SELECT count(*) FROM words w WHERE w.path = hp.path AND regexp_full_match(w.text, {_WS_SQL})) AS blank_words,
+       (SELECT count(*) FROM dwords d WHERE d.path = hp.path AND len(d.boxes) > 1) AS hyphen_joins,
+       (SELECT count(*) FROM words w WHERE w.path = hp.path AND regexp_matches(w.text, '[^\\x00-\\x7F]')) AS non_ascii_words
+FROM hp
+"""
+
+REFERENCE_SQL.update(
+    {
+        "scan_page_words": (scan_page_words, SCAN_PAGE_WORDS_SQL),
+        "drop_junk_blocks": (drop_junk_blocks, DROP_JUNK_BLOCKS_SQL),
+        "dehyphenate": (dehyphenate, DEHYPHENATE_SQL),
+        "page_word_stats": (page_word_stats, PAGE_WORD_STATS_SQL),
+    }
+)
