@@ -147,10 +147,11 @@ def markup_runs(markup: Column) -> Column:
         new_stack = F.when(is_tag & is_end, F.slice(stack, 1, F.greatest(F.size(stack) - 1, F.lit(0)))).otherwise(
             F.coalesce(pushed, stack)
         )
-        n = F.when(is_entity(p), F.lit(1)).otherwise(F.length(p))
+        entity = is_entity(p)
+        n = F.when(entity, F.lit(1)).otherwise(F.length(p))
         run = F.struct(
             F.array_join(stack, "").alias("mask"),
-            decode_entity(p).alias("text"),
+            F.when(entity, decode_entity(p)).otherwise(p).alias("text"),
             acc["off"].alias("start"),
             n.alias("len"),
         )
