@@ -276,3 +276,102 @@ REFERENCE_SQL = {
     "centered_lines": (centered_lines, CENTERED_LINES_SQL),
     "followed_lines": (followed_lines, FOLLOWED_LINES_SQL),
 }
+
+# Runs: markup split into tags, entities and text pieces (adjacent text pieces
+# form one run), the open-tag stack kept by a recursive walk over the pieces.
+RUNS_CTE_SQL = RAW_LINES_CTE_SQL + r""",
+pieces0 AS (
+  SELECT path, line_no, char_boxes,
+         regexp_extract_all(markup, '<[^>]*>|&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);|[^<&]+|[<&]') AS ps
+  FROM lines),
+pieces AS (SELECT path, line_no, unnest(ps) AS p, generate_subscripts(ps, 1) AS k FROM pieces0),
+kinds AS (
+  SELECT *, CASE WHEN regexp_full_match(p, '<[^>]*>') THEN 'tag'
+                 WHEN regexp_full_match(p, '&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);') THEN 'ent'
+                 ELSE 'txt' END AS kind
+  FROM pieces),
+stack(path, line_no, k, st) AS (
+  SELECT path, line_no, 0, CAST([] AS VARCHAR[]) FROM pieces0
+  UNION ALL
+  SELECT s.path, s.line_no, s.k + 1,
+         CASE WHEN x.kind = 'tag' AND starts_with(x.p, '</') THEN s.st[1:len(s.st) - 1]
+              WHEN x.kind = 'tag' AND NOT ends_with(x.p, '/>')
+                   AND regexp_extract(x.p, '^<\s*([A-Za-z][A-Za-z0-9]*)', 1) <> ''
+                THEN list_append(s.st, lower(regexp_extract(x.p, '^<\s*([A-Za-z][A-Za-z0-9]*)', 1)))
+              ELSE s.st END
+  FROM stack s JOIN kinds x ON x.path = s.path AND x.line_no = s.line_no AND x.k = s.k + 1),
+masked AS (
+  SELECT x.*, array_to_string(s.st, '') AS mask,
+         coalesce(lag(x.kind) OVER (PARTITION BY x.path, x.line_no ORDER BY x.k), 'tag') AS prev_kind
+  FROM kinds x JOIN stack s ON s.path = x.path AND s.line_no = x.line_no AND s.k = x.k - 1),
+texty AS (
+  SELECT *, CASE WHEN kind = 'ent' OR prev_kind <> 'txt' THEN 1 ELSE 0 END AS starts,
+         CASE WHEN kind = 'ent' THEN 1 ELSE length(p) END AS n,
+         CASE WHEN kind <> 'ent' THEN p
+              WHEN p = '&amp;' THEN '&' WHEN p = '&lt;' THEN '<' WHEN p = '&gt;' THEN '>' WHEN p = '&quot;' THEN '"'
+              WHEN p = '&apos;' THEN '''' WHEN p = '&nbsp;' THEN chr(160)
+              WHEN regexp_full_match(p, '&#[0-9]+;')
+                   AND TRY_CAST(regexp_extract(p, '[0-9]+') AS BIGINT) BETWEEN 1 AND 1114111
+                   AND NOT TRY_CAST(regexp_extract(p, '[0-9]+') AS BIGINT) BETWEEN 55296 AND 57343
+                THEN chr(CAST(regexp_extract(p, '[0-9]+') AS INTEGER))
+              ELSE chr(65533) END AS t
+  FROM masked WHERE kind <> 'tag'),
+grouped AS (
+  SELECT *, sum(starts) OVER (PARTITION BY path, line_no ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM texty),
+runs0 AS (
+  SELECT path, line_no, CAST(run_no AS INTEGER) AS run_no, any_value(mask) AS mask,
+         string_agg(t, '' ORDER BY k) AS text, sum(n) AS n
+  FROM grouped GROUP BY path, line_no, run_no),
+runs1 AS (
+  SELECT r.*, coalesce(sum(r.n) OVER (PARTITION BY r.path, r.line_no ORDER BY r.run_no
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start,
+         sum(r.n) OVER (PARTITION BY r.path, r.line_no) AS chars
+  FROM runs0 r),
+runs AS (
+  SELECT l.batch, l.job_id, l.page_label, l.path, l.line_no, r.run_no, r.mask, r.text,
+         list_slice(l.char_boxes, r.start + 1, r.start + r.n) AS boxes
+  FROM runs1 r JOIN lines l USING (path, line_no)
+  WHERE r.chars <= len(l.char_boxes)),
+kept_runs AS (SELECT r.* FROM runs r JOIN survivors s USING (path, line_no)),
+chars AS (
+  SELECT batch, job_id, page_label, path, line_no, run_no, text, c,
+         boxes[c] AS b, substr(text, c, 1) AS ch,
+         (boxes[c].x0 = -1 OR boxes[c].y0 = -1 OR boxes[c].x1 = -1 OR boxes[c].y1 = -1) AS sep
+  FROM (SELECT *, unnest(range(1, len(boxes) + 1)) AS c FROM kept_runs)),
+wstart AS (
+  SELECT *, CASE WHEN NOT sep AND coalesce(lag(sep) OVER (PARTITION BY path, line_no, run_no ORDER BY c), true)
+                 THEN 1 ELSE 0 END AS ws
+  FROM chars),
+wgroup AS (
+  SELECT *, sum(ws) OVER (PARTITION BY path, line_no ORDER BY run_no, c ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS word_no
+  FROM wstart WHERE NOT sep)
+"""
+
+FONT_RUNS_SQL = "WITH RECURSIVE " + RUNS_CTE_SQL + """
+SELECT batch, job_id, page_label, line_no, run_no, mask, text, boxes FROM runs
+"""
+
+WORD_BOXES_SQL = "WITH RECURSIVE " + RUNS_CTE_SQL + """
+SELECT any_value(batch) AS batch, any_value(job_id) AS job_id, any_value(page_label) AS page_label, line_no,
+       any_value(run_no) AS run_no, CAST(word_no AS INTEGER) AS word_no, string_agg(ch, '' ORDER BY c) AS text,
+       min(b.x0) AS x0, min(b.y0) AS y0, max(b.x1) AS x1, max(b.y1) AS y1
+FROM wgroup GROUP BY path, line_no, word_no
+"""
+
+ITALIC_SPANS_SQL = "WITH RECURSIVE " + RUNS_CTE_SQL + """
+SELECT batch, job_id, page_label, line_no, run_no, text,
+       coalesce(list_min(list_transform(list_filter(boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.x0)), 10000) AS x0,
+       coalesce(list_min(list_transform(list_filter(boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.y0)), 10000) AS y0,
+       coalesce(list_max(list_transform(list_filter(boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.x1)), 0) AS x1,
+       coalesce(list_max(list_transform(list_filter(boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.y1)), 0) AS y1
+FROM kept_runs WHERE contains(mask, 'i')
+"""
+
+REFERENCE_SQL.update(
+    {
+        "font_runs": (font_runs, FONT_RUNS_SQL),
+        "word_boxes": (word_boxes, WORD_BOXES_SQL),
+        "italic_spans": (italic_spans, ITALIC_SPANS_SQL),
+    }
+)
