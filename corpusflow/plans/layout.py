@@ -207,6 +207,13 @@ pl AS (
          replace(replace(regexp_extract(path, '[^/]*$'), 'cuneiform-page-', ''), '.html', '') AS page_label,
          path, unnest(string_split(content, chr(10))) AS line, generate_subscripts(string_split(content, chr(10)), 1) AS ln
   FROM cuneiform_pages),
+pl_files AS (
+  SELECT DISTINCT replace(regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 2),
+                 CASE WHEN regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 2) LIKE '%NLP%' THEN '_out_NLP'
+                      WHEN regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 2) LIKE '%FontType%' THEN '_out_FontType'
+                      ELSE '_out' END, '') AS batch,
+         regexp_extract(path, {_LAYOUT_PATH_RE_SQL}, 3) AS job_id, path
+  FROM cuneiform_pages),
 pm AS (
   SELECT batch, job_id, page_label, path, ln,
          regexp_extract(line, {_LINE_RE_SQL}, ['line_id', 'x0', 'y0', 'x1', 'y1', 'markup', 'boxes']) AS g
@@ -375,3 +382,80 @@ REFERENCE_SQL.update(
         "italic_spans": (italic_spans, ITALIC_SPANS_SQL),
     }
 )
+
+FEATURES_CTE_SQL = RUNS_CTE_SQL + """,
+word_rows AS (
+  SELECT any_value(w.batch) AS batch, any_value(w.job_id) AS job_id, any_value(w.page_label) AS page_label,
+         w.path, w.line_no, any_value(w.run_no) AS run_no, w.word_no, string_agg(w.ch, '' ORDER BY w.c) AS text,
+         min(w.b.x0) AS x0, min(w.b.y0) AS y0, max(w.b.x1) AS x1, max(w.b.y1) AS y1, max(w.c) AS last_c
+  FROM wgroup w GROUP BY w.path, w.line_no, w.word_no),
+run_len AS (SELECT path, line_no, run_no, len(boxes) AS n, mask, text, boxes FROM kept_runs),
+italic_rows AS (
+  SELECT r.path, r.line_no, r.run_no, r.text,
+         coalesce(list_min(list_transform(list_filter(r.boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.x0)), 10000) AS x0,
+         coalesce(list_min(list_transform(list_filter(r.boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.y0)), 10000) AS y0,
+         coalesce(list_max(list_transform(list_filter(r.boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.x1)), 0) AS x1,
+         coalesce(list_max(list_transform(list_filter(r.boxes, lambda b: NOT (b.x0 = -1 OR b.y0 = -1 OR b.x1 = -1 OR b.y1 = -1)), lambda b: b.y1)), 0) AS y1
+  FROM run_len r WHERE contains(r.mask, 'i')),
+heads AS (
+  SELECT *, last_value(CASE WHEN centered THEN struct_pack(p := page_label, l := line_no) END IGNORE NULLS) OVER (
+           PARTITION BY batch, job_id ORDER BY page_label, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hd
+  FROM flagged),
+feats AS (
+  SELECT s.batch, s.job_id, 0 AS section, s.page_label, s.line_no, w.run_no,
+         CASE WHEN w.last_c < r.n THEN 0 ELSE 2 END AS sub, w.word_no AS ord,
+         'JUSTWORD' AS kind, w.x0, w.y0, w.x1, w.y1, w.text
+  FROM word_rows w JOIN run_len r USING (path, line_no, run_no) JOIN survivors s USING (path, line_no)
+  UNION ALL
+  SELECT s.batch, s.job_id, 0, s.page_label, s.line_no, i.run_no, 1, 0, 'SPECFONT', i.x0, i.y0, i.x1, i.y1, i.text
+  FROM italic_rows i JOIN survivors s USING (path, line_no)
+  UNION ALL
+  SELECT batch, job_id, 1, page_label, line_no, 0, 0, 0, 'CENTERED', x0, y0, x1, y1, markup FROM flagged WHERE centered
+  UNION ALL
+  SELECT batch, job_id, 1, page_label, line_no, 0, 0, 0, 'FOLLOWED', x0, y0, x1, y1, markup FROM heads
+  WHERE NOT centered AND hd IS NOT NULL AND contains(markup, '<i>') AND strlen(split_part(markup, '<i>', 1)) < 20),
+features AS (
+  SELECT batch, job_id,
+         CAST(row_number() OVER (PARTITION BY batch, job_id ORDER BY section, page_label, line_no, run_no, sub, ord) AS INTEGER) AS seq,
+         kind, page_label, x0, y0, x1, y1, text
+  FROM feats)
+"""
+
+LAYOUT_ANALYSIS_SQL = "WITH RECURSIVE " + FEATURES_CTE_SQL + "SELECT * FROM features"
+
+WRITE_STAGE_OUTPUT_SQL = "WITH RECURSIVE " + FEATURES_CTE_SQL + """
+SELECT batch, job_id, seq AS line_no,
+       concat_ws(chr(9), kind, page_label, CAST(x0 AS VARCHAR), CAST(y0 AS VARCHAR), CAST(x1 AS VARCHAR),
+                 CAST(y1 AS VARCHAR), text) AS line
+FROM features
+"""
+
+LAYOUT_LINE_FUNNEL_SQL = "WITH RECURSIVE " + FEATURES_CTE_SQL + """,
+jobs AS (SELECT batch, job_id, count(*) AS pages FROM pl_files GROUP BY batch, job_id),
+c_raw AS (SELECT batch, job_id, count(*) AS n FROM lines GROUP BY 1, 2),
+c_overlap AS (SELECT batch, job_id, count(*) AS n FROM kept GROUP BY 1, 2),
+c_headers AS (SELECT batch, job_id, count(*) AS n FROM survivors GROUP BY 1, 2),
+c_rejects AS (
+  SELECT l.batch, l.job_id, count(*) AS n FROM lines l
+  WHERE EXISTS (SELECT 1 FROM runs1 r WHERE r.path = l.path AND r.line_no = l.line_no AND r.chars > len(l.char_boxes))
+  GROUP BY 1, 2),
+c_feats AS (
+  SELECT batch, job_id, count(*) FILTER (WHERE kind = 'CENTERED') AS centered,
+         count(*) FILTER (WHERE kind = 'FOLLOWED') AS followed, count(*) FILTER (WHERE kind = 'JUSTWORD') AS words,
+         count(*) FILTER (WHERE kind = 'SPECFONT') AS italic_runs
+  FROM features GROUP BY 1, 2)
+SELECT j.batch, j.job_id, j.pages, coalesce(r.n, 0) AS raw_lines, coalesce(o.n, 0) AS after_overlap,
+       coalesce(h.n, 0) AS after_headers, coalesce(x.n, 0) AS rejects, coalesce(f.centered, 0) AS centered,
+       coalesce(f.followed, 0) AS followed, coalesce(f.words, 0) AS words, coalesce(f.italic_runs, 0) AS italic_runs
+FROM jobs j LEFT JOIN c_raw r USING (batch, job_id) LEFT JOIN c_overlap o USING (batch, job_id)
+LEFT JOIN c_headers h USING (batch, job_id) LEFT JOIN c_rejects x USING (batch, job_id)
+LEFT JOIN c_feats f USING (batch, job_id)
+"""
+
+REFERENCE_SQL.update(
+    {
+        "layout_analysis": (layout_analysis, LAYOUT_ANALYSIS_SQL),
+        "write_stage_output": (write_stage_output, WRITE_STAGE_OUTPUT_SQL),
+        "layout_line_funnel": (layout_line_funnel, LAYOUT_LINE_FUNNEL_SQL),
+    }
+)
