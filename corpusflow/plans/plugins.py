@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators import catalog as C
-from corpusflow.plans.catalog import EXPORT_JOURNAL, job_file_contents
+from corpusflow.plans.catalog import EXPORT_JOURNAL, EXPORT_JOURNAL_SQL, job_file_contents
 from corpusflow.plugins import annotate as A
 from corpusflow.plugins import recognize as R
 from corpusflow.plugins.shipping import ship_package
@@ -47,3 +47,17 @@ def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "article_catalog"), read_table(spark, tables_dir, "job_files"), EXPORT_JOURNAL
     ).where(F.col("present"))
     return deliver(spark, manifest, job_file_contents(spark, tables_dir), new_run_dir(spark, "delivery"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# On a fresh delivery folder every present target whose source has content is written.
+
+EXPORT_RESULTS_SQL = EXPORT_JOURNAL_SQL.rstrip().replace(
+    "SELECT t.*, EXISTS (SELECT 1 FROM job_files j WHERE j.path = t.source_path) AS present FROM t",
+    """, m AS (SELECT t.* FROM t WHERE EXISTS (SELECT 1 FROM job_files j WHERE j.path = t.source_path)),
+src AS (SELECT path, content FROM hocr_pages UNION ALL SELECT path, content FROM token_files)
+SELECT m.target, m.source_path, sha1(s.content) AS sha1, CAST(strlen(s.content) AS BIGINT) AS length
+FROM m JOIN src s ON s.path = m.source_path""",
+)
+
+REFERENCE_SQL = {"export_results": (export_results, EXPORT_RESULTS_SQL)}
