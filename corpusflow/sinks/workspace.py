@@ -2,9 +2,10 @@
 
 Every job that writes takes a fresh folder under one root, so a snapshot being
 read is never overwritten and a replayed run never clobbers an earlier one.
-The root is, in order: the session setting ``corpusflow.work.dir``, the
-cluster's ``spark.checkpoint.dir`` (shared storage on a cluster), or, only when
-neither is set (a local session), a new temporary folder that is then also
+The root is, in order: the session setting ``spark.corpusflow.work.dir`` and the
+cluster's ``spark.checkpoint.dir``. Either must name storage that the driver and
+all executors share. Only a local session, where driver and executors are one
+process, may leave both unset; it gets a new temporary folder that is then also
 registered as the checkpoint directory.
 """
 
@@ -13,19 +14,19 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "corpusflow.work.dir"
+WORK_DIR_CONF = "spark.corpusflow.work.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    root = spark.conf.get(WORK_DIR_CONF, None)
-    if root:
-        return root.rstrip("/")
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a folder that driver and executors share")
         root = tempfile.mkdtemp(prefix="corpusflow-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -42,7 +43,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/corpusflow/checkpoints")
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """``df`` written once as a Parquet table under the work root and read back.
 
     Used where an expensive parsed intermediate feeds several branches of a
@@ -50,7 +51,36 @@ def materialize(df):
     lineage, survives lost executors, and lets each later read prune to the
     columns it needs.
     """
-    spark = df.sparkSession
-    path = new_run_dir(spark, "materialized")
+    return _written(df, new_run_dir(df.sparkSession, "materialized"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, deleted together once its final table is written.
+
+    ``with Scratch(spark, "job") as scratch`` gives ``scratch.table(df)``, which works
+    like ``materialize``. Nothing lazy that reads these tables may leave the block.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.path, self.count = spark, new_run_dir(spark, job), 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def table(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        return _written(df, f"{self.path}/{self.count}")
+
+    def __exit__(self, *_: object) -> None:
+        delete_own(self.spark, self.path)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with ``new_run_dir``, on whatever file system it lies."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)

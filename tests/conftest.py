@@ -31,7 +31,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("corpusflow.work.dir", work)
+        .config("spark.corpusflow.work.dir", work)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -68,7 +68,7 @@ def test_ledger_successes_are_never_examined_and_preview_writes_nothing(spark, d
     ledger = spark.read.parquet(os.path.join(tables, "harvest_ledger.parquet"))
     done = {(r["batch"], r["job_id"]) for r in ledger.where("success").collect()}
     assert examined and not (examined & done)
-    root = spark.conf.get("corpusflow.work.dir")
+    root = spark.conf.get("spark.corpusflow.work.dir")
     before = set(os.listdir(os.path.join(root, "corpusflow")))
     HP.preview_harvest(spark, tables).collect()
     after = set(os.listdir(os.path.join(root, "corpusflow")))
