@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from corpusflow.llm.components import components
+from corpusflow.llm.joins import broadcast_if_small
 from corpusflow.llm.names import named, word_names
 from corpusflow.sinks.workspace import Scratch, materialize
 
@@ -167,7 +168,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         groups = components(prefixes.join(leaders, "name").where("text_id > low").select(F.col("text_id").alias("a"), F.col("low").alias("b")).distinct(), scratch)
         blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / GROUP_TEXTS).cast("int").alias("blocks"))
         placed = scratch.table(groups.join(scratch.table(blocks), "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
-        members = rows.select("text_id", "bytes").join(placed.withColumnRenamed("id", "text_id"), "text_id").dropDuplicates(["text_id"])
+        members = rows.select("text_id", "bytes").join(broadcast_if_small(placed.withColumnRenamed("id", "text_id"), 48), "text_id").dropDuplicates(["text_id"])
         others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         dealt = members.withColumn("other", others).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
         links = scratch.table(dealt.select("root", "i", "j", "text_id", "bytes").groupBy("root", "i", "j").applyInArrow(_links(words, percent), "a long, b long"))
