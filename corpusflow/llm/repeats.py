@@ -33,9 +33,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusflow.llm.joins import broadcast_if_small
+from corpusflow.llm.names import named
 from corpusflow.llm.rows import packed, unpacked
 from corpusflow.sinks.workspace import Scratch, materialize
 
@@ -45,16 +47,6 @@ PIECE_BYTES = 1 << 19
 _PLACE = np.uint64((1 << 22) - 1)
 
 
-def _named(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """A 64-bit name for each pair of bucket names."""
-    h = a * np.uint64(0x9E3779B97F4A7C15)
-    h += b
-    h ^= h >> np.uint64(32)
-    h *= np.uint64(0xD6E8FEB86659FD93)
-    h ^= h >> np.uint64(29)
-    return h
-
-
 class _Buckets:
     """Bucket names of every position of ``data`` at any depth."""
 
@@ -62,12 +54,12 @@ class _Buckets:
         self.levels = [data.astype(np.uint64) + np.uint64(1)]
         while 2 << (len(self.levels) - 1) <= depth:
             last, step = self.levels[-1], 1 << (len(self.levels) - 1)
-            self.levels.append(_named(last[:-step], last[step:]))
+            self.levels.append(named(last[:-step], last[step:]))
 
     def at(self, places: np.ndarray, depth: int) -> np.ndarray:
         """Names of the strings of ``depth`` bytes that start at ``places``."""
         k = depth.bit_length() - 1
-        return _named(self.levels[k][places], self.levels[k][places + (depth - (1 << k))])
+        return named(self.levels[k][places], self.levels[k][places + (depth - (1 << k))])
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -138,7 +130,7 @@ def _blocks(min_bytes: int):
                 new = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
                 last = np.concatenate([new[1:], [len(at)]]) - 1
                 first, end, anchor, part = at[new], at[last], anchor[new], part[new]
-                ends = _named(names.at(first, min_bytes), names.at(end, min_bytes))
+                ends = named(names.at(first, min_bytes), names.at(end, min_bytes))
                 reach = ((anchor - first) << 32 | (anchor - end)).astype(np.uint64)
                 shift = offset[part] - bounds[:-1][part]
                 yield pa.record_batch(
@@ -147,7 +139,7 @@ def _blocks(min_bytes: int):
                         pa.array(first + shift),
                         pa.array(end + shift),
                         pa.array(names.at(anchor, shared).view(np.int64)),
-                        pa.array(_named(ends, reach).view(np.int64)),
+                        pa.array(named(ends, reach).view(np.int64)),
                     ],
                     names=["text_id", "first", "last", "bucket", "block"],
                 )
@@ -207,17 +199,24 @@ def repeated_windows(texts: DataFrame, scratch: Scratch, min_bytes: int = MIN_BY
     open_blocks = mixed.where("weight = 1 or struct(text_id, first) = example")
     pending = open_blocks.groupBy("text_id").agg(F.collect_set(F.struct("first", "last", "weight")).alias("blocks"))
     windows = scratch.table(
-        texts.join(scratch.table(pending), "text_id").select("text_id", "bytes", "blocks").mapInArrow(_windows(min_bytes), WINDOWS)
+        texts.join(broadcast_if_small(scratch.table(pending), 400), "text_id").select("text_id", "bytes", "blocks").mapInArrow(_windows(min_bytes), WINDOWS)
     )
     repeated = scratch.table(windows.groupBy("window").agg(F.sum("weight").alias("n")).where("n > 1").select("window"))
     return (
         shared.where("not mixed")
         .select("text_id", "first", "last")
         .unionByName(mixed.where("weight > 1").select("text_id", "first", "last"))
-        .unionByName(windows.join(repeated, "window").select("text_id", F.col("at").alias("first"), F.col("at").alias("last")))
+        .unionByName(_runs(windows.join(repeated, "window")))
     )
 
 
+def _runs(windows: DataFrame) -> DataFrame:
+    """Consecutive window starts of a text as ranges."""
+    place = F.row_number().over(Window.partitionBy("text_id").orderBy("at"))
+    starts = windows.select("text_id", "at").distinct().withColumn("run", F.col("at") - place)
+    return starts.groupBy("text_id", "run").agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("run")
+
+
 CUT = "n_removed long, n_spans long, kept binary, kept_sha256 string"
 
 
@@ -259,5 +258,5 @@ def without_repeats(docs: DataFrame, text: str = "text", min_bytes: int = MIN_BY
     with Scratch(docs.sparkSession, "repeats") as scratch:
         ranges = repeated_windows(rows.where(F.length("bytes") >= min_bytes), scratch, min_bytes)
         spans = materialize(ranges.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    done = rows.join(spans, "text_id", "left").withColumn("_cut", _cut(min_bytes)("bytes", "ranges.first", "ranges.last"))
+    done = rows.join(broadcast_if_small(spans, 200), "text_id", "left").withColumn("_cut", _cut(min_bytes)("bytes", "ranges.first", "ranges.last"))
     return unpacked(done, n_bytes=F.length("bytes").cast("long"), **{c.split()[0]: F.col("_cut")[c.split()[0]] for c in CUT.split(", ")})
