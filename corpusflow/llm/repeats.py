@@ -181,8 +181,8 @@ def repeated_windows(texts: DataFrame, scratch: Scratch, min_bytes: int = MIN_BY
     """Ranges ``first``..``last`` of start positions whose ``min_bytes`` bytes also start anywhere else.
 
     ``texts`` has ``text_id`` (a hash of the text, so equal texts share it) and
-    ``bytes`` (binary). Ranges of one text may touch or repeat. The result reads
-    tables of ``scratch``.
+    ``bytes`` (binary). The result reads tables of
+    ``scratch``.
     """
     blocks = scratch.table(texts.select("text_id", "bytes").mapInArrow(_blocks(min_bytes), BLOCKS))
     buckets = scratch.table(
@@ -199,22 +199,24 @@ def repeated_windows(texts: DataFrame, scratch: Scratch, min_bytes: int = MIN_BY
     open_blocks = mixed.where("weight = 1 or struct(text_id, first) = example")
     pending = open_blocks.groupBy("text_id").agg(F.collect_set(F.struct("first", "last", "weight")).alias("blocks"))
     windows = scratch.table(
-        texts.join(broadcast_if_small(scratch.table(pending), 400), "text_id").select("text_id", "bytes", "blocks").mapInArrow(_windows(min_bytes), WINDOWS)
+        texts.join(broadcast_if_small(scratch.table(pending), 60 + 40 * F.size("blocks")), "text_id").select("text_id", "bytes", "blocks").mapInArrow(_windows(min_bytes), WINDOWS)
     )
     repeated = scratch.table(windows.groupBy("window").agg(F.sum("weight").alias("n")).where("n > 1").select("window"))
-    return (
+    return _merged(
         shared.where("not mixed")
         .select("text_id", "first", "last")
         .unionByName(mixed.where("weight > 1").select("text_id", "first", "last"))
-        .unionByName(_runs(windows.join(repeated, "window")))
+        .unionByName(windows.join(repeated, "window").select("text_id", F.col("at").alias("first"), F.col("at").alias("last")))
     )
 
 
-def _runs(windows: DataFrame) -> DataFrame:
-    """Consecutive window starts of a text as ranges."""
-    place = F.row_number().over(Window.partitionBy("text_id").orderBy("at"))
-    starts = windows.select("text_id", "at").distinct().withColumn("run", F.col("at") - place)
-    return starts.groupBy("text_id", "run").agg(F.min("at").alias("first"), F.max("at").alias("last")).drop("run")
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Ranges of a text that touch or overlap as one."""
+    order = Window.partitionBy("text_id").orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.distinct().withColumn("new", F.coalesce((F.col("first") > reach + 1).cast("int"), F.lit(1)))
+    runs = starts.withColumn("run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("text_id", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 CUT = "n_removed long, n_spans long, kept binary, kept_sha256 string"
@@ -258,5 +260,5 @@ def without_repeats(docs: DataFrame, text: str = "text", min_bytes: int = MIN_BY
     with Scratch(docs.sparkSession, "repeats") as scratch:
         ranges = repeated_windows(rows.where(F.length("bytes") >= min_bytes), scratch, min_bytes)
         spans = materialize(ranges.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
-    done = rows.join(broadcast_if_small(spans, 200), "text_id", "left").withColumn("_cut", _cut(min_bytes)("bytes", "ranges.first", "ranges.last"))
+    done = rows.join(broadcast_if_small(spans, 60 + 40 * F.size("ranges")), "text_id", "left").withColumn("_cut", _cut(min_bytes)("bytes", "ranges.first", "ranges.last"))
     return unpacked(done, n_bytes=F.length("bytes").cast("long"), **{c.split()[0]: F.col("_cut")[c.split()[0]] for c in CUT.split(", ")})
