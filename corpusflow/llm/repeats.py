@@ -184,11 +184,11 @@ def repeated_windows(texts: DataFrame, scratch: Scratch, min_bytes: int = MIN_BY
     ``bytes`` (binary). The result reads tables of
     ``scratch``.
     """
-    blocks = scratch.table(texts.select("text_id", "bytes").mapInArrow(_blocks(min_bytes), BLOCKS))
-    buckets = scratch.table(
-        blocks.groupBy("bucket").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")).where("n > 1")
-    )
-    shared = scratch.table(blocks.join(buckets.select("bucket", (F.col("low") < F.col("high")).alias("mixed")), "bucket"))
+    with Scratch(texts.sparkSession, "repeat_blocks") as first:
+        blocks = first.table(texts.select("text_id", "bytes").mapInArrow(_blocks(min_bytes), BLOCKS))
+        counted = blocks.groupBy("bucket").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
+        buckets = first.table(counted.where("n > 1").select("bucket", (F.col("low") < F.col("high")).alias("mixed")))
+        shared = scratch.table(blocks.join(buckets, "bucket"))
     sizes = scratch.table(
         shared.where("mixed")
         .groupBy("block")
