@@ -6,9 +6,10 @@ This is a fold over the byte array of the word, written with Spark's higher-orde
 the ranks are a literal of the expression, dealt into small maps by checksum so that a
 look-up does not search them all.
 
-Words are encoded once, not once for each place where they stand: the most frequent words of
-the corpus are folded first and their ids broadcast, and a text only folds its remaining
-words. Decoding concatenates the byte strings of the ids.
+Words are encoded once, not once for each place where they stand: the most frequent distinct
+words of the corpus are folded and their ids broadcast. The few that a text has besides, and
+words too long for a fold, whose time grows with the square of their length, go through the
+same merges with a queue of pairs. Decoding concatenates the byte strings of the ids.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from corpusflow.functions.columns import let
 from corpusflow.llm.names import SPACE
@@ -39,7 +39,6 @@ WORD = (
 )
 #: Words whose ids are broadcast: the most frequent ones, none longer than FOLDED_BYTES.
 FREQUENT_WORDS = 1 << 18
-#: The fold takes time with the square of a word's length. Longer words are merged with a queue.
 FOLDED_BYTES = 64
 RANK_MAPS = 1 << 15
 
@@ -87,7 +86,9 @@ def folded(word: Column, ranks: Column) -> Column:
 
 
 def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of a long word, with a queue of pairs instead of a fold."""
+    """The token ids of a word, with a queue of pairs instead of a fold."""
+    if word in ranks:
+        return [ranks[word]]
     ends, before = list(range(1, len(word) + 1)), list(range(-1, len(word)))
     queue = [(ranks[word[k : k + 2]], k, k + 2) for k in range(len(word) - 1) if word[k : k + 2] in ranks]
     heapq.heapify(queue)
@@ -127,7 +128,7 @@ def _count_words(batches):
     for batch in batches:
         for text in batch.column(0):
             counts.update(text.as_py().split())
-            if len(counts) > 1 << 20:
+            if len(counts) > 1 << 18:
                 yield from result()
     yield from result()
 
@@ -140,23 +141,6 @@ def _frequent_ids(texts: DataFrame, ranks: Column) -> dict[str, bytes]:
     return {w.decode(): np.array(ids, "<u4").tobytes() for w, ids in zip(table.column("word").to_pylist(), table.column("ids").to_pylist(), strict=True)}
 
 
-SPLIT = "ids binary, gaps array<int>, rare array<binary>"
-
-
-def _assembled(batches):
-    """The ids of the folded words put in between those of the known ones."""
-    for batch in batches:
-        row, split, rare = (batch.column(c) for c in ("_row", "split", "rare"))
-        out = []
-        for found, others in zip(split.to_pylist(), rare.to_pylist(), strict=True):
-            parts, start = [], 0
-            for place, other in zip(found["gaps"], others, strict=True):
-                parts += found["ids"][4 * start : 4 * place], np.asarray(other, "<u4").tobytes()
-                start = place
-            out.append(b"".join([*parts, found["ids"][4 * start :]]))
-        yield pa.record_batch([row, pa.array(out, pa.binary())], names=["_row", "ids"])
-
-
 def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``, the encoding of each text as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
@@ -171,33 +155,20 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text:
     all_ranks = spark.sparkContext.broadcast(ranks)
     words = WORD
 
-    @F.pandas_udf(SPLIT)
-    def split(texts: pd.Series) -> pd.DataFrame:
-        """The ids of known words, the other words, and the number of ids before each."""
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
         find, get = regex.compile(words).findall, known.value.get
         out = []
         for t in texts:
             pieces = find(t)
-            found = list(map(get, pieces))
-            gaps, rare = [], []
-            if None in found:
-                size = 0
-                for k, ids in enumerate(found):
-                    if ids is None:
-                        word = pieces[k].encode()
-                        if len(word) <= FOLDED_BYTES:
-                            gaps.append(size)
-                            rare.append(word)
-                            found[k] = b""
-                        else:
-                            found[k] = np.array(merged(word, all_ranks.value), "<u4").tobytes()
-                    size += len(found[k]) // 4
-            out.append((b"".join(found), gaps, rare))
-        return pd.DataFrame(out, columns=["ids", "gaps", "rare"])
-
-    found = packed(docs, split=split(body)).select("_row", "split", F.transform("split.rare", lambda w: folded(w, literal)).alias("rare"))
-    ids = found.mapInArrow(_assembled, StructType([found.schema["_row"], StructField("ids", BinaryType())]))
-    return unpacked(ids, token_ids=F.col("ids"), n_tokens=(F.length("ids") / 4).cast("long"))
+            ids = list(map(get, pieces))
+            if None in ids:
+                ids = [np.array(merged(p.encode(), all_ranks.value), "<u4").tobytes() if x is None else x for p, x in zip(pieces, ids, strict=True)]
+            out.append(b"".join(ids))
+        return pd.Series(out, dtype="object")
+
+    encoded = packed(docs, ids=encode(body))
+    return unpacked(encoded, token_ids=F.col("ids"), n_tokens=(F.length("ids") / 4).cast("long"))
 
 
 def decoded(spark, token_ids: Column, ranks: dict[bytes, int] | None = None) -> Column:
