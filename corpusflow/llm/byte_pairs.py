@@ -18,25 +18,32 @@ import base64
 import heapq
 import json
 import os
+import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import let
-from corpusflow.llm.names import SPACE
+from corpusflow.llm.names import SPACE, characters
 from corpusflow.llm.rows import packed, unpacked
 
-#: The words that are encoded separately.
-WORD = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+|"
-    rf" ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-)
+
+
+@lru_cache
+def word_pattern() -> re.Pattern[str]:
+    """The words that are encoded separately."""
+    letter, number = characters("L"), characters("N")
+    return re.compile(
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{SPACE}{letter}{number}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+    )
+
+
 #: Words whose ids are broadcast: the most frequent ones, none longer than FOLDED_BYTES.
 FREQUENT_WORDS = 1 << 18
 FOLDED_BYTES = 64
@@ -112,7 +119,7 @@ def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 def _count_words(batches):
     """Words of the corpus with their counts, taken from text between ASCII white space."""
-    words, counts = regex.compile(WORD), Counter()
+    words, counts = word_pattern(), Counter()
 
     def result():
         pieces = Counter()
@@ -153,11 +160,10 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text:
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     known = spark.sparkContext.broadcast(_frequent_ids(docs.select(body.cast("binary").alias("bytes")), literal))
     all_ranks = spark.sparkContext.broadcast(ranks)
-    words = WORD
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        find, get = regex.compile(words).findall, known.value.get
+        find, get = word_pattern().findall, known.value.get
         out = []
         for t in texts:
             pieces = find(t)

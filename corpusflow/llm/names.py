@@ -6,6 +6,8 @@ chance of about n * n / 2**65.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +15,18 @@ import pyarrow as pa
 
 #: Unicode white space, for use inside a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def characters(category: str) -> str:
+    """All characters whose Unicode category starts with ``category``, for use inside a character class.
+
+    With them the standard library's ``re`` splits text twice as fast as engines that know ``\\p``.
+    """
+    inside = [unicodedata.category(chr(c)).startswith(category) for c in range(sys.maxunicode + 1)]
+    edges = [c for c in range(len(inside)) if inside[c] != (c > 0 and inside[c - 1])] + [len(inside)] * inside[-1]
+    return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
 #: Bytes of text that are named at a time.
 PIECE_BYTES = 1 << 19
 _SPACE = np.zeros(256, bool)

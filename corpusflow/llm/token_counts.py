@@ -22,26 +22,32 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusflow.llm.names import SPACE
+from corpusflow.llm.names import SPACE, characters
 from corpusflow.llm.rows import packed, unpacked
 
-#: The words that the tokenizer encodes separately.
-WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 CHUNK_CHARS = 1 << 16
 #: Words whose counts, and states that a worker remembers (about 100 MB); it starts again when there are more.
 REMEMBERED_WORDS = 1 << 18
 REMEMBERED_STATES = 1 << 17
 
 
+@lru_cache
+def word_pattern() -> re.Pattern[str]:
+    """The words that the tokenizer encodes separately."""
+    letter, number = characters("L"), characters("N")
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{number}]|[^{SPACE}{letter}{number}]+")
+
+
 def byte_characters() -> list[str]:
     """The printable character by which byte-level vocabularies write each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -128,14 +134,14 @@ class TokenCounter:
         model = json.loads(content)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
         self.transducer = Transducer(merges, model["model"]["end_of_word_suffix"])
-        special = [regex.escape(t["content"]) for t in model["added_tokens"]]
-        self.special = regex.compile("|".join(special) or r"(?!)")
-        self.words = regex.compile(WORD)
+        special = [re.escape(t["content"]) for t in model["added_tokens"]]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        self.words = word_pattern()
         self.known: dict[str, int] = {}
 
     def chunks(self, text: str) -> Iterator[str]:
         """``text`` cut at white space into parts of at least CHUNK_CHARS."""
-        start, space = 0, regex.compile(f"[{SPACE}]")
+        start, space = 0, re.compile(f"[{SPACE}]")
         while len(text) - start > CHUNK_CHARS and (cut := space.search(text, start + CHUNK_CHARS)):
             yield text[start : cut.start()]
             start = cut.start()
