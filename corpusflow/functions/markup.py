@@ -15,11 +15,12 @@ HOCR_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"'}
 UNKNOWN_ENTITY = "\ufffd"
 
 ENTITY_RE = r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
-# Markup pieces in order: a tag, an entity, or a run of text containing neither.
+# Markup pieces in order: a tag, an entity, or a run of text containing neither. The possessive '++'
+# matches a run in a loop; a greedy '+' would recurse once per character and overflow on long text.
 MARKUP_PIECE_RE = (
-    r"<[^>]*>|" + ENTITY_RE + r"|(?:[^<&]|&(?!(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);)|<(?![^>]*>))+"
+    r"<[^>]*>|" + ENTITY_RE + r"|(?:[^<&]|&(?!(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);)|<(?![^>]*>))++"
 )
-TEXT_PIECE_RE = ENTITY_RE + r"|(?:[^&]|&(?!(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);))+"
+TEXT_PIECE_RE = ENTITY_RE + r"|(?:[^&]|&(?!(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);))++"
 
 
 def is_entity(piece: Column) -> Column:

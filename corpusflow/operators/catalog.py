@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.ordering import job_id, with_positions
 from corpusflow.functions.paths import ARTICLE_URL_PREFIX, STAGES, UPSTREAM, last_segment, lower_suffix, parent_folder, stage_of
-from corpusflow.sinks.workspace import ensure_checkpoint_dir
+from corpusflow.sinks.workspace import ensure_checkpoint_dir, materialize
 from corpusflow.sources.catalog import entry_for, has_entry, stage_map
 
 
@@ -149,13 +149,15 @@ def missing_sources(catalog: DataFrame, documents: DataFrame) -> DataFrame:
     """
     paths = catalog.where(F.col("filepath").isNotNull()).select("article_id", "filepath")
     doc_paths = documents.select("path")
-    prefixes = doc_paths.select(F.explode(path_prefixes(F.col("path"))).alias("prefix")).distinct()
+    # Both distinct tables are stored first: adaptive execution splits a hot key, such as the root
+    # folder of all documents, only between plain shuffles.
+    prefixes = materialize(doc_paths.select(F.explode(path_prefixes(F.col("path"))).alias("prefix")).distinct())
     exact = paths.where(~F.col("filepath").endswith("/"))
     folders = paths.where(F.col("filepath").endswith("/"))
     no_file = exact.join(doc_paths, exact["filepath"] == doc_paths["path"], "left_anti").unionByName(
         folders.join(prefixes, folders["filepath"] == prefixes["prefix"], "left_anti")
     )
-    named = catalog.where(F.col("filepath").isNotNull()).select(F.col("filepath").alias("named")).distinct()
+    named = materialize(catalog.where(F.col("filepath").isNotNull()).select(F.col("filepath").alias("named")).distinct())
     docs = doc_paths.select("path", F.explode(F.array_union(F.array("path"), path_prefixes(F.col("path")))).alias("named"))
     no_article = doc_paths.join(docs.join(named, "named", "left_semi").select("path"), "path", "left_anti")
     return no_file.select(
@@ -180,7 +182,8 @@ def orphan_job_folders(artifacts: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def _shared(catalog: DataFrame, column: str) -> DataFrame:
     """article_id of articles whose ``column`` value another article also has."""
-    dup = catalog.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(column)
+    # Stored first: adaptive execution splits a hot key only between plain shuffles.
+    dup = materialize(catalog.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(column))
     return catalog.join(dup, column, "left_semi").select("article_id")
 
 
@@ -194,7 +197,7 @@ def _any_entry(pred) -> Column:
 
 def catalog_checks(catalog: DataFrame, url_prefix: str = ARTICLE_URL_PREFIX) -> DataFrame:
     """Articles with at least one problem flag set, one column per flag."""
-    url_re = "^" + url_prefix.replace(".", "\\.") + r"[^/\s]+$"
+    url_re = r"(?U)\A" + url_prefix.replace(".", "\\.") + r"[^/\s]+\z"
     flags = catalog.select(
         "article_id",
         "url",
@@ -219,7 +222,7 @@ def catalog_checks(catalog: DataFrame, url_prefix: str = ARTICLE_URL_PREFIX) ->
     return out.where(any_flag | F.col("open_success") | F.col("unharvested"))
 
 
-def duplicate_groups(catalog: DataFrame, max_rounds: int = 200) -> DataFrame:
+def duplicate_groups(catalog: DataFrame) -> DataFrame:
     """Connected components of articles linked by equal sha1 or byte-identical url.
 
     Label propagation over the article-to-key graph: each round a key takes the
@@ -240,11 +243,11 @@ def duplicate_groups(catalog: DataFrame, max_rounds: int = 200) -> DataFrame:
             )
         ).alias("key"),
     ).where(F.col("key").isNotNull())
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
+    shared = materialize(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key"))
     edges = keyed.join(shared, "key", "left_semi").checkpoint(eager=True)
     labels = edges.select("article_id").distinct().withColumn("label", F.col("article_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "article_id").groupBy("key").agg(F.min("label").alias("kl"))
+    while True:
+        key_label = edges.join(labels, "article_id").groupBy("key").agg(F.min("label").alias("kl")).checkpoint(eager=True)
         hop = edges.join(key_label, "key").groupBy("article_id").agg(F.min("kl").alias("label"))
         parent = hop.select(F.col("article_id").alias("label"), F.col("label").alias("grand"))
         new = hop.join(parent, "label", "left").select(
@@ -255,8 +258,6 @@ def duplicate_groups(catalog: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new
         if moved.isEmpty():
             break
-    else:
-        raise RuntimeError(f"duplicate groups did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
         "article_id", F.col("label").alias("group_id"), "group_size"

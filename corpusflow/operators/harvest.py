@@ -132,15 +132,12 @@ class StagePattern:
     suffix: str
 
 
-def stage_patterns(stage_globs: DataFrame, max_rows: int = 64) -> list[StagePattern]:
+def stage_patterns(stage_globs: DataFrame) -> list[StagePattern]:
     """The stage-to-output-glob configuration, read once on the driver.
 
-    It is a fixed configuration table; more than ``max_rows`` rows is an error,
-    never a silent cut.
+    It is a configuration table with one row per stage of the campaign.
     """
-    rows = stage_globs.select("stage", "upstream", "glob", "suffix").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"stage_globs has more than {max_rows} rows; it is expected to be a small configuration table")
+    rows = stage_globs.select("stage", "upstream", "glob", "suffix").collect()
     return [StagePattern(r["stage"], r["upstream"], r["glob"], r["suffix"]) for r in sorted(rows, key=lambda r: r["stage"])]
 
 

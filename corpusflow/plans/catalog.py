@@ -16,8 +16,9 @@ from corpusflow.functions.paths import batch_name, glob_regex
 from corpusflow.operators import catalog as C
 from corpusflow.plans.harvest import ARTIFACTS_CTE_SQL
 from corpusflow.sinks.export import deliver
-from corpusflow.sinks.workspace import new_run_dir
+from corpusflow.sinks.workspace import delivery_dir, new_run_dir
 from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
+from corpusflow.sources.catalog import STATE_SCHEMA
 from corpusflow.sources.catalog import load_stage_state as _load_stage_state
 from corpusflow.sources.tables import read_table
 
@@ -43,7 +44,7 @@ def load_stage_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog's four stage maps as one long table, written partitioned by stage and tag."""
     path = new_run_dir(spark, "stage_state") + "/stage_state"
     _load_stage_state(_catalog(spark, tables_dir)).write.partitionBy("stage", "tag").parquet(path)
-    return spark.read.parquet(path).select("article_id", "stage", "tag", "harvested", "success", "files")
+    return spark.read.schema(STATE_SCHEMA).parquet(path).select("article_id", "stage", "tag", "harvested", "success", "files")
 
 
 def pending_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,14 +177,14 @@ def job_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One journal's ocr and nlp files of all tags, addressed by stage, tag and article.
 
-    The manifest is written as a table and its present files are delivered
-    under a fresh delivery folder (new or changed files only, nothing deleted).
+    The manifest is written as a table and its present files are delivered to the
+    delivery folder (new or changed files only, nothing deleted).
     """
     out = new_run_dir(spark, "export_journal")
     manifest = C.export_manifest(_catalog(spark, tables_dir), read_table(spark, tables_dir, "job_files"), EXPORT_JOURNAL)
     manifest.write.parquet(f"{out}/manifest")
     written = spark.read.parquet(f"{out}/manifest")
-    deliver(spark, written.where(F.col("present")), job_file_contents(spark, tables_dir), f"{out}/delivery")
+    deliver(spark, written.where(F.col("present")), job_file_contents(spark, tables_dir), delivery_dir(spark))
     return written.select("target", "stage", "tag", "article_id", "source_path", "present")
 
 

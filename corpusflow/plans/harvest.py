@@ -21,7 +21,7 @@ from corpusflow.operators import harvest as H
 from corpusflow.operators import state as S
 from corpusflow.sinks.workspace import materialize, new_run_dir
 from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
-from corpusflow.sources.catalog import STATE_COLUMNS, load_stage_state
+from corpusflow.sources.catalog import STATE_COLUMNS, STATE_SCHEMA, load_stage_state
 from corpusflow.sources.joblogs import log_events
 from corpusflow.sources.joblogs import scan_job_events as _scan_job_events
 from corpusflow.sources.tables import read_table
@@ -189,7 +189,7 @@ def accumulate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- periodic harvest
 
 
-def examine_recent_jobs(t: HarvestInputs, tag: str = TAG, as_of: dt.datetime = AS_OF, update: bool = False) -> DataFrame:
+def examine_recent_jobs(t: HarvestInputs, tag: str = TAG, as_of: dt.datetime = AS_OF, update: bool = False, store: bool = True) -> DataFrame:
     """Jobs of recently changed batches, less ledger successes, with status, outcome and files.
 
     Columns: batch, job_id, stage, article_id, status, success, run_time, files,
@@ -201,7 +201,8 @@ def examine_recent_jobs(t: HarvestInputs, tag: str = TAG, as_of: dt.datetime = A
     jobs = H.unharvested_jobs(jobs, t.table("harvest_ledger"))
     artifacts = artifacts.join(recent, "batch", "left_semi")
     matched = t.matched(jobs)
-    summaries = materialize(H.log_summaries(t.logs(jobs)).drop("has_end"))
+    summaries = H.log_summaries(t.logs(jobs)).drop("has_end")
+    summaries = materialize(summaries) if store else summaries
     status = H.harvest_status(jobs, matched, load_stage_state(t.table("article_catalog")), summaries, tag, update)
     outcome = H.job_outcome(jobs, t.table("job_results"), runs_root(tag))
     outputs = H.collect_outputs(artifacts, t.patterns()).select("batch", "job_id", "stage", "files")
@@ -252,7 +253,7 @@ def periodic_harvest(
     from storage when written.
     """
     spark = t.spark
-    examined = examine_recent_jobs(t, tag, as_of, update)
+    examined = examine_recent_jobs(t, tag, as_of, update, store=out_dir is not None)
     if out_dir is not None:
         examined.write.parquet(f"{out_dir}/examined")
         examined = spark.read.parquet(f"{out_dir}/examined")
@@ -271,7 +272,7 @@ def periodic_harvest(
     totals.write.parquet(f"{out_dir}/pub_totals")
     ledger.write.parquet(f"{out_dir}/ledger")
     result.update(
-        stage_state=spark.read.parquet(f"{out_dir}/stage_state").select(*STATE_COLUMNS),
+        stage_state=spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/stage_state").select(*STATE_COLUMNS),
         totals=spark.read.parquet(f"{out_dir}/pub_totals"),
         ledger=spark.read.parquet(f"{out_dir}/ledger"),
     )
@@ -295,12 +296,12 @@ def upsert_stage_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stage-state table after storing the periodic harvest, as a new snapshot."""
     t = HarvestInputs(spark, tables_dir)
     out_dir = new_run_dir(spark, "stage_state")
-    examined = examine_recent_jobs(t)
+    examined = materialize(examine_recent_jobs(t))
     current = load_stage_state(t.table("article_catalog"))
     state = S.upsert_stage_state(current, stage_updates(examined), t.table("article_catalog"))
     state.write.partitionBy("stage", "tag").parquet(f"{out_dir}/stage_state")
     S.merge_ledger(t.table("harvest_ledger"), examined).write.parquet(f"{out_dir}/ledger")
-    return spark.read.parquet(f"{out_dir}/stage_state").select(*STATE_COLUMNS)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/stage_state").select(*STATE_COLUMNS)
 
 
 def preview_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:

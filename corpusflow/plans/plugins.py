@@ -12,7 +12,7 @@ from corpusflow.plugins import recognize as R
 from corpusflow.plugins.shipping import ship_package
 from corpusflow.sinks.export import deliver
 from corpusflow.sinks.stage_output import write_token_files
-from corpusflow.sinks.workspace import new_run_dir
+from corpusflow.sinks.workspace import delivery_dir, new_run_dir
 from corpusflow.sources.tables import read_table
 from corpusflow.sources.tokens import explode_tokens, scan_token_files
 
@@ -42,11 +42,11 @@ def annotate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliver the export manifest's present files into a fresh delivery folder; rows written."""
+    """Deliver the export manifest's new and changed files to the delivery folder; rows written."""
     manifest = C.export_manifest(
         read_table(spark, tables_dir, "article_catalog"), read_table(spark, tables_dir, "job_files"), EXPORT_JOURNAL
     ).where(F.col("present"))
-    return deliver(spark, manifest, job_file_contents(spark, tables_dir), new_run_dir(spark, "delivery"))
+    return deliver(spark, manifest, job_file_contents(spark, tables_dir), delivery_dir(spark))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

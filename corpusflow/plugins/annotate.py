@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusflow.sinks.workspace import materialize
+
 # A parser factory returns a function from a sentence's words to (dep, head) per word.
 ParserFactory = Callable[[], Callable[[list[str]], list[tuple[str, int]]]]
 
@@ -64,7 +66,8 @@ def learn_lexicon(tokens: DataFrame) -> DataFrame:
 def apply_lexicon(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Tokens with pos, ner and lemma from the lexicon; unknown words get defaults."""
     keyed = tokens.drop("pos", "ner", "lemma").withColumn("key", word_key("word"))
-    lex = lexicon.select("key", "pos", "ner", "lemma")
+    # Stored first: adaptive execution splits the most common words only between plain shuffles.
+    lex = materialize(lexicon.select("key", "pos", "ner", "lemma"))
     punct = F.col("word").rlike(PUNCT_RE)
     return keyed.join(lex, "key", "left").select(
         *[c for c in keyed.columns if c != "key"],

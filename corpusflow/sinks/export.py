@@ -10,11 +10,12 @@ hashes to the index table ``<delivery_root>/_index``.
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,16 @@ INDEX = "_index"
 WRITTEN_SCHEMA = "target string, source_path string, sha1 string, length bigint"
 
 
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a path or URI lies on, and the path there."""
+    return fs.FileSystem.from_uri(path) if re.match(r"[a-z][a-z0-9+.-]*:", path) else (fs.LocalFileSystem(), path)
 
 
 def recorded_hashes(spark: SparkSession, delivery_root: str) -> DataFrame:
     """The latest recorded SHA-1 of every delivered target."""
     index = f"{delivery_root}/{INDEX}"
-    if not os.path.isdir(_local(index)):
+    system, path = _file_system(index)
+    if system.get_file_info(path).type != fs.FileType.Directory:
         return spark.createDataFrame([], "target string, sha1 string")
     rows = spark.read.parquet(index)
     return rows.groupBy("target").agg(F.max_by("sha1", "written_at").alias("sha1"))
@@ -41,7 +44,6 @@ def deliver(spark: SparkSession, manifest: DataFrame, sources: DataFrame, delive
     ``manifest`` has target and source_path; ``sources`` has path and content
     (binary). Targets whose source has no content are skipped.
     """
-    root = _local(delivery_root)
     todo = manifest.join(sources.select(F.col("path").alias("source_path"), "content"), "source_path").select(
         "target", "source_path", "content", F.sha1("content").alias("sha1"), F.octet_length("content").cast("bigint").alias("length")
     )
@@ -49,14 +51,15 @@ def deliver(spark: SparkSession, manifest: DataFrame, sources: DataFrame, delive
     todo = todo.join(known, ["target", "sha1"], "left_anti")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = _file_system(delivery_root)
         for b in batches:
             for target, content in zip(b["target"], b["content"]):
-                dest = os.path.join(root, target)
-                os.makedirs(os.path.dirname(dest), exist_ok=True)
+                dest = f"{root}/{target}"
+                system.create_dir(dest.rpartition("/")[0], recursive=True)
                 tmp = f"{dest}.{uuid.uuid4().hex}.part"
-                with open(tmp, "wb") as fh:
-                    fh.write(bytes(content))
-                os.replace(tmp, dest)
+                with system.open_output_stream(tmp, compression=None) as out:
+                    out.write(bytes(content))
+                system.move(tmp, dest)
             yield b[["target", "source_path", "sha1", "length"]]
 
     run_dir = f"{delivery_root}/{INDEX}/run={uuid.uuid4().hex}"

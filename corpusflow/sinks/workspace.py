@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.corpusflow.work.dir"
+DELIVERY_DIR_CONF = "spark.corpusflow.delivery.dir"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -37,6 +38,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/corpusflow/{job}/run-{uuid.uuid4().hex}"
 
 
+def delivery_dir(spark: SparkSession) -> str:
+    """The folder named by ``spark.corpusflow.delivery.dir``, which later runs add to, or else a fresh one."""
+    return spark.conf.get(DELIVERY_DIR_CONF, None) or new_run_dir(spark, "delivery")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable, keeping a directory the cluster already names."""
     if not spark.sparkContext.getCheckpointDir():

@@ -17,7 +17,7 @@ from corpusflow.functions.paths import batch_of_folder, job_path_parts
 
 # One layout line per physical line: line id, bbox, raw markup and the x_bboxes list.
 LINE_RE = (
-    r"(?m)^[^\n]*?<span class='ocr_line' id='([^'\n]*)' title=\"bbox (-?\d+) (-?\d+) (-?\d+) (-?\d+)\">"
+    r"(?md)^[^\n]*?<span class='ocr_line' id='([^'\n]*)' title=\"bbox (-?\d+) (-?\d+) (-?\d+) (-?\d+)\">"
     r"([^\n]*?)<span class='ocr_cinfo' title=\"x_bboxes ([^\"\n]*)\">"
 )
 

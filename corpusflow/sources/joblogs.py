@@ -23,8 +23,9 @@ HEADER_RE = r"^(\d{3}) \(([^)]*)\) (\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})(?: (.
 ENDING_CODES = ("004", "005")
 
 
-def _event(piece: Column, rule: YearRule) -> Column:
-    text = F.regexp_replace(piece, r"^\n|\n\z", "")
+def _event(piece: Column, place: Column, rule: YearRule) -> Column:
+    """One event; the line break after a separator belongs to no piece, so only the first keeps a leading one."""
+    text = F.regexp_replace(F.when(place > 0, F.regexp_replace(piece, r"\A\n", "")).otherwise(piece), r"\n\z", "")
     nl = F.instr(text, "\n")
     first = F.when(nl > 0, F.substring(text, F.lit(1), nl - 1)).otherwise(text)
     body = F.when(nl > 0, F.substr(text, nl + 1)).otherwise(F.lit(""))
@@ -53,7 +54,7 @@ def events_array(content: Column, rule: YearRule) -> Column:
     """
     pieces = F.split(content, EVENT_SEPARATOR)
     closed = F.slice(pieces, F.lit(1), F.size(pieces) - 1)
-    parsed = F.filter(F.transform(closed, lambda p: _event(p, rule)), lambda e: e["ok"])
+    parsed = F.filter(F.transform(closed, lambda p, i: _event(p, i, rule)), lambda e: e["ok"])
     return F.transform(
         parsed,
         lambda e, i: F.struct(

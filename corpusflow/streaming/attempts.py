@@ -27,8 +27,6 @@ from corpusflow.operators import state as S
 from corpusflow.sources.catalog import STATE_COLUMNS, STATE_SCHEMA
 
 LATE_SECONDS = 172800
-# How long a delivery's copies are remembered for de-duplication.
-DEDUP_DELAY = "7 days"
 ATTEMPT_KEY = ["batch", "job_id", "attempt"]
 ORDER_COLUMNS = ["set_ended_at", "set_batch", "set_job_id"]
 
@@ -57,12 +55,12 @@ def is_late() -> Column:
 
 
 def distinct_attempts(stream: DataFrame) -> DataFrame:
-    """Records with redelivered copies dropped; ``event_time`` is the delivery time as a timestamp."""
-    return (
-        stream.withColumn("event_time", F.col("delivered_at").cast("timestamp"))
-        .withWatermark("event_time", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(ATTEMPT_KEY)
-    )
+    """Records with redelivered copies dropped, however late a copy or another record arrives.
+
+    The keys of all attempts stay in the stream's state, so long streams should keep it on disk
+    (``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider).
+    """
+    return stream.dropDuplicates(ATTEMPT_KEY)
 
 
 def output_paths(runs_root: str) -> Column:
@@ -134,7 +132,7 @@ def harvest_stream(
         F.col("batch").alias("set_batch"),
         F.col("job_id").alias("set_job_id"),
     )
-    late = records.where(is_late()).drop("event_time")
+    late = records.where(is_late())
     state_root = f"{out_dir}/state"
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:

@@ -69,7 +69,7 @@ def test_ledger_successes_are_never_examined_and_preview_writes_nothing(spark, d
     done = {(r["batch"], r["job_id"]) for r in ledger.where("success").collect()}
     assert examined and not (examined & done)
     root = spark.conf.get("spark.corpusflow.work.dir")
-    before = set(os.listdir(os.path.join(root, "corpusflow")))
+    files = lambda: {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names}
+    before = files()
     HP.preview_harvest(spark, tables).collect()
-    after = set(os.listdir(os.path.join(root, "corpusflow")))
-    assert after - before <= {"materialized"}
+    assert files() == before
