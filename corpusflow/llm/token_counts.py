@@ -36,9 +36,9 @@ from corpusflow.llm.names import SPACE, characters
 from corpusflow.llm.rows import packed, unpacked
 
 CHUNK_CHARS = 1 << 16
-#: Words whose counts, and states that a worker remembers (about 100 MB); it starts again when there are more.
+#: Words whose counts a worker remembers, and states that it holds (about 200 MB) before it compiles them anew.
 REMEMBERED_WORDS = 1 << 18
-REMEMBERED_STATES = 1 << 17
+REMEMBERED_STATES = 1 << 18
 
 
 @lru_cache
@@ -148,13 +148,13 @@ class TokenCounter:
         yield text[start:]
 
     def count_chunk(self, chunk: str) -> int:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         known, total = self.known, 0
         for word in self.words.findall(chunk):
             n = known.get(word)
             if n is None:
-                n = known[word] = self.transducer.count(word.encode())
+                n = self.transducer.count(word.encode())
+                if len(known) < REMEMBERED_WORDS:  # the frequent words come early
+                    known[word] = n
             total += n
         return total
 
