@@ -57,9 +57,9 @@ def number_batch(batch_rows: DataFrame, batch: str | Column) -> DataFrame:
 
 
 def input_name(filepath: Column) -> Column:
-    """'input.' plus the text after the last dot of the file name (all of it without a dot); NULL for a folder."""
+    """'input' plus the file name from its last dot on (nothing without a dot); NULL for a folder."""
     seg = last_segment(filepath)
-    return F.when(~filepath.endswith("/"), F.concat(F.lit("input."), F.substring_index(seg, ".", -1)))
+    return F.when(~filepath.endswith("/"), F.concat(F.lit("input"), F.regexp_extract(seg, r"\.[^.]*\z", 0)))
 
 
 def first_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, batch: str | Column) -> DataFrame:

@@ -38,8 +38,8 @@ def upsert_stage_state(current: DataFrame, updates: DataFrame, articles: DataFra
 
 
 def merge_ledger(ledger: DataFrame, examined: DataFrame) -> DataFrame:
-    """The ledger with every examined job recorded under its latest success value."""
-    rows = examined.select("batch", "job_id", F.coalesce("success", F.lit(False)).alias("success"))
+    """The ledger with every stored job (status 0) recorded under its success; other jobs leave it unchanged."""
+    rows = examined.where("status = 0").select("batch", "job_id", F.coalesce("success", F.lit(False)).alias("success"))
     kept = ledger.select("batch", "job_id", "success").join(rows.select("batch", "job_id"), ["batch", "job_id"], "left_anti")
     return kept.unionByName(rows)
 

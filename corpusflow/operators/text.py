@@ -18,13 +18,17 @@ BLANK_RE = r"(?U)^\s*$"
 LETTER_RE = r"\p{L}"
 NON_ASCII_RE = r"[^\x00-\x7F]"
 
+# Words written with a full stop that belongs to them.
+ABBREVIATIONS = "al|[Ff]igs?|[Ee]qs?|[Vv]ols?|[Pp]p|[Ee]ds?|[Ss]pp?|[Rr]efs?|[Cc]f|[Cc]a|[Vv]s|[Aa]pprox|Dr|Prof|Mrs?|Ms|St|Jr|Sr|Ph\\.D"
 # Token patterns, tried in this order at each position: URLs, number ranges,
-# abbreviations with inner dots, numbers, words (with inner apostrophes or
-# hyphens), and any other single non-space character.
+# abbreviations (dotted letters such as e.g., initials, and the words listed),
+# numbers, words (with inner apostrophes or hyphens), and any other single
+# non-space character.
 TOKEN_RE = (
     r"(?:https?://|www\.)[^\s]+?(?=[.,;:!?)\]'\"]*(?:\s|$))"
     r"|\d+(?:[.,]\d+)*(?:[-–]\d+(?:[.,]\d+)*)+"
-    r"|\p{L}{1,4}(?:\.\p{L}{1,4})+\.?"
+    r"|\p{L}(?:\.\p{L})+(?![\p{L}\p{N}])\.?"
+    rf"|(?:\p{{Lu}}|{ABBREVIATIONS})\."
     r"|\d+(?:[.,]\d+)*"
     r"|[\p{L}\p{M}\p{N}]+(?:['’\-][\p{L}\p{M}\p{N}]+)*"
     r"|[^\s]"

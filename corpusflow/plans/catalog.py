@@ -27,7 +27,7 @@ from corpusflow.sources.tables import read_table
 TAG = "run_2015"
 BATCH_LIMIT = 1000
 BATCH_DAY = dt.date(2015, 4, 1)
-BATCH_SUFFIX = {"ocr": "", "cuneiform": "_cune", "nlp": "_NLP", "fonttype": "_FontType"}
+BATCH_SUFFIX = {"ocr": "", "cuneiform": "_cuneiform", "nlp": "_NLP", "fonttype": "_FontType"}
 # Journal delivered by the export job.
 EXPORT_JOURNAL = "Journal of Applied Stratigraphy"
 
@@ -243,7 +243,7 @@ WITH c AS (
 k AS (SELECT *, row_number() OVER (ORDER BY article_id) AS n FROM c WHERE filepath IS NOT NULL)
 SELECT '{batch}' AS batch, printf('job%06d', n) AS job_id, article_id, filepath,
        CASE WHEN filepath LIKE '%/' THEN NULL
-            ELSE 'input.' || regexp_extract(regexp_extract(filepath, '[^/]*$'), '[^.]*$') END AS input_name
+            ELSE 'input' || regexp_extract(regexp_extract(filepath, '[^/]*$'), '[.][^.]*$') END AS input_name
 FROM k
 """
 
@@ -264,7 +264,7 @@ FROM f GROUP BY job_id, article_id, filepath, regexp_extract(input_path, '[^/]*$
 
 
 SELECT_OCR_BATCH_SQL = _first_stage_batch_sql("ocr", "submit_01Apr")
-SELECT_CUNEIFORM_BATCH_SQL = _first_stage_batch_sql("cuneiform", "submit_01Apr_cune")
+SELECT_CUNEIFORM_BATCH_SQL = _first_stage_batch_sql("cuneiform", "submit_01Apr_cuneiform")
 SELECT_NLP_BATCH_SQL = _chained_batch_sql("nlp", "ocr", "submit_01Apr_NLP")
 SELECT_FONTTYPE_BATCH_SQL = _chained_batch_sql("fonttype", "cuneiform", "submit_01Apr_FontType")
 

@@ -212,6 +212,7 @@ def examine_recent_jobs(t: HarvestInputs, tag: str = TAG, as_of: dt.datetime = A
         .join(outputs, ["batch", "job_id", "stage"], "left")
         .join(terms, ["batch", "job_id"], "left")
         .join(matched.select("batch", "job_id", "pubname"), ["batch", "job_id"], "left")
+        .withColumn("files", F.coalesce("files", F.array().cast("array<string>")))
         .select("batch", "job_id", "stage", "article_id", "status", "success", "run_time", "files", "term_time", "pubname")
     )
 
@@ -622,7 +623,7 @@ examined AS (
 )
 
 HARVEST_RECENT_BATCHES_SQL = "WITH " + EXAMINED_CTE_SQL + """
-SELECT batch, job_id, stage, article_id, status, success, run_time, files FROM examined
+SELECT batch, job_id, stage, article_id, status, success, run_time, coalesce(files, []) AS files FROM examined
 """
 
 PUBLICATION_TOTALS_SQL = "WITH " + EXAMINED_CTE_SQL + """

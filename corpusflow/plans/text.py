@@ -18,7 +18,7 @@ from corpusflow.sources.tables import read_table
 from corpusflow.sources.tokens import explode_tokens, scan_token_files, token_profile
 
 # Relative error of the distinct-lemma sketch.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:

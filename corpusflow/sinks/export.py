@@ -23,7 +23,7 @@ INDEX = "_index"
 WRITTEN_SCHEMA = "target string, source_path string, sha1 string, length bigint"
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that a path or URI lies on, and the path there."""
     return fs.FileSystem.from_uri(path) if re.match(r"[a-z][a-z0-9+.-]*:", path) else (fs.LocalFileSystem(), path)
 
@@ -31,7 +31,7 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
 def recorded_hashes(spark: SparkSession, delivery_root: str) -> DataFrame:
     """The latest recorded SHA-1 of every delivered target."""
     index = f"{delivery_root}/{INDEX}"
-    system, path = _file_system(index)
+    system, path = file_system(index)
     if system.get_file_info(path).type != fs.FileType.Directory:
         return spark.createDataFrame([], "target string, sha1 string")
     rows = spark.read.parquet(index)
@@ -51,7 +51,7 @@ def deliver(spark: SparkSession, manifest: DataFrame, sources: DataFrame, delive
     todo = todo.join(known, ["target", "sha1"], "left_anti")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, root = _file_system(delivery_root)
+        system, root = file_system(delivery_root)
         for b in batches:
             for target, content in zip(b["target"], b["content"]):
                 dest = f"{root}/{target}"

@@ -168,6 +168,12 @@ def test_sentences_number_through_jobs_and_tokens_keep_boxes(spark, data_dir):
         ("138–300.", ["138–300", "."]),
         ("e.g.", ["e.g."]),
         ("rock's", ["rock's"]),
+        ("al.,", ["al.", ","]),
+        ("(Fig.", ["(", "Fig."]),
+        ("J.", ["J."]),
+        ("U.S.A.", ["U.S.A."]),
+        ("rock.It", ["rock", ".", "It"]),
+        ("final.", ["final", "."]),
     ],
 )
 def test_tokens(spark, word, tokens):
