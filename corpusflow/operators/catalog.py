@@ -92,6 +92,38 @@ def chained_stage_batch(catalog: DataFrame, stage: str, tag: str, limit: int, ba
     )
 
 
+def plan_batches(catalog: DataFrame, stages: list[str], tag: str, limit: int, names: dict[str, tuple[str, str]]) -> DataFrame:
+    """Every article that ``stages`` can process, in numbered batches of ``limit`` jobs in article_id order.
+
+    First stages take pending articles that have a file, later ones those whose upstream output is
+    ready. ``names`` gives, for each stage, the parts of a batch name between which the number of
+    the second and later batches stands. One row per job, with ``inputs``: the name and path of
+    each input; of upstream files with equal names the first counts.
+    """
+
+    def candidate(stage: str) -> Column:
+        if stage in UPSTREAM:
+            files, eligible = entry_for(UPSTREAM[stage], tag)["filename"], is_ready(stage, tag)
+        else:
+            files, eligible = F.array("filepath"), is_pending(stage, tag) & F.col("filepath").isNotNull()
+        return F.when(eligible, F.struct(F.lit(stage).alias("stage"), files.alias("files")))
+
+    chosen = catalog.select("article_id", "filepath", F.explode(F.array_compact(F.array(*[candidate(s) for s in stages]))).alias("c"))
+    placed = materialize(with_positions(chosen.select("c.stage", "article_id", "filepath", "c.files"), ["stage", "article_id"]))
+    first = placed.groupBy("stage").agg(F.min("pos").alias("first"))
+    place = F.col("pos") - F.col("first")
+    number = F.floor(place / limit)
+    batch = F.coalesce(*[F.when(F.col("stage") == s, F.concat(F.lit(a), F.when(number > 0, F.concat(number, F.lit("_"))).otherwise(""), F.lit(b))) for s, (a, b) in names.items()])
+    base = F.transform("files", last_segment)
+    named = F.transform("files", lambda f: F.struct(last_segment(f).alias("name"), f.alias("path")))
+    distinct = F.filter(named, lambda f, i: F.array_position(base, f["name"]) == i + 1)
+    own = F.array(F.struct(input_name(F.col("filepath")).alias("name"), F.col("filepath").alias("path")))
+    return placed.join(F.broadcast(first), "stage").select(
+        "stage", batch.alias("batch"), job_id(place % limit + 1).alias("job_id"), "article_id", "filepath",
+        F.when(F.col("stage").isin(*UPSTREAM), distinct).otherwise(own).alias("inputs"),
+    )
+
+
 def number_documents(documents: DataFrame, batch: str | Column) -> DataFrame:
     """Gap-free job ids over documents in path order; equal content never merges documents."""
     pos = with_positions(documents.select("path"), ["path"])
@@ -119,8 +151,8 @@ def chain_batch(
 # ---------------------------------------------------------------- sources and reconciliation
 
 
-def scan_corpus(corpus_files: DataFrame) -> DataFrame:
-    """Document files of the source tree: PDFs and TIFF pages with suffix, size and SHA-1."""
+def scan_corpus(corpus_files: DataFrame, *more: str) -> DataFrame:
+    """Document files of the source tree: PDFs and TIFF pages with suffix, size and SHA-1, and ``more`` columns."""
     suffix = lower_suffix(F.col("path"))
     return corpus_files.where((suffix == "pdf") | suffix.startswith("tif")).select(
         "path",
@@ -128,6 +160,7 @@ def scan_corpus(corpus_files: DataFrame) -> DataFrame:
         F.col("length").cast("bigint").alias("length"),
         F.sha1(F.col("content")).alias("sha1"),
         parent_folder(F.col("path")).alias("folder"),
+        *more,
     )
 
 

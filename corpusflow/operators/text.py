@@ -8,7 +8,7 @@ row per page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import let
@@ -196,6 +196,19 @@ def number_sentences(pages: DataFrame) -> DataFrame:
     )
 
 
+def mentions(tokens: DataFrame) -> DataFrame:
+    """Longest runs of neighbouring tokens of a sentence that name the same kind of entity."""
+    order = Window.partitionBy("batch", "job_id", "sent_no").orderBy("token_no")
+    starts = ~F.col("ner").eqNullSafe(F.lag("ner").over(order))
+    runs = tokens.withColumn("starts", starts).withColumn("first", F.last(F.when(F.col("starts"), F.col("token_no")), ignorenulls=True).over(order))
+    members = F.array_sort(F.collect_list(F.struct("token_no", "word", "boxes")))
+    found = runs.where("ner != 'O'").groupBy("batch", "job_id", "sent_no", F.col("first").alias("token_no"), "ner").agg(members.alias("m"))
+    return found.select(
+        "batch", "job_id", "sent_no", "token_no", "ner",
+        F.array_join("m.word", " ").alias("text"), F.size("m").cast("bigint").alias("n_tokens"), F.flatten("m.boxes").alias("boxes"),
+    )
+
+
 def page_profile(pages: DataFrame) -> DataFrame:
     """Per page: words, blocks, junk blocks, blank words, hyphen joins and non-ASCII words."""
     return pages.select(

@@ -28,6 +28,7 @@ TAG = "run_2015"
 BATCH_LIMIT = 1000
 BATCH_DAY = dt.date(2015, 4, 1)
 BATCH_SUFFIX = {"ocr": "", "cuneiform": "_cuneiform", "nlp": "_NLP", "fonttype": "_FontType"}
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 # Journal delivered by the export job.
 EXPORT_JOURNAL = "Journal of Applied Stratigraphy"
 
@@ -99,6 +100,32 @@ def select_fonttype_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_batch(spark, b, "fonttype_batch", CHAINED_COLS)
 
 
+def lay_out_campaign(
+    catalog: DataFrame, tag: str = TAG, stages: list[str] | None = None, journal: str | None = None, day: dt.date = BATCH_DAY, limit: int = BATCH_LIMIT
+) -> DataFrame:
+    """All batches of a campaign: its stages (by default all), one journal or all of them, ``limit`` jobs a batch.
+
+    Writes the manifest and every job's inputs; returns one row per job.
+    """
+    stages = list(BATCH_SUFFIX) if stages is None else stages
+    if unknown := set(stages) - set(BATCH_SUFFIX):
+        raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
+    spark = catalog.sparkSession
+    out = new_run_dir(spark, "campaign")
+    articles = catalog if journal is None else catalog.where(F.col("pubname") == journal)
+    names = {s: ("submit_", f"{day.day:02d}{MONTHS[day.month - 1]}{BATCH_SUFFIX[s]}") for s in stages}
+    C.plan_batches(articles, stages, tag, limit, names).write.parquet(f"{out}/jobs")
+    jobs = spark.read.parquet(f"{out}/jobs")
+    jobs.select("batch", "job_id", "filepath").write.parquet(f"{out}/manifest")
+    jobs.select("batch", "job_id", F.inline("inputs").alias("input_name", "input_path")).write.parquet(f"{out}/inputs")
+    return jobs.select("stage", "batch", "job_id", "article_id", "filepath", F.size("inputs").cast("bigint").alias("n_inputs"))
+
+
+def plan_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every article that some stage of run_2015 can process now, in numbered batches of 1000 jobs."""
+    return lay_out_campaign(_catalog(spark, tables_dir))
+
+
 def scan_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PDF files and TIFF pages of the source tree with suffix, size, SHA-1 and folder."""
     return C.scan_corpus(read_table(spark, tables_dir, "corpus_files"))
@@ -263,6 +290,27 @@ FROM f GROUP BY job_id, article_id, filepath, regexp_extract(input_path, '[^/]*$
 """
 
 
+PLAN_CAMPAIGN_SQL = f"""
+WITH c AS (
+  SELECT 'ocr' AS stage, '' AS ending, article_id, filepath, CAST(NULL AS VARCHAR[]) AS files
+  FROM article_catalog WHERE filepath IS NOT NULL AND {_pending_sql('ocr', 'run_2015')}
+  UNION ALL
+  SELECT 'cuneiform', '_cuneiform', article_id, filepath, NULL
+  FROM article_catalog WHERE filepath IS NOT NULL AND {_pending_sql('cuneiform', 'run_2015')}
+  UNION ALL
+  SELECT 'nlp', '_NLP', article_id, filepath, ocr_processing['run_2015'].filename
+  FROM article_catalog WHERE {_ready_sql('nlp', 'ocr', 'run_2015')}
+  UNION ALL
+  SELECT 'fonttype', '_FontType', article_id, filepath, cuneiform_processing['run_2015'].filename
+  FROM article_catalog WHERE {_ready_sql('fonttype', 'cuneiform', 'run_2015')}),
+k AS (SELECT *, row_number() OVER (PARTITION BY stage ORDER BY article_id) - 1 AS n FROM c)
+SELECT stage, 'submit_' || CASE WHEN n >= 1000 THEN (n // 1000) || '_' ELSE '' END || '01Apr' || ending AS batch,
+       printf('job%06d', n % 1000 + 1) AS job_id, article_id, filepath,
+       CASE WHEN files IS NULL THEN 1
+            ELSE len(list_distinct(list_transform(files, lambda f: regexp_extract(f, '[^/]*$')))) END AS n_inputs
+FROM k
+"""
+
 SELECT_OCR_BATCH_SQL = _first_stage_batch_sql("ocr", "submit_01Apr")
 SELECT_CUNEIFORM_BATCH_SQL = _first_stage_batch_sql("cuneiform", "submit_01Apr_cuneiform")
 SELECT_NLP_BATCH_SQL = _chained_batch_sql("nlp", "ocr", "submit_01Apr_NLP")
@@ -390,6 +438,7 @@ REFERENCE_SQL = {
     "select_cuneiform_batch": (select_cuneiform_batch, SELECT_CUNEIFORM_BATCH_SQL),
     "select_nlp_batch": (select_nlp_batch, SELECT_NLP_BATCH_SQL),
     "select_fonttype_batch": (select_fonttype_batch, SELECT_FONTTYPE_BATCH_SQL),
+    "plan_campaign": (plan_campaign, PLAN_CAMPAIGN_SQL),
     "scan_corpus": (scan_corpus, SCAN_CORPUS_SQL),
     "number_jobs": (number_jobs, NUMBER_JOBS_SQL),
     "chain_batch": (chain_batch, CHAIN_BATCH_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpusflow.functions.columns import explode_rows
 from corpusflow.operators import harvest as H
 from corpusflow.operators import text as T
+from corpusflow.plans.harvest import MATCH_CTE_SQL
 from corpusflow.sinks.workspace import materialize, new_run_dir
 from corpusflow.sources.hocr import explode_words, scan_pages
 from corpusflow.sources.tables import read_table
@@ -95,6 +96,15 @@ def token_box_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_profile(scan_token_files(read_table(spark, tables_dir, "token_files")))
 
 
+def named_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person, place, organisation, date or quantity named in the articles, with its page boxes."""
+    jobs = H.match_jobs(read_table(spark, tables_dir, "job_manifest"), read_table(spark, tables_dir, "article_catalog"))
+    mentions = T.mentions(read_tokens(spark, tables_dir))
+    return mentions.join(jobs.select("batch", "job_id", "article_id", "pubname"), ["batch", "job_id"], "left").select(
+        "batch", "job_id", "sent_no", "token_no", "article_id", "pubname", "ner", "text", "n_tokens", "boxes"
+    )
+
+
 def vocabulary_size_by_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per journal: exact token count and approximate count of distinct lower-cased lemmas."""
     toks = explode_tokens(scan_token_files(read_table(spark, tables_dir, "token_files")))
@@ -159,7 +169,20 @@ SELECT tf.batch, tf.job_id, coalesce(per.tokens, 0) AS tokens, coalesce(per.sent
 FROM tf LEFT JOIN per USING (path) LEFT JOIN pages USING (path)
 """
 
+NAMED_MENTIONS_SQL = "WITH " + TOKENS_CTE_SQL + "," + MATCH_CTE_SQL + """,
+places AS (
+  SELECT *, row_number() OVER (PARTITION BY batch, job_id, sent_no ORDER BY token_no)
+            - row_number() OVER (PARTITION BY batch, job_id, sent_no, ner ORDER BY token_no) AS run
+  FROM tokens)
+SELECT p.batch, p.job_id, p.sent_no, min(p.token_no) AS token_no, any_value(m.article_id) AS article_id,
+       any_value(m.pubname) AS pubname, p.ner, string_agg(p.word, ' ' ORDER BY p.token_no) AS text,
+       count(*) AS n_tokens, flatten(list(p.boxes ORDER BY p.token_no)) AS boxes
+FROM places p LEFT JOIN matched m ON m.batch = p.batch AND m.job_id = p.job_id
+WHERE p.ner <> 'O' GROUP BY p.batch, p.job_id, p.sent_no, p.ner, p.run
+"""
+
 REFERENCE_SQL = {
+    "named_mentions": (named_mentions, NAMED_MENTIONS_SQL),
     "read_tokens": (read_tokens, READ_TOKENS_SQL),
     "token_box_coverage": (token_box_coverage, TOKEN_BOX_COVERAGE_SQL),
 }

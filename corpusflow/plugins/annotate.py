@@ -1,114 +1,124 @@
-"""Token annotation across the corpus with a lexicon table and a per-sentence parser.
-
-* The lexicon (word to part of speech, entity and lemma) is learned with a
-  Spark aggregation from tokens that already carry annotations, and applied
-  with a join on the lower-cased word. It is never broadcast: it grows with
-  the vocabulary, and a very frequent word is handled by adaptive skew joins.
-* Dependency label and head come from a caller-supplied parser run once per
-  sentence with ``applyInPandas``; the parser is built once per task.
-
-The statistical taggers and parsers themselves are not part of this library.
-``chain_parser`` is a deterministic stand-in that attaches every word to the
-previous one, so the job runs end to end.
+"""Filling in the token annotations that a corpus lacks, learned from those that it has.
+
+Values that are present stay. A missing value is the most frequent answer among annotated
+tokens that look alike, where "alike" is loosened step by step until there is an answer:
+
+* part of speech, named entity and lemma: the same word, then words of the same case and
+  ending. Lemmas are learned as edits, so they carry over to new words.
+* dependency label and head, given as a distance: the same word classes on both sides and the
+  same last preposition, conjunction or verb before the token, then fewer of these.
+
+Answers are found once for each distinct word or surrounding and then joined to the tokens.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusflow.sinks.workspace import materialize
 
-# A parser factory returns a function from a sentence's words to (dep, head) per word.
-ParserFactory = Callable[[], Callable[[list[str]], list[tuple[str, int]]]]
-
-PUNCT_RE = r"^[\p{P}\p{S}]+$"
+# What a token gets where the corpus has no annotation to learn from.
 UNKNOWN_POS = "NN"
 UNKNOWN_NER = "O"
-
-
-def chain_parser() -> Callable[[list[str]], list[tuple[str, int]]]:
-    def parse(words: list[str]) -> list[tuple[str, int]]:
-        out: list[tuple[str, int]] = []
-        prev = 0
-        for i, w in enumerate(words, 1):
-            if not any(ch.isalnum() for ch in w):
-                out.append(("_", 0))
-            elif prev == 0:
-                out.append(("_", 0))
-                prev = i
-            else:
-                out.append(("dep", prev))
-                prev = i
-        return out
-
-    return parse
-
-
-def word_key(word) -> F.Column:
-    return F.lower(F.col(word) if isinstance(word, str) else word)
-
-
-def learn_lexicon(tokens: DataFrame) -> DataFrame:
-    """Per lower-cased word, its most frequent (pos, ner, lemma); ties go to the greatest triple."""
-    counted = (
-        tokens.where(F.col("pos").isNotNull())
-        .groupBy(word_key("word").alias("key"), "pos", "ner", "lemma")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    best = F.max_by(F.struct("pos", "ner", "lemma"), F.struct("n", "pos", "ner", "lemma"))
-    return counted.groupBy("key").agg(best.alias("a")).select("key", "a.pos", "a.ner", "a.lemma")
-
-
-def apply_lexicon(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Tokens with pos, ner and lemma from the lexicon; unknown words get defaults."""
-    keyed = tokens.drop("pos", "ner", "lemma").withColumn("key", word_key("word"))
-    # Stored first: adaptive execution splits the most common words only between plain shuffles.
-    lex = materialize(lexicon.select("key", "pos", "ner", "lemma"))
-    punct = F.col("word").rlike(PUNCT_RE)
-    return keyed.join(lex, "key", "left").select(
-        *[c for c in keyed.columns if c != "key"],
-        F.coalesce("pos", F.when(punct, F.col("word")), F.lit(UNKNOWN_POS)).alias("pos"),
-        F.coalesce("ner", F.lit(UNKNOWN_NER)).alias("ner"),
-        F.coalesce("lemma", F.lower("word")).alias("lemma"),
-    )
-
-
-PARSE_SCHEMA = "batch string, job_id string, sent_no int, token_no int, dep string, head int"
-
-
-def parse_sentences(tokens: DataFrame, parser: ParserFactory = chain_parser) -> DataFrame:
-    """dep and head for every token, one sentence per parser call."""
-    state: dict[str, Callable] = {}
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parse = state.get("parse")
-        if parse is None:
-            parse = state["parse"] = parser()
-        pdf = pdf.sort_values("token_no")
-        parsed = parse([str(w) for w in pdf["word"]])
-        return pd.DataFrame(
-            {
-                "batch": pdf["batch"].values,
-                "job_id": pdf["job_id"].values,
-                "sent_no": pdf["sent_no"].values,
-                "token_no": pdf["token_no"].values,
-                "dep": [d for d, _ in parsed],
-                "head": [h for _, h in parsed],
-            }
-        )
-
-    keys = ["batch", "job_id", "sent_no"]
-    return tokens.select(*keys, "token_no", "word").groupBy(*keys).applyInPandas(run, PARSE_SCHEMA)
-
-
-ANNOTATED_COLUMNS = ["batch", "job_id", "sent_no", "token_no", "word", "pos", "ner", "lemma", "dep", "head", "boxes"]
-
-
-def annotate(tokens: DataFrame, lexicon: DataFrame, parser: ParserFactory = chain_parser) -> DataFrame:
-    tagged = apply_lexicon(tokens.drop("dep", "head"), lexicon)
-    parsed = parse_sentences(tokens, parser)
-    return tagged.join(parsed, ["batch", "job_id", "sent_no", "token_no"], "left").select(*ANNOTATED_COLUMNS)
+NO_HEAD = "_"
+
+LONGEST_CUT = 4
+# Word classes that govern what follows them: prepositions, conjunctions, "to" and verbs.
+PARTICLES = ("IN", "CC", "TO")
+VERB = "VB"
+
+
+def likely_answers(known: DataFrame, asked: DataFrame, levels: Callable[[Column], list[Column]]) -> DataFrame:
+    """The most frequent ``answer`` in ``known`` for each distinct ``item`` of ``asked``.
+
+    ``levels`` gives an item's keys from the strictest to the loosest; the first one known decides.
+    Equally frequent answers are decided by their order.
+    """
+
+    def keys(item: Column) -> Column:
+        return F.array(*[F.concat_ws("\t", F.lit(str(n)), key) for n, key in enumerate(levels(item))])
+
+    counted = known.groupBy("item", "answer").agg(F.count("*").alias("n"))
+    by_key = counted.select(F.explode(keys(F.col("item"))).alias("key"), "answer", "n").groupBy("key", "answer").agg(F.sum("n").alias("n"))
+    # Stored first: adaptive execution splits frequent keys only between plain shuffles.
+    best = materialize(by_key.groupBy("key").agg(F.max_by("answer", F.struct("n", "answer")).alias("answer")))
+    items = asked.select("item").distinct().select("item", F.posexplode(keys(F.col("item"))).alias("level", "key"))
+    return materialize(items.join(best, "key").groupBy("item").agg(F.min_by("answer", "level").alias("answer")))
+
+
+def _word_levels(word: Column) -> list[Column]:
+    case = F.when(word.rlike(r"\d"), "0").when(word.rlike(r"^\p{Lu}"), "A").when(word.rlike(r"\p{L}"), "a").otherwise(".")
+    return [word, *[F.concat(case, F.right(F.lower(word), F.lit(n))) for n in (3, 2, 1)], case]
+
+
+def _lemma_edit(word: Column, lemma: Column) -> Column:
+    """How many last characters go, what is added, and whether the word keeps its case."""
+    kept = [F.left(F.lower(word), F.greatest(F.length(word) - n, F.lit(0))) for n in range(LONGEST_CUT + 1)]
+    cut = F.coalesce(*[F.when(F.startswith(F.lower(lemma), k), F.lit(n)) for n, k in enumerate(kept)], F.length(word))
+    added = F.substr(lemma, F.greatest(F.length(word) - cut, F.lit(0)) + 1)
+    return F.struct(cut.alias("cut"), added.alias("added"), (F.left(word, F.lit(1)) == F.left(lemma, F.lit(1))).alias("same_case"))
+
+
+def _edited(word: Column, edit: Column) -> Column:
+    base = F.when(edit["same_case"], word).otherwise(F.lower(word))
+    return F.concat(F.left(base, F.greatest(F.length(word) - edit["cut"], F.lit(0))), edit["added"])
+
+
+def fill_words(tokens: DataFrame, annotated: DataFrame) -> DataFrame:
+    """``tokens`` with every ``pos``, ``ner`` and ``lemma`` filled in, learned from ``annotated``."""
+    item = F.col("word").alias("item")
+    answer = F.struct("pos", "ner", _lemma_edit(F.col("word"), F.col("lemma")).alias("edit")).alias("answer")
+    known = annotated.where("word IS NOT NULL AND pos IS NOT NULL AND ner IS NOT NULL AND lemma IS NOT NULL").select(item, answer)
+    answers = likely_answers(known, tokens.select(item), _word_levels).select(F.col("item").alias("word"), "answer")
+    filled = {
+        "pos": F.coalesce("pos", "answer.pos", F.lit(UNKNOWN_POS)),
+        "ner": F.coalesce("ner", "answer.ner", F.lit(UNKNOWN_NER)),
+        "lemma": F.coalesce(F.col("lemma"), _edited(F.col("word"), F.col("answer.edit")), F.lower("word")),
+    }
+    return tokens.join(answers, "word", "left").withColumns(filled).select(tokens.columns)
+
+
+def _surroundings(tokens: DataFrame, document: list[str]) -> DataFrame:
+    """``tokens`` with ``item``: own class, last governing word, three classes before and three after."""
+    order = Window.partitionBy(*document, "sent_no").orderBy("token_no")
+    kind = F.left("pos", F.lit(2))
+    governor = F.when(kind.isin(*PARTICLES), F.lower("word")).when(kind == VERB, VERB)
+    before = F.last(governor, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    near = [F.lag(kind, n).over(order) for n in (1, 2, 3)] + [F.lead(kind, n).over(order) for n in (1, 2, 3)]
+    return tokens.withColumn("item", F.array(*[F.coalesce(c, F.lit("")) for c in (kind, before, *near)]))
+
+
+def _surrounding_levels(item: Column) -> list[Column]:
+    own, governor, p1, p2, p3, n1, n2, n3 = (item[n] for n in range(8))
+    chosen = [(own, governor, p1, p2, p3, n1, n2, n3), (own, governor, p1, p2, n1, n2), (own, governor, p1, n1), (own, governor), (own,)]
+    return [F.concat_ws("\t", *columns) for columns in chosen]
+
+
+def fill_dependencies(tokens: DataFrame, annotated: DataFrame, document: list[str]) -> DataFrame:
+    """``tokens``, whose ``pos`` is complete, with every ``dep`` and ``head`` filled in."""
+    answer = F.struct("dep", F.when(F.col("head") != 0, F.col("head") - F.col("token_no")).alias("distance")).alias("answer")
+    known = _surroundings(annotated, document).where("dep IS NOT NULL AND head IS NOT NULL").select("item", answer)
+    placed = materialize(_surroundings(tokens, document))
+    guessed = placed.join(likely_answers(known, placed, _surrounding_levels), "item", "left")
+    head = F.col("token_no") + F.col("answer.distance")
+    last = F.max("token_no").over(Window.partitionBy(*document, "sent_no"))
+    missing, inside = F.col("dep").isNull() | F.col("head").isNull(), F.coalesce(head.between(1, last), F.lit(False))
+    filled = {
+        "dep": F.when(~missing, F.col("dep")).when(inside, F.col("answer.dep")).otherwise(NO_HEAD),
+        "head": F.when(~missing, F.col("head")).when(inside, head).otherwise(0),
+    }
+    return guessed.withColumns(filled).select(tokens.columns)
+
+
+def annotate(tokens: DataFrame, document: list[str], annotated: DataFrame | None = None) -> DataFrame:
+    """``tokens`` with no annotation missing; those present are kept.
+
+    ``tokens`` has the columns named by ``document``, which tell documents apart, and ``sent_no``,
+    ``token_no``, ``word``, ``pos``, ``ner``, ``lemma``, ``dep`` and ``head``. ``annotated`` has
+    the same columns and is what to learn from; by default that is ``tokens`` itself.
+    """
+    tagged = materialize(fill_words(tokens, tokens if annotated is None else annotated))
+    return fill_dependencies(tagged, tagged if annotated is None else annotated, document)

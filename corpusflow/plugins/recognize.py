@@ -1,22 +1,23 @@
-"""Page recognition as a distributed job with caller-supplied engines.
-
-Documents fan out to pages (a PDF splits into pages, a folder of TIFF files
-has one page per file), pages are spread over tasks, every chosen engine runs
-on every page inside ``mapInPandas`` (each engine is built once per task), and
-results roll up per document. An engine error becomes a row with its message,
-so a bad page fails its document, never the run.
-
-The OCR engines themselves are not part of this library. Two deterministic
-stand-ins are included so the job runs end to end: ``text_layer`` reads the
-text layer of a PDF page (failing on bytes that are not UTF-8, which is how a
-scanned-only page shows up) and ``byte_signature`` fingerprints any page.
+"""Page recognition as a distributed job with a choice of engines.
+
+Documents fan out to pages (a PDF splits into pages, a folder of TIFF files has one page per
+file), every chosen engine runs on every page inside ``mapInPandas`` where the file was read,
+so no file is shuffled, and the texts roll up per document. An engine error becomes a row with
+its message, so a bad page fails its document, never the run.
+
+Engines: ``text_layer`` reads the text layer of a PDF page and fails on bytes that are not
+UTF-8, which is how a scanned-only page shows up. ``typeface_reader`` reads page images set in
+a known fixed-width typeface. ``byte_signature`` fingerprints any page, for finding equal ones.
+Callers add their own, such as a general OCR program.
 """
 
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,75 +45,109 @@ def byte_signature() -> Callable[[bytes], str]:
     return run
 
 
+# TIFF tags and field types that uncompressed black-and-white images use.
+WIDTH, HEIGHT, BITS, COMPRESSION, BLACK, STRIPS = 256, 257, 258, 259, 262, 273
+FIELD_FORMATS = {3: "<H", 4: "<I"}
+
+
+def bilevel_image(data: bytes) -> np.ndarray:
+    """The rows of an uncompressed one-strip TIFF image as bytes of eight pixels each; set bits are black."""
+    if data[:4] != b"II*\0":
+        raise ValueError("not a little-endian TIFF file")
+    start = struct.unpack_from("<I", data, 4)[0]
+    tags = {}
+    for n in range(struct.unpack_from("<H", data, start)[0]):
+        tag, kind, count = struct.unpack_from("<HHI", data, start + 2 + 12 * n)
+        if count == 1 and kind in FIELD_FORMATS:
+            tags[tag] = struct.unpack_from(FIELD_FORMATS[kind], data, start + 10 + 12 * n)[0]
+    if tags.get(BITS, 1) != 1 or tags.get(COMPRESSION, 1) != 1 or STRIPS not in tags:
+        raise ValueError("not an uncompressed black-and-white image in one strip")
+    row_bytes = -(-tags[WIDTH] // 8)
+    if len(data) < tags[STRIPS] + row_bytes * tags[HEIGHT]:
+        raise ValueError("the image is broken off")
+    pixels = np.frombuffer(data, np.uint8, row_bytes * tags[HEIGHT], tags[STRIPS]).reshape(tags[HEIGHT], row_bytes)
+    return pixels if tags[BLACK] == 0 else ~pixels
+
+
+def typeface_reader(glyphs: dict[str, list[int]]) -> EngineFactory:
+    """An engine for images whose characters stand in a grid from the top left corner.
+
+    ``glyphs`` maps each character to its pixel rows from the top, one byte each. Every cell of
+    the grid is read as the character that differs from it in the fewest pixels, so specks of
+    dust do no harm. Spaces at line ends and empty lines at the page end are left out.
+    """
+    characters = np.array(list(glyphs))
+    shapes = np.array(list(glyphs.values()), np.uint8)
+
+    def factory() -> Callable[[bytes], str]:
+        def run(page: bytes) -> str:
+            image, height = bilevel_image(page), shapes.shape[1]
+            lines = []
+            for top in range(0, len(image) - height + 1, height):
+                cells = image[top : top + height].T
+                differing = np.bitwise_count(cells[:, None, :] ^ shapes[None]).sum(axis=2, dtype=np.int32)
+                lines.append("".join(characters[differing.argmin(axis=1)]).rstrip())
+            return "\n".join(lines).rstrip("\n")
+
+        return run
+
+    return factory
+
+
 ENGINES: dict[str, EngineFactory] = {"text_layer": text_layer, "byte_signature": byte_signature}
 # Engines chosen per document kind.
 DEFAULT_CHOICE = {"pdf": ["text_layer"], "tif": ["byte_signature"]}
 
 
 def split_pages(documents: DataFrame) -> DataFrame:
-    """Pages of documents: document, kind, page_no (from 1), page (bytes).
+    """Pages of documents: document, kind, path, page_no (from 1; null for TIFF pages), page (bytes).
 
     ``documents`` are source-tree rows with path, suffix, folder and content.
     PDFs split at form feeds (bytes are kept exactly through ISO-8859-1);
-    TIFF files of one folder form one document, paged in file-name order.
+    the TIFF files of one folder form one document.
     """
     pdf = documents.where(F.col("suffix") == "pdf").select(
         F.col("path").alias("document"),
         F.lit("pdf").alias("kind"),
+        "path",
         F.posexplode(F.split(F.decode("content", "ISO-8859-1"), PAGE_BREAK)).alias("i", "text"),
-    ).select("document", "kind", (F.col("i") + 1).cast("int").alias("page_no"), F.encode("text", "ISO-8859-1").alias("page"))
-    by_name = Window.partitionBy("folder").orderBy("path")
+    )
     tif = documents.where(F.col("suffix").startswith("tif")).select(
-        F.concat(F.col("folder"), F.lit("/")).alias("document"),
-        F.lit("tif").alias("kind"),
-        F.row_number().over(by_name).cast("int").alias("page_no"),
-        F.col("content").alias("page"),
+        F.concat("folder", F.lit("/")).alias("document"), F.lit("tif").alias("kind"), "path", F.lit(None).cast("int").alias("page_no"), F.col("content").alias("page")
     )
-    return pdf.unionByName(tif)
+    return pdf.select("document", "kind", "path", (F.col("i") + 1).cast("int").alias("page_no"), F.encode("text", "ISO-8859-1").alias("page")).unionByName(tif)
 
 
-RESULT_SCHEMA = "document string, kind string, page_no int, engine string, text string, error string"
+RESULT_SCHEMA = "document string, kind string, path string, page_no int, engine string, text string, error string"
 
 
-def recognize_pages(
-    pages: DataFrame,
-    choice: dict[str, list[str]] | None = None,
-    engines: dict[str, EngineFactory] | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Every chosen engine on every page: one row per page and engine with text or error."""
+def recognize_pages(pages: DataFrame, choice: dict[str, list[str]] | None = None, engines: dict[str, EngineFactory] | None = None) -> DataFrame:
+    """Every chosen engine on every page: document, kind, path, page_no, engine, and text or error.
+
+    TIFF pages are numbered in file-name order, after recognition, when only texts are left to move.
+    """
     choice = choice or DEFAULT_CHOICE
     engines = engines or ENGINES
-    chosen = F.create_map(*[x for k, v in choice.items() for x in (F.lit(k), F.array(*[F.lit(e) for e in v]))])
-    work = pages.select("document", "kind", "page_no", "page", F.explode(F.element_at(chosen, F.col("kind"))).alias("engine"))
-    work = work.repartition(partitions, "document", "page_no") if partitions else work.repartition("document", "page_no")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ready: dict[str, Callable[[bytes], str]] = {}
-        for b in batches:
-            texts, errors = [], []
-            for engine, page in zip(b["engine"], b["page"]):
-                try:
-                    fn = ready.get(engine)
-                    if fn is None:
-                        fn = ready[engine] = engines[engine]()
-                    texts.append(fn(bytes(page) if page is not None else b""))
-                    errors.append(None)
-                except Exception as exc:
-                    texts.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(
-                {
-                    "document": b["document"],
-                    "kind": b["kind"],
-                    "page_no": b["page_no"],
-                    "engine": b["engine"],
-                    "text": texts,
-                    "error": errors,
-                }
-            )
-
-    return work.mapInPandas(run, RESULT_SCHEMA)
+        for batch in batches:
+            rows = []
+            for page in batch.itertuples(index=False):
+                for engine in choice.get(page.kind, []):
+                    text = error = None
+                    try:
+                        if engine not in ready:
+                            ready[engine] = engines[engine]()
+                        text = ready[engine](bytes(page.page or b""))
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                    rows.append((page.document, page.kind, page.path, page.page_no, engine, text, error))
+            done = pd.DataFrame(rows, columns=["document", "kind", "path", "page_no", "engine", "text", "error"])
+            yield done.astype({"page_no": "Int32"})
+
+    by_name = Window.partitionBy("document").orderBy("path")
+    return pages.mapInPandas(run, RESULT_SCHEMA).withColumn("page_no", F.coalesce("page_no", F.dense_rank().over(by_name)))
 
 
 def roll_up(results: DataFrame) -> DataFrame:

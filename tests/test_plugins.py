@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpusflow.operators import catalog as C
@@ -14,7 +17,6 @@ from corpusflow.plugins import recognize as R
 from corpusflow.plugins.shipping import ship_package
 from corpusflow.sinks.export import deliver
 from corpusflow.sources.tables import read_table
-from corpusflow.sources.tokens import explode_tokens, scan_token_files
 
 
 def test_bad_page_fails_only_its_document(spark):
@@ -28,32 +30,56 @@ def test_bad_page_fails_only_its_document(spark):
         ("/corpus/J/c/.DS_Store", b""),
     ]
     files = spark.createDataFrame([(p, len(c), bytearray(c)) for p, c in rows], "path string, length bigint, content binary")
-    docs = C.scan_corpus(files).join(files.select("path", "content"), "path")
-    pages = R.split_pages(docs)
-    assert sorted((r["document"], r["page_no"]) for r in pages.collect()) == [
-        ("/corpus/J/a.pdf", 1), ("/corpus/J/a.pdf", 2), ("/corpus/J/b.pdf", 1), ("/corpus/J/b.pdf", 2),
-        ("/corpus/J/c/", 1), ("/corpus/J/c/", 2),
+    results = R.recognize_pages(R.split_pages(C.scan_corpus(files, "content")))
+    assert sorted((r["document"], r["page_no"], r["path"]) for r in results.collect()) == [
+        ("/corpus/J/a.pdf", 1, "/corpus/J/a.pdf"), ("/corpus/J/a.pdf", 2, "/corpus/J/a.pdf"),
+        ("/corpus/J/b.pdf", 1, "/corpus/J/b.pdf"), ("/corpus/J/b.pdf", 2, "/corpus/J/b.pdf"),
+        ("/corpus/J/c/", 1, "/corpus/J/c/0001.TIF"), ("/corpus/J/c/", 2, "/corpus/J/c/0002.tif"),
     ]
-    out = {r["document"]: r for r in R.roll_up(R.recognize_pages(pages, partitions=3)).collect()}
+    out = {r["document"]: r for r in R.roll_up(results).collect()}
     assert out["/corpus/J/a.pdf"]["ok"] and out["/corpus/J/a.pdf"]["chars"] == len("first page") + len("second page")
     assert not out["/corpus/J/b.pdf"]["ok"] and out["/corpus/J/b.pdf"]["failed_pages"] == 1
     assert "UnicodeDecodeError" in out["/corpus/J/b.pdf"]["first_error"]
     assert out["/corpus/J/c/"]["ok"] and out["/corpus/J/c/"]["pages"] == 2
 
 
-def test_lexicon_beats_default_on_held_out_files(spark, data_dir):
-    ship_package(spark)
-    tokens = explode_tokens(scan_token_files(read_table(spark, os.path.join(data_dir, "sf0.01"), "token_files")))
-    held = F.crc32(F.concat_ws("/", "batch", "job_id")) % 3 == 0
-    train, test = tokens.where(~held), tokens.where(held)
-    assert test.count() > 0
-    pred = A.annotate(test, A.learn_lexicon(train)).select("batch", "job_id", "sent_no", "token_no", F.col("pos").alias("p"))
-    scored = test.join(pred, ["batch", "job_id", "sent_no", "token_no"])
-    acc = scored.select(F.avg((F.col("pos") == F.col("p")).cast("double"))).first()[0]
-    base = test.select(F.avg((F.col("pos") == F.lit(A.UNKNOWN_POS)).cast("double"))).first()[0]
-    assert acc > base
-    parsed = A.parse_sentences(test).collect()
-    assert all((r["dep"] == "_") == (r["head"] == 0) for r in parsed)
+def test_typeface_reader_reads_dusty_pages_of_both_polarities(spark, data_dir):
+    face = {r["character"]: r["pixel_rows"] for r in read_table(spark, os.path.join(data_dir, "sf0.01"), "typeface").collect()}
+    lines = ["The quick brown fox", "", "jumps; over 13 (dogs)"]
+    cells = np.array([[face[c] for c in line.ljust(24)] for line in lines], np.uint8)
+    pixels = np.unpackbits(cells.transpose(0, 2, 1).reshape(-1, 24), axis=1)
+    # Made-up dust: one flipped pixel in a hundred, never two in one character cell.
+    pixels[5::12, 3::16] ^= 1
+    for black_is_one in (True, False):
+        tags = [(256, 192), (257, len(pixels)), (258, 1), (259, 1), (262, 0 if black_is_one else 1), (273, 100)]
+        head = struct.pack("<4sIH", b"II*\0", 8, len(tags)) + b"".join(struct.pack("<HHII", t, 4, 1, v) for t, v in tags)
+        page = head.ljust(100, b"\0") + np.packbits(pixels if black_is_one else 1 - pixels, axis=1).tobytes()
+        read = R.typeface_reader(face)()
+        assert read(page) == "\n".join(lines)
+        with pytest.raises(ValueError, match="broken off"):
+            read(page[:-1])
+
+
+def test_annotations_of_held_out_articles(spark, data_dir):
+    tokens = read_table(spark, os.path.join(data_dir, "sf0.01"), "annotation_tokens")
+    held = F.crc32("article_id") % 3 == 0
+    place, values = ["article_id", "sent_no", "token_no"], ["pos", "ner", "lemma", "dep", "head"]
+    bare = tokens.where(held).withColumns({c: F.lit(None).cast(tokens.schema[c].dataType) for c in values})
+    found = A.annotate(bare, ["article_id"], tokens.where(~held)).select(*place, *[F.col(c).alias(f"found_{c}") for c in values])
+    right = tokens.join(found, place).select(*[F.avg((F.col(c) == F.col(f"found_{c}")).cast("int")).alias(c) for c in values]).first()
+    assert min(right["pos"], right["ner"], right["lemma"], right["dep"]) > 0.95 and right["head"] > 0.9
+
+
+def test_given_annotations_stay_and_none_is_missing(spark, data_dir):
+    tokens = read_table(spark, os.path.join(data_dir, "sf0.01"), "annotation_tokens")
+    place, values = ["article_id", "sent_no", "token_no", "word"], ["pos", "ner", "lemma", "dep", "head"]
+    given = {tuple(r[c] for c in place): r for r in tokens.collect()}
+    filled = A.annotate(tokens, ["article_id"]).collect()
+    assert len(filled) == len(given)
+    for r in filled:
+        before = given[tuple(r[c] for c in place)]
+        assert all(r[c] is not None and before[c] in (None, r[c]) for c in values)
+        assert (r["dep"] == "_") == (r["head"] == 0)
 
 
 def test_export_round_trip_and_second_run_writes_nothing(spark):
