@@ -21,6 +21,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,7 +35,6 @@ from corpusflow.llm.names import SPACE, characters
 from corpusflow.llm.rows import packed, unpacked
 
 
-
 @lru_cache
 def word_pattern() -> re.Pattern[str]:
     """The words that are encoded separately."""
@@ -44,6 +44,25 @@ def word_pattern() -> re.Pattern[str]:
     )
 
 
+#: Text cut before each word between white space. No word of ``word_pattern`` crosses such a cut.
+CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Chunks whose ids a task remembers, none longer than FOLDED_BYTES.
+REMEMBERED_CHUNKS = 1 << 18
+
+
+class ChunkIds(dict):
+    """The ids of text chunks, computed when first asked for."""
+
+    def __init__(self, words: dict[str, bytes], ranks: dict[bytes, int]):
+        self.words, self.ranks, self.split = words, ranks, word_pattern().findall
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = b"".join([self.words.get(w) or np.array(merged(w.encode(), self.ranks), "<u4").tobytes() for w in self.split(chunk)])
+        if len(self) < REMEMBERED_CHUNKS and len(chunk) <= FOLDED_BYTES:
+            self[chunk] = ids
+        return ids
+
+
 #: Words whose ids are broadcast: the most frequent ones, none longer than FOLDED_BYTES.
 FREQUENT_WORDS = 1 << 18
 FOLDED_BYTES = 64
@@ -162,16 +181,10 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text:
     all_ranks = spark.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        find, get = word_pattern().findall, known.value.get
-        out = []
-        for t in texts:
-            pieces = find(t)
-            ids = list(map(get, pieces))
-            if None in ids:
-                ids = [np.array(merged(p.encode(), all_ranks.value), "<u4").tobytes() if x is None else x for p, x in zip(pieces, ids, strict=True)]
-            out.append(b"".join(ids))
-        return pd.Series(out, dtype="object")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        ids = ChunkIds(known.value, all_ranks.value).__getitem__
+        for texts in batches:
+            yield pd.Series([b"".join(map(ids, CHUNK.findall(t))) for t in texts], dtype="object")
 
     encoded = packed(docs, ids=encode(body))
     return unpacked(encoded, token_ids=F.col("ids"), n_tokens=(F.length("ids") / 4).cast("long"))
