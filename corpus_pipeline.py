@@ -29,9 +29,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id stays. Documents without an id all stay."""
-    others = near_duplicates(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(materialize(others), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies one row stays: one with the smallest id, or any if none has an id."""
+    # Stored, so that each row keeps its number; ids may be missing or repeated.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    others = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(materialize(others), "_row", "left_anti").select(docs.columns)
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
