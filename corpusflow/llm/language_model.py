@@ -1,41 +1,44 @@
 """Scoring texts by prediction by partial matching, beside a plain word model.
 
-Training counts which byte follows each context of up to four bytes. The contexts form a trie;
-those that make up a fixed share of the corpus are kept, so the model has a bounded size
-whatever the corpus. In a context, a byte seen there has its share of the counts, and an escape
-probability, estimated from the number of different bytes seen, goes to all others. They are
-predicted by the next shorter context, from which the bytes already seen are excluded.
-
-The trie is then unrolled into a table with one row for each context: the log probability of
-every byte, and the context that follows. Scoring walks through many parts of texts at once,
-one table look-up for each byte.
-
-The word model gives a smoothed unigram score for comparison. Counts of frequent words are
-broadcast; only rare words are joined, so no join key is common.
+Training counts which byte follows each context of up to four bytes. In a context, a byte seen
+there has its share of the counts, and an escape probability, estimated from the number of
+different bytes seen, goes to all others. They are predicted by the next shorter context, from
+which the bytes already seen are excluded.
+
+The probability of a byte thus depends on the byte and the four before it, together a gram. A
+table holds it for every gram of all texts, and the score of a text is a sum over its grams.
+
+The word model gives a smoothed unigram score for comparison. For both models the values of
+frequent keys are broadcast; only rare ones are joined, so no join key is common.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from corpusflow.llm.names import column_bytes, word_names
 from corpusflow.llm.rows import packed, unpacked
 from corpusflow.sinks.workspace import Scratch, materialize
 
 ORDER = 4
-#: A context is kept if it precedes at least this share of all bytes, so there are at most 8192 for each length.
-CONTEXT_SHARE = 1 / 8192
+#: A gram is broadcast if it makes up at least this share of all grams, so there are at most about four million.
+GRAM_SHARE = 1 / (1 << 22)
 #: A word is broadcast if it makes up at least this share of all words, so there are at most about a million.
 WORD_SHARE = 1 / (1 << 20)
-#: Bytes that a scoring lane walks through.
-LANE = 512
+#: Grams that are made at a time.
+PIECE_GRAMS = 1 << 20
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = 0xFF
 END_OF_TEXT = 1
-WORDS, GRAMS = 0, 1
+#: What is counted: words and grams of the training texts, and grams of the other texts.
+WORDS, GRAMS, OTHER_GRAMS = 0, 1, 2
 COUNTED = "kind int, key long, n long"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -54,6 +57,20 @@ def framed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
+def byte_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte and end of the texts with the ORDER bytes before it as one number, and the place of its text in the column."""
+    data, starts = framed(column)
+    first = starts - ORDER * np.arange(1, len(starts) + 1)
+    for start in range(0, int(first[-1]), PIECE_GRAMS):
+        end = min(start + PIECE_GRAMS, int(first[-1]))
+        text = np.repeat(np.arange(len(column)), np.diff(np.clip(first, start, end)))
+        last = np.arange(start, end) + ORDER * (text + 1)
+        grams = np.zeros(len(last), np.uint64)
+        for back in range(ORDER, -1, -1):
+            grams = grams << np.uint64(8) | data[last - back]
+        yield text, grams
+
+
 def _slices(batch: pa.RecordBatch, column: int, size: int = 1 << 20):
     """Parts of a batch with about ``size`` bytes of text, or one longer text."""
     offsets = column_bytes(batch.column(column))[1]
@@ -74,8 +91,8 @@ def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _count(batches):
-    """Counts of words, and of bytes with the ORDER bytes before them, added up within the task."""
-    pending: dict[int, list] = {WORDS: [], GRAMS: []}
+    """Counts of training words and of all grams, added up within the task."""
+    pending: dict[int, list] = {WORDS: [], GRAMS: [], OTHER_GRAMS: []}
 
     def result(kind: int):
         keys, counts = _added(pending[kind])
@@ -86,18 +103,17 @@ def _count(batches):
                 [pa.array(np.full(len(keys[part]), kind, np.int32)), pa.array(keys[part].view(np.int64)), pa.array(counts[part])], names=["kind", "key", "n"]
             )
 
+    def keys_of(batch: pa.RecordBatch):
+        train = batch.filter(batch.column(1))
+        if len(train):
+            yield WORDS, np.append(word_names(train.column(0))[0], np.full(len(train), END_OF_TEXT, np.uint64))
+        for kind, texts in ((GRAMS, train), (OTHER_GRAMS, batch.filter(pc.invert(batch.column(1))))):
+            if len(texts):
+                yield from ((kind, grams) for _, grams in byte_grams(texts.column(0)))
+
     for whole in batches:
         for batch in _slices(whole, 0):
-            words, _ = word_names(batch.column(0))
-            data, starts = framed(batch.column(0))
-            edges = np.zeros(len(data), bool)
-            edges[(starts[:-1, None] - np.arange(1, ORDER + 1)).ravel()] = True
-            last = np.flatnonzero(~edges)
-            grams = np.zeros(len(last), np.uint64)
-            for back in range(ORDER, -1, -1):
-                grams = grams << np.uint64(8) | data[last - back]
-            words = np.append(words, np.full(len(batch), END_OF_TEXT, np.uint64))
-            for kind, keys in ((WORDS, words), (GRAMS, grams)):
+            for kind, keys in keys_of(batch):
                 pending[kind].append(np.unique(keys, return_counts=True))
                 if sum(len(k) for k, _ in pending[kind]) > 1 << 22:
                     pending[kind] = [_added(pending[kind])]
@@ -108,106 +124,76 @@ def _count(batches):
             yield from result(kind)
 
 
-class ContextTable:
-    """Log probabilities and following contexts for every kept context and byte."""
-
-    def __init__(self, length: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        order = np.lexsort((byte, context, length))
-        length, context, byte, n = length[order], context[order], byte[order], n[order].astype(float)
-        new = np.flatnonzero(np.concatenate([[True], (length[1:] != length[:-1]) | (context[1:] != context[:-1])]))[: len(length)]
-        ends = np.append(new[1:], len(length))[: len(new)]
-        self.place = {(int(length[k]), int(context[k])): s for s, k in enumerate(new)}
-        self.log = np.zeros((len(new), 256), np.float32)
-        self.next = np.zeros((len(new), 256), np.int32)
-        even = np.full(256, 1 / 256)
-        if not len(new):
-            self.log, self.next = np.log10(even)[None].astype(np.float32), np.zeros((1, 256), np.int32)
-        for state, (start, end) in enumerate(zip(new, ends, strict=True)):
-            k, c = int(length[start]), int(context[start])
-            shorter = self.place[k - 1, c & ((1 << 8 * (k - 1)) - 1)] if k else None
-            before = 10.0 ** self.log[shorter].astype(float) if k else even
-            seen, counts = byte[start:end], n[start:end]
-            total = counts.sum() + len(seen)
-            left = before.copy()
-            left[seen] = 0
-            chances = left * (len(seen) / total / left.sum()) if left.sum() > 0 else left
-            chances[seen] = counts / total
-            self.log[state] = np.log10(chances / chances.sum())
-            if k:
-                self.next[state] = self.next[shorter]
-        # A longer context follows its beginning; contexts without one of their own inherit from their endings.
-        for (k, c), state in self.place.items():
-            if k and (shorter := self.place.get((k - 1, c & ((1 << 8 * (k - 1)) - 1)))) is not None:
-                self.next[state] = self.next[shorter]
-            for s in range(256) if k < ORDER else ():
-                longer = self.place.get((k + 1, c << 8 | s))
-                if longer is not None:
-                    self.next[state, s] = longer
-
-    def scores(self, column: pa.Array) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        data, starts = framed(column)
-        lengths = np.diff(starts) - ORDER
-        lanes = (lengths + LANE - 1) // LANE
-        text = np.repeat(np.arange(len(lengths)), lanes)
-        part = np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
-        at = starts[text] + part * LANE
-        steps = np.minimum(LANE, lengths[text] - part * LANE)
-        order = np.argsort(-steps, kind="stable")
-        text, at, steps = text[order], at[order], steps[order]
-        state, total = np.zeros(len(at), np.int64), np.zeros(len(at))
-        log, following = self.log.ravel(), self.next.ravel()
-        for step in range(-ORDER, int(steps[0]) if len(steps) else 0):
-            active = int(np.searchsorted(-steps, -step, "left")) if step >= 0 else len(at)
-            move = state[:active] * 256 + data[at[:active] + step]
-            if step >= 0:
-                total[:active] += log[move]
-            state[:active] = following[move]
-        return np.bincount(text, total, len(lengths))
-
-
-def _kept_contexts(grams: DataFrame, total: int) -> list[np.ndarray]:
-    """Bytes and their counts in all contexts that make up CONTEXT_SHARE of the corpus."""
-    byte = F.col("key").bitwiseAND(F.lit(255))
-    parts = []
+def _gram_values(grams: DataFrame) -> DataFrame:
+    """``grams`` (``key``, ``n`` in training, ``total`` in all texts) with ``value``, the log10 probability of the last byte after the others."""
+    shorter = None
     for k in range(ORDER + 1):
-        context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * k) - 1))
-        own = grams.groupBy(F.lit(k).alias("length"), context.alias("context"), byte.alias("byte")).agg(F.sum("n").alias("n"))
-        frequent = own.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= total * CONTEXT_SHARE).select("context")
-        table = own.join(frequent, "context").select("length", "context", "byte", "n").toArrow()
-        parts.append([table.column(c).to_numpy() for c in ("length", "context", "byte", "n")])
-    return [np.concatenate(x) for x in zip(*parts, strict=True)]
-
-
-SCORED = "text_id long, n_tokens long, n_known long, gain double, score double, rare array<struct<key:long,n:int>>"
-_RARE = pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int32())]))
-
-
-def _score(model, words):
-    tables: list[ContextTable] = []
-
+        ending = lambda length: F.col("key").bitwiseAND(F.lit((1 << 8 * length) - 1))
+        own = grams.groupBy(ending(k + 1).alias("key")).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        if shorter is None:
+            own = own.withColumn("before", F.lit(1 / 256))
+        else:
+            own = own.withColumn("ending", ending(k)).join(shorter.select(F.col("key").alias("ending"), F.col("chance").alias("before")), "ending")
+        context, seen = Window.partitionBy(F.shiftright("key", 8)), F.col("n") > 0
+        own = own.withColumns(
+            {
+                "all": F.sum("n").over(context),
+                "distinct": F.sum(seen.cast("long")).over(context),
+                "left": 1 - F.sum(F.when(seen, F.col("before")).otherwise(0.0)).over(context),
+            }
+        )
+        # Nothing is left to escape to where all 256 bytes were seen.
+        escapes = F.when(F.col("distinct") < 256, F.col("distinct")).otherwise(0)
+        chance = F.when(seen, F.col("n") / (F.col("all") + escapes)).otherwise(F.col("before") * escapes / (F.col("all") + escapes) / F.col("left"))
+        shorter = own.select("key", "total", F.when(F.col("all") > 0, chance).otherwise(F.col("before")).alias("chance"))
+    return shorter.select("key", "total", F.log10("chance").alias("value"))
+
+
+SCORED = "text_id long, n_tokens long, n_known long, gain double, score double, rare array<struct<kind:int,key:long,n:long>>"
+_RARE = pa.list_(pa.struct([("kind", pa.int32()), ("key", pa.int64()), ("n", pa.int64())]))
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The value of each key (0 if it is not in the table), whether it is there, and text, key and number of those that are not."""
+    known, values = table
+    order = np.argsort(keys)
+    ordered = keys[order]
+    place = np.minimum(np.searchsorted(known, ordered), len(known) - 1)
+    found, value = np.zeros(len(keys), bool), np.zeros(len(keys))
+    found[order] = known[place] == ordered
+    value[order] = values[place]
+    others = np.flatnonzero(~found)
+    others = others[np.lexsort((keys[others], text[others]))]
+    owner, key = text[others], keys[others]
+    first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])])[: len(others)])
+    return np.where(found, value, 0), found, [owner[first], key[first], np.diff(np.append(first, len(others)))]
+
+
+def _score(grams, words):
     def run(batches):
-        if not tables:
-            tables.append(ContextTable(*model.value))
-        keys, counts = words.value
         for whole in batches:
             for batch in _slices(whole, 1):
                 names, first = word_names(batch.column(1))
                 size = np.diff(first)
                 text = np.repeat(np.arange(len(batch)), size)
-                place = np.minimum(np.searchsorted(keys, names), len(keys) - 1)
-                common = keys[place] == names
-                gain = np.where(common, np.log10(counts[place] / 0.1 + 1), 0)
-                pairs, n = np.unique(np.array([text[~common].astype(np.uint64), names[~common]]), axis=1, return_counts=True) if (~common).any() else (np.zeros((2, 0), np.uint64), np.zeros(0, int))
-                ends = np.searchsorted(pairs[0], np.arange(len(batch) + 1).astype(np.uint64)).astype(np.int32)
-                rare = pa.StructArray.from_arrays([pa.array(pairs[1].view(np.int64)), pa.array(n.astype(np.int32))], ["key", "n"])
+                gain, common, rare = _look_up(words.value, names, text)
+                parts, score = [(WORDS, rare)], np.zeros(len(batch))
+                for owner, keys in byte_grams(batch.column(1)):
+                    value, _, rare = _look_up(grams.value, keys, owner)
+                    score += np.bincount(owner, value, len(batch))
+                    parts.append((GRAMS, rare))
+                kind = np.concatenate([np.full(len(r[0]), k, np.int32) for k, r in parts])
+                owner, key, n = (np.concatenate([r[c] for _, r in parts]) for c in range(3))
+                order = np.argsort(owner, kind="stable")
+                ends = np.searchsorted(owner[order], np.arange(len(batch) + 1)).astype(np.int32)
+                rare = pa.StructArray.from_arrays([pa.array(kind[order]), pa.array(key[order].view(np.int64)), pa.array(n[order])], ["kind", "key", "n"])
                 yield pa.record_batch(
                     [
                         batch.column(0),
                         pa.array(size + 1),
                         pa.array(np.bincount(text, common, len(batch)).astype(np.int64)),
                         pa.array(np.bincount(text, gain, len(batch))),
-                        pa.array(tables[0].scores(batch.column(1))),
+                        pa.array(score),
                         pa.ListArray.from_arrays(pa.array(ends), rare).cast(_RARE),
                     ],
                     names=["text_id", "n_tokens", "n_known", "gain", "score", "rare"],
@@ -216,6 +202,14 @@ def _score(model, words):
     return run
 
 
+def _sorted_table(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their values, on the driver; one key that never occurs if there are none."""
+    table = values.select("key", "value").toArrow()
+    keys, value = table.column("key").to_numpy().view(np.uint64), table.column("value").to_numpy()
+    order = np.argsort(keys)
+    return (keys[order], value[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1))
+
+
 def with_scores(docs: DataFrame, train: Column, text: str = "text") -> DataFrame:
     """``docs`` scored by models trained on the rows where ``train`` is true.
 
@@ -231,22 +225,28 @@ def with_scores(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
     body = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     rows = packed(docs, text_id=F.xxhash64(body), bytes=body)
     with Scratch(spark, "language_model") as scratch:
-        counted = scratch.table(docs.where(train).select(body.alias("bytes")).mapInArrow(_count, COUNTED).groupBy("kind", "key").agg(F.sum("n").alias("n")))
+        texts = docs.select(body.alias("bytes"), F.coalesce(train, F.lit(False)).alias("train"))
+        counted = scratch.table(texts.mapInArrow(_count, COUNTED).groupBy("kind", "key").agg(F.sum("n").alias("n")))
         sums = {r["kind"]: r for r in counted.groupBy("kind").agg(F.sum("n").alias("all"), F.count("*").alias("distinct")).collect()}
-        tokens, distinct = (sums[WORDS]["all"], sums[WORDS]["distinct"]) if sums else (0, 0)
-        model = _kept_contexts(counted.where(F.col("kind") == GRAMS), sums[GRAMS]["all"] if sums else 0)
-        vocabulary = counted.where(F.col("kind") == WORDS)
-        frequent = F.col("n") >= tokens * WORD_SHARE
-        common = vocabulary.where(frequent).select("key", "n").toArrow()
-        keys, n = common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy()
-        order = np.argsort(keys)
-        known_words = (keys[order], n[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1))
+        tokens, distinct = (sums[WORDS]["all"], sums[WORDS]["distinct"]) if WORDS in sums else (0, 0)
+        vocabulary = counted.where(F.col("kind") == WORDS).select("key", "n", F.log10(F.col("n") / 0.1 + 1).alias("value"))
+        in_training = F.when(F.col("kind") == GRAMS, F.col("n")).otherwise(0)
+        grams = scratch.table(_gram_values(counted.where(F.col("kind") != WORDS).select("key", in_training.alias("n"), F.col("n").alias("total"))))
+        frequent_word = F.col("n") >= tokens * WORD_SHARE
+        frequent_gram = F.col("total") >= sum(r["all"] for kind, r in sums.items() if kind != WORDS) * GRAM_SHARE
         share = spark.sparkContext.broadcast
-        scored = materialize(rows.select("text_id", "bytes").mapInArrow(_score(share(model), share(known_words)), SCORED).dropDuplicates(["text_id"]))
-        rare = scored.select("text_id", F.explode("rare").alias("r")).select("text_id", "r.key", F.col("r.n").alias("times"))
-        found = rare.join(vocabulary.where(~frequent).select("key", "n"), "key")
+        score = _score(share(_sorted_table(grams.where(frequent_gram))), share(_sorted_table(vocabulary.where(frequent_word))))
+        scored = materialize(rows.select("text_id", "bytes").mapInArrow(score, SCORED).dropDuplicates(["text_id"]))
+        rare = scored.select("text_id", F.explode("rare").alias("r")).select("text_id", "r.kind", "r.key", F.col("r.n").alias("times"))
+        rest = lambda kind, values: values.select(F.lit(kind).alias("kind"), "key", "value")
+        found = rare.join(rest(WORDS, vocabulary.where(~frequent_word)).union(rest(GRAMS, grams.where(~frequent_gram))), ["kind", "key"])
+        added = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value).otherwise(0))
         extra = materialize(
-            found.groupBy("text_id").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") / 0.1 + 1)).alias("more"))
+            found.groupBy("text_id").agg(
+                added(WORDS, F.col("times")).alias("known"),
+                added(WORDS, F.col("times") * F.col("value")).alias("more"),
+                added(GRAMS, F.col("times") * F.col("value")).alias("more_score"),
+            )
         )
         end_count = vocabulary.where(F.col("key") == END_OF_TEXT).select("n").first()
     ends = end_count["n"] if end_count else 0
@@ -259,5 +259,5 @@ def with_scores(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
         n_known=(F.col("n_known") + zero("known") + F.lit(int(ends > 0))).cast("long"),
         train_tokens=F.lit(tokens).cast("long"),
         base_score=F.col("n_tokens") * unseen + F.col("gain") + zero("more") + float(np.log10(ends / 0.1 + 1)),
-        score=F.col("score"),
+        score=F.col("score") + zero("more_score"),
     )

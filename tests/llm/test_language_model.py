@@ -1,13 +1,15 @@
-"""The word model against plain Python, and the context model by its laws."""
+"""Both models against plain Python, and the context model by its laws."""
 
 from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from corpusflow.llm import language_model as module
 from corpusflow.llm.language_model import with_scores
 
 
@@ -53,3 +55,37 @@ def test_no_training_rows_and_empty_table(spark):
     row = with_scores(docs, F.lit(False)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (2, 0, 0) and math.isclose(row.score, 3 * math.log10(1 / 256), rel_tol=1e-5)
     assert with_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def context_scores(texts, train):
+    """log10 probability of each text under all contexts of up to four bytes in the training texts."""
+    framed = [b"\xff" * 4 + bytes(c + 32 if 65 <= c <= 90 else c for c in (t or "").encode()) + b"\xff" for t in texts]
+    contexts = defaultdict(Counter)
+    for t in (t for t, used in zip(framed, train, strict=True) if used):
+        for i in range(4, len(t)):
+            for k in range(5):
+                contexts[t[i - k : i]][t[i]] += 1
+    known = {b"": None}
+
+    def chances(context):
+        if known.get(context) is None:
+            before = chances(context[1:]) if context else [1 / 256] * 256
+            seen = contexts.get(context)
+            if seen:
+                total, left = sum(seen.values()) + len(seen), sum(p for b, p in enumerate(before) if b not in seen)
+                before = [seen[b] / total if b in seen else p * len(seen) / total / left for b, p in enumerate(before)]
+            known[context] = before
+        return known[context]
+
+    return [sum(math.log10(chances(t[i - 4 : i])[t[i]]) for i in range(4, len(t))) for t in framed]
+
+
+@pytest.mark.parametrize("share", [module.GRAM_SHARE, 1 / 500])
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch, share):
+    monkeypatch.setattr(module, "GRAM_SHARE", share)
+    texts = [None, "", "never seen: 日本語", *made_up(2, 100)]
+    train = [k % 4 != 0 for k in range(len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in with_scores(docs, F.col("doc_id") % 4 != 0).collect()}
+    for k, expected in enumerate(context_scores(texts, train)):
+        assert math.isclose(got[k], expected, rel_tol=1e-6)
