@@ -5,7 +5,8 @@ lines of text, and each line gets the ratio of its characters to its tags: runni
 text scores high, link lists and buttons low. The ratios are smoothed with a Gaussian
 window, so a short paragraph inside an article is carried by its neighbours, and lines
 above a threshold taken from their spread form the content cluster. The page section
-that holds most of this cluster is the article, and all of its lines are returned.
+that holds most of this cluster is the article, and all of its lines are returned, with
+the headline and content that adjoin it where the page does not mark its article.
 Elements that are never part of an article are left out while parsing.
 """
 
@@ -35,26 +36,28 @@ SECTIONS = frozenset("html body main article section div td".split())
 BLOCKS = SECTIONS | LEFT_OUT | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th blockquote pre figure figcaption address details summary header hr fieldset center".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Standard deviation, in lines, of the smoothing window.
 SMOOTHING_LINES = 1.5
 
 
 class _Lines(HTMLParser):
-    """Lines of visible text, each with its number of tags and the sections around it."""
+    """Lines of visible text, each with its number of tags, the section around it and whether it is a heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # element, section number, left out
         self.sections: list[tuple[int, str]] = [(-1, "")]  # parent, element
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
         self.tags = 0
+        self.heading = False
 
     def end_line(self) -> None:
         if self.text:
             if words := "".join(self.text).split():
-                self.lines.append((" ".join(words), self.tags, self.open[-1][1] if self.open else 0))
+                self.lines.append((" ".join(words), self.tags, self.open[-1][1] if self.open else 0, self.heading))
             self.text = []
         self.tags = 0
 
@@ -70,6 +73,7 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
+            self.heading = tag in HEADINGS
             self.close_unclosed(tag)
         elif tag == "br":
             self.handle_data(" ")
@@ -95,6 +99,7 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
+            self.heading = False
         self.tags += 1
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
@@ -116,6 +121,26 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def add_adjoining(kept: list[bool], parser: _Lines, content: np.ndarray, section: int) -> None:
+    """Keep the headings, and the content lines of the sections around ``section``, that adjoin the kept lines."""
+    around = set()
+    while section >= 0:
+        around.add(section)
+        section = parser.sections[section][0]
+    belongs = [heading or bool(c) and own in around for (_, _, own, heading), c in zip(parser.lines, content, strict=True)]
+    first, end = kept.index(True), len(kept) - kept[::-1].index(True)
+    last = end
+    while first > 0 and belongs[first - 1]:
+        first -= 1
+        kept[first] = True
+    while last < len(kept) and belongs[last]:
+        last += 1
+    # A heading with no content after it begins something else.
+    while last > end and parser.lines[last - 1][3]:
+        last -= 1
+    kept[end:last] = [True] * (last - end)
+
+
 def main_text(html: str) -> str:
     parser = _Lines()
     parser.feed(html)
@@ -123,12 +148,13 @@ def main_text(html: str) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    ratios = np.array([len(text) / (1 + tags) for text, tags, _ in parser.lines])
+    ratios = np.array([len(text) / (1 + tags) for text, tags, *_ in parser.lines])
+    content = content_lines(ratios)
     weights: Counter[int] = Counter()
     total = 0
-    for (text, _, section), content in zip(parser.lines, content_lines(ratios), strict=True):
-        total += len(text) * bool(content)
-        while content and section >= 0:
+    for (text, _, section, _), counts in zip(parser.lines, content, strict=True):
+        total += len(text) * bool(counts)
+        while counts and section >= 0:
             weights[section] += len(text)
             section = parser.sections[section][0]
     articles = [s for s in weights if parser.sections[s][1] in ("article", "main") and 2 * weights[s] > total]
@@ -137,7 +163,10 @@ def main_text(html: str) -> str:
     inside = [False] * len(parser.sections)
     for s, (parent, _) in enumerate(parser.sections):
         inside[s] = s == best or parent >= 0 and inside[parent]
-    return "\n".join(text for text, _, section in parser.lines if inside[section])
+    kept = [inside[section] for _, _, section, _ in parser.lines]
+    if not articles:
+        add_adjoining(kept, parser, content, best)
+    return "\n".join(line[0] for line, keep in zip(parser.lines, kept, strict=True) if keep)
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

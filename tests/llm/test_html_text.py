@@ -18,6 +18,11 @@ def test_article_without_furniture():
     assert main_text(f"<p>a < b<br>c</p><p class=ad>no<p>{'yes ' * 9}") == "a < b c\n" + " ".join(["yes"] * 9)
 
 
+def test_headline_and_last_paragraph_outside_the_inner_section():
+    assert main_text(PAGE.format(f"<div><h1>Title</h1><div>{ARTICLE}</div><p>End.</p></div>")) == EXPECTED
+    assert main_text(PAGE.format(f"<div><div><h1>Title</h1></div><div>{ARTICLE}<p>End.</div><h3>More</h3><ul><li><a href=/c>C</a></ul></div>")) == EXPECTED
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "plain", 5), (4, "<script>x", 5), (5, "<div>" * 3000 + "é", 5)], "page_id long, html string, text int")
     rows = {r.page_id: (r.text, r.n_chars) for r in with_main_text(pages).collect()}
