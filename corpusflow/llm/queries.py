@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.byte_pairs import decoded, with_token_ids
 from corpusflow.llm.decontaminate import with_contamination
-from corpusflow.llm.hard_negatives import hard_negatives
 from corpusflow.llm.html_text import with_main_text
 from corpusflow.llm.language_model import with_scores
 from corpusflow.llm.lexical_search import ranked_documents
 from corpusflow.llm.near_duplicates import near_duplicates
 from corpusflow.llm.quality import with_quality
 from corpusflow.llm.repeats import without_repeats
+from corpusflow.llm.secrets import with_secrets
 from corpusflow.llm.token_counts import with_token_counts
 from corpusflow.llm.url_rules import with_url_verdict
 from corpusflow.llm.warc import read_archives, write_archives
@@ -94,8 +94,6 @@ def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_documents(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark").select("item_id", "text"))
 
 
-def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding, where a seventh of the labels is shifted to stand for labelling errors."""
-    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", shifted.alias("label"))
-    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the secrets in each document."""
+    return with_secrets(_documents(spark, tables_dir)).drop("text")
