@@ -42,19 +42,23 @@ from corpusflow.llm.rows import packed, unpacked
 from corpusflow.sinks.workspace import Scratch, materialize
 
 MIN_BYTES = 400
-#: Bytes of text that a task names at a time; it needs about 100 bytes of memory for each.
-PIECE_BYTES = 1 << 19
+#: Bytes of text that a task names at a time; it needs about 60 bytes of memory for each.
+PIECE_BYTES = 1 << 18
 _PLACE = np.uint64((1 << 22) - 1)
 
 
 class _Buckets:
-    """Bucket names of every position of ``data`` at any depth."""
-
-    def __init__(self, data: np.ndarray, depth: int):
-        self.levels = [data.astype(np.uint64) + np.uint64(1)]
-        while 2 << (len(self.levels) - 1) <= depth:
-            last, step = self.levels[-1], 1 << (len(self.levels) - 1)
-            self.levels.append(named(last[:-step], last[step:]))
+    """Bucket names of every position of ``data``, kept for the given depths only."""
+
+    def __init__(self, data: np.ndarray, depths: set[int]):
+        wanted = {depth.bit_length() - 1 for depth in depths}
+        level = data.astype(np.uint64) + np.uint64(1)
+        self.levels = {0: level}
+        for k in range(max(wanted)):
+            level = named(level[: -(1 << k)], level[1 << k :])
+            self.levels[k + 1] = level
+            if k not in wanted:
+                del self.levels[k]
 
     def at(self, places: np.ndarray, depth: int) -> np.ndarray:
         """Names of the strings of ``depth`` bytes that start at ``places``."""
@@ -121,7 +125,7 @@ def _blocks(min_bytes: int):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for data, rows, bounds, offset in _pieces(batch.column(1), min_bytes):
-                names = _Buckets(data, min_bytes)
+                names = _Buckets(data, {min_bytes, shared, gram})
                 grams = names.levels[gram.bit_length() - 1]
                 places = np.arange(len(grams), dtype=np.uint64)
                 nearest = _sliding_min((grams & ~_PLACE) | places, width)
@@ -158,7 +162,7 @@ def _windows(min_bytes: int):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             blocks = [np.array([(b["first"], b["last"], b["weight"]) for b in x.as_py()], np.int64) for x in batch.column(2)]
             for data, rows, bounds, offset in _pieces(batch.column(1), min_bytes):
-                names = _Buckets(data, min_bytes)
+                names = _Buckets(data, {min_bytes})
                 for k, row in enumerate(rows):
                     low, high = offset[k], offset[k] + bounds[k + 1] - bounds[k] - min_bytes
                     own = blocks[row][(blocks[row][:, 0] <= high) & (blocks[row][:, 1] >= low)]
