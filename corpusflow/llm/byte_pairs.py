@@ -47,7 +47,7 @@ def word_pattern() -> re.Pattern[str]:
 #: Text cut before each word between white space. No word of ``word_pattern`` crosses such a cut.
 CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Chunks whose ids a task remembers, none longer than FOLDED_BYTES.
-REMEMBERED_CHUNKS = 1 << 18
+REMEMBERED_CHUNKS = 1 << 17
 
 
 class ChunkIds(dict):
@@ -64,7 +64,7 @@ class ChunkIds(dict):
 
 
 #: Words whose ids are broadcast: the most frequent ones, none longer than FOLDED_BYTES.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 17
 FOLDED_BYTES = 64
 RANK_MAPS = 1 << 15
 
@@ -159,20 +159,34 @@ def _count_words(batches):
     yield from result()
 
 
-def _frequent_ids(texts: DataFrame, ranks: Column) -> dict[str, bytes]:
-    """The ids of the most frequent words. Which words these are changes the speed, not the result."""
+def _frequent_ids(texts: DataFrame, ranks: Column) -> bytes:
+    """The ids of the most frequent words, as an Arrow stream of (word, ids). Which words these are changes the speed, not the result."""
     counted = texts.mapInArrow(_count_words, "word binary, n long").where(F.length("word") <= FOLDED_BYTES)
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     table = top.repartition(F.col("word")).select("word", folded(F.col("word"), ranks).alias("ids")).toArrow()
-    return {w.decode(): np.array(ids, "<u4").tobytes() for w, ids in zip(table.column("word").to_pylist(), table.column("ids").to_pylist(), strict=True)}
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, table.schema) as out:
+        out.write_table(table)
+    return stream.getvalue().to_pybytes()
 
 
-def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text: str = "text") -> DataFrame:
+def _read_ids(stream: bytes) -> dict[str, bytes]:
+    words = {}
+    with pa.ipc.open_stream(stream) as batches:
+        for batch in batches:
+            ids = batch.column("ids")
+            data, ends = ids.flatten().to_numpy().astype("<u4").tobytes(), np.cumsum(4 * ids.value_lengths().to_numpy()).tolist()
+            words |= {w.as_py().decode(): data[a:b] for w, a, b in zip(batch.column("word"), [0, *ends], ends, strict=False)}
+    return words
+
+
+def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the encoding of each text as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     ``ranks`` defaults to ``read_ranks()``; it must hold every single byte. Special tokens are
     ordinary text. Null and empty texts have no tokens. The new columns replace input columns of
-    the same name.
+    the same name. With ``decoded`` there is also a column ``decoded``, the bytes that the ids stand
+    for, to check the encoding in the same step.
     """
     ranks = read_ranks() if ranks is None else ranks
     spark, literal = docs.sparkSession, rank_literal(ranks)
@@ -180,14 +194,21 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text:
     known = spark.sparkContext.broadcast(_frequent_ids(docs.select(body.cast("binary").alias("bytes")), literal))
     all_ranks = spark.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = ChunkIds(known.value, all_ranks.value).__getitem__
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ids = ChunkIds(_read_ids(known.value), all_ranks.value).__getitem__
+        pieces = {rank: token for token, rank in all_ranks.value.items()} if decoded else {}
         for texts in batches:
-            yield pd.Series([b"".join(map(ids, CHUNK.findall(t))) for t in texts], dtype="object")
+            encoded = [b"".join(map(ids, CHUNK.findall(t))) for t in texts]
+            yield pd.DataFrame({"ids": encoded, "decoded": [_bytes_of(x, pieces) for x in encoded] if decoded else None}, dtype="object")
+
+    encoded = packed(docs, found=encode(body))
+    ids = F.col("found")["ids"]
+    return unpacked(encoded, token_ids=ids, n_tokens=(F.length(ids) / 4).cast("long"), **({"decoded": F.col("found")["decoded"]} if decoded else {}))
+
 
-    encoded = packed(docs, ids=encode(body))
-    return unpacked(encoded, token_ids=F.col("ids"), n_tokens=(F.length("ids") / 4).cast("long"))
+def _bytes_of(ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def decoded(spark, token_ids: Column, ranks: dict[bytes, int] | None = None) -> Column:
@@ -196,7 +217,6 @@ def decoded(spark, token_ids: Column, ranks: dict[bytes, int] | None = None) ->
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
-        piece = shared.value.__getitem__
-        return pd.Series([None if x is None else b"".join(map(piece, np.frombuffer(x, "<u4").tolist())) for x in ids], dtype="object")
+        return pd.Series([None if x is None else _bytes_of(x, shared.value) for x in ids], dtype="object")
 
     return decode(token_ids)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusflow.llm.byte_pairs import decoded, with_token_ids
+from corpusflow.llm.byte_pairs import with_token_ids
 from corpusflow.llm.decontaminate import with_contamination
 from corpusflow.llm.html_text import with_main_text
 from corpusflow.llm.language_model import with_scores
@@ -36,10 +36,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    encoded = with_token_ids(_documents(spark, tables_dir))
-    return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(decoded(spark, F.col("token_ids")), 256).alias("decoded_sha256")
-    )
+    encoded = with_token_ids(_documents(spark, tables_dir), decoded=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
