@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from corpusflow.llm.rows import packed, unpacked
 
@@ -188,15 +188,16 @@ def with_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     model = calibrated(*(features(rows[rows["quality"] == q]) for q in (1, 0)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def path_length(counts: pd.DataFrame) -> pd.Series:
-        if shared.value is None or not len(counts):
-            return pd.Series([None] * len(counts), dtype="float64")
-        return pd.Series(shared.value[0].path_lengths(features(counts)))
+    # Counts and path lengths come from one function, so that a task needs one Python worker.
+    @F.pandas_udf(StructType([*(StructField(c, LongType()) for c in COUNTS), StructField("path_length", DoubleType())]))
+    def judge(texts: pd.Series) -> pd.DataFrame:
+        counts = pd.DataFrame([rule_counts(t) for t in texts], columns=COUNTS)
+        known = shared.value is not None and len(counts)
+        return counts.assign(path_length=shared.value[0].path_lengths(features(counts)) if known else None)
 
-    judged = packed(docs, c=_counts(body)).withColumn("path_length", path_length("c"))
+    judged = packed(docs, c=judge(body))
     failed = (F.col("c.n_words") < MIN_WORDS) | (100 * F.col("c.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("c.n_words"))
-    alike = F.coalesce(F.col("path_length") >= F.lit(model[1] if model else 0.0), F.lit(True))
+    alike = F.coalesce(F.col("c.path_length") >= F.lit(model[1] if model else 0.0), F.lit(True))
     return unpacked(
-        judged, **{c: F.col("c")[c] for c in COUNTS[:5]}, base_failed=failed, kept=~failed & alike, path_length=F.col("path_length")
+        judged, **{c: F.col("c")[c] for c in COUNTS[:5]}, base_failed=failed, kept=~failed & alike, path_length=F.col("c.path_length")
     )
