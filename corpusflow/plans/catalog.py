@@ -16,10 +16,11 @@ from corpusflow.functions.paths import batch_name, glob_regex
 from corpusflow.operators import catalog as C
 from corpusflow.plans.harvest import ARTIFACTS_CTE_SQL
 from corpusflow.sinks.export import deliver
+from corpusflow.sinks.stage_state import read_stage_state, write_stage_state
 from corpusflow.sinks.workspace import delivery_dir, new_run_dir
 from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
-from corpusflow.sources.catalog import STATE_SCHEMA
 from corpusflow.sources.catalog import load_stage_state as _load_stage_state
+from corpusflow.sources.catalog_export import parse_export, read_export
 from corpusflow.sources.tables import read_table
 
 # Campaign whose backlog and batches are computed, the batch limit, the day
@@ -42,10 +43,26 @@ def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_stage_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalog's four stage maps as one long table, written partitioned by stage and tag."""
+    """The catalog's four stage maps as one long table, written in one folder for each stage."""
     path = new_run_dir(spark, "stage_state") + "/stage_state"
-    _load_stage_state(_catalog(spark, tables_dir)).write.partitionBy("stage", "tag").parquet(path)
-    return spark.read.schema(STATE_SCHEMA).parquet(path).select("article_id", "stage", "tag", "harvested", "success", "files")
+    write_stage_state(_load_stage_state(_catalog(spark, tables_dir)), path)
+    return read_stage_state(spark, path)
+
+
+def import_export(spark: SparkSession, export: str) -> DataFrame:
+    """Read the catalog's JSON-lines export into tables: the articles, with their number of stage entries.
+
+    Also stores the stage entries as the long table of ``load_stage_state``, and broken lines in a quarantine.
+    """
+    out = new_run_dir(spark, "catalog_import")
+    articles, broken = parse_export(read_export(spark, export))
+    articles.write.parquet(f"{out}/article_catalog")
+    broken.write.parquet(f"{out}/quarantine")
+    stored = spark.read.schema(articles.schema).parquet(f"{out}/article_catalog")
+    write_stage_state(_load_stage_state(stored), f"{out}/stage_state")
+    maps = [c for c in stored.columns if c.endswith("_processing")]
+    entries = sum((F.when(F.col(c).isNull(), 0).otherwise(F.size(c)) for c in maps), F.lit(0)).cast("long")
+    return stored.select(*[c for c in stored.columns if c not in maps], entries.alias("entries"))
 
 
 def pending_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,9 +19,10 @@ from corpusflow.functions.logtime import YearRule, ntz_literal
 from corpusflow.functions.paths import batch_date_key, stage_of
 from corpusflow.operators import harvest as H
 from corpusflow.operators import state as S
+from corpusflow.sinks.stage_state import read_stage_state, write_stage_state
 from corpusflow.sinks.workspace import materialize, new_run_dir
 from corpusflow.sources.artifacts import scan_job_outputs as _scan_job_outputs
-from corpusflow.sources.catalog import STATE_COLUMNS, STATE_SCHEMA, load_stage_state
+from corpusflow.sources.catalog import STATE_COLUMNS, load_stage_state
 from corpusflow.sources.joblogs import log_events
 from corpusflow.sources.joblogs import scan_job_events as _scan_job_events
 from corpusflow.sources.tables import read_table
@@ -190,20 +191,24 @@ def accumulate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def examine_recent_jobs(t: HarvestInputs, tag: str = TAG, as_of: dt.datetime = AS_OF, update: bool = False, store: bool = True) -> DataFrame:
-    """Jobs of recently changed batches, less ledger successes, with status, outcome and files.
-
-    Columns: batch, job_id, stage, article_id, status, success, run_time, files,
-    term_time (for ordering competing updates) and pubname.
-    """
+    """``examine_jobs`` for the jobs of recently changed batches, less ledger successes."""
     artifacts = t.artifacts().where(F.col("tag") == tag)
     recent = H.recent_batches(artifacts, as_of, MAX_AGE_SECONDS).select("batch").distinct()
     jobs = t.table("job_manifest").join(recent, "batch", "left_semi")
     jobs = H.unharvested_jobs(jobs, t.table("harvest_ledger"))
-    artifacts = artifacts.join(recent, "batch", "left_semi")
+    return examine_jobs(t, jobs, artifacts.join(recent, "batch", "left_semi"), load_stage_state(t.table("article_catalog")), tag, update, store)
+
+
+def examine_jobs(t: HarvestInputs, jobs: DataFrame, artifacts: DataFrame, state: DataFrame, tag: str, update: bool, store: bool = True) -> DataFrame:
+    """``jobs`` with status, outcome and files.
+
+    Columns: batch, job_id, stage, article_id, status, success, run_time, files,
+    term_time (for ordering competing updates) and pubname.
+    """
     matched = t.matched(jobs)
     summaries = H.log_summaries(t.logs(jobs)).drop("has_end")
     summaries = materialize(summaries) if store else summaries
-    status = H.harvest_status(jobs, matched, load_stage_state(t.table("article_catalog")), summaries, tag, update)
+    status = H.harvest_status(jobs, matched, state, summaries, tag, update)
     outcome = H.job_outcome(jobs, t.table("job_results"), runs_root(tag))
     outputs = H.collect_outputs(artifacts, t.patterns()).select("batch", "job_id", "stage", "files")
     terms = summaries.where(F.col("tag") == tag).select("batch", "job_id", "term_time")
@@ -248,7 +253,7 @@ def periodic_harvest(
     """The whole periodic harvest.
 
     With ``out_dir`` it writes the examined jobs, the new stage-state snapshot
-    (partitioned by stage and tag), the totals (``stored_totals`` plus the
+    (partitioned by stage), the totals (``stored_totals`` plus the
     status-0 jobs of this harvest) and the new ledger under it; with
     ``out_dir=None`` (dry run) it writes nothing. Returns the frames, read back
     from storage when written.
@@ -269,11 +274,11 @@ def periodic_harvest(
     result = {"examined": examined, "stage_state": state, "totals": totals, "ledger": ledger}
     if out_dir is None:
         return result
-    state.write.partitionBy("stage", "tag").parquet(f"{out_dir}/stage_state")
+    write_stage_state(state, f"{out_dir}/stage_state")
     totals.write.parquet(f"{out_dir}/pub_totals")
     ledger.write.parquet(f"{out_dir}/ledger")
     result.update(
-        stage_state=spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/stage_state").select(*STATE_COLUMNS),
+        stage_state=read_stage_state(spark, f"{out_dir}/stage_state"),
         totals=spark.read.parquet(f"{out_dir}/pub_totals"),
         ledger=spark.read.parquet(f"{out_dir}/ledger"),
     )
@@ -300,9 +305,9 @@ def upsert_stage_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     examined = materialize(examine_recent_jobs(t))
     current = load_stage_state(t.table("article_catalog"))
     state = S.upsert_stage_state(current, stage_updates(examined), t.table("article_catalog"))
-    state.write.partitionBy("stage", "tag").parquet(f"{out_dir}/stage_state")
+    write_stage_state(state, f"{out_dir}/stage_state")
     S.merge_ledger(t.table("harvest_ledger"), examined).write.parquet(f"{out_dir}/ledger")
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{out_dir}/stage_state").select(*STATE_COLUMNS)
+    return read_stage_state(spark, f"{out_dir}/stage_state")
 
 
 def preview_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +367,7 @@ def harvest_finished_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     updates = S.latest_per_key(entries, S.STATE_KEY, ["batch", "job_id"]).select(*STATE_COLUMNS)
     state = S.upsert_stage_state(load_stage_state(t.table("article_catalog")), updates, t.table("article_catalog"))
-    state.write.partitionBy("stage", "tag").parquet(f"{out_dir}/stage_state")
+    write_stage_state(state, f"{out_dir}/stage_state")
     report = jobs.select(
         "batch",
         "job_id",

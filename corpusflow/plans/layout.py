@@ -141,8 +141,10 @@ FEATURE_COLUMNS = ["batch", "job_id", "seq", "kind", "page_label", "x0", "y0", "
 
 def run_layout(job: LayoutJob, out_dir: str) -> DataFrame:
     """Write the features (Parquet by batch and one ordered fonts.text per job) and the rejects."""
-    write_feature_table(job.features.select(*FEATURE_COLUMNS), f"{out_dir}/features")
-    written = job.features.sparkSession.read.parquet(f"{out_dir}/features").select(*FEATURE_COLUMNS)
+    features = job.features.select(*FEATURE_COLUMNS)
+    write_feature_table(features, f"{out_dir}/features")
+    # With the schema given, a batch named by digits stays a string.
+    written = features.sparkSession.read.schema(features.schema).parquet(f"{out_dir}/features").select(*FEATURE_COLUMNS)
     write_job_files(written, f"{out_dir}/fonts")
     job.rejects.write.parquet(f"{out_dir}/rejects")
     return written

@@ -77,8 +77,10 @@ def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ocr job's token table (sentences and tokens with page boxes), written as Parquet by batch."""
     path = new_run_dir(spark, "tokens") + "/tokens"
-    _sentences(spark, tables_dir).write.partitionBy("batch").parquet(path)
-    return spark.read.parquet(path).select("batch", "job_id", "sent_no", "token_no", "token", "boxes")
+    sentences = _sentences(spark, tables_dir)
+    sentences.write.partitionBy("batch").parquet(path)
+    # With the schema given, a batch named by digits stays a string.
+    return spark.read.schema(sentences.schema).parquet(path).select("batch", "job_id", "sent_no", "token_no", "token", "boxes")
 
 
 def page_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

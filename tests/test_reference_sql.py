@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import assert_same_rows, duck
 
-from corpusflow.plans import catalog, harvest, layout, plugins, reports, streams, text
+from corpusflow.plans import campaign_harvest, catalog, harvest, layout, plugins, reports, streams, text
 
 CASES = {
     "scan_job_outputs": (harvest.scan_job_outputs, harvest.SCAN_JOB_OUTPUTS_SQL),
@@ -30,7 +30,7 @@ CASES = {
     "accumulate_totals": (harvest.accumulate_totals, harvest.ACCUMULATE_TOTALS_SQL),
     "harvest_finished_jobs": (harvest.harvest_finished_jobs, harvest.HARVEST_FINISHED_JOBS_SQL),
 }
-for module in (catalog, layout, plugins, reports, streams, text):
+for module in (campaign_harvest, catalog, layout, plugins, reports, streams, text):
     CASES.update(module.REFERENCE_SQL)
 
 
