@@ -6,18 +6,24 @@ tokens that look alike, where "alike" is loosened step by step until there is an
 * part of speech, named entity and lemma: the same word, then words of the same case and
   ending. Lemmas are learned as edits, so they carry over to new words.
 * dependency label and head, given as a distance: the same word classes on both sides and the
-  same last preposition, conjunction or verb before the token, then fewer of these.
+  same last preposition, conjunction or verb before the token, then fewer of these. Several answers
+  are kept with their scores, and the heads of a sentence are those of its best tree.
 
 Answers are found once for each distinct word or surrounding and then joined to the tokens.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from corpusflow.functions.trees import ROOT, best_heads
+from corpusflow.plugins.shipping import ship_package
 from corpusflow.sinks.workspace import materialize
 
 # What a token gets where the corpus has no annotation to learn from.
@@ -25,17 +31,24 @@ UNKNOWN_POS = "NN"
 UNKNOWN_NER = "O"
 NO_HEAD = "_"
 
+#: Answers kept for each surrounding of a token, and what each looser one costs against a stricter one.
+ANSWERS = 3
+LEVEL_COST = 50.0
+#: The score of a token without a head where no answer says so.
+NO_TREE = -1e6
+
 LONGEST_CUT = 4
 # Word classes that govern what follows them: prepositions, conjunctions, "to" and verbs.
 PARTICLES = ("IN", "CC", "TO")
 VERB = "VB"
 
 
-def likely_answers(known: DataFrame, asked: DataFrame, levels: Callable[[Column], list[Column]]) -> DataFrame:
-    """The most frequent ``answer`` in ``known`` for each distinct ``item`` of ``asked``.
+def likely_answers(known: DataFrame, asked: DataFrame, levels: Callable[[Column], list[Column]], most: int = 1) -> DataFrame:
+    """The most frequent ``answers`` in ``known`` for each distinct ``item`` of ``asked``, likeliest first.
 
-    ``levels`` gives an item's keys from the strictest to the loosest; the first one known decides.
-    Equally frequent answers are decided by their order.
+    ``levels`` gives an item's keys from the strictest to the loosest. Each key gives up to ``most``
+    answers, and those of stricter keys come first. Equally frequent answers are decided by their order.
+    Each element has the ``level``, minus the number ``n`` of cases, and the ``answer``.
     """
 
     def keys(item: Column) -> Column:
@@ -43,10 +56,12 @@ def likely_answers(known: DataFrame, asked: DataFrame, levels: Callable[[Column]
 
     counted = known.groupBy("item", "answer").agg(F.count("*").alias("n"))
     by_key = counted.select(F.explode(keys(F.col("item"))).alias("key"), "answer", "n").groupBy("key", "answer").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("n"), F.desc("answer")))
     # Stored first: adaptive execution splits frequent keys only between plain shuffles.
-    best = materialize(by_key.groupBy("key").agg(F.max_by("answer", F.struct("n", "answer")).alias("answer")))
+    best = materialize(by_key.withColumn("place", place).where(F.col("place") <= most).drop("place"))
     items = asked.select("item").distinct().select("item", F.posexplode(keys(F.col("item"))).alias("level", "key"))
-    return materialize(items.join(best, "key").groupBy("item").agg(F.min_by("answer", "level").alias("answer")))
+    answers = F.sort_array(F.collect_list(F.struct("level", (-F.col("n")).alias("n"), "answer")))
+    return materialize(items.join(best, "key").groupBy("item").agg(answers.alias("answers")))
 
 
 def _word_levels(word: Column) -> list[Column]:
@@ -72,7 +87,7 @@ def fill_words(tokens: DataFrame, annotated: DataFrame) -> DataFrame:
     item = F.col("word").alias("item")
     answer = F.struct("pos", "ner", _lemma_edit(F.col("word"), F.col("lemma")).alias("edit")).alias("answer")
     known = annotated.where("word IS NOT NULL AND pos IS NOT NULL AND ner IS NOT NULL AND lemma IS NOT NULL").select(item, answer)
-    answers = likely_answers(known, tokens.select(item), _word_levels).select(F.col("item").alias("word"), "answer")
+    answers = likely_answers(known, tokens.select(item), _word_levels).select(F.col("item").alias("word"), F.col("answers")[0]["answer"].alias("answer"))
     filled = {
         "pos": F.coalesce("pos", "answer.pos", F.lit(UNKNOWN_POS)),
         "ner": F.coalesce("ner", "answer.ner", F.lit(UNKNOWN_NER)),
@@ -97,20 +112,53 @@ def _surrounding_levels(item: Column) -> list[Column]:
     return [F.concat_ws("\t", *columns) for columns in chosen]
 
 
+PARSED = ArrayType(StructType([StructField("token_no", IntegerType()), StructField("head", IntegerType()), StructField("dep", StringType())]))
+
+
+@F.pandas_udf(PARSED)
+def _parsed(sentences: pd.Series) -> pd.Series:
+    """The missing heads and labels of each sentence, as those of its best tree."""
+    out = []
+    for tokens in sentences:
+        numbers = {t["token_no"] for t in tokens}
+        options, labels = {}, {}
+        for t in tokens:
+            own = t["token_no"]
+            if t["given"] is not None:
+                options[own] = {t["given"]: 0.0}
+                continue
+            options[own] = {ROOT: NO_TREE}
+            for a in t["answers"] if t["answers"] is not None else ():
+                distance = a["answer"]["distance"]
+                head = ROOT if distance is None else own + distance
+                score = math.log(-a["n"]) - LEVEL_COST * a["level"]
+                if (distance is None or head in numbers) and head != own and score > options[own].get(head, NO_TREE):
+                    options[own][head] = score
+                    labels[own, head] = a["answer"]["dep"]
+        heads = best_heads(options)
+        out.append([{"token_no": t, "head": heads[t], "dep": labels.get((t, heads[t]), NO_HEAD)} for t in {t["token_no"] for t in tokens if t["given"] is None}])
+    return pd.Series(out, dtype="object")
+
+
 def fill_dependencies(tokens: DataFrame, annotated: DataFrame, document: list[str]) -> DataFrame:
-    """``tokens``, whose ``pos`` is complete, with every ``dep`` and ``head`` filled in."""
+    """``tokens``, whose ``pos`` is complete, with every ``dep`` and ``head`` filled in.
+
+    Given heads stay. The others are chosen so that no token of a sentence leads back to itself.
+    """
+    ship_package(tokens.sparkSession)
     answer = F.struct("dep", F.when(F.col("head") != 0, F.col("head") - F.col("token_no")).alias("distance")).alias("answer")
     known = _surroundings(annotated, document).where("dep IS NOT NULL AND head IS NOT NULL").select("item", answer)
     placed = materialize(_surroundings(tokens, document))
-    guessed = placed.join(likely_answers(known, placed, _surrounding_levels), "item", "left")
-    head = F.col("token_no") + F.col("answer.distance")
-    last = F.max("token_no").over(Window.partitionBy(*document, "sent_no"))
-    missing, inside = F.col("dep").isNull() | F.col("head").isNull(), F.coalesce(head.between(1, last), F.lit(False))
-    filled = {
-        "dep": F.when(~missing, F.col("dep")).when(inside, F.col("answer.dep")).otherwise(NO_HEAD),
-        "head": F.when(~missing, F.col("head")).when(inside, head).otherwise(0),
-    }
-    return guessed.withColumns(filled).select(tokens.columns)
+    missing = F.col("dep").isNull() | F.col("head").isNull()
+    asked = placed.where(missing)
+    options = asked.join(likely_answers(known, asked, _surrounding_levels, ANSWERS), "item", "left")
+    sentence = [*document, "sent_no"]
+    given = placed.where(~missing).join(asked.select(*sentence).distinct(), sentence, "left_semi").withColumn("answers", F.lit(None).cast(options.schema["answers"].dataType))
+    token = F.struct("token_no", F.when(~missing, F.col("head")).alias("given"), "answers")
+    whole = options.select(*sentence, token.alias("t")).unionByName(given.select(*sentence, token.alias("t"))).groupBy(*sentence).agg(F.collect_list("t").alias("tokens"))
+    found = whole.select(*sentence, F.inline(_parsed("tokens"))).withColumnsRenamed({"head": "_head", "dep": "_dep"})
+    filled = {"dep": F.when(missing, F.col("_dep")).otherwise(F.col("dep")), "head": F.when(missing, F.col("_head")).otherwise(F.col("head"))}
+    return placed.join(materialize(found), [*sentence, "token_no"], "left").select(*[filled.get(c, F.col(c)).alias(c) for c in tokens.columns])
 
 
 def annotate(tokens: DataFrame, document: list[str], annotated: DataFrame | None = None) -> DataFrame:

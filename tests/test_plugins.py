@@ -80,6 +80,14 @@ def test_given_annotations_stay_and_none_is_missing(spark, data_dir):
         before = given[tuple(r[c] for c in place)]
         assert all(r[c] is not None and before[c] in (None, r[c]) for c in values)
         assert (r["dep"] == "_") == (r["head"] == 0)
+    sentences = {}
+    for r in filled:
+        sentences.setdefault((r["article_id"], r["sent_no"]), {})[r["token_no"]] = r["head"]
+    for heads in sentences.values():
+        for node in heads:
+            for _ in heads:
+                node = heads.get(node, 0)
+            assert node == 0
 
 
 def test_export_round_trip_and_second_run_writes_nothing(spark):
