@@ -32,6 +32,9 @@ FURNITURE = frozenset(
     " alert newsletter subscribe subscription signup paywall login menu nav navbar navigation breadcrumb breadcrumbs toolbar sidebar aside rail widget widgets related"
     " recommended share sharing social comment comments discussion disqus replies respond footer masthead topbar pagination pager complementary contentinfo search".split()
 )
+#: Words that mark content. Beside a word of FURNITURE they leave open what an element is, except for reader comments.
+CONTENT = frozenset("article post entry content main story text body".split())
+COMMENTS = frozenset("comment comments discussion disqus replies respond".split())
 SECTIONS = frozenset("html body main article section div td".split())
 BLOCKS = SECTIONS | LEFT_OUT | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr th blockquote pre figure figcaption address details summary header hr fieldset center".split()
@@ -42,12 +45,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SMOOTHING_LINES = 1.5
 
 
+LEFT = -1
+
+
 class _Lines(HTMLParser):
-    """Lines of visible text, each with its number of tags, the section around it and whether it is a heading."""
+    """Lines of visible text, each with its number of tags, the section around it and whether it is a heading.
+
+    Elements whose names speak for both content and furniture are doubtful. They are numbered and
+    left out, except for those in ``spared``, and the characters in them are counted.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # element, section number, left out
+        self.spared = spared
+        self.doubtful: list[tuple[int, list[int]]] = [(0, [0])]  # doubtful element around it, characters
+        self.open: list[tuple[str, int, int]] = []  # element, section number, LEFT or the doubtful element it is left out with, else 0
         self.sections: list[tuple[int, str]] = [(-1, "")]  # parent, element
         self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
@@ -80,12 +92,18 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID or not (tag in SECTIONS or tag in LEFT_OUT or tag == "header" or attrs):
             return
-        section, hidden = self.open[-1][1:] if self.open else (0, False)
-        if not hidden:
+        section, hidden = self.open[-1][1:] if self.open else (0, 0)
+        if hidden != LEFT:
             names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("-", " ").replace("_", " ").split()}
             inside = any(x[0] in ("article", "main") for x in self.open)
             whole = tag in ("html", "body", "main", "article")
-            hidden = tag in LEFT_OUT or tag == "header" and not inside or not whole and bool(names & FURNITURE) or any(k == "hidden" for k, _ in attrs)
+            furniture = not whole and bool(names & FURNITURE)
+            if tag in LEFT_OUT or tag == "header" and not inside or any(k == "hidden" for k, _ in attrs) or furniture and (not names & CONTENT or names & COMMENTS):
+                hidden = LEFT
+            elif furniture:
+                self.doubtful.append((hidden, [0]))
+                number = len(self.doubtful) - 1
+                hidden = hidden if number in self.spared else number
         if tag in SECTIONS:
             self.sections.append((section, tag))
             section = len(self.sections) - 1
@@ -109,8 +127,29 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        hidden = self.open[-1][2] if self.open else 0
+        if not hidden:
             self.text.append(data)
+        elif hidden != LEFT:
+            self.doubtful[hidden][1][0] += len(data.strip())
+
+    def read(self, html: str) -> _Lines:
+        self.feed(html)
+        self.close()
+        self.end_line()
+        return self
+
+    def content_elements(self) -> frozenset[int]:
+        """The doubtful elements that hold more text than all that is visible without them."""
+        inside = [own[0] for _, own in self.doubtful]
+        for number in range(len(inside) - 1, 0, -1):
+            inside[self.doubtful[number][0]] += inside[number]
+        visible, found = sum(len(line[0]) for line in self.lines), {0}
+        for number, (around, own) in enumerate(self.doubtful[1:], 1):
+            if around in found and inside[number] > visible:
+                found.add(number)
+                visible += own[0]
+        return frozenset(found - {0})
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
@@ -142,10 +181,9 @@ def add_adjoining(kept: list[bool], parser: _Lines, content: np.ndarray, section
 
 
 def main_text(html: str) -> str:
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
+    parser = _Lines().read(html)
+    if spared := parser.content_elements():
+        parser = _Lines(spared).read(html)
     if not parser.lines:
         return ""
     ratios = np.array([len(text) / (1 + tags) for text, tags, *_ in parser.lines])

@@ -23,6 +23,16 @@ def test_headline_and_last_paragraph_outside_the_inner_section():
     assert main_text(PAGE.format(f"<div><div><h1>Title</h1></div><div>{ARTICLE}<p>End.</div><h3>More</h3><ul><li><a href=/c>C</a></ul></div>")) == EXPECTED
 
 
+def test_names_that_speak_for_both_content_and_furniture():
+    for name in ("post share-enabled", "col-main with-sidebar", "search-widget-content", "entry-content related-posts-on"):
+        body = f'<div class="{name}"><h1>Title</h1><div class="share-text">Share</div>{ARTICLE}<p>End.</div><div>Contact us here.</div>'
+        assert main_text(PAGE.format(body)) == EXPECTED
+    for name in ("related-content", "post-comments", "main-nav"):
+        body = f"<div class=text><h1>Title</h1>{ARTICLE}<p>End.</div><div class={name}><p>Something else to read.</div>"
+        assert main_text(PAGE.format(body)) == EXPECTED
+    assert main_text("<div class=post-share>" * 2000 + "é") == "é"
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "plain", 5), (4, "<script>x", 5), (5, "<div>" * 3000 + "é", 5)], "page_id long, html string, text int")
     rows = {r.page_id: (r.text, r.n_chars) for r in with_main_text(pages).collect()}
