@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusflow.operators import harvest as H
 from corpusflow.plans.harvest import MATCH_CTE_SQL, TAG, runs_root
-from corpusflow.sinks.workspace import new_run_dir
+from corpusflow.plugins.shipping import ship_package
+from corpusflow.sinks.workspace import Scratch, new_run_dir
 from corpusflow.sources.catalog import load_stage_state
 from corpusflow.sources.tables import read_table, table_path
 from corpusflow.streaming import attempts as A
@@ -33,7 +34,9 @@ def _await(queries) -> None:
 
 
 def run_harvest(spark: SparkSession, tables_dir: str, stream: DataFrame, out_dir: str) -> DataFrame:
-    _await(A.harvest_stream(stream, _matched(spark, tables_dir), out_dir, runs_root(TAG), TAG))
+    # Matched once for all micro-batches.
+    with Scratch(spark, "matched") as scratch:
+        _await(A.harvest_stream(stream, scratch.table(_matched(spark, tables_dir)), out_dir, runs_root(TAG), TAG))
     return A.stream_set_entries(spark, out_dir)
 
 
@@ -49,9 +52,11 @@ def stream_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_totals(spark: SparkSession, tables_dir: str, stream: DataFrame, out_dir: str) -> DataFrame:
-    _await([A.totals_stream(stream, _matched(spark, tables_dir), out_dir, TAG)])
-    snap = A.latest_snapshot(spark, f"{out_dir}/totals")
-    return spark.read.parquet(snap) if snap else spark.createDataFrame([], _TOTALS_DDL)
+    ship_package(spark)
+    with Scratch(spark, "matched") as scratch:
+        _await([A.totals_stream(stream, scratch.table(_matched(spark, tables_dir)), out_dir, TAG)])
+    totals = A.journal_totals(spark, out_dir).read()
+    return spark.createDataFrame([], _TOTALS_DDL) if totals is None else totals
 
 
 _TOTALS_DDL = "stage string, tag string, pubname string, success bigint, failure bigint, cpusuccess bigint, cpufailure bigint"
@@ -69,9 +74,10 @@ _STATUS_DDL = (
 
 
 def run_status(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
+    ship_package(spark)
     _await([A.status_stream(stream, out_dir)])
-    snap = A.latest_snapshot(spark, f"{out_dir}/status")
-    return spark.read.parquet(snap) if snap else spark.createDataFrame([], _STATUS_DDL)
+    status = A.job_status(spark, out_dir).read()
+    return spark.createDataFrame([], _STATUS_DDL) if status is None else status
 
 
 def stream_job_status(spark: SparkSession, tables_dir: str) -> DataFrame:

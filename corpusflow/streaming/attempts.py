@@ -2,33 +2,38 @@
 
 Each finished attempt is one immutable record. The streams
 
-* drop redelivered copies with ``dropDuplicatesWithinWatermark`` on
-  (batch, job_id, attempt), watermarked on delivery time (copies are
-  identical, so they share it);
+* count a redelivered copy once: per job, the state holds the attempts seen as ranges of
+  their numbers, so it grows with the jobs and not with their attempts;
 * treat a record delivered more than 48 hours after its attempt ended as late:
   it changes nothing and is quarantined;
-* match records to articles with a stream-static join against the matched
-  manifest.
+* match records to articles through the matched manifest.
 
-Every sink is replay-safe: ``foreachBatch`` writes go to paths named by the
-micro-batch id, in overwrite mode, and are computed only from that batch and
-earlier snapshots, so a replayed batch rewrites identical data. Results do not
-depend on how deliveries are grouped into micro-batches.
+What a stream maintains is a ``ChangeLog``: a micro-batch writes only what it changes, and a
+replayed one writes the same again. Results do not depend on how deliveries are grouped into
+micro-batches, nor on their order.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from corpusflow.functions.paths import stage_suffix
 from corpusflow.operators import state as S
 from corpusflow.sources.catalog import STATE_COLUMNS, STATE_SCHEMA
+from corpusflow.streaming.changes import ChangeLog, file_system
 
 LATE_SECONDS = 172800
 ATTEMPT_KEY = ["batch", "job_id", "attempt"]
-ORDER_COLUMNS = ["set_ended_at", "set_batch", "set_job_id"]
+ORDER_COLUMNS = ["set_ended_at", "set_batch", "set_job_id", "set_attempt"]
+#: Stands for a missing attempt number in the ranges.
+NO_NUMBER = -(1 << 31)
 
 
 def read_attempts(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
@@ -39,7 +44,7 @@ def read_attempts(spark: SparkSession, path: str, schema, files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
@@ -54,13 +59,34 @@ def is_late() -> Column:
     return F.col("delivered_at") > F.col("ended_at") + F.make_dt_interval(secs=F.lit(LATE_SECONDS))
 
 
+def add_number(bounds: list[int], number: int) -> bool:
+    """Add a number to the ranges [first, end, first, end, ...] in place; whether it was missing."""
+    at = bisect_right(bounds, number)
+    if at % 2:
+        return False
+    joins_left, joins_right = at > 0 and bounds[at - 1] == number, at < len(bounds) and bounds[at] == number + 1
+    bounds[at - joins_left : at + joins_right] = [number] * (not joins_left) + [number + 1] * (not joins_right)
+    return True
+
+
 def distinct_attempts(stream: DataFrame) -> DataFrame:
     """Records with redelivered copies dropped, however late a copy or another record arrives.
 
-    The keys of all attempts stay in the stream's state, so long streams should keep it on disk
+    The state of a job is the ranges of attempt numbers seen; attempts that follow one another are
+    one range. Long streams should keep it on disk
     (``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider).
     """
-    return stream.dropDuplicates(ATTEMPT_KEY)
+
+    def unseen(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bounds = list(state.get[0]) if state.exists else []
+        for part in parts:
+            numbers = part["attempt"].fillna(NO_NUMBER).astype("int64").tolist()
+            yield part[[add_number(bounds, number) for number in numbers]]
+        state.update((bounds,))
+
+    return stream.groupBy("batch", "job_id").applyInPandasWithState(
+        unseen, stream.schema, "bounds array<long>", "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def output_paths(runs_root: str) -> Column:
@@ -71,57 +97,26 @@ def output_paths(runs_root: str) -> Column:
     return F.array_sort(F.transform(F.col("outputs"), lambda n: F.concat(folder, n)))
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _previous_snapshot(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """Path of the newest snapshot written for a micro-batch before ``batch_id``."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
-            if v < batch_id:
-                ids.append(v)
-    return f"{root}/v={max(ids)}" if ids else None
-
+# ---------------------------------------------------------------- harvest
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    return _previous_snapshot(spark, root, 1 << 62)
 
+def harvested_entries(spark: SparkSession, out_dir: str) -> ChangeLog:
+    """The stage-state entries set by the stream, with the record that set each.
 
-# ---------------------------------------------------------------- harvest
+    Among records for one entry the latest ended_at wins, then the greater batch, job_id and attempt.
+    """
+    return ChangeLog(spark, f"{out_dir}/state", lambda entries: S.latest_per_key(entries, S.STATE_KEY, ORDER_COLUMNS))
 
 
-def harvest_stream(
-    stream: DataFrame, matched: DataFrame, out_dir: str, runs_root: str, tag: str
-) -> list[StreamingQuery]:
+def harvest_stream(stream: DataFrame, matched: DataFrame, out_dir: str, runs_root: str, tag: str) -> list[StreamingQuery]:
     """Keep the stream's stage-state entries current: each on-time, matched record with outputs sets its entry.
 
-    Each micro-batch merges its entries into the previous snapshot of the
-    entries set by the stream and writes ``<out_dir>/state/v=<batch id>``
-    (state columns plus the ended_at, batch and job_id of the record that set
-    the entry), so its cost follows what the stream has set, not the size of
-    the whole catalog; ``stage_state_with_stream`` applies the entries to a
-    full stage-state table. Late records go to ``<out_dir>/late/v=<batch id>``.
-    Among records for one entry the latest ended_at wins, then the greater
-    batch and job_id.
+    A copy of a record sets the same entry again, so this needs no memory of the attempts seen.
+    ``stage_state_with_stream`` applies the entries to a full stage-state table. Late records go
+    to ``<out_dir>/late``, once each.
     """
-    spark = stream.sparkSession
-    records = distinct_attempts(stream)
-    on_time = records.where(~is_late())
     jobs = matched.where(F.col("article_id").isNotNull()).select("batch", "job_id", "article_id")
-    entries = on_time.where(F.size("outputs") > 0).join(jobs, ["batch", "job_id"]).select(
+    entries = stream.where(~is_late() & (F.size("outputs") > 0)).join(jobs, ["batch", "job_id"]).select(
         "article_id",
         "stage",
         F.lit(tag).alias("tag"),
@@ -131,40 +126,21 @@ def harvest_stream(
         F.col("ended_at").alias("set_ended_at"),
         F.col("batch").alias("set_batch"),
         F.col("job_id").alias("set_job_id"),
+        F.col("attempt").alias("set_attempt"),
     )
-    late = records.where(is_late())
-    state_root = f"{out_dir}/state"
-
-    def apply(batch_df: DataFrame, batch_id: int) -> None:
-        prev = _previous_snapshot(spark, state_root, batch_id)
-        merged = batch_df if prev is None else spark.read.parquet(prev).unionByName(batch_df)
-        winners = S.latest_per_key(merged, S.STATE_KEY, ORDER_COLUMNS)
-        _write_batch(winners.select(*STATE_COLUMNS, *ORDER_COLUMNS), f"{state_root}/v={batch_id}")
+    log = harvested_entries(stream.sparkSession, out_dir)
+    return [start(entries, log.add, f"{out_dir}/checkpoints/state"), append_late(stream, f"{out_dir}/late", f"{out_dir}/checkpoints/late")]
 
-    def quarantine(batch_df: DataFrame, batch_id: int) -> None:
-        _write_batch(batch_df, f"{out_dir}/late/v={batch_id}")
 
-    q1 = (
-        entries.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{out_dir}/checkpoints/state")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        late.writeStream.foreachBatch(quarantine)
-        .option("checkpointLocation", f"{out_dir}/checkpoints/late")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return [q1, q2]
+def start(rows: DataFrame, apply, checkpoint: str) -> StreamingQuery:
+    """Run ``apply(rows, batch id)`` on all that is available, from where the checkpoint ends."""
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def stream_set_entries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Entries the harvest stream has set so far (from its newest snapshot)."""
-    snap = latest_snapshot(spark, f"{out_dir}/state")
-    if snap is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(snap).select(*STATE_COLUMNS)
+    """Entries the harvest stream has set so far."""
+    entries = harvested_entries(spark, out_dir).read()
+    return spark.createDataFrame([], STATE_SCHEMA) if entries is None else entries.select(*STATE_COLUMNS)
 
 
 def stage_state_with_stream(base_state: DataFrame, entries: DataFrame, articles: DataFrame) -> DataFrame:
@@ -175,113 +151,74 @@ def stage_state_with_stream(base_state: DataFrame, entries: DataFrame, articles:
 # ---------------------------------------------------------------- totals and status
 
 
-def counted_records(stream: DataFrame, matched: DataFrame) -> DataFrame:
-    """Distinct, on-time records of matched jobs, with the journal."""
-    jobs = matched.where(F.col("article_id").isNotNull()).select("batch", "job_id", "pubname")
-    return distinct_attempts(stream).where(~is_late()).join(jobs, ["batch", "job_id"])
+def journal_totals(spark: SparkSession, out_dir: str) -> ChangeLog:
+    """Counters per stage, tag and journal; a micro-batch adds to them."""
+    return ChangeLog(
+        spark, f"{out_dir}/totals", lambda rows: rows.groupBy(*S.TOTALS_KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in S.COUNTERS])
+    )
 
 
 def totals_stream(stream: DataFrame, matched: DataFrame, out_dir: str, tag: str) -> StreamingQuery:
-    """Per (tag, journal) counters of records with a start time, kept in checkpointed state.
-
-    The aggregate is emitted in complete mode (one row per journal) and each
-    micro-batch writes it as snapshot ``<out_dir>/totals/v=<batch id>``.
-    """
-    spark = stream.sparkSession
-    rec = counted_records(stream, matched).where(F.col("exec_at").isNotNull())
-    ok = F.size("outputs") > 0
-    secs = F.timestamp_diff("SECOND", F.col("exec_at"), F.col("ended_at"))
-    agg = rec.groupBy("pubname").agg(
-        F.count_if(ok).cast("bigint").alias("success"),
-        F.count_if(~ok).cast("bigint").alias("failure"),
-        F.coalesce(F.sum(F.when(ok, secs)), F.lit(0)).cast("bigint").alias("cpusuccess"),
-        F.coalesce(F.sum(F.when(~ok, secs)), F.lit(0)).cast("bigint").alias("cpufailure"),
+    """Add each on-time record of a matched job that has a start time to the counters of its journal, once."""
+    jobs = matched.where(F.col("article_id").isNotNull()).select("batch", "job_id", "pubname")
+    run_time = F.timestamp_diff("SECOND", F.col("exec_at"), F.col("ended_at"))
+    counted = stream.where(~is_late() & F.col("exec_at").isNotNull()).select(
+        *ATTEMPT_KEY, (F.size("outputs") > 0).alias("success"), run_time.alias("run_time")
     )
+    log = journal_totals(stream.sparkSession, out_dir)
 
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        out = batch_df.select(F.lit("all").alias("stage"), F.lit(tag).alias("tag"), "pubname", *S.COUNTERS)
-        _write_batch(out, f"{out_dir}/totals/v={batch_id}")
+    def apply(records: DataFrame, batch_id: int) -> None:
+        journals = records.join(jobs, ["batch", "job_id"]).withColumns({"stage": F.lit("all"), "tag": F.lit(tag)})
+        log.add(S.journal_counters(journals, S.TOTALS_KEY), batch_id)
 
-    return (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{out_dir}/checkpoints/totals")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return start(distinct_attempts(counted), apply, f"{out_dir}/checkpoints/totals")
 
 
-STATUS_COLUMNS = [
-    "batch",
-    "job_id",
-    "stage",
-    "attempts",
-    "evictions",
-    "last_attempt",
-    "last_code",
-    "last_ended_at",
-    "last_return_value",
-    "ok",
-]
+LAST_COLUMNS = ["last_attempt", "last_code", "last_ended_at", "last_return_value", "ok", "stage"]
+STATUS_COLUMNS = ["batch", "job_id", "stage", "attempts", "evictions", *LAST_COLUMNS[:-1]]
 
 
-def status_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
-    """Per job: attempts, evictions and the latest attempt's outcome, in update mode.
+def job_status(spark: SparkSession, out_dir: str) -> ChangeLog:
+    """Per job: attempts, evictions and the outcome of its latest attempt."""
 
-    Changed jobs of each micro-batch replace their rows in the previous
-    snapshot, written as ``<out_dir>/status/v=<batch id>``.
-    """
-    spark = stream.sparkSession
-    rec = distinct_attempts(stream).where(~is_late())
-    last = F.max_by(
-        F.struct(
-            F.col("attempt").alias("last_attempt"),
-            F.col("code").alias("last_code"),
-            F.col("ended_at").alias("last_ended_at"),
-            F.col("return_value").alias("last_return_value"),
-            (F.size("outputs") > 0).alias("ok"),
-            F.col("stage").alias("stage"),
-        ),
-        F.col("attempt"),
-    )
-    agg = rec.groupBy("batch", "job_id").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("code") == "004").cast("bigint").alias("evictions"),
-        last.alias("l"),
-    )
-    root = f"{out_dir}/status"
+    def merge(rows: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*LAST_COLUMNS), "last_attempt").alias("last")
+        counts = [F.sum(c).cast("bigint").alias(c) for c in ("attempts", "evictions")]
+        return rows.groupBy("batch", "job_id").agg(*counts, last).select("batch", "job_id", "attempts", "evictions", "last.*").select(*STATUS_COLUMNS)
 
-    def apply(batch_df: DataFrame, batch_id: int) -> None:
-        changed = batch_df.select("batch", "job_id", "attempts", "evictions", "l.*").select(*STATUS_COLUMNS)
-        prev = _previous_snapshot(spark, root, batch_id)
-        if prev is not None:
-            kept = spark.read.parquet(prev).join(changed.select("batch", "job_id"), ["batch", "job_id"], "left_anti")
-            changed = kept.unionByName(changed)
-        _write_batch(changed, f"{root}/v={batch_id}")
+    return ChangeLog(spark, f"{out_dir}/status", merge)
 
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{out_dir}/checkpoints/status")
-        .trigger(availableNow=True)
-        .start()
+
+def status_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
+    """Add each on-time record to the status of its job, once."""
+    records = stream.where(~is_late()).select(
+        *ATTEMPT_KEY, "stage", "code", "ended_at", "return_value", (F.size("outputs") > 0).alias("ok")
     )
+    log = job_status(stream.sparkSession, out_dir)
+
+    def apply(new: DataFrame, batch_id: int) -> None:
+        last = {f"last_{c}": F.col(c) for c in ("attempt", "code", "ended_at", "return_value")}
+        log.add(new.withColumns({"attempts": F.lit(1), "evictions": F.coalesce(F.col("code") == "004", F.lit(False)).cast("int"), **last}), batch_id)
+
+    return start(distinct_attempts(records), apply, f"{out_dir}/checkpoints/status")
 
 
 LATE_COLUMNS = ["batch", "job_id", "attempt", "stage", "ended_at", "delivered_at", "delay_seconds"]
 
 
-def late_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
-    """Append distinct late records to the quarantine table ``<out_dir>/quarantine`` (exactly once)."""
-    late = distinct_attempts(stream).where(is_late()).select(
-        "batch", "job_id", "attempt", "stage", "ended_at", "delivered_at", delay_seconds().alias("delay_seconds")
-    )
+def append_late(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Append late records to a table, once each. Only their keys are remembered."""
+    late = stream.where(is_late()).withColumn("delay_seconds", delay_seconds()).select(*LATE_COLUMNS).dropDuplicates(ATTEMPT_KEY)
     return (
         late.writeStream.format("parquet")
         .outputMode("append")
-        .option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{out_dir}/checkpoints/quarantine")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
+
+def late_stream(stream: DataFrame, out_dir: str) -> StreamingQuery:
+    """Append distinct late records to the quarantine table ``<out_dir>/quarantine`` (exactly once)."""
+    return append_late(stream, f"{out_dir}/quarantine", f"{out_dir}/checkpoints/quarantine")

@@ -6,15 +6,20 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 import duckdb
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from corpusflow.plans import harvest as HP
 from corpusflow.plans import streams as SP
 from corpusflow.sources.catalog import load_stage_state
 from corpusflow.sources.tables import read_table
 from corpusflow.streaming import attempts as A
+from corpusflow.streaming.changes import ChangeLog
 
 SUFFIX = {"ocr": "_out", "cuneiform": "_out", "nlp": "_out_NLP", "fonttype": "_out_FontType"}
 LATE = dt.timedelta(seconds=172800)
@@ -130,3 +135,42 @@ def test_current_state_applies_stream_entries(spark, data_dir, split_source):
     for r in entries:
         assert state[(r["article_id"], r["stage"], r["tag"])] == tuple(r)
     assert all(state[k] == v for k, v in base.items() if k not in set_keys)
+
+
+@given(st.lists(st.integers(-3, 12)))
+def test_ranges_hold_the_numbers_added(numbers):
+    bounds, seen = [], set()
+    for number in numbers:
+        assert A.add_number(bounds, number) == (number not in seen)
+        seen.add(number)
+        assert [n for a, b in zip(bounds[::2], bounds[1::2], strict=True) for n in range(a, b)] == sorted(seen)
+        assert all(a < b for a, b in zip(bounds, bounds[1:], strict=False))
+
+
+def test_change_log_merges_when_read_and_a_replay_changes_nothing(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), merge_every=3)
+    assert log.read() is None
+    written = [[("a", 1), ("b", 2)], [("a", 3)], [], [("c", 4), ("c", 5)], [("b", 6)]]
+    total = Counter()
+    for batch_id, rows in enumerate(written):
+        for k, n in rows:
+            total[k] += n
+        changes = spark.createDataFrame(rows, "k string, n long")
+        for _ in range(2):
+            log.add(changes, batch_id)
+            assert {r.k: r.n for r in log.read().collect()} == total
+    assert log.versions("merged") == [2]
+    assert spark.read.parquet(f"{tmp_path}/changes/v=4").count() == 1
+
+
+def test_totals_and_status_do_not_depend_on_the_order_of_deliveries(spark, data_dir, split_source):
+    tables = os.path.join(data_dir, "sf0.01")
+    table, first, second = split_source
+    forwards = [run_twice(spark, split_source, run) for run in (lambda s, o: SP.run_totals(spark, tables, s, o), lambda s, o: SP.run_status(spark, s, o))]
+    # The older file is delivered last, and once more in full.
+    src, outs = tempfile.mkdtemp(prefix="src-"), [tempfile.mkdtemp(prefix="out-") for _ in range(2)]
+    for name, part in (("a", second), ("b", first), ("c", table)):
+        shutil.copy(part, os.path.join(src, f"{name}.parquet"))
+        stream = A.read_attempts(spark, src, spark.read.parquet(table).schema, files_per_trigger=1)
+        backwards = [SP.run_totals(spark, tables, stream, outs[0]).collect(), SP.run_status(spark, stream, outs[1]).collect()]
+    assert [sorted(rows) for rows in backwards] == [sorted(rows) for rows in forwards]
