@@ -2,10 +2,8 @@
 
 Every operation is keyed by the job (batch, job_id), which holds one article.
 
-* Overlap removal is an interval self-join. Lines are binned into vertical
-  bands, so the join has equi-keys (job, page, band) and the overlap test is
-  only a residual: a line is compared with its vertical neighbours, never with
-  every line of its page.
+* Overlaps are found by a self-join on size class and position: a line is
+  compared with lines of its size beside it, never with every line of its page.
 * Running headers are counted, not paired: raw lines are first collapsed to
   counts per (job, markup, horizontal extent), so a header repeated on P pages
   costs one row per distinct extent instead of P squared pairs.
@@ -21,8 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import explode_rows, let
+from corpusflow.functions.intervals import home, overlap, partner_homes
 from corpusflow.functions.markup import MARKUP_PIECE_RE, box, decode_entity, is_entity
 from corpusflow.functions.ordering import with_last_marked, with_running_offset
+from corpusflow.sinks.workspace import materialize
 
 JOB = ["batch", "job_id"]
 LINE_KEY = ["batch", "job_id", "page_label", "path", "line_no"]
@@ -34,8 +34,6 @@ CENTER_MARGIN = 40
 WIDE_MARGIN = 400
 # A FOLLOWED line's first '<i>' starts before this byte offset of its markup.
 ITALIC_LEAD_BYTES = 20
-# Height in pixels of the vertical bands used to pair possibly overlapping lines.
-BAND = 128
 # Box given to an italic run none of whose characters has a box.
 EMPTY_BOX = (10000, 10000, 0, 0)
 
@@ -45,43 +43,20 @@ BOX_T = "struct<x0:int,y0:int,x1:int,y1:int>"
 # ---------------------------------------------------------------- cleaning
 
 
-def overlapping(a_y0: Column, a_y1: Column, b_y0: Column, b_y1: Column) -> Column:
-    """Vertical overlap greater than half the taller line's height (two flat lines never overlap)."""
-    inter = F.least(a_y1, b_y1) - F.greatest(a_y0, b_y0)
-    return 2 * inter > F.greatest(a_y1 - a_y0, b_y1 - b_y0)
-
-
-def drop_overlapping_lines(lines: DataFrame, band: int = BAND) -> DataFrame:
+def drop_overlapping_lines(lines: DataFrame) -> DataFrame:
     """Lines of ``lines`` that overlap no other line of their job and page; both of a pair go.
 
-    A pair can only overlap when its vertical intervals intersect, so each line
-    is listed under every band its closed interval touches and only lines
-    sharing a band are compared. Lines of zero or negative height overlap nothing.
+    Two lines overlap when they share more than half the taller one's height, so lines of zero or
+    negative height overlap nothing.
     """
-    banded = lines.where(F.col("y1") > F.col("y0")).select(
-        *LINE_KEY,
-        "y0",
-        "y1",
-        F.explode(F.sequence(F.floor(F.col("y0") / band), F.floor(F.col("y1") / band))).alias("band"),
-    )
-    a = banded.alias("a")
-    b = banded.alias("b")
+    tall = lines.where(F.col("y1") > F.col("y0"))
+    extent = (F.col("y0"), F.col("y1"))
+    a = tall.select(*LINE_KEY, *extent, F.explode(partner_homes(*extent)).alias("home")).alias("a")
+    b = tall.select(*LINE_KEY, *extent, home(*extent).alias("home")).alias("b")
     same_line = (F.col("a.path") == F.col("b.path")) & (F.col("a.line_no") == F.col("b.line_no"))
-    hits = a.join(
-        b,
-        (F.col("a.batch") == F.col("b.batch"))
-        & (F.col("a.job_id") == F.col("b.job_id"))
-        & (F.col("a.page_label") == F.col("b.page_label"))
-        & (F.col("a.band") == F.col("b.band"))
-        & ~same_line
-        & overlapping(F.col("a.y0"), F.col("a.y1"), F.col("b.y0"), F.col("b.y1")),
-    ).select(*[F.col(f"a.{c}").alias(c) for c in LINE_KEY])
-    return lines.join(hits.distinct(), LINE_KEY, "left_anti")
-
-
-def _h_overlap(a_x0: Column, a_x1: Column, b_x0: Column, b_x1: Column) -> Column:
-    inter = F.least(a_x1, b_x1) - F.greatest(a_x0, b_x0)
-    return 2 * inter > F.greatest(a_x1 - a_x0, b_x1 - b_x0)
+    met = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*JOB, "page_label", "home"]]
+    hits = a.join(b, [*met, ~same_line, overlap((F.col("a.y0"), F.col("a.y1")), (F.col("b.y0"), F.col("b.y1")))])
+    return lines.join(hits.select(*[F.col(f"a.{c}").alias(c) for c in LINE_KEY]).distinct(), LINE_KEY, "left_anti")
 
 
 def drop_running_headers(survivors: DataFrame, raw_lines: DataFrame) -> DataFrame:
@@ -90,33 +65,31 @@ def drop_running_headers(survivors: DataFrame, raw_lines: DataFrame) -> DataFram
     partners(a) counts raw lines of a's job on other pages with a's exact markup
     and horizontal overlap above half the wider line; it is the count over all
     pages minus the count on a's own page. A survivor goes when partners > 0 and
-    the partners of all survivors with its markup sum to more than 1.
+    the partners of all survivors with its markup sum to more than 1. Only markups
+    that stand on several pages of a job are compared.
     """
-    extents = raw_lines.groupBy(*JOB, "markup", "x0", "x1").agg(F.count(F.lit(1)).alias("n"))
-    on_page = raw_lines.groupBy(*JOB, "markup", "page_label", "x0", "x1").agg(F.count(F.lit(1)).alias("n"))
-    s = survivors.alias("s")
+    text, extent = [*JOB, "markup"], ["x0", "x1"]
+    places = raw_lines.where(F.col("x1") > F.col("x0")).groupBy(*text, "page_label", *extent).agg(F.count(F.lit(1)).alias("n"))
+    repeated = places.groupBy(*text).agg((F.min("page_label") != F.max("page_label")).alias("several")).where("several").select(*text)
+    # Stored, because it is small and read four times.
+    places = materialize(places.join(repeated, text, "left_semi"))
 
     def hits(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
-        c = counts.alias("c")
-        cond = [F.col(f"s.{k}") == F.col(f"c.{k}") for k in keys]
-        cond.append(_h_overlap(F.col("s.x0"), F.col("s.x1"), F.col("c.x0"), F.col("c.x1")))
-        joined = s.join(c, cond)
-        return joined.groupBy(*[F.col(f"s.{k}").alias(k) for k in LINE_KEY]).agg(F.sum("c.n").alias(name))
-
-    everywhere = hits(extents, [*JOB, "markup"], "all_hits")
-    same_page = hits(on_page, [*JOB, "markup", "page_label"], "page_hits")
-    partners = (
-        survivors.join(everywhere, LINE_KEY, "left")
-        .join(same_page, LINE_KEY, "left")
-        .withColumn("partners", F.coalesce("all_hits", F.lit(0)) - F.coalesce("page_hits", F.lit(0)))
-        .drop("all_hits", "page_hits")
-    )
-    tally = partners.groupBy(*JOB, "markup").agg(F.sum("partners").alias("tally"))
-    return (
-        partners.join(tally, [*JOB, "markup"])
-        .where(~((F.col("partners") > 0) & (F.col("tally") > 1)))
-        .drop("partners", "tally")
-    )
+        """Per extent, the lines that overlap it."""
+        a = counts.select(*keys, *extent, F.explode(partner_homes(F.col("x0"), F.col("x1"))).alias("home")).alias("a")
+        b = counts.select(*keys, *extent, "n", home(F.col("x0"), F.col("x1")).alias("home")).alias("b")
+        met = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in [*keys, "home"]]
+        joined = a.join(b, [*met, overlap((F.col("a.x0"), F.col("a.x1")), (F.col("b.x0"), F.col("b.x1")))])
+        return joined.groupBy(*[F.col(f"a.{c}").alias(c) for c in [*keys, *extent]]).agg(F.sum("b.n").alias(name))
+
+    everywhere = hits(places.groupBy(*text, *extent).agg(F.sum("n").alias("n")), text, "all_hits")
+    same_page = hits(places, [*text, "page_label"], "page_hits")
+    partners = same_page.join(everywhere, [*text, *extent]).select(
+        *text, "page_label", *extent, (F.col("all_hits") - F.col("page_hits")).alias("partners")
+    ).where("partners > 0")
+    found = survivors.join(partners, [*text, "page_label", *extent]).select(*LINE_KEY, "markup", "partners")
+    tally = found.groupBy(*text).agg(F.sum("partners").alias("tally")).where("tally > 1")
+    return survivors.join(found.join(tally, text, "left_semi").select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
 # ---------------------------------------------------------------- runs and words
@@ -208,7 +181,7 @@ def run_words(text: Column, boxes: Column) -> Column:
 
 
 def line_analysis(lines: DataFrame) -> DataFrame:
-    """Lines with ``runs`` (run_no, mask, text, boxes, italic, italic_box, words) and ``rejected``.
+    """Lines with ``runs`` (run_no, mask, text, boxes, italic, italic_box, words), ``rejected`` and ``n_features``.
 
     A line with fewer character boxes than characters is rejected and has no runs.
     """
@@ -240,9 +213,11 @@ def line_analysis(lines: DataFrame) -> DataFrame:
         runs = F.transform(F.transform(p["runs"], with_boxes), enrich)
         return F.struct(rejected.alias("rejected"), F.when(~rejected, runs).otherwise(F.array()).alias("runs"))
 
-    return lines.withColumn("_a", let(markup_runs(F.col("markup")), analyse)).select(
+    analysed = lines.withColumn("_a", let(markup_runs(F.col("markup")), analyse)).select(
         *lines.columns, F.col("_a.rejected").alias("rejected"), F.col("_a.runs").alias("runs")
     )
+    per_run = lambda n, r: n + F.size(r["words"]) + r["italic"].cast("int")
+    return analysed.withColumn("n_features", F.aggregate("runs", F.lit(0), per_run))
 
 
 def font_runs(analysed: DataFrame) -> DataFrame:
@@ -347,7 +322,7 @@ def _feature(kind: str, page: Column, b: Column, text: Column) -> Column:
 
 
 def line_features(analysed: DataFrame) -> DataFrame:
-    """Per surviving line, its JUSTWORD and SPECFONT rows in output order."""
+    """Per line, its ``n_features`` JUSTWORD and SPECFONT rows in output order."""
     page = F.col("page_label")
 
     def word(w: Column) -> Column:
@@ -362,7 +337,7 @@ def line_features(analysed: DataFrame) -> DataFrame:
         return F.concat(closed, spec, last)
 
     return analysed.select(
-        *JOB, F.lit(0).alias("section"), "page_label", "line_no", F.flatten(F.transform("runs", per_run)).alias("feats")
+        *LINE_KEY, F.flatten(F.transform("runs", per_run)).alias("feats")
     )
 
 
@@ -374,15 +349,23 @@ def heading_features(flagged: DataFrame, followed: DataFrame) -> DataFrame:
     foll = followed.select(
         *JOB, "page_label", "line_no", F.array(_feature("FOLLOWED", F.col("page_label"), line_box, F.col("markup"))).alias("feats")
     )
-    return heads.unionByName(foll).withColumn("section", F.lit(1))
+    return heads.unionByName(foll)
 
 
-def number_features(per_line: DataFrame) -> DataFrame:
-    """Explode per-line feature arrays and number them 1.. per job in (section, page, line) order."""
-    order = [*JOB, "section", "page_label", "line_no"]
-    offs = with_running_offset(per_line, order, F.size("feats"), "offset")
-    first = offs.groupBy(*JOB).agg(F.min("offset").alias("base"))
-    return offs.join(first, JOB).select(
+def number_features(analysed: DataFrame, survivors: DataFrame, headings: DataFrame) -> DataFrame:
+    """The features of the surviving lines, then those of ``headings``, numbered 1.. per job in page and line order.
+
+    Numbers are given to keys and feature counts, so that the features themselves are ordered by no shuffle.
+    """
+    lines = analysed.select(*LINE_KEY, "n_features").join(survivors.select(*LINE_KEY), LINE_KEY, "left_semi")
+    slim = lines.withColumns({"section": F.lit(0), "feats": F.lit(None).cast(f"array<{FEATURE_T}>")}).unionByName(
+        headings.withColumns({"section": F.lit(1), "n_features": F.size("feats"), "path": F.lit(None).cast("string")})
+    )
+    offs = with_running_offset(slim, [*JOB, "section", "page_label", "line_no"], F.col("n_features"), "offset")
+    placed = offs.join(offs.groupBy(*JOB).agg(F.min("offset").alias("base")), JOB)
+    of_lines = line_features(analysed).join(placed.where("section = 0").select(*LINE_KEY, "offset", "base"), LINE_KEY)
+    columns = [*JOB, "offset", "base", "feats"]
+    return of_lines.select(*columns).unionByName(placed.where("section = 1").select(*columns)).select(
         *JOB,
         "offset",
         "base",

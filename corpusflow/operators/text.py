@@ -4,6 +4,9 @@ Everything up to sentence numbering happens inside a page's row. Sentences
 never cross a page end, so numbering them through an article only needs the
 sentence counts of the earlier pages: a global running offset over one small
 row per page.
+
+Besides the abbreviations listed here, a corpus has its own. They are learned from the words
+before full stops (``abbreviations``) and given to each page that uses them.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusflow.functions.columns import let
+from corpusflow.functions.columns import explode_rows, let
 from corpusflow.functions.ordering import with_running_offset
 
 BLANK_RE = r"(?U)^\s*$"
@@ -33,6 +36,15 @@ TOKEN_RE = (
     r"|[\p{L}\p{M}\p{N}]+(?:['’\-][\p{L}\p{M}\p{N}]+)*"
     r"|[^\s]"
 )
+# A word with a full stop, at the end of a page word.
+STOPPED_WORD_RE = r"^[^\p{L}]*(\p{L}+)\.$"
+# The same with more signs after it, as in "(dept.),".
+STOPPED_PART_RE = r"(\p{L}+)\.[^\p{L}]*$"
+BARE_WORD_RE = r"^[^\p{L}]*(\p{L}+)[^\p{L}]*$"
+# Starts of words that go on with a sentence.
+GOES_ON_RE = r"^[(\[]?[\p{Ll}\p{N},;]"
+# Log-likelihood ratio from which a word is an abbreviation: one in a thousand by chance (chi-squared, one degree of freedom).
+ABBREVIATION_SCORE = 10.83
 # Tokens that end a sentence.
 SENTENCE_END_RE = r"^[.!?]+$"
 # A vertical gap larger than this many token heights starts a new sentence.
@@ -118,13 +130,73 @@ def dehyphenate(words: Column) -> Column:
 # ---------------------------------------------------------------- tokens and sentences
 
 
-def tokenize(dwords: Column) -> Column:
-    """Tokens of the page's words in order; each token keeps its word's boxes."""
+def abbreviations(pages: DataFrame) -> DataFrame:
+    """The abbreviations of a corpus (``word``, in lower case), learned from the words before full stops.
+
+    After a full stop that ends a sentence the next word seldom starts with a small letter or a
+    digit. A word is an abbreviation if the sentence goes on after its full stops significantly
+    more often than after those of all words (Dunning's likelihood ratio), and if it stands with a
+    full stop more often than without. ``pages`` has ``dwords``.
+    """
+
+    def uses(ws: Column) -> Column:
+        def use(w: Column, i: Column) -> Column:
+            stop = F.regexp_extract(w["text"], STOPPED_WORD_RE, 1)
+            return F.struct(
+                F.lower(F.when(stop != "", stop).otherwise(F.regexp_extract(w["text"], BARE_WORD_RE, 1))).alias("word"),
+                (stop != "").cast("int").alias("stops"),
+                ((stop != "") & F.coalesce(F.get(ws, i + 1)["text"].rlike(GOES_ON_RE), F.lit(False))).cast("int").alias("going_on"),
+            )
+
+        return F.transform(ws, use)
+
+    used = explode_rows(pages, [], let(F.col("dwords"), uses), "u").select("u.*").where("word != ''")
+    words = used.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("stops").alias("stops"), F.sum("going_on").alias("going_on")).where("stops > 0")
+    # One row: the share of all full stops after which the sentence goes on.
+    usual = used.agg((F.sum("going_on") / F.nullif(F.sum("stops"), F.lit(0))).alias("usual"))
+    share = F.col("going_on") / F.col("stops")
+    part = lambda count, own, other: F.when(count > 0, count * F.log(own / other)).otherwise(0.0)
+    score = 2 * (part(F.col("going_on"), share, F.col("usual")) + part(F.col("stops") - F.col("going_on"), 1 - share, 1 - F.col("usual")))
+    often = words.where(2 * F.col("stops") > F.col("n")).withColumn("all", F.lit(1))
+    scored = often.join(F.broadcast(usual.withColumn("all", F.lit(1))), "all").where(share > F.col("usual"))
+    return scored.where(score >= ABBREVIATION_SCORE).select("word")
+
+
+def with_abbreviations(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """``pages`` with ``abbreviations``, those of ``known`` that stand on the page (null if none).
+
+    ``pages`` has batch, job_id, page and ``dwords``; only its distinct words before full stops meet the known ones.
+    """
+    key = ["batch", "job_id", "page"]
+    stopped = F.array_distinct(F.transform("dwords", lambda w: F.lower(F.regexp_extract(w["text"], STOPPED_PART_RE, 1))))
+    found = explode_rows(pages, key, stopped, "word").join(known, "word").groupBy(*key).agg(F.collect_set("word").alias("abbreviations"))
+    return pages.join(found, key, "left")
+
+
+def tokenize(dwords: Column, known: Column | None = None) -> Column:
+    """Tokens of the page's words in order; each token keeps its word's boxes.
+
+    ``known`` is an array of further abbreviations in lower case, which keep their full stops.
+    """
+
+    def whole(tokens: Column) -> Column:
+        """The tokens with the full stop after an abbreviation put back to it."""
+        stopped = lambda i: F.array_contains(known, F.lower(F.get(tokens, i))) & (F.get(tokens, i + 1) == ".")
+        joined = F.transform(
+            tokens,
+            lambda t, i: F.when((i > 0) & F.coalesce(stopped(i - 1), F.lit(False)), F.lit(None)).when(stopped(i), F.concat(t, F.lit("."))).otherwise(t),
+        )
+        return F.filter(joined, lambda t: t.isNotNull())
+
+    def tokens(text: Column) -> Column:
+        found = F.regexp_extract_all(text, F.lit(TOKEN_RE), 0)
+        return found if known is None else F.when(known.isNull() | ~text.contains("."), found).otherwise(let(found, whole))
+
     return F.flatten(
         F.transform(
             dwords,
             lambda w: F.transform(
-                F.regexp_extract_all(w["text"], F.lit(TOKEN_RE), 0),
+                tokens(w["text"]),
                 lambda t: F.struct(t.alias("token"), w["word_no"].alias("word_no"), w["boxes"].alias("boxes")),
             ),
         )

@@ -21,6 +21,9 @@ from corpusflow.sources.cuneiform import LINE_COLUMNS
 from corpusflow.sources.cuneiform import scan_layout_lines as _scan_layout_lines
 from corpusflow.sources.tables import read_table
 
+#: What cleaning needs to know of a line.
+SLIM = [*L.LINE_KEY, "x0", "y0", "x1", "y1", "markup"]
+
 
 @dataclass
 class LayoutJob:
@@ -29,10 +32,11 @@ class LayoutJob:
     Every line is parsed and analysed (runs, words, rejection) once, when the
     raw lines are materialized. Overlap and header removal run on a slim
     projection (keys, box, markup); the surviving full rows are then picked
-    with one semi-join.
+    with one semi-join. Without ``contents`` only that projection is stored.
     """
 
     pages: DataFrame
+    contents: bool = True
     page_width: int = L.PAGE_WIDTH
     _cache: dict = field(default_factory=dict)
 
@@ -43,14 +47,15 @@ class LayoutJob:
 
     @property
     def analysed_raw(self) -> DataFrame:
-        return self._get("analysed_raw", lambda: materialize(L.line_analysis(_scan_layout_lines(self.pages))))
+        lines = _scan_layout_lines(self.pages)
+        return self._get("analysed_raw", lambda: materialize(L.line_analysis(lines) if self.contents else lines.select(*SLIM)))
 
     @property
     def raw(self) -> DataFrame:
         return self.analysed_raw.select(*L.LINE_KEY, "line_id", "x0", "y0", "x1", "y1", "markup", "char_boxes")
 
     def _slim(self) -> DataFrame:
-        return self.analysed_raw.select(*L.LINE_KEY, "x0", "y0", "x1", "y1", "markup")
+        return self.analysed_raw.select(*SLIM)
 
     @property
     def after_overlap(self) -> DataFrame:
@@ -84,14 +89,13 @@ class LayoutJob:
     @property
     def features(self) -> DataFrame:
         def make():
-            per_line = L.line_features(self.analysed).unionByName(L.heading_features(self.flagged, self.followed))
-            return L.number_features(per_line)
+            return L.number_features(self.analysed_raw, self.survivors, L.heading_features(self.flagged, self.followed))
 
         return self._get("features", make)
 
 
-def _job(spark: SparkSession, tables_dir: str) -> LayoutJob:
-    return LayoutJob(read_table(spark, tables_dir, "cuneiform_pages"))
+def _job(spark: SparkSession, tables_dir: str, contents: bool = True) -> LayoutJob:
+    return LayoutJob(read_table(spark, tables_dir, "cuneiform_pages"), contents)
 
 
 def scan_layout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,12 +105,12 @@ def scan_layout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_overlapping_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines left after removing every pair of vertically overlapping lines of a page."""
-    return _job(spark, tables_dir).after_overlap.select(*L.SURVIVOR_COLUMNS)
+    return _job(spark, tables_dir, contents=False).after_overlap.select(*L.SURVIVOR_COLUMNS)
 
 
 def drop_running_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines left after also removing running headers repeated on other pages of the job."""
-    return _job(spark, tables_dir).survivors.select(*L.SURVIVOR_COLUMNS)
+    return _job(spark, tables_dir, contents=False).survivors.select(*L.SURVIVOR_COLUMNS)
 
 
 def font_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,12 +132,12 @@ def italic_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def centered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surviving lines flagged as centered headings."""
-    return _job(spark, tables_dir).flagged.select(*L.SURVIVOR_COLUMNS, "centered")
+    return _job(spark, tables_dir, contents=False).flagged.select(*L.SURVIVOR_COLUMNS, "centered")
 
 
 def followed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Italic-led lines following each centered heading, up to the next one (FOLLOWED rows)."""
-    return _job(spark, tables_dir).followed
+    return _job(spark, tables_dir, contents=False).followed
 
 
 FEATURE_COLUMNS = ["batch", "job_id", "seq", "kind", "page_label", "x0", "y0", "x1", "y1", "text"]

@@ -49,10 +49,16 @@ def dehyphenate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its dehyphenated words and those abbreviations of the corpus that stand on it."""
+    p = materialize(pages(spark, tables_dir).select("batch", "job_id", "page", "dwords"))
+    return T.with_abbreviations(p, T.abbreviations(p))
+
+
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of the dehyphenated words; punctuation split off, URLs, ranges and abbreviations whole."""
-    p = pages(spark, tables_dir)
-    return explode_rows(p, ["batch", "job_id", "page"], T.tokenize(F.col("dwords")), "t", "i").select(
+    tokens = T.tokenize(F.col("dwords"), F.col("abbreviations"))
+    return explode_rows(_words(spark, tables_dir), ["batch", "job_id", "page"], tokens, "t", "i").select(
         "batch",
         "job_id",
         "page",
@@ -64,8 +70,8 @@ def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = pages(spark, tables_dir)
-    per_page = p.select("batch", "job_id", "page", T.sentences(T.tokenize(F.col("dwords"))).alias("sents"))
+    tokens = T.tokenize(F.col("dwords"), F.col("abbreviations"))
+    per_page = _words(spark, tables_dir).select("batch", "job_id", "page", T.sentences(tokens).alias("sents"))
     return T.number_sentences(materialize(per_page))
 
 

@@ -95,8 +95,8 @@ def typeface_reader(glyphs: dict[str, list[int]]) -> EngineFactory:
 
 
 ENGINES: dict[str, EngineFactory] = {"text_layer": text_layer, "byte_signature": byte_signature}
-# Engines chosen per document kind.
-DEFAULT_CHOICE = {"pdf": ["text_layer"], "tif": ["byte_signature"]}
+# Engines chosen per document kind. Page images need one that knows their typeface.
+DEFAULT_CHOICE = {"pdf": ["text_layer"]}
 
 
 def split_pages(documents: DataFrame) -> DataFrame:
@@ -124,6 +124,8 @@ RESULT_SCHEMA = "document string, kind string, path string, page_no int, engine
 def recognize_pages(pages: DataFrame, choice: dict[str, list[str]] | None = None, engines: dict[str, EngineFactory] | None = None) -> DataFrame:
     """Every chosen engine on every page: document, kind, path, page_no, engine, and text or error.
 
+    A page of a kind without an engine has one row that says so.
+
     TIFF pages are numbered in file-name order, after recognition, when only texts are left to move.
     """
     choice = choice or DEFAULT_CHOICE
@@ -134,6 +136,8 @@ def recognize_pages(pages: DataFrame, choice: dict[str, list[str]] | None = None
         for batch in batches:
             rows = []
             for page in batch.itertuples(index=False):
+                if not choice.get(page.kind):
+                    rows.append((page.document, page.kind, page.path, page.page_no, None, None, f"no engine chosen for {page.kind} pages"))
                 for engine in choice.get(page.kind, []):
                     text = error = None
                     try:

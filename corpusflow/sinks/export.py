@@ -1,7 +1,7 @@
 """Incremental delivery of output files, addressed '<stage>_<tag>/<article_id>/<name>'.
 
 A run writes a target when it is new or its bytes' SHA-1 differs from the one
-recorded for it, and never deletes anything. Files are written from the
+recorded for it, and never deletes anything. Hashes are compared before any contents move. Files are written from the
 executors (each task writes its own targets, atomically through a temporary
 name), so ``delivery_root`` must be a filesystem path every executor can
 reach, such as a shared mount. Each run appends its written targets with their
@@ -19,6 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.sinks.workspace import Scratch
+
 INDEX = "_index"
 WRITTEN_SCHEMA = "target string, source_path string, sha1 string, length bigint"
 
@@ -44,11 +46,9 @@ def deliver(spark: SparkSession, manifest: DataFrame, sources: DataFrame, delive
     ``manifest`` has target and source_path; ``sources`` has path and content
     (binary). Targets whose source has no content are skipped.
     """
-    todo = manifest.join(sources.select(F.col("path").alias("source_path"), "content"), "source_path").select(
-        "target", "source_path", "content", F.sha1("content").alias("sha1"), F.octet_length("content").cast("bigint").alias("length")
-    )
-    known = recorded_hashes(spark, delivery_root)
-    todo = todo.join(known, ["target", "sha1"], "left_anti")
+    sources = sources.select(F.col("path").alias("source_path"), "content").where(F.col("content").isNotNull())
+    hashes = sources.select("source_path", F.sha1("content").alias("sha1"), F.octet_length("content").cast("bigint").alias("length"))
+    changed = manifest.select("target", "source_path").join(hashes, "source_path").join(recorded_hashes(spark, delivery_root), ["target", "sha1"], "left_anti")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = file_system(delivery_root)
@@ -63,6 +63,9 @@ def deliver(spark: SparkSession, manifest: DataFrame, sources: DataFrame, delive
             yield b[["target", "source_path", "sha1", "length"]]
 
     run_dir = f"{delivery_root}/{INDEX}/run={uuid.uuid4().hex}"
-    written = todo.mapInPandas(write, WRITTEN_SCHEMA)
-    written.withColumn("written_at", F.current_timestamp()).write.parquet(run_dir)
+    with Scratch(spark, "changed_targets") as scratch:
+        # Stored, so that its size is known: contents stay where they are read unless very many files have changed.
+        todo = sources.join(scratch.table(changed), "source_path")
+        written = todo.select("target", "source_path", "content", "sha1", "length").mapInPandas(write, WRITTEN_SCHEMA)
+        written.withColumn("written_at", F.current_timestamp()).write.parquet(run_dir)
     return spark.read.parquet(run_dir).select("target", "source_path", "sha1", "length")

@@ -40,7 +40,9 @@ def test_bad_page_fails_only_its_document(spark):
     assert out["/corpus/J/a.pdf"]["ok"] and out["/corpus/J/a.pdf"]["chars"] == len("first page") + len("second page")
     assert not out["/corpus/J/b.pdf"]["ok"] and out["/corpus/J/b.pdf"]["failed_pages"] == 1
     assert "UnicodeDecodeError" in out["/corpus/J/b.pdf"]["first_error"]
-    assert out["/corpus/J/c/"]["ok"] and out["/corpus/J/c/"]["pages"] == 2
+    images = out["/corpus/J/c/"]
+    assert not images["ok"] and images["pages"] == images["failed_pages"] == 2 and images["chars"] == 0
+    assert images["first_error"] == "no engine chosen for tif pages"
 
 
 def test_typeface_reader_reads_dusty_pages_of_both_polarities(spark, data_dir):

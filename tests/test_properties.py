@@ -39,7 +39,7 @@ line = st.tuples(st.integers(0, 3), st.integers(-50, 900), st.integers(-60, 400)
 def test_banded_overlap_equals_all_pairs(spark, lines):
     rows = [("b", "job000001", f"{page:04d}.bmp", "p", i + 1, y0, y0 + h) for i, (page, y0, h) in enumerate(lines)]
     df = spark.createDataFrame(rows, "batch string, job_id string, page_label string, path string, line_no int, y0 int, y1 int")
-    kept = {r["line_no"] for r in L.drop_overlapping_lines(df, band=64).collect()}
+    kept = {r["line_no"] for r in L.drop_overlapping_lines(df).collect()}
     expected = set()
     for a in rows:
         hit = any(

@@ -228,3 +228,21 @@ def test_vocabulary_is_within_five_percent(spark, data_dir):
         assert got[pub]["tokens"] == n
         distinct = len({x for x in lemmas if x is not None})
         assert abs(got[pub]["lemmas"] - distinct) <= 0.05 * distinct
+
+
+def test_abbreviations_are_learned_and_stay_whole_in_other_text(spark):
+    # Made-up text: "dept", "resp" and "Geogr" are abbreviations; "rock", "it" and "sand" end sentences.
+    corpus = ["The dept. of maps, resp. the (geogr.) office saw rock. It was sand. We left it."] * 12 + ["Some rock and sand. Then it rained."] * 12
+    held_out = ["Ask the Dept. or the geogr. office, (resp.), about sand. Or rock."]
+
+    def pages(texts):
+        rows = [("b", "j", k, [(i + 1, w, [(0, 0, 9, 9)]) for i, w in enumerate(t.split())]) for k, t in enumerate(texts)]
+        return spark.createDataFrame(
+            rows, "batch string, job_id string, page int, dwords array<struct<word_no:int,text:string,boxes:array<struct<x0:int,y0:int,x1:int,y1:int>>>>"
+        )
+
+    known = T.abbreviations(pages(corpus))
+    assert {r.word for r in known.collect()} == {"dept", "resp"}
+    page = T.with_abbreviations(pages(held_out), known).select(T.tokenize(F.col("dwords"), F.col("abbreviations")).alias("t")).first()
+    assert " ".join(t.token for t in page.t) == "Ask the Dept. or the geogr . office , ( resp. ) , about sand . Or rock ."
+    assert T.abbreviations(pages([])).count() == 0
