@@ -179,4 +179,6 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, columns)
+    # With the number given, a list of names is spread over tasks however small it is.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return manifest.select("file").repartition(tasks, "file").mapInArrow(read, columns)
