@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -37,6 +37,9 @@ LEVEL_COST = 50.0
 #: The score of a token without a head where no answer says so.
 NO_TREE = -1e6
 
+#: Sentences that a task holds as Python objects at a time; with all their answers each may take over 100 KB.
+PARSED_AT_ONCE = 64
+
 LONGEST_CUT = 4
 # Word classes that govern what follows them: prepositions, conjunctions, "to" and verbs.
 PARTICLES = ("IN", "CC", "TO")
@@ -115,29 +118,33 @@ def _surrounding_levels(item: Column) -> list[Column]:
 PARSED = ArrayType(StructType([StructField("token_no", IntegerType()), StructField("head", IntegerType()), StructField("dep", StringType())]))
 
 
-@F.pandas_udf(PARSED)
-def _parsed(sentences: pd.Series) -> pd.Series:
-    """The missing heads and labels of each sentence, as those of its best tree."""
-    out = []
-    for tokens in sentences:
-        numbers = {t["token_no"] for t in tokens}
-        options, labels = {}, {}
-        for t in tokens:
-            own = t["token_no"]
-            if t["given"] is not None:
-                options[own] = {t["given"]: 0.0}
-                continue
-            options[own] = {ROOT: NO_TREE}
-            for a in t["answers"] if t["answers"] is not None else ():
-                distance = a["answer"]["distance"]
-                head = ROOT if distance is None else own + distance
-                score = math.log(-a["n"]) - LEVEL_COST * a["level"]
-                if (distance is None or head in numbers) and head != own and score > options[own].get(head, NO_TREE):
-                    options[own][head] = score
-                    labels[own, head] = a["answer"]["dep"]
-        heads = best_heads(options)
-        out.append([{"token_no": t, "head": heads[t], "dep": labels.get((t, heads[t]), NO_HEAD)} for t in {t["token_no"] for t in tokens if t["given"] is None}])
-    return pd.Series(out, dtype="object")
+def _tree(tokens: list[dict]) -> list[dict]:
+    """The missing heads and labels of a sentence, as those of its best tree."""
+    numbers = {t["token_no"] for t in tokens}
+    options, labels = {}, {}
+    for t in tokens:
+        own = t["token_no"]
+        if t["given"] is not None:
+            options[own] = {t["given"]: 0.0}
+            continue
+        options[own] = {ROOT: NO_TREE}
+        for a in t["answers"] if t["answers"] is not None else ():
+            distance = a["answer"]["distance"]
+            head = ROOT if distance is None else own + distance
+            score = math.log(-a["n"]) - LEVEL_COST * a["level"]
+            if (distance is None or head in numbers) and head != own and score > options[own].get(head, NO_TREE):
+                options[own][head] = score
+                labels[own, head] = a["answer"]["dep"]
+    heads = best_heads(options)
+    return [{"token_no": t, "head": heads[t], "dep": labels.get((t, heads[t]), NO_HEAD)} for t in {t["token_no"] for t in tokens if t["given"] is None}]
+
+
+@F.arrow_udf(PARSED)
+def _parsed(sentences: pa.Array) -> pa.Array:
+    """``_tree`` of each sentence."""
+    kind = pa.list_(pa.struct([("token_no", pa.int32()), ("head", pa.int32()), ("dep", pa.string())]))
+    parts = [sentences.slice(k, PARSED_AT_ONCE) for k in range(0, len(sentences), PARSED_AT_ONCE)]
+    return pa.concat_arrays([pa.array([], kind), *(pa.array([_tree(tokens) for tokens in part.to_pylist()], kind) for part in parts)])
 
 
 def fill_dependencies(tokens: DataFrame, annotated: DataFrame, document: list[str]) -> DataFrame:

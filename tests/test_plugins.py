@@ -6,8 +6,10 @@ import hashlib
 import os
 import struct
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +94,18 @@ def test_given_annotations_stay_and_none_is_missing(spark, data_dir):
             assert node == 0
 
 
+def test_few_sentences_are_held_as_python_objects_at_once():
+    answers = [{"level": k % 5, "n": -k - 1, "answer": {"dep": "dep", "distance": k % 7 - 3}} for k in range(15)]
+    sentence = [{"token_no": t, "given": None, "answers": answers} for t in range(1, 21)]
+    sentences = pa.array([sentence] * 1000)
+    tracemalloc.start()
+    found = A._parsed.func(sentences)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1000 and {len(tokens) for tokens in found.to_pylist()} == {20}
+    assert peak < 40 << 20
+
+
 def test_export_round_trip_and_second_run_writes_nothing(spark):
     root = tempfile.mkdtemp(prefix="delivery-")
     manifest = spark.createDataFrame(
