@@ -4,12 +4,17 @@ Two texts are linked if the intersection of their shingle sets is large against
 Linked sets agree on so many shingles that, in any common order of all shingles, the first few
 of each, its prefix, must share at least one; a prefix that is longer by k - 1 must share k.
 
-1. Rare shingles come first in the order, because they give few candidates. Shingle names are
-   hashes, and the quarter with the smallest ones is counted over the whole corpus. Texts whose
-   prefix holds no shared shingle, nearly all of a corpus, are done.
-2. Texts that share a prefix shingle are connected through one member, not in pairs, and the
+1. In a large corpus most texts share some shingle by chance. Over the whole corpus, texts are
+   therefore looked up by pairs: two shingles that follow each other when the set is sorted by
+   name. A shingle that only one of two sets has breaks two pairs of that set and one of the
+   other, so linked sets still agree on many pairs, and what holds for prefixes of shingles
+   holds for longer prefixes of pairs.
+2. Rare pairs come first in the order, because they give few candidates. Pair names are
+   hashes, and a share with the smallest ones is counted over the whole corpus. Texts whose
+   prefix holds no shared pair, nearly all of a corpus, are done.
+3. Texts that share a prefix pair are connected through one member, not one by one, and the
    connected groups are the units of comparison.
-3. Within a group, each text lengthens its prefix as long as the estimated number of candidates
+4. Within a group, each text lengthens its prefix as long as the estimated number of candidates
    justifies it, and a pair must share as many prefix shingles as the shorter lengthening asks
    for. What is left is verified on the full sets. Texts that are already connected are not
    compared again.
@@ -33,8 +38,8 @@ from corpusflow.sinks.workspace import Scratch, materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Names below this limit, a quarter of all, are counted over the corpus. Names are compared as signed numbers.
-COUNTED_BELOW = -(1 << 62)
+#: Per cent of all pairs that are counted over the corpus beyond the longest prefix, so that frequent ones can be left out of it.
+SPARE_PERCENT = 10
 GROUP_TEXTS = 1024
 LONGEST_EXTENSION = 64
 
@@ -60,20 +65,40 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
 SETS = "text_id long, size int, counted int, names array<long>"
 
 
-def _prefix_length(size, percent: int):
-    return size - -(-percent * size // 100) + 1
+def _prefix_length(size, percent: int, run: int = 1):
+    """Of sets of ``size`` shingles, looked up by runs of ``run`` neighbours."""
+    return run * size * (100 - percent) // 100 + 1
+
+
+def _run(percent: int) -> int:
+    """Sets that differ in more than half of their shingles may have no pair in common, so single shingles are looked up."""
+    return 2 if percent >= 50 else 1
+
+
+def _counted_below(percent: int) -> int:
+    """The limit of counted names, which are compared as signed numbers."""
+    share = min(99, _run(percent) * (100 - percent) + SPARE_PERCENT)
+    return (share << 64) // 100 - (1 << 63)
+
+
+def neighbours(shingles: np.ndarray) -> np.ndarray:
+    """Sorted names of the pairs of neighbours in a sorted set, whose first and last shingle also pair with its ends."""
+    ends = np.concatenate([[0], shingles.view(np.uint64), [1]]).astype(np.uint64)
+    return np.sort(named(ends[:-1], ends[1:]).view(np.int64))
 
 
 def _sets(words: int, percent: int):
-    """For each text its counted shingles, and more of them in name order if its prefix needs them."""
+    """For each text its counted pairs, and more of them in name order if its prefix needs them."""
+    below, length = _counted_below(percent), _run(percent)
 
     def run(batches):
         for whole in batches:
             for k in range(0, len(whole), 2000):
                 batch = whole.slice(k, 2000)
                 sets = shingle_sets(batch.column(1), words)
-                counted = [int(np.searchsorted(s, COUNTED_BELOW)) for s in sets]
-                given = [s[: max(n, _prefix_length(len(s), percent))] if len(s) else s for s, n in zip(sets, counted, strict=True)]
+                keys = [neighbours(s) if length == 2 and len(s) else s for s in sets]
+                counted = [int(np.searchsorted(k, below)) for k in keys]
+                given = [k[: max(n, _prefix_length(len(s), percent, length))] for k, s, n in zip(keys, sets, counted, strict=True)]
                 ends = np.concatenate([[0], np.cumsum([len(g) for g in given])]).astype(np.int32)
                 yield pa.record_batch(
                     [
@@ -156,10 +181,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         posted = sets.select("text_id", "size", "counted", F.explode("names").alias("name"))
         spread = lambda df: df.groupBy("name").agg(F.count("*").alias("n"), F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
         shared = posted.join(scratch.table(spread(posted).select("name", "n")), "name").distinct()
-        known = F.col("name") < COUNTED_BELOW
+        known = F.col("name") < _counted_below(percent)
         by_text = Window.partitionBy("text_id")
-        # Counted shingles that only one text has fill a prefix first; all others that were sent belong to it anyway.
-        free = F.col("size") - F.ceil(F.lit(percent) * F.col("size") / 100) + 1 - F.col("counted")
+        # Counted pairs that only one text has fill a prefix first; all others that were sent belong to it anyway.
+        free = F.floor(F.lit(_run(percent) * (100 - percent)) * F.col("size") / 100) + 1 - F.col("counted")
         ranked = shared.withColumn("free", free + F.sum(known.cast("int")).over(by_text)).withColumn(
             "place", F.row_number().over(by_text.orderBy(~known, "n", "name"))
         )

@@ -54,3 +54,25 @@ def test_odd_rows(spark):
     got = near_duplicates(docs)
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in got.collect()) == [(0, 1, 5), (0, 1, 5), (5, 1, 5), (6, 0, 6), (6, 0, 6)]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_phrases_shared_by_chance_do_not_group_texts(spark, monkeypatch):
+    grouped = []
+
+    def counted(links, scratch):
+        found = components(links, scratch)
+        grouped.append(found.count())
+        return found
+
+    components = module.components
+    monkeypatch.setattr(module, "components", counted)
+    rng = random.Random(5)
+    phrases = [" ".join(str(rng.randrange(10**6)) for _ in range(8)) for _ in range(3000)] * 2
+    rng.shuffle(phrases)
+    # Every text has each of its 20 phrases in common with some other text, and one pair of texts is alike.
+    texts = [" ".join(phrases[k : k + 20]) for k in range(0, len(phrases), 20)]
+    texts.append(texts[7] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, words=4, percent=85).collect()}
+    assert found == {k: k for k in range(300)} | {300: 7}
+    assert 2 <= grouped[0] < 30
