@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from corpusflow.llm.byte_pairs import with_token_ids
 from corpusflow.llm.decontaminate import with_contamination
+from corpusflow.llm.joins import broadcast_if_small
 from corpusflow.llm.near_duplicates import near_duplicates
 from corpusflow.llm.quality import with_quality
 from corpusflow.llm.repeats import without_repeats
 from corpusflow.sinks.workspace import materialize
 from corpusflow.sources.tables import read_table
 
+#: The shortest passage that must not occur twice: about fifty short words.
+PASSAGE_BYTES = 250
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules reject go."""
@@ -30,18 +34,22 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies one row stays: one with the smallest id, or any if none has an id."""
-    # Stored, so that each row keeps its number; ids may be missing or repeated.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    others = near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id._row != component_id._row").select("doc_id._row")
-    return rows.join(materialize(others), "_row", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_id"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text")).where("n_shingles > 0")
+    keys = found.groupBy("doc_id", "component_id").agg(F.count("*").alias("n")).withColumn("stays", F.expr("doc_id = component_id"))
+    # Only keys are stored and joined; of the texts, only those of repeated rows that stay are moved.
+    listed = materialize(keys.where("n > 1 or not stays").select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.text_id").alias("_text"), "stays"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    single = docs.join(broadcast_if_small(listed, 48), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(listed.where("stays"), 48), same, "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def unrepeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Long passages that occur in several places go from all of them."""
     # A cut through a character leaves a replacement character at that place.
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = without_repeats(docs).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    cut = without_repeats(docs, min_bytes=PASSAGE_BYTES).withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 

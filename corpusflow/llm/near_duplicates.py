@@ -39,7 +39,7 @@ from corpusflow.sinks.workspace import Scratch, materialize
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: Per cent of all pairs that are counted over the corpus beyond the longest prefix, so that frequent ones can be left out of it.
-SPARE_PERCENT = 10
+SPARE_PERCENT = 5
 GROUP_TEXTS = 1024
 LONGEST_EXTENSION = 64
 
@@ -178,9 +178,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(body).alias("text_id"), body.alias("bytes"))
     with Scratch(docs.sparkSession, "near_duplicates") as scratch:
         sets = scratch.table(rows.select("text_id", "bytes").mapInArrow(_sets(words, percent), SETS))
-        posted = sets.select("text_id", "size", "counted", F.explode("names").alias("name"))
-        spread = lambda df: df.groupBy("name").agg(F.count("*").alias("n"), F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
-        shared = posted.join(scratch.table(spread(posted).select("name", "n")), "name").distinct()
+        # Names are moved once: where two texts meet under a name, both are noted.
+        met = F.lag("text_id").over(Window.partitionBy("name").orderBy("text_id"))
+        meetings = sets.select("text_id", F.explode("names").alias("name")).withColumn("before", met).where("before < text_id")
+        noted = scratch.table(meetings.select("name", F.explode(F.array("before", "text_id")).alias("text_id")).distinct())
+        sizes = sets.groupBy("text_id").agg(F.first("size").alias("size"), F.first("counted").alias("counted"))
+        spread = lambda df: df.groupBy("name").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
+        shared = noted.join(scratch.table(noted.groupBy("name").agg(F.count("*").alias("n"))), "name").join(sizes, "text_id")
         known = F.col("name") < _counted_below(percent)
         by_text = Window.partitionBy("text_id")
         # Counted pairs that only one text has fill a prefix first; all others that were sent belong to it anyway.
@@ -198,7 +202,6 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         dealt = members.withColumn("other", others).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
         links = scratch.table(dealt.select("root", "i", "j", "text_id", "bytes").groupBy("root", "i", "j").applyInArrow(_links(words, percent), "a long, b long"))
         linked = components(links, scratch)
-        sizes = sets.groupBy("text_id").agg(F.first("size").alias("size"))
         texts = materialize(
             sizes.join(linked.withColumnRenamed("id", "text_id"), "text_id", "left").select("text_id", "size", F.coalesce("root", "text_id").alias("root"))
         )
