@@ -23,6 +23,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.columns import let
 from corpusflow.llm.names import SPACE, characters
-from corpusflow.llm.rows import packed, unpacked
+from corpusflow.llm.rows import packed, slices, unpacked
 
 
 @lru_cache
@@ -46,18 +47,19 @@ def word_pattern() -> re.Pattern[str]:
 
 #: Text cut before each word between white space. No word of ``word_pattern`` crosses such a cut.
 CHUNK = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Chunks whose ids a task remembers, none longer than FOLDED_BYTES.
+#: Chunks whose ids a task remembers, frequent words included, none longer than FOLDED_BYTES.
 REMEMBERED_CHUNKS = 1 << 18
 
 
 class ChunkIds(dict):
-    """The ids of text chunks, computed when first asked for."""
+    """The ids of text chunks, computed when first asked for. A word is a chunk that is not split, so ``words`` are the first ones."""
 
     def __init__(self, words: dict[str, bytes], ranks: dict[bytes, int]):
-        self.words, self.ranks, self.split = words, ranks, word_pattern().findall
+        super().__init__(words)
+        self.ranks, self.split = ranks, word_pattern().findall
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = b"".join([self.words.get(w) or np.array(merged(w.encode(), self.ranks), "<u4").tobytes() for w in self.split(chunk)])
+        ids = b"".join([self.get(w) or np.array(merged(w.encode(), self.ranks), "<u4").tobytes() for w in self.split(chunk)])
         if len(self) < REMEMBERED_CHUNKS and len(chunk) <= FOLDED_BYTES:
             self[chunk] = ids
         return ids
@@ -142,13 +144,12 @@ def _count_words(batches):
 
     def result():
         pieces = Counter()
-        for text, n in counts.items():
+        while counts:  # each table shrinks while the next one grows
+            text, n = counts.popitem()
             for piece in words.findall(" " + text.decode(errors="replace")):
                 pieces[piece] += n
-        counts.clear()
-        kept = [(p.encode(), n) for p, n in pieces.items() if n > 1]
-        for k in range(0, len(kept), 1 << 17):
-            part = kept[k : k + (1 << 17)]
+        kept = ((p.encode(), n) for p, n in pieces.items() if n > 1)
+        while part := list(islice(kept, 1 << 14)):
             yield pa.record_batch([pa.array([p for p, _ in part], pa.binary()), pa.array([n for _, n in part], pa.int64())], names=["word", "n"])
 
     for batch in batches:
@@ -198,7 +199,7 @@ def with_token_ids(docs: DataFrame, ranks: dict[bytes, int] | None = None, text:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         ids = ChunkIds(_read_ids(known.value), all_ranks.value).__getitem__
         pieces = {rank: token for token, rank in all_ranks.value.items()} if decoded else {}
-        for texts in batches:
+        for (texts,) in chain.from_iterable(map(slices, batches)):
             encoded = [b"".join(map(ids, CHUNK.findall(t))) for t in texts]
             yield pd.DataFrame({"ids": encoded, "decoded": [_bytes_of(x, pieces) for x in encoded] if decoded else None}, dtype="object")
 

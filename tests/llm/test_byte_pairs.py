@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
 from corpusflow.llm import byte_pairs
-from corpusflow.llm.byte_pairs import decoded, merged, read_ranks, with_token_ids
+from corpusflow.llm.byte_pairs import ChunkIds, decoded, merged, read_ranks, with_token_ids
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,3 +44,14 @@ def test_long_words_merge_like_short_ones():
     for length in (1, 2, 3, 10, 64, 65, 500, 20_000):
         word = "".join(rng.choice("abehint") for _ in range(length))
         assert merged(word.encode(), ranks) == encoding.encode_ordinary(word)
+
+
+def test_frequent_words_are_held_once():
+    words = {f" word{k}": k.to_bytes(4, "little") for k in range(50_000)}
+    chunks = [f" word{k}" for k in range(50_000)]
+    ids = ChunkIds(words, {bytes([k]): k for k in range(256)})
+    tracemalloc.start()
+    assert all(ids[c] == words[c] for c in chunks)
+    grown = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert grown < 100_000

@@ -6,9 +6,11 @@ import hashlib
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
-from corpusflow.llm.repeats import without_repeats
+from corpusflow.llm.repeats import _cut, without_repeats
+from corpusflow.llm.rows import RESULT_ROWS
 
 
 def brute_force(texts: list[str | None], size: int) -> list[tuple[int, int, int, str]]:
@@ -71,3 +73,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert got.columns[:3] == ["doc_id", "text", "text_id"]
     assert sorted((r.text_id or 0, r.n_removed) for r in got.collect()) == [(0, len(long)), (7, len(long)), (8, len(long)), (9, 0)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_results_of_a_batch_are_returned_in_parts(spark):
+    texts = pd.Series([b"%d" % k for k in range(2 * RESULT_ROWS + 1)])
+    none = pd.Series([None] * len(texts))
+    parts = list(_cut(400).func(iter([(texts, none, none)])))
+    assert [len(p) for p in parts] == [RESULT_ROWS, RESULT_ROWS, 1]
+    assert [k for p in parts for k in p["kept"]] == list(texts)
