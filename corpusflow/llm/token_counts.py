op3_token_counts: look text up between white space, split only what is new

Symptom: Counting tokens takes far more Python time than reading the text.
Evidence: On 0.10 GB the Python workers took 1327 of 1408 CPU seconds a GB. A profile showed the word pattern as the largest part: at each end of a word it searched hundreds of character ranges.
Fix: Remember counts for whole pieces between white space and split only new ones; the pattern tries ASCII words first, and the transducer's merges are found with fewer steps and share their strings.
Effect: at 0.6 GB of input CPU 692 -> 400 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5114 -> 2420 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 63 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 352 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,6 +16,9 @@ A text is cut into chunks where words are separated by white space. There the
 transducer is always in its start state, so a chunk maps the start state to itself
 with a number of tokens, and chunks compose by adding these numbers: a prefix scan
 over them gives the token position of every chunk.
+
+No word crosses white space, so what stands between it is looked up whole. Only a
+piece that is not remembered is split into words and read by the transducer.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,16 +39,20 @@ from corpusflow.llm.names import SPACE, characters
 from corpusflow.llm.rows import packed, unpacked
 
 CHUNK_CHARS = 1 << 16
-#: Words whose counts a worker remembers, and states that it holds (about 200 MB) before it compiles them anew.
+#: Pieces of text whose counts a worker remembers, and states that it holds (about 200 MB) before it compiles them anew.
 REMEMBERED_WORDS = 1 << 18
 REMEMBERED_STATES = 1 << 18
+#: Longer pieces of several words are not remembered.
+REMEMBERED_CHARS = 32
 
 
 @lru_cache
 def word_pattern() -> re.Pattern[str]:
     """The words that the tokenizer encodes separately."""
     letter, number = characters("L"), characters("N")
-    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letter}]+|[{number}]|[^{SPACE}{letter}{number}]+")
+    # The large classes are slow to tell that a character is outside, so words of ASCII characters are tried first.
+    ascii_first = r"[A-Za-z]++(?![^\0-\x7f])|[0-9]|[^\t-\r 0-9A-Za-z\x80-\U0010ffff]++(?![^\0-\x7f])"
+    return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|{ascii_first}|[{letter}]+|[{number}]|[^{SPACE}{letter}{number}]+")
 
 
 def byte_characters() -> list[str]:
@@ -64,7 +71,8 @@ class Transducer:
         self.suffix = suffix
         tokens = {a + b for a, b in merges}
         self.tokens = tokens | {c + end for c in self.alphabet for end in ("", suffix)}
-        self.beginnings = {t[:k] for t in tokens for k in range(1, len(t))}
+        # Each beginning leads to the one copy of it that all states share.
+        self.beginnings = {b: b for b in {t[:k] for t in tokens for k in range(1, len(t))}}
         self.forget()
 
     def forget(self) -> None:
@@ -78,10 +86,12 @@ class Transducer:
 
     def encode(self, symbols: list[str]) -> list[str]:
         """The merges applied one by one, lowest rank first."""
+        none = len(self.ranks)
         while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), k) for k, pair in enumerate(zip(symbols, symbols[1:], strict=False)))
-            if rank == len(self.ranks):
+            ranks = [self.ranks.get(pair, none) for pair in pairwise(symbols)]
+            if (rank := min(ranks)) == none:
                 break
+            at = ranks.index(rank)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
@@ -106,7 +116,7 @@ class Transducer:
     def move(self, state: int, byte: int) -> tuple[int, int]:
         symbol = self.alphabet[byte]
         token, grown = self.last_token(state, symbol)
-        open_places = [(since + symbol, before, n - grown) for since, before, n in self.states[state] if since + symbol in self.beginnings]
+        open_places = [(self.beginnings[since + symbol], before, n - grown) for since, before, n in self.states[state] if since + symbol in self.beginnings]
         new = (*open_places, ("", token, 0))
         if new not in self.numbers:
             self.numbers[new] = len(self.states)
@@ -127,17 +137,31 @@ class Transducer:
         return total + self.ends[last]
 
 
+class PieceCounts(dict):
+    """The token counts of text between white space, computed when first asked for. A word is a piece that is not split."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer, self.words = transducer, word_pattern()
+
+    def __missing__(self, piece: str) -> int:
+        words = self.words.findall(piece)
+        whole = len(words) == 1
+        n = self.transducer.count(piece.encode()) if whole else sum(map(self.__getitem__, words))
+        if len(self) < REMEMBERED_WORDS and (whole or len(piece) <= REMEMBERED_CHARS):  # the frequent ones come early
+            self[piece] = n
+        return n
+
+
 class TokenCounter:
     """Counts as the tokenizers library gives them for a vocabulary file, without tokens added around a text."""
 
     def __init__(self, content: str):
         model = json.loads(content)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]
-        self.transducer = Transducer(merges, model["model"]["end_of_word_suffix"])
+        self.known = PieceCounts(Transducer(merges, model["model"]["end_of_word_suffix"]))
         special = [re.escape(t["content"]) for t in model["added_tokens"]]
         self.special = re.compile("|".join(special) or r"(?!)")
-        self.words = word_pattern()
-        self.known: dict[str, int] = {}
+        self.pieces = re.compile(f"[^{SPACE}]+")
 
     def chunks(self, text: str) -> Iterator[str]:
         """``text`` cut at white space into parts of at least CHUNK_CHARS."""
@@ -148,15 +172,7 @@ class TokenCounter:
         yield text[start:]
 
     def count_chunk(self, chunk: str) -> int:
-        known, total = self.known, 0
-        for word in self.words.findall(chunk):
-            n = known.get(word)
-            if n is None:
-                n = self.transducer.count(word.encode())
-                if len(known) < REMEMBERED_WORDS:  # the frequent words come early
-                    known[word] = n
-            total += n
-        return total
+        return sum(map(self.known.__getitem__, self.pieces.findall(chunk)))
 
     def scan(self, text: str) -> list[int]:
         """The number of tokens up to the end of each chunk of ``text``."""
