op9_similar_documents: compare texts of a group with fewer steps, read all texts once less

Symptom: Finding near copies spends much Python time on small arrays, and the last two jobs each read and hash all texts again.
Evidence: On 0.51 GB, making shingle sets and comparing groups took 206 of about 450 task seconds. Profiles showed np.unique hashing each set, a loop for the length of each prefix, and overlaps counted with all texts instead of the candidates.
Fix: Sort sets and drop repeats, find the prefix length from running sums, count overlaps with candidates only, and store the ids with their groups before both jobs that need them.
Effect: at 0.6 GB of input CPU 634 -> 539 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.44 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 13519 -> 6872 s, shuffle 31.29 -> 31.18 GB, spill 0.00 -> 0.00 GB, read 30.82 -> 24.83 GB, longest task 82 -> 32 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 0.6 GB of input CPU 843 -> 603 s, shuffle 0.81 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.83 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -44,6 +44,12 @@ GROUP_TEXTS = 1024
 LONGEST_EXTENSION = 64
 
 
+def _distinct(names: np.ndarray) -> np.ndarray:
+    """The sorted distinct names. For the few hundred of a text this takes a quarter of the time of ``np.unique``, which hashes them."""
+    names = np.sort(names)
+    return names[np.append(names[1:] != names[:-1], True)[: len(names)]]
+
+
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct shingle names of each text; the whole text is one shingle if it has fewer words."""
     names, first = word_names(column)
@@ -58,7 +64,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
             own = names[start : min(end, start + 1)]
             for k in range(start + 1, end):
                 own = named(own, names[k : k + 1])
-        out.append(np.unique(own.view(np.int64)))
+        out.append(_distinct(own.view(np.int64)))
     return out
 
 
@@ -123,28 +129,24 @@ def _links(words: int, percent: int):
         owner = np.repeat(np.arange(len(sets)), sizes)
         distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
         count = np.bincount(number)
-        holders = owner[np.argsort(number, kind="stable")]
-        ends = np.cumsum(count)
-        overlaps = lambda shingles: np.bincount(np.concatenate([holders[ends[s] - count[s] : ends[s]] for s in shingles]), minlength=len(sets))
         # Rare shingles first.
         order = np.lexsort((number, count[number], owner))
         ordered, starts = number[order], np.cumsum(sizes) - sizes
         prefix = _prefix_length(sizes, percent)
         extension = np.ones(len(sets), int)
         for k in range(len(sets)):
-            own = count[ordered[starts[k] : starts[k] + sizes[k]]]
+            own = count[ordered[starts[k] : starts[k] + min(sizes[k], prefix[k] + LONGEST_EXTENSION - 1)]]
             # One more shingle is looked up as long as that costs less than the candidates it can rule out.
-            while extension[k] < LONGEST_EXTENSION and prefix[k] + extension[k] <= sizes[k]:
-                length = prefix[k] + extension[k] - 1
-                if own[length] > own[:length].sum() / extension[k]:
-                    break
-                extension[k] += 1
+            more, candidates = own[prefix[k] :], np.cumsum(own)[prefix[k] - 1 : -1]
+            too_much = more > candidates / np.arange(1, len(more) + 1)
+            extension[k] += np.argmax(too_much) if too_much.any() else len(more)
         in_prefix = np.arange(len(ordered)) - np.repeat(starts, sizes) < np.repeat(prefix + extension - 1, sizes)
         looked_up, look_owner = ordered[in_prefix], owner[in_prefix]
         by_shingle = np.argsort(looked_up, kind="stable")
         look_holders, look_count = look_owner[by_shingle], np.bincount(looked_up, minlength=len(distinct))
         look_ends = np.cumsum(look_count)
         component, found = np.arange(len(sets)), []
+        members, inside = np.split(number, starts[1:]), np.zeros(len(distinct), bool)
         for k in np.argsort(sizes, kind="stable"):
             own = ordered[starts[k] : starts[k] + prefix[k] + extension[k] - 1]
             own = own[look_count[own] > 1]
@@ -154,9 +156,12 @@ def _links(words: int, percent: int):
             candidate = (shared >= np.minimum(extension, extension[k])) & (component != component[k])
             if not candidate.any():
                 continue
-            full = ordered[starts[k] : starts[k] + sizes[k]]
-            both = overlaps(full[count[full] > 1])
-            for other in np.flatnonzero(candidate & (100 * both >= percent * (sizes + sizes[k] - both))):
+            others = np.flatnonzero(candidate)
+            inside[members[k]] = True
+            held = inside[np.concatenate([members[other] for other in others])]
+            both = np.add.reduceat(held, np.cumsum(sizes[others]) - sizes[others], dtype=int)
+            inside[members[k]] = False
+            for other in others[100 * both >= percent * (sizes[others] + sizes[k] - both)]:
                 if component[other] != component[k]:
                     found.append((ids[k], ids[other]))
                     component[component == component[other]] = component[k]
@@ -205,7 +210,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         texts = materialize(
             sizes.join(linked.withColumnRenamed("id", "text_id"), "text_id", "left").select("text_id", "size", F.coalesce("root", "text_id").alias("root"))
         )
-    found = rows.select("doc_id", "text_id").join(texts, "text_id")
+    # Stored, because both the smallest ids and the result need it, and else each would read and hash all texts.
+    found = materialize(rows.select("doc_id", "text_id").join(texts, "text_id").select("doc_id", "size", "root"))
     smallest = materialize(found.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("smallest")))
     return found.join(smallest, "root", "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"), F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")

@@ -76,3 +76,10 @@ def test_phrases_shared_by_chance_do_not_group_texts(spark, monkeypatch):
     found = {r.doc_id: r.component_id for r in near_duplicates(docs, words=4, percent=85).collect()}
     assert found == {k: k for k in range(300)} | {300: 7}
     assert 2 <= grouped[0] < 30
+
+
+def test_the_result_is_read_without_the_texts(spark):
+    docs = spark.createDataFrame([(k, f"a b c d e {k // 2}") for k in range(6)], "doc_id long, text string")
+    found = near_duplicates(docs, words=4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {k: k // 2 * 2 for k in range(6)}
+    assert "text" not in found._jdf.queryExecution().optimizedPlan().toString().replace("text_id", "")
